@@ -48,7 +48,8 @@ def append_ledger(spark: SparkSession, data_dir: str, run_at: datetime = datetim
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows of new files that break a column constraint, each with all its reasons."""
-    checked, transaction = checked_new_rows(spark, data_dir), Transaction(spark, scratch_path(spark, "quarantine"))
+    checked = _checked_new_rows(spark, data_dir)
+    transaction = Transaction(spark, scratch_path(spark, "quarantine"))
     quarantine(transaction, checked)
     for name, row_count, bad_rows in sorted(rows_per_file(checked).collect()):
         log.info("%s: %d rows accepted, %d quarantined", name, row_count - bad_rows, bad_rows)
@@ -109,14 +110,13 @@ def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def checked_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of order files that the ledger doesn't hold, each with its `reasons` for refusal, if any."""
+def _checked_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_reasons(only_new(read_feed(spark, data_dir), read_ledger(spark, data_dir)))
 
 
 def _merge(spark: SparkSession, data_dir: str, *tables: schema.Table) -> Snapshot:
     transaction = working_copy(warehouse_snapshot(spark, data_dir))
-    merge = Merge(transaction, accepted(checked_new_rows(spark, data_dir)))
+    merge = Merge(transaction, accepted(_checked_new_rows(spark, data_dir)))
     for table in tables:
         merge.write(table)
     return transaction.commit()

@@ -65,7 +65,10 @@ def _with_tastes(bought: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
     factorization = ALS(rank=16, maxIter=6, implicitPrefs=True, alpha=5.0, regParam=0.3, seed=0).setNumBlocks(blocks)
     factors = factorization.fit(ratings).userFactors.select("id", array_to_vector("features").alias("factors"))
     directions = materialize(Normalizer(inputCol="factors", outputCol="features").transform(factors).drop("factors"))
-    clusters = KMeans(k=tastes, seed=0, maxIter=15, predictionCol="taste").fit(directions).transform(directions)
+    if directions.select("features").distinct().count() > 1:
+        clusters = KMeans(k=tastes, seed=0, maxIter=15, predictionCol="taste").fit(directions).transform(directions)
+    else:
+        clusters = directions.withColumn("taste", F.lit(0))
     buyers = bought.groupBy("user_id").agg(F.count("*").alias("items_bought"))
     return buyers.join(clusters, F.hash("user_id") == F.col("id")).select("user_id", "items_bought", "taste")
 

@@ -66,14 +66,14 @@ def _with_period(source: Warehouse, table: Table) -> DataFrame:
 def _read_back(export: Snapshot) -> DataFrame:
     ids = [
         export.read(exported(table)).select(
-            F.lit(table.name).alias("table_name"), "_metadata.file_path", F.col(table.key[0]).alias("id")
+            F.lit(table.name).alias("table_name"), F.input_file_name().alias("path"), F.col(table.key[0]).alias("id")
         )
         for table in WAREHOUSE_TABLES
     ]
     return (
         reduce(DataFrame.union, ids)
-        .groupBy("table_name", "file_path")
+        .groupBy("table_name", "path")
         .agg(F.count("*").alias("rows"), F.min("id").alias("least"), F.max("id").alias("greatest"))
-        .groupBy("table_name", F.regexp_extract("file_path", "/period=([^/]+)/[^/]+$", 1).alias("period"))
+        .groupBy("table_name", F.regexp_extract("path", "/period=([^/]+)/[^/]+$", 1).alias("period"))
         .agg(F.sum("rows").alias("row_count"), F.min("least").alias("min_id"), F.max("greatest").alias("max_id"))
     )

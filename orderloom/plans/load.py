@@ -85,8 +85,9 @@ def load_new_files(
             return LoadReport([], _report_tables(before, before, {}), {}, before.version)
 
         # The raw files are decoded and validated once; each table then reads only its own columns of the result.
-        with staged(with_reasons(read_files(spark, landing, names))) as checked:
-            files, faults = _report_files(checked, names, strict)
+        rows, unreadable = read_files(spark, landing, names)
+        with staged(with_reasons(rows)) as checked:
+            files, faults = _report_files(checked, names, unreadable, strict)
             taken = [(file.file_name,) for file in files if file.status == "loaded"]
             offered = {}
             if taken:
@@ -135,7 +136,7 @@ def _new_file_names(listing: DataFrame, ledger: DataFrame) -> list[str]:
     return [name for _, name in sorted(new.collect())]
 
 
-def _report_files(checked: DataFrame, names: list[str], strict: bool) -> tuple[list[FileReport], dict[str, int]]:
+def _report_files(checked: DataFrame, names: list[str], unreadable: list[str], strict: bool):
     per_file, unconverted = run_concurrently(
         checked.sparkSession, lambda counts: counts.collect(), [rows_per_file(checked), unconverted_counts(checked)]
     )
@@ -146,7 +147,7 @@ def _report_files(checked: DataFrame, names: list[str], strict: bool) -> tuple[l
     files, faults = [], {}
     for file_no, name in enumerate(names, start=1):
         row_count, bad_rows = counts.get(name, (0, 0))
-        status = "waiting" if faults else "failed" if strict and bad_rows else "loaded"
+        status = "waiting" if faults else "failed" if strict and bad_rows or name in unreadable else "loaded"
         if status == "failed":
             faults = rows_per_fault(checked.where(F.col("file_name") == name))
             log.error("stopping at %s, whose rows have these faults: %s", name, faults)

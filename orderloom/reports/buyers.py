@@ -1,6 +1,6 @@
 """Who buys, how often, and whether they come back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import week_start
@@ -51,12 +51,12 @@ def buyer_rfm_scores(spark: SparkSession, data_dir: str, grades: int = 5) -> Dat
     ranks = value_ranks(buyers.unpivot([], list(measures.values()), "measure", "value"), ["measure"], "value")
 
     # A score follows from the least value that earns each grade, so buyers are neither sorted nor joined.
-    grade = F.call_function("div", F.col("below") * grades, F.col("total"))
-    cutoffs = ranks.groupBy("measure", grade).agg(F.min("value").alias("least")).collect()
+    grade = 1 + F.call_function("div", F.col("below") * grades, F.col("total"))
+    cutoffs = ranks.groupBy("measure", grade).agg(F.min("value")).collect()
 
-    def score(measure: str):
-        earned = [(F.col(measure) >= cutoff.least).cast("int") for cutoff in cutoffs if cutoff.measure == measure]
-        return sum(earned, start=F.lit(0))
+    def score(measure: str) -> Column:
+        earned = [F.when(F.col(measure) >= least, grade) for name, grade, least in cutoffs if name == measure]
+        return F.array_max(F.array(F.lit(1), *earned))
 
     return buyers.select(
         "user_id",

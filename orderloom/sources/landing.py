@@ -4,14 +4,18 @@ Every row gets its file's name and landing time. That time is the file's modific
 a `landed_at` column: copying resets modification times, so files restored from an archive carry their own.
 """
 
+import logging
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import utc_clock
 from orderloom.schema import FEED, LISTING, ddl
@@ -19,35 +23,44 @@ from orderloom.session import run_concurrently
 from orderloom.sources.filesystem import Folder, literal_path
 from orderloom.sources.frames import empty_frame, small_frame
 
+log = logging.getLogger(__name__)
+
 DATA_SUFFIX = ".parquet"
 
 _FILE_COLUMNS = {**FEED.columns, "landed_at": "timestamp_ntz"}
 
 
+class OrderFiles(NamedTuple):
+    """The rows of the files that could be opened, and the names of the others."""
+
+    rows: DataFrame
+    unreadable: list[str]
+
+
 def is_data_file() -> Column:
     """Whether `file_name` names a finished order file. Case matters."""
     return F.col("file_name").endswith(DATA_SUFFIX)
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Name and modification time of every file directly in the folder."""
+def list_landing(spark: SparkSession, folder: str, with_folders: bool = True) -> DataFrame:
+    """Name and modification time of the folder's entries. A subfolder of Parquet parts counts as one file."""
     landing = Folder(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"no landing folder at {folder}")
-    files = [(entry.name, entry.modified_at) for entry in landing.entries() if entry.is_file]
+    files = [(entry.name, entry.modified_at) for entry in landing.entries() if entry.is_file or with_folders]
     return small_frame(spark, LISTING.columns, files)
 
 
-def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> OrderFiles:
     """Read order files into the declared schema, whatever types and column order each was written with.
 
     Columns are matched by name; unknown ones are dropped and missing ones are null. A value that doesn't convert
     becomes null, and its column is named in the row's `unconverted` array. Files of one layout share one scan.
     """
-    if not names:
-        return empty_frame(spark, {**FEED.stored_columns, "unconverted": "array<string>"})
-    paths = [literal_path(f"{folder}/{name}") for name in names]
-    return reduce(DataFrame.unionByName, map(_to_declared_schema, _scans(spark, paths)))
+    scans, unreadable = _scan_by_layout(spark, {name: literal_path(f"{folder}/{name}") for name in names})
+    nothing = empty_frame(spark, {**FEED.stored_columns, "unconverted": "array<string>"})
+    rows = reduce(DataFrame.unionByName, (_to_declared_schema(scan, folder) for scan in scans), nothing)
+    return OrderFiles(rows, unreadable)
 
 
 def unconverted_counts(rows: DataFrame) -> DataFrame:
@@ -59,29 +72,47 @@ def unconverted_counts(rows: DataFrame) -> DataFrame:
 def stream_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, pattern: str = f"*{DATA_SUFFIX}"
 ) -> DataFrame:
-    """Read order files as they arrive. They must have the declared types; a file is never split between batches."""
-    reader = spark.readStream.schema(ddl(_FILE_COLUMNS)).option("pathGlobFilter", pattern)
-    # By default Spark overlooks a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    """Read order files of the declared types as they arrive.
+
+    Jobs may rely on a file arriving whole. Subfolders are left out, because their parts would not.
+    """
+    options = {
+        "pathGlobFilter": pattern,
+        # By default Spark overlooks a file that is a week older than the newest one it has seen.
+        "maxFileAge": "36500d",
+        # Without this, one name with a character such as '[' makes Spark read the rest of its batch twice.
+        "recursiveFileLookup": True,
+    }
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*FEED.columns, *_version(F.col("landed_at")))
+        options["maxFilesPerTrigger"] = files_per_batch
+    rows = spark.readStream.schema(ddl(_FILE_COLUMNS)).options(**options).parquet(literal_path(folder))
+    path = _path_within(spark, folder)
+    return rows.where(~path.contains("/")).select(*FEED.columns, *_version(path, F.col("landed_at")))
 
 
-def _scans(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """One scan if the files' footers agree, as they usually do, else one scan per layout."""
+def _scan_by_layout(spark: SparkSession, paths: dict[str, str]) -> tuple[list[DataFrame], list[str]]:
+    """One scan if all footers can be read and agree, as they usually do. Otherwise each file is looked at."""
+
+    def layout(name: str) -> StructType | None:
+        try:
+            return spark.read.parquet(paths[name]).schema
+        except (Py4JJavaError, PySparkException):
+            log.exception("can't read %s", name)
+            return None
+
     try:
-        return [spark.read.option("mergeSchema", True).parquet(*paths)]
-    except (Py4JJavaError, PySparkException) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
+        return [spark.read.option("mergeSchema", True).parquet(*paths.values())], []
+    except (Py4JJavaError, PySparkException):
+        log.info("the files have no common layout, so their footers are read one by one")
+
     layouts = defaultdict(list)
-    for path, schema in zip(paths, run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)):
-        layouts[schema].append(path)
-    return [spark.read.schema(schema).parquet(*alike) for schema, alike in layouts.items()]
+    for name, schema in zip(paths, run_concurrently(spark, layout, paths)):
+        layouts[schema].append(name)
+    unreadable = layouts.pop(None, [])
+    return [spark.read.schema(schema).parquet(*map(paths.get, names)) for schema, names in layouts.items()], unreadable
 
 
-def _to_declared_schema(scan: DataFrame) -> DataFrame:
+def _to_declared_schema(scan: DataFrame, folder: str) -> DataFrame:
     found = {name.lower(): kind for name, kind in scan.dtypes}
     converted, failures = {}, []
     for name, declared in _FILE_COLUMNS.items():
@@ -95,7 +126,7 @@ def _to_declared_schema(scan: DataFrame) -> DataFrame:
         failures.append(F.when(value.isNotNull() & converted[name].isNull(), name))
     return scan.select(
         *(converted[name].alias(name) for name in FEED.columns),
-        *_version(converted["landed_at"]),
+        *_version(_path_within(scan.sparkSession, folder), converted["landed_at"]),
         F.array_compact(F.array(*failures).cast("array<string>")).alias("unconverted"),
     )
 
@@ -107,8 +138,14 @@ def _convert(value: Column, found: str, declared: str) -> Column:
     return value.cast("string").try_cast(declared)
 
 
-def _version(stated_landing: Column) -> list[Column]:
-    # Spark gives the name as in a URI, where '+' stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _path_within(spark: SparkSession, folder: str) -> Column:
+    """The path of a row's file from the folder on, escaped as in a URI."""
+    depth = len(re.findall("[^/]+", Folder(spark, folder).uri()))
+    return F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+
+
+def _version(path: Column, stated_landing: Column) -> list[Column]:
+    # In a URI's path '+' stands for itself, whereas the decoder would take it for a space.
+    name = F.url_decode(F.replace(F.substring_index(path, "/", 1), F.lit("+"), F.lit("%2B")))
     landed_at = F.coalesce(stated_landing, utc_clock(F.col("_metadata.file_modification_time")))
     return [landed_at.alias("landed_at"), name.alias("file_name")]

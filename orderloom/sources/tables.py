@@ -94,7 +94,10 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         return Snapshot.of_plain_files(spark, data_dir, schema.FEED).read(schema.FEED)
     landing = Site.under(data_dir).landing
     names = [name for name in Folder(spark, landing).names() if name.endswith(DATA_SUFFIX)]
-    return read_files(spark, landing, names).drop("unconverted")
+    rows, unreadable = read_files(spark, landing, names)
+    if unreadable:
+        raise OSError(f"can't read these files in {landing}: {', '.join(unreadable)}")
+    return rows.drop("unconverted")
 
 
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
