@@ -7,8 +7,8 @@ ADDRESS_SEPARATOR = ", "
 
 
 def address_piece(address: str, position: int) -> Column:
-    """One piece of an address, counted from 1 and untrimmed; null if the address has fewer pieces."""
-    return F.try_element_at(F.split(address, ADDRESS_SEPARATOR, position + 1), F.lit(position))
+    """One piece of an address, counted from 1 and untrimmed; its last piece if it has fewer."""
+    return F.substring_index(F.substring_index(address, ADDRESS_SEPARATOR, position), ADDRESS_SEPARATOR, -1)
 
 
 def folded(text: Column | str) -> Column:

@@ -11,6 +11,7 @@ from orderloom.ingest.validation import in_warehouse_form
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
 from orderloom.operators.upsert import greatest_per_key, upsert
 from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, Table
+from orderloom.session import run_together
 from orderloom.sources.store import Parts, Transaction
 
 # The tables that store a name of the feed by its id, and the dictionary that holds the ids.
@@ -28,54 +29,77 @@ class Written(NamedTuple):
 
 
 class Merge:
-    """Merges accepted feed rows into the tables of a transaction. Merging the same rows again changes nothing.
+    """Merges accepted feed rows into the tables of a transaction.
 
-    Per key the latest file wins, and within a file the greatest values in column order, so the result depends on
-    neither the order nor the repetition of rows.
+    Per key the latest file wins, and within a file the greatest values in column order. A stored row takes part
+    in that contest, so the result depends on neither the order nor the batching nor the repetition of rows.
 
     A stream hands out dictionary ids in the order of arrival. `settled_ids` gives the greatest id each dictionary
     had when it began; ties between later ids are decided by their names, as if all had come in one load.
     """
 
     def __init__(self, transaction: Transaction, accepted: DataFrame, settled_ids: Mapping[str, int] | None = None):
-        self.transaction = transaction
+        self._transaction = transaction
         self._rows = in_warehouse_form(accepted)
-        self._settled_ids = settled_ids or {}
+        self._settled_ids = settled_ids
+        self.written: dict[Table, Written] = {}
 
     def write(self, table: Table) -> Written:
         """Merge into one table, rewriting only the parts that the rows touch. Its dictionary must come first."""
         if table in DICTIONARIES.values():
-            id_column, name = table.columns
-            extended = extend_dictionary(self.transaction.read(table), self._rows, id_column, name)
-            self.transaction.replace(table, extended)
-            return Written(self._rows.select(name), None)
-
-        offers, precedence = self._rows, [*VERSION_COLUMNS, *table.values]
-        if table is LINES:
-            offers = self._without_held_lines()
+            self.written[table] = self._extend(table)
         elif table in DICTIONARIES:
-            offers = self._with_ids(DICTIONARIES[table])
-            precedence.insert(precedence.index(DICTIONARIES[table].key[0]), "id_order")
-        parts = self.transaction.parts_holding(table, offers)
+            self.written[table] = self._upsert(table, self._with_ids(DICTIONARIES[table]))
+        elif table is LINES:
+            self.written[table] = self._upsert_or_hold_lines()
+        else:
+            self.written[table] = self._upsert(table, self._rows)
+        return self.written[table]
+
+    def _extend(self, dictionary: Table) -> Written:
+        id_column, name = dictionary.columns
+        extended = extend_dictionary(self._transaction.read(dictionary), self._rows, id_column, name)
+        self._transaction.replace(dictionary, extended)
+        return Written(self._rows.select(name), None)
+
+    def _with_ids(self, dictionary: Table) -> DataFrame:
+        id_column, name = dictionary.columns
+        return self._rows.join(lowest_ids(self._transaction.read(dictionary), id_column, name), name)
+
+    def _upsert(self, table: Table, offers: DataFrame) -> Written:
+        parts = self._transaction.parts_holding(table, offers)
+        stored = self._transaction.read(table, parts)
+        precedence = [*VERSION_COLUMNS, *table.values]
+        if self._settled_ids and table in DICTIONARIES:
+            dictionary = DICTIONARIES[table]
+            stored, offers = self._with_id_order(stored, dictionary), self._with_id_order(offers, dictionary)
+            precedence.insert(precedence.index(dictionary.key[0]), "id_order")
         winners = greatest_per_key(offers, table.key, precedence)
-        merged = upsert(self.transaction.read(table, parts), winners, table.key, version=list(VERSION_COLUMNS))
-        self.transaction.replace(table, merged, parts)
+        self._transaction.replace(table, upsert(stored, winners, table.key, version=precedence), parts)
         return Written(offers.select(*table.key), parts)
 
-    def _with_ids(self, dictionary: Table) -> DataFrame:
+    def _with_id_order(self, rows: DataFrame, dictionary: Table) -> DataFrame:
+        """Add `id_order`, which sorts settled ids by number and all later ones after them by name."""
         id_column, name = dictionary.columns
-        rank = F.col(id_column)
-        if dictionary.name in self._settled_ids:
-            rank = F.least(rank, F.lit(self._settled_ids[dictionary.name] + 1))
-        ids = lowest_ids(self.transaction.read(dictionary), id_column, name)
-        return self._rows.join(ids, name).withColumn("id_order", F.struct(rank.alias("rank"), name))
-
-    def _without_held_lines(self) -> DataFrame:
-        """The lines to offer, those held earlier included. Writes the ones that still have to wait."""
+        rank = F.least(id_column, F.lit(self._settled_ids[dictionary.name] + 1)).alias("rank")
+        id_orders = self._transaction.read(dictionary).select(id_column, F.struct(rank, name).alias("id_order"))
+        return rows.join(id_orders, id_column, "left")
+
+    def _upsert_or_hold_lines(self) -> Written:
+        """Offer the new lines and those held earlier. The ones whose replacement is still unknown are held."""
         lines = self._rows.select(*LINES.stored_columns)
-        replaced = lines.where(is_replaced()).unionByName(self.transaction.read(HELD_LINES).drop("reasons"))
-        known = self.transaction.read(ITEMS).select("item_id").union(self._rows.select("item_id").distinct())
-        known = known.toDF("item_replaced_id")
+        replaced = lines.where(is_replaced()).unionByName(self._transaction.read(HELD_LINES).drop("reasons"))
+        known = self._known_items().toDF("item_replaced_id")
+        offers = lines.where(~is_replaced()).unionByName(replaced.join(known, "item_replaced_id", "left_semi"))
         held = replaced.join(known, "item_replaced_id", "left_anti").distinct()
-        self.transaction.replace(HELD_LINES, held.withColumn("reasons", F.lit("item_replaced_id:unknown")))
-        return lines.where(~is_replaced()).unionByName(replaced.join(known, "item_replaced_id", "left_semi"))
+        held = held.withColumn("reasons", F.lit("item_replaced_id:unknown"))
+        written, _ = run_together(
+            self._transaction.spark,
+            lambda: self._upsert(LINES, offers),
+            lambda: self._transaction.replace(HELD_LINES, held),
+        )
+        return written
+
+    def _known_items(self) -> DataFrame:
+        stored = self._transaction.read(ITEMS).select("item_id")
+        return stored if ITEMS in self.written else stored.union(self._rows.select("item_id")).distinct()

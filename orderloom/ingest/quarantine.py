@@ -8,16 +8,20 @@ from orderloom.schema import FEED, VERSION_COLUMNS, Table, by_period
 from orderloom.sources.store import Transaction
 
 QUARANTINE = Table(
-    "quarantine", {**FEED.columns, "reasons": "string"}, division=by_period("landed_at", "month"), versioned=True
+    "quarantine",
+    {**FEED.columns, "reasons": "string", "file_part": "string"},
+    division=by_period("landed_at", "month"),
+    versioned=True,
 )
 
+_ORIGIN = [*VERSION_COLUMNS, "file_part"]
+
 
 def quarantine(transaction: Transaction, checked: DataFrame) -> None:
-    """Append the faulty rows, repeats included, of files that the quarantine doesn't hold yet."""
+    """Append the faulty rows, repeats included, of the files and parts that the quarantine doesn't hold yet."""
     faulty = refused(checked)
     held = transaction.read(QUARANTINE, transaction.parts_holding(QUARANTINE, faulty))
-    held_files = held.select(*VERSION_COLUMNS).distinct()
-    transaction.append(QUARANTINE, faulty.join(held_files, list(VERSION_COLUMNS), "left_anti"))
+    transaction.append(QUARANTINE, faulty.join(held.select(*_ORIGIN).distinct(), _ORIGIN, "left_anti"))
 
 
 def rows_per_file(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from orderloom.ingest.change_log import log_order_changes
 from orderloom.ingest.ledger import file_statuses, only_new, record_files
 from orderloom.ingest.merge import Merge
 from orderloom.ingest.quarantine import QUARANTINE, quarantine, rows_per_file
-from orderloom.ingest.validation import accepted, with_reasons
+from orderloom.ingest.validation import sound_rows, with_reasons
+from orderloom.session import run_together
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.store import Snapshot, Transaction
 from orderloom.sources.tables import (
@@ -48,10 +49,10 @@ def append_ledger(spark: SparkSession, data_dir: str, run_at: datetime = datetim
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows of new files that break a column constraint, each with all its reasons."""
-    checked = _checked_new_rows(spark, data_dir)
+    checked = with_reasons(_new_rows(spark, data_dir)).withColumn("file_part", F.lit(""))
     transaction = Transaction(spark, scratch_path(spark, "quarantine"))
-    quarantine(transaction, checked)
-    for name, row_count, bad_rows in sorted(rows_per_file(checked).collect()):
+    _, per_file = run_together(spark, lambda: quarantine(transaction, checked), rows_per_file(checked).collect)
+    for name, row_count, bad_rows in sorted(per_file):
         log.info("%s: %d rows accepted, %d quarantined", name, row_count - bad_rows, bad_rows)
     return transaction.commit().read(QUARANTINE).select("file_name", "order_id", "item_id", "driver_id", "reasons")
 
@@ -110,13 +111,13 @@ def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checked_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_reasons(only_new(read_feed(spark, data_dir), read_ledger(spark, data_dir)))
+def _new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return only_new(read_feed(spark, data_dir), read_ledger(spark, data_dir))
 
 
 def _merge(spark: SparkSession, data_dir: str, *tables: schema.Table) -> Snapshot:
     transaction = working_copy(warehouse_snapshot(spark, data_dir))
-    merge = Merge(transaction, accepted(_checked_new_rows(spark, data_dir)))
+    merge = Merge(transaction, sound_rows(_new_rows(spark, data_dir)))
     for table in tables:
         merge.write(table)
     return transaction.commit()

@@ -1,6 +1,6 @@
 """Which feed rows the warehouse can hold, and what is wrong with the others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.cleaning import ADDRESS_SEPARATOR, address_piece
@@ -12,24 +12,33 @@ _WAREHOUSE_TYPES = {name: kind for table in WAREHOUSE_TABLES for name, kind in t
 _TOO_LARGE = {"decimal(5,2)": 999.995, "decimal(9,2)": 9_999_999.995}
 
 
-def _faults_of(name: str) -> dict[str, Column]:
-    """The faults a required column can have. The first that applies is its fault."""
-    value = F.col(name)
-    faults = {"null": value.isNull()}
+def _faults_of(name: str) -> dict[str, str]:
+    """The faults a required column can have, each with its SQL condition. The first that applies is its fault."""
+    faults = {"null": f"{name} IS NULL"}
     if FEED.columns[name] == "double":
-        faults |= {"nan": F.isnan(value), "range": F.abs(value) >= _TOO_LARGE[_WAREHOUSE_TYPES[name]]}
+        faults["nan"] = f"isnan({name})"
+        faults["range"] = f"abs({name}) >= {_TOO_LARGE[_WAREHOUSE_TYPES[name]]}D"
     if name == "store_address":
-        faults["no_city"] = ~value.contains(ADDRESS_SEPARATOR)
+        faults["no_city"] = f"NOT contains({name}, '{ADDRESS_SEPARATOR}')"
     return faults
 
 
+_FAULTS = {name: _faults_of(name) for name in sorted(FEED.required)}
+_IS_FAULTY = " OR ".join(condition for faults in _FAULTS.values() for condition in faults.values())
+
+
 def with_reasons(rows: DataFrame) -> DataFrame:
     """Add `reasons`: all of a row's faults, such as 'item_price:nan,user_id:null', or null if it has none."""
-    labels = [
-        F.coalesce(*(F.when(applies, f"{name}:{fault}") for fault, applies in _faults_of(name).items()))
-        for name in sorted(FEED.required)
-    ]
-    return rows.withColumn("reasons", F.nullif(F.concat_ws(",", *labels), F.lit("")))
+    labels = []
+    for name, faults in _FAULTS.items():
+        branches = " ".join(f"WHEN {condition} THEN '{name}:{fault}'" for fault, condition in faults.items())
+        labels.append(f"CASE {branches} END")
+    return rows.withColumn("reasons", F.expr(f"if({_IS_FAULTY}, concat_ws(',', {', '.join(labels)}), NULL)"))
+
+
+def sound_rows(rows: DataFrame) -> DataFrame:
+    """The feed rows without a fault, for jobs that don't need to know what is wrong with the others."""
+    return rows.where(f"NOT ({_IS_FAULTY})")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -12,9 +12,13 @@ def extend_dictionary(dictionary: DataFrame, rows: DataFrame, id_column: str, na
     Stored entries never change, so an id keeps its meaning from one load to the next.
     """
     unseen = rows.select(name).distinct().join(dictionary, name, "left_anti")
-    greatest_id = dictionary.agg(F.zeroifnull(F.max(id_column))).scalar()
-    numbered = number_rows(unseen, [], [name], "place")
-    return dictionary.unionByName(numbered.select((greatest_id + F.col("place")).alias(id_column), name))
+    new_id = greatest_id(dictionary, id_column).scalar() + F.col("place")
+    return dictionary.unionByName(number_rows(unseen, [], [name], "place").select(new_id.alias(id_column), name))
+
+
+def greatest_id(dictionary: DataFrame, id_column: str) -> DataFrame:
+    """A single value: the greatest id in use, or 0 for an empty dictionary."""
+    return dictionary.agg(F.zeroifnull(F.max(id_column)))
 
 
 def lowest_ids(dictionary: DataFrame, id_column: str, name: str) -> DataFrame:

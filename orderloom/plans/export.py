@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.quality.constraints import count_each
+from orderloom.operators.counts import count_each
 from orderloom.schema import ORDERS, WAREHOUSE_TABLES, Division, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.scratch import scratch_path
@@ -26,7 +26,7 @@ class IncompleteExport(RuntimeError):
 
 def exported(table: Table) -> Table:
     """How a warehouse table is stored in an export."""
-    return replace(table, division=Division("period", "period"), versioned=False)
+    return replace(table, division=Division("period", "period", writers=8), versioned=False)
 
 
 def export_warehouse(spark: SparkSession, warehouse: str, target: str) -> DataFrame:

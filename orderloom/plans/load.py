@@ -1,24 +1,23 @@
 """The loader: from new files in the landing folder to the nine tables and the ledger."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import only_new, record_files
-from orderloom.ingest.merge import Merge
-from orderloom.ingest.quarantine import QUARANTINE, quarantine, rows_per_fault, rows_per_file
+from orderloom.ingest.merge import Merge, Written
+from orderloom.ingest.quarantine import QUARANTINE, quarantine
+from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files
 from orderloom.ingest.validation import accepted, with_reasons
-from orderloom.quality.constraints import check_written, count_each
+from orderloom.quality.constraints import check_written
 from orderloom.schema import LEDGER, TIERS, WAREHOUSE_TABLES, Table
-from orderloom.session import run_concurrently
+from orderloom.session import run_concurrently, run_together
 from orderloom.sources.frames import small_frame
-from orderloom.sources.landing import list_landing, read_files, unconverted_counts
+from orderloom.sources.landing import is_hidden_file, list_landing, read_files
 from orderloom.sources.lock import run_lock
-from orderloom.sources.scratch import staged
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
@@ -27,36 +26,6 @@ log = logging.getLogger(__name__)
 type Progress = Callable[[Sequence[str]], None]
 
 
-class FileReport(NamedTuple):
-    """A new file, by its place in the order of landing. `status` is 'loaded', 'failed' or 'waiting'."""
-
-    file_name: str
-    file_no: int
-    row_count: int
-    bad_rows: int
-    status: str
-
-
-class TableReport(NamedTuple):
-    """What a load did to a table. `keys_loaded` counts the distinct keys, or names, that it supplied."""
-
-    table_name: str
-    rows_before: int
-    keys_loaded: int
-    rows_inserted: int
-    rows_after: int
-
-
-@dataclass(frozen=True)
-class LoadReport:
-    """The outcome of a load. `faults` counts the rows per 'column:fault' of the file that stopped a strict one."""
-
-    files: list[FileReport]
-    tables: list[TableReport]
-    faults: dict[str, int]
-    warehouse_version: int
-
-
 def load_new_files(
     spark: SparkSession,
     landing: str,
@@ -67,35 +36,54 @@ def load_new_files(
 ) -> LoadReport:
     """Load every order file of the landing folder that the ledger doesn't hold. Missing tables are created.
 
-    Faulty rows go to the quarantine and the rest is loaded. A `strict` load instead stops at the first file with
-    a faulty row and leaves that file and all later ones for the next run.
+    Faulty rows go to the quarantine and the rest is loaded; a file that can't be read is left for the next run.
+    A `strict` load instead stops at the first file with either flaw and leaves that file and all later ones.
 
     Files enter the ledger only when all nine tables hold them. A run that stops earlier is simply started again:
     it finds the same files, and merging them a second time changes nothing.
     """
+    with open_for_load(spark, warehouse, ledger) as (tables, books), scratch_scope(spark):
+        before = Snapshot(spark, warehouse, tables.version)
+        names = new_file_names(spark, landing, books)
+        if not names:
+            return LoadReport([], report_tables(before, before, {}), {}, before.version)
+
+        # The raw files are decoded and validated once; each table then reads only its own columns of the result.
+        rows, unreadable = read_files(spark, landing, names)
+        checked = materialize(with_reasons(rows))
+        files = screen_files(checked, names, unreadable, strict)
+        faults = report_faults(checked, files)
+
+        taken = [file.file_name for file in files if file.status == "loaded"]
+        if taken != names:
+            checked = checked.join(file_frame(spark, taken), "file_name", "left_semi")
+        written = merge_all_tables(tables, checked, progress=progress) if taken else {}
+        _, table_reports = run_together(
+            spark, lambda: record_files(books, file_frame(spark, taken)), lambda: report_tables(before, tables, written)
+        )
+        return LoadReport(files, table_reports, faults, tables.version)
+
+
+@contextmanager
+def open_for_load(spark: SparkSession, warehouse: str, ledger: str) -> Iterator[tuple[Transaction, Transaction]]:
+    """Lock the warehouse against other loads, and open it and the ledger, creating the tables that are missing."""
     with run_lock(spark, warehouse, "load"):
         tables, books = Transaction(spark, warehouse), Transaction(spark, ledger)
         tables.create_missing(*WAREHOUSE_TABLES)
         books.create_missing(LEDGER)
-        before = Snapshot(spark, warehouse, tables.version)
+        yield tables, books
 
-        names = _new_file_names(list_landing(spark, landing), books.read(LEDGER))
-        if not names:
-            log.info("no new files in %s", landing)
-            return LoadReport([], _report_tables(before, before, {}), {}, before.version)
 
-        # The raw files are decoded and validated once; each table then reads only its own columns of the result.
-        rows, unreadable = read_files(spark, landing, names)
-        with staged(with_reasons(rows)) as checked:
-            files, faults = _report_files(checked, names, unreadable, strict)
-            taken = [(file.file_name,) for file in files if file.status == "loaded"]
-            offered = {}
-            if taken:
-                loaded = small_frame(spark, {"file_name": "string"}, taken)
-                rows = checked if len(taken) == len(names) else checked.join(loaded, "file_name", "left_semi")
-                offered = merge_all_tables(tables, rows, progress=progress)
-                record_files(books, loaded)
-            return LoadReport(files, _report_tables(before, tables, offered), faults, tables.version)
+def new_file_names(spark: SparkSession, landing: str, ledger: Snapshot) -> list[str]:
+    """The order files that wait in the landing folder, in their order of landing."""
+    new = only_new(list_landing(spark, landing).where(~is_hidden_file()), ledger.read(LEDGER))
+    names = [name for _, name in sorted(new.select("landed_at", "file_name").collect())]
+    log.info("%d new files in %s", len(names), landing)
+    return names
+
+
+def file_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return small_frame(spark, {"file_name": "string"}, [(name,) for name in names])
 
 
 def merge_all_tables(
@@ -103,67 +91,23 @@ def merge_all_tables(
     checked: DataFrame,
     settled_ids: Mapping[str, int] | None = None,
     progress: Progress | None = None,
-) -> dict[Table, DataFrame]:
-    """Quarantine faulty rows and merge the others into the nine tables. Returns the keys offered to each.
+) -> dict[Table, Written]:
+    """Quarantine faulty rows and merge the others into the nine tables.
 
     The tables of a tier are written side by side, checked and then committed, parents before children. So
     whenever the run stops, every table is readable and no loaded row lacks its parent.
     """
-    merge, offered = Merge(transaction, accepted(checked), settled_ids), {}
+    merge = Merge(transaction, accepted(checked), settled_ids)
 
     def write(table: Table) -> None:
         if table is QUARANTINE:
             quarantine(transaction, checked)
         else:
-            offered[table], parts = merge.write(table)
-            check_written(transaction, table, parts)
+            check_written(transaction, table, merge.write(table).parts)
 
     for tier in ((QUARANTINE, *TIERS[0]), *TIERS[1:]):
         run_concurrently(transaction.spark, write, tier)
         transaction.commit()
         if progress:
             progress([table.name for table in tier])
-    return offered
-
-
-def loadable(listing: DataFrame) -> DataFrame:
-    """Leave out names that begin with '_' or '.'. Spark doesn't read such files, so they can't count as loaded."""
-    return listing.where(~F.col("file_name").rlike("^[_.]"))
-
-
-def _new_file_names(listing: DataFrame, ledger: DataFrame) -> list[str]:
-    new = only_new(loadable(listing), ledger).select("landed_at", "file_name")
-    return [name for _, name in sorted(new.collect())]
-
-
-def _report_files(checked: DataFrame, names: list[str], unreadable: list[str], strict: bool):
-    per_file, unconverted = run_concurrently(
-        checked.sparkSession, lambda counts: counts.collect(), [rows_per_file(checked), unconverted_counts(checked)]
-    )
-    for column, count in sorted(unconverted):
-        log.warning("%d values of %s didn't convert and were read as null", count, column)
-
-    counts = {name: (row_count, bad_rows) for name, row_count, bad_rows in per_file}
-    files, faults = [], {}
-    for file_no, name in enumerate(names, start=1):
-        row_count, bad_rows = counts.get(name, (0, 0))
-        status = "waiting" if faults else "failed" if strict and bad_rows or name in unreadable else "loaded"
-        if status == "failed":
-            faults = rows_per_fault(checked.where(F.col("file_name") == name))
-            log.error("stopping at %s, whose rows have these faults: %s", name, faults)
-        files.append(FileReport(name, file_no, row_count, bad_rows, status))
-        log.info("%s", files[-1])
-    return files, faults
-
-
-def _report_tables(before: Snapshot, after: Snapshot, offered: Mapping[Table, DataFrame]) -> list[TableReport]:
-    def report(table: Table) -> TableReport:
-        frames = {"before": before.read(table), "after": after.read(table)}
-        counts = count_each(frames | ({"keys": offered[table].distinct()} if table in offered else {}))
-        inserted = counts["after"] - counts["before"]
-        return TableReport(table.name, counts["before"], counts.get("keys", 0), inserted, counts["after"])
-
-    reports = run_concurrently(after.spark, report, WAREHOUSE_TABLES)
-    for line in reports:
-        log.info("%s", line)
-    return reports
+    return merge.written

@@ -15,7 +15,7 @@ from orderloom.marts.items import ITEMS_MART, compute_items_mart
 from orderloom.marts.orders import FIGURES, ORDERS_MART, compute_orders_mart
 from orderloom.operators.upsert import differences
 from orderloom.schema import DELIVERIES, ITEMS, LINES, ORDERS, STORES, Table
-from orderloom.sources.scratch import materialize, scratch_path, staged
+from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Snapshot, Transaction
 from orderloom.sources.tables import Warehouse, narrowed_to, warehouse_snapshot
 
@@ -59,11 +59,11 @@ def update_orders_mart(spark: SparkSession, warehouse: str, mart: str, at: datet
     earlier = Snapshot(spark, source.location, transaction.marks.get("warehouse_version", 0))
     key = list(ORDERS_MART.key)
 
-    with staged(affected_store_days(earlier, source)) as days:
-        orders = source.read(ORDERS).join(days.toDF("created_at", "store_id"), ["created_at", "store_id"], "left_semi")
-        stored = transaction.read(ORDERS_MART, transaction.parts_holding(ORDERS_MART, days))
-        outdated = stored.join(days, key, "left_semi").select(*FIGURES)
-        changes = materialize(differences(outdated, compute_orders_mart(narrowed_to(source, orders)), key))
+    days = materialize(affected_store_days(earlier, source))
+    orders = source.read(ORDERS).join(days.toDF("created_at", "store_id"), ["created_at", "store_id"], "left_semi")
+    stored = transaction.read(ORDERS_MART, transaction.parts_holding(ORDERS_MART, days))
+    outdated = stored.join(days, key, "left_semi").select(*FIGURES)
+    changes = materialize(differences(outdated, compute_orders_mart(narrowed_to(source, orders)), key))
 
     months = transaction.parts_holding(ORDERS_MART, changes)
     kept = transaction.read(ORDERS_MART, months).join(changes, key, "left_anti")

@@ -1,13 +1,13 @@
 """Primary keys, foreign keys and not-null columns, as queries for the rows that break them."""
 
 import operator
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_replaced
+from orderloom.operators.counts import count_each
 from orderloom.schema import Table
 from orderloom.sources.store import Parts, Snapshot
 
@@ -33,12 +33,6 @@ def orphan_rows(rows: DataFrame, column: str, parent: Table, parent_rows: DataFr
     return rows_with_parent(rows, column).join(parent_rows.select(*parent.key).toDF(column), column, "left_anti")
 
 
-def count_each(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count the rows of several named DataFrames in one job."""
-    named = [rows.select(F.lit(name).alias("name")) for name, rows in frames.items()]
-    return dict.fromkeys(frames, 0) | dict(reduce(DataFrame.union, named).groupBy("name").count().collect())
-
-
 def check_written(snapshot: Snapshot, table: Table, parts: Parts) -> None:
     """Raise ConstraintViolation if the parts repeat a key or hold a loaded row without its parent.
 

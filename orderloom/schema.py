@@ -6,15 +6,19 @@ from typing import NamedTuple
 
 
 class Division(NamedTuple):
-    """How a stored table is cut into parts: the folder name and the SQL expression that gives a row's part."""
+    """How a stored table is cut into parts: the folder name and the SQL expression that gives a row's part.
+
+    Where the parts are few and large, each is shared among several `writers`.
+    """
 
     name: str
     expression: str
+    writers: int = 1
 
 
 def by_id_range(column: str, ids_per_range: int = 1 << 24, parts: int = 1024) -> Division:
     """Keep neighbouring ids together, so that a load of recent orders rewrites few of at most `parts` parts."""
-    return Division("id_range", f"pmod({column} div {ids_per_range}, {parts})")
+    return Division("id_range", f"pmod({column} div {ids_per_range}, {parts})", writers=8)
 
 
 def by_period(column: str, unit: str) -> Division:

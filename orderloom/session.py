@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -46,8 +48,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
-    """Submit one independent Spark job per input, so that small jobs don't leave the cluster idle."""
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Submit independent Spark jobs at once, so that small ones don't leave the cluster idle. Returns their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
+
+
+def run_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """Run one job on each of the inputs, all at once."""
+    return run_together(spark, *(partial(job, value) for value in inputs))

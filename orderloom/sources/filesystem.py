@@ -2,17 +2,20 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing. `modified_at` is in UTC."""
 
     name: str
-    is_file: bool
     modified_at: datetime
 
 
@@ -50,11 +53,7 @@ class Folder:
 
     def entries(self) -> list[Entry]:
         return [
-            Entry(
-                status.getPath().getName(),
-                status.isFile(),
-                datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
-            )
+            Entry(status.getPath().getName(), _EPOCH + timedelta(milliseconds=status.getModificationTime()))
             for status in self._statuses()
         ]
 
@@ -74,11 +73,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
-        draft = f"draft-{uuid.uuid4().hex}"
-        self.write_text(draft, text)
-        if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
-
-    def remove_own(self, name: str) -> None:
-        """Remove an entry that this run created under a name of its own making."""
-        self._fs.delete(self._child(name), True)
+        with self.temporary_name() as draft:
+            self.write_text(draft, text)
+            if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
+                raise FileExistsError(f"{self.path}/{name}")
+
+    @contextmanager
+    def temporary_name(self) -> Iterator[str]:
+        """A new random name in this folder. What the block creates under it is removed at the block's end.
+
+        This is the only way in which the library removes anything.
+        """
+        name = f"tmp-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._child(name), True)

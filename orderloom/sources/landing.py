@@ -1,13 +1,17 @@
 """The landing folder: listing it, and reading its wide order files in a batch or as a stream.
 
-Every row gets its file's name and landing time. That time is the file's modification time, unless the file has
-a `landed_at` column: copying resets modification times, so files restored from an archive carry their own.
+An order file is a Parquet file or, if it is too large for one writer, a folder of Parquet parts. Either must get
+its name ending in '.parquet' only when it is complete.
+
+Every row gets its `file_name`, its `file_part`, which is empty for a plain file, and `landed_at`. That time is the
+modification time, unless the file has such a column: copying resets modification times, so files restored from
+an archive carry their own.
 """
 
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,6 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import utc_clock
@@ -28,6 +33,8 @@ log = logging.getLogger(__name__)
 DATA_SUFFIX = ".parquet"
 
 _FILE_COLUMNS = {**FEED.columns, "landed_at": "timestamp_ntz"}
+_READ_COLUMNS = {**FEED.stored_columns, "file_part": "string", "unconverted": "array<string>"}
+_READ_ERRORS = (Py4JJavaError, PySparkException)
 
 
 class OrderFiles(NamedTuple):
@@ -42,13 +49,17 @@ def is_data_file() -> Column:
     return F.col("file_name").endswith(DATA_SUFFIX)
 
 
-def list_landing(spark: SparkSession, folder: str, with_folders: bool = True) -> DataFrame:
-    """Name and modification time of the folder's entries. A subfolder of Parquet parts counts as one file."""
+def is_hidden_file() -> Column:
+    """Whether `file_name` begins with '_' or '.'. Spark doesn't read such files, so they can't be loaded."""
+    return F.col("file_name").rlike("^[_.]")
+
+
+def list_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and modification time of the folder's entries."""
     landing = Folder(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"no landing folder at {folder}")
-    files = [(entry.name, entry.modified_at) for entry in landing.entries() if entry.is_file or with_folders]
-    return small_frame(spark, LISTING.columns, files)
+    return small_frame(spark, LISTING.columns, landing.entries())
 
 
 def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> OrderFiles:
@@ -58,9 +69,10 @@ def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> OrderF
     becomes null, and its column is named in the row's `unconverted` array. Files of one layout share one scan.
     """
     scans, unreadable = _scan_by_layout(spark, {name: literal_path(f"{folder}/{name}") for name in names})
-    nothing = empty_frame(spark, {**FEED.stored_columns, "unconverted": "array<string>"})
-    rows = reduce(DataFrame.unionByName, (_to_declared_schema(scan, folder) for scan in scans), nothing)
-    return OrderFiles(rows, unreadable)
+    if not scans:
+        return OrderFiles(empty_frame(spark, _READ_COLUMNS), unreadable)
+    origin = _origin(spark, folder)
+    return OrderFiles(reduce(DataFrame.union, (_to_declared_schema(scan, origin) for scan in scans)), unreadable)
 
 
 def unconverted_counts(rows: DataFrame) -> DataFrame:
@@ -69,66 +81,75 @@ def unconverted_counts(rows: DataFrame) -> DataFrame:
     return columns.groupBy("column_name").agg(F.count("*").alias("unconverted_values"))
 
 
-def stream_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, pattern: str = f"*{DATA_SUFFIX}"
-) -> DataFrame:
-    """Read order files of the declared types as they arrive.
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read order files of the declared types as they arrive. The parts of one may fall into different batches."""
+    reader = _stream_reader(spark, _FILE_COLUMNS, files_per_batch)
+    rows = reader.parquet(literal_path(folder))
+    return rows.select(*FEED.columns, _landing_time(F.col("landed_at")), *_origin(spark, folder)).where(is_data_file())
 
-    Jobs may rely on a file arriving whole. Subfolders are left out, because their parts would not.
-    """
+
+def stream_archive(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Replay a Parquet table of feed rows, which holds their `file_name` and `landed_at` as columns."""
+    return _stream_reader(spark, FEED.stored_columns, files_per_batch).parquet(literal_path(folder))
+
+
+def _stream_reader(spark: SparkSession, columns: Mapping[str, str], files_per_batch: int | None) -> DataStreamReader:
     options = {
-        "pathGlobFilter": pattern,
+        "pathGlobFilter": f"*{DATA_SUFFIX}",
+        "recursiveFileLookup": True,
         # By default Spark overlooks a file that is a week older than the newest one it has seen.
         "maxFileAge": "36500d",
-        # Without this, one name with a character such as '[' makes Spark read the rest of its batch twice.
-        "recursiveFileLookup": True,
     }
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
-    rows = spark.readStream.schema(ddl(_FILE_COLUMNS)).options(**options).parquet(literal_path(folder))
-    path = _path_within(spark, folder)
-    return rows.where(~path.contains("/")).select(*FEED.columns, *_version(path, F.col("landed_at")))
+    return spark.readStream.schema(ddl(columns)).options(**options)
 
 
-def _scan_by_layout(spark: SparkSession, paths: dict[str, str]) -> tuple[list[DataFrame], list[str]]:
-    """One scan if all footers can be read and agree, as they usually do. Otherwise each file is looked at."""
+def _scan_by_layout(spark: SparkSession, paths: Mapping[str, str]) -> tuple[list[DataFrame], list[str]]:
+    """One scan per layout, and the names of the files that have none.
 
-    def layout(name: str) -> StructType | None:
+    The executors first compare all footers, which usually agree. Only otherwise is each file looked at by itself.
+    """
+    if not paths:
+        return [], []
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*paths.values())], []
+    except _READ_ERRORS:
+        log.info("the files have no common layout, so their footers are read one by one")
+
+    def layout_of(name: str) -> StructType | None:
         try:
             return spark.read.parquet(paths[name]).schema
-        except (Py4JJavaError, PySparkException):
+        except _READ_ERRORS:
             log.exception("can't read %s", name)
             return None
 
-    try:
-        return [spark.read.option("mergeSchema", True).parquet(*paths.values())], []
-    except (Py4JJavaError, PySparkException):
-        log.info("the files have no common layout, so their footers are read one by one")
-
-    layouts = defaultdict(list)
-    for name, schema in zip(paths, run_concurrently(spark, layout, paths)):
-        layouts[schema].append(name)
-    unreadable = layouts.pop(None, [])
-    return [spark.read.schema(schema).parquet(*map(paths.get, names)) for schema, names in layouts.items()], unreadable
+    files = defaultdict(list)
+    for name, layout in zip(paths, run_concurrently(spark, layout_of, paths)):
+        files[layout].append(name)
+    unreadable = files.pop(None, [])
+    scans = [spark.read.schema(layout).parquet(*(paths[name] for name in names)) for layout, names in files.items()]
+    return scans, unreadable
 
 
-def _to_declared_schema(scan: DataFrame, folder: str) -> DataFrame:
+def _to_declared_schema(scan: DataFrame, origin: Sequence[Column]) -> DataFrame:
     found = {name.lower(): kind for name, kind in scan.dtypes}
     converted, failures = {}, []
     for name, declared in _FILE_COLUMNS.items():
-        value = F.col(name) if name in found else F.lit(None).cast(declared)
-        if found.get(name, declared) == declared:
-            converted[name] = value
-            continue
-        if found[name] in ("float", "double") and declared != "double":
-            value = F.when(~F.isnan(value), value)
-        converted[name] = _convert(value, found[name], declared)
-        failures.append(F.when(value.isNotNull() & converted[name].isNull(), name))
-    return scan.select(
-        *(converted[name].alias(name) for name in FEED.columns),
-        *_version(_path_within(scan.sparkSession, folder), converted["landed_at"]),
-        F.array_compact(F.array(*failures).cast("array<string>")).alias("unconverted"),
-    )
+        if name not in found:
+            converted[name] = F.lit(None).cast(declared).alias(name)
+        elif found[name] == declared:
+            converted[name] = F.col(name)
+        else:
+            # NaN stands for a missing value in files from data frame libraries, so it is no failure.
+            nan_means_null = found[name] in ("float", "double") and declared != "double"
+            given = F.when(~F.isnan(name), F.col(name)) if nan_means_null else F.col(name)
+            value = _convert(given, found[name], declared)
+            converted[name] = value.alias(name)
+            failures.append(F.when(given.isNotNull() & value.isNull(), name))
+    landed_at = _landing_time(converted.pop("landed_at"))
+    unconverted = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
+    return scan.select(*converted.values(), landed_at, *origin, unconverted.alias("unconverted"))
 
 
 def _convert(value: Column, found: str, declared: str) -> Column:
@@ -138,14 +159,18 @@ def _convert(value: Column, found: str, declared: str) -> Column:
     return value.cast("string").try_cast(declared)
 
 
-def _path_within(spark: SparkSession, folder: str) -> Column:
-    """The path of a row's file from the folder on, escaped as in a URI."""
-    depth = len(re.findall("[^/]+", Folder(spark, folder).uri()))
-    return F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+def _landing_time(stated: Column) -> Column:
+    return F.coalesce(stated, utc_clock(F.col("_metadata.file_modification_time"))).alias("landed_at")
 
 
-def _version(path: Column, stated_landing: Column) -> list[Column]:
-    # In a URI's path '+' stands for itself, whereas the decoder would take it for a space.
-    name = F.url_decode(F.replace(F.substring_index(path, "/", 1), F.lit("+"), F.lit("%2B")))
-    landed_at = F.coalesce(stated_landing, utc_clock(F.col("_metadata.file_modification_time")))
-    return [landed_at.alias("landed_at"), name.alias("file_name")]
+def _origin(spark: SparkSession, folder: str) -> list[Column]:
+    """`file_name` and `file_part`, cut from the address of the file that a row is read from."""
+    # Spark writes an address without a host as 'file:/a', with one slash.
+    depth = re.sub(":///", ":/", Folder(spark, folder).uri()).rstrip("/").count("/") + 1
+    path = F.col("_metadata.file_path")
+    entry = F.substring_index(path, "/", depth + 1)
+    # In an address '+' stands for itself, whereas the decoder would take it for a space.
+    escaped = F.substring_index(entry, "/", -1)
+    name = F.when(escaped.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
+    part = F.when(entry == path, "").otherwise(F.substr(path, F.length(entry) + 2))
+    return [name.alias("file_name"), part.alias("file_part")]

@@ -1,10 +1,10 @@
 """Keeps two runs of one job from working on the same location at the same time."""
 
 import threading
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -25,23 +25,30 @@ def run_lock(spark: SparkSession, location: str, job: str, lease: timedelta = LE
     even on an object store that has no atomic create. The claim is renewed while the run lasts; that of a killed
     run lapses after `lease`, measured by the file system's clock.
     """
-    claims, own = Folder(spark, f"{location}/_locks/{job}"), uuid.uuid4().hex
-    holder, finished = spark.sparkContext.applicationId, threading.Event()
-
-    def renew() -> None:
-        while not finished.wait(lease.total_seconds() / 5):
-            claims.write_text(own, holder)
-
-    claims.write_text(own, holder)
-    renewal = threading.Thread(target=renew, daemon=True)
-    renewal.start()
-    try:
+    claims = Folder(spark, f"{location}/_locks/{job}")
+    with claims.temporary_name() as own:
+        claim = partial(claims.write_text, own, spark.sparkContext.applicationId)
+        claim()
         claimed_at = {entry.name: entry.modified_at for entry in claims.entries()}
         now = claimed_at.pop(own)
         if any(now - time < lease for time in claimed_at.values()):
             raise AlreadyRunning(f"another {job} is running on {location}")
+        with _repeating(claim, every=lease / 5):
+            yield
+
+
+@contextmanager
+def _repeating(action: Callable[[], None], every: timedelta) -> Iterator[None]:
+    finished = threading.Event()
+
+    def repeat() -> None:
+        while not finished.wait(every.total_seconds()):
+            action()
+
+    thread = threading.Thread(target=repeat, daemon=True)
+    thread.start()
+    try:
         yield
     finally:
         finished.set()
-        renewal.join()
-        claims.remove_own(own)
+        thread.join()

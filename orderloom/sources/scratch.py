@@ -8,49 +8,55 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.filesystem import Folder, literal_path
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in scratch space that nothing uses yet."""
+    return f"{_scope_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
-@cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="orderloom-", ignore_cleanup_errors=True)
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and continue from there, in their own session or in `reader`."""
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The session's shared folder. Only a session on one machine may fall back to a temporary one."""
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, which is removed at its end.
+
+    Results that were computed within the block must be written or collected within it too.
+    """
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.temporary_name() as name:
+        outer = _scope_folder.set(f"{shared.path}/{name}")
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """This application's place in the shared folder. Only a session on one machine may do without that folder."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return f"{shared.rstrip('/')}/orderloom-{context.applicationId}"
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root().name
+    return _local_folder().name
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def _write_and_read(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(path))
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and continue from there."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
-
-
-@contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, for work that ends within the block: the table is removed afterwards."""
-    root, name = Folder(rows.sparkSession, scratch_root(rows.sparkSession)), f"staged-{uuid.uuid4().hex}"
-    try:
-        yield _write_and_read(rows, f"{root.path}/{name}", reader)
-    finally:
-        root.remove_own(name)
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="orderloom-", ignore_cleanup_errors=True)

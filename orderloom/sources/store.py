@@ -27,6 +27,12 @@ UNDIVIDED = "*"
 # A selection of a table's parts; None selects all.
 type Parts = Collection[str] | None
 
+# A write to no more parts than this leaves its rows in their tasks, each of which writes one file per part.
+FEW_PARTS = 4
+
+# A part that appends have spread over this many folders is rewritten as one by the next append.
+MAX_FOLDERS_PER_PART = 64
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed to the location first."""
@@ -133,14 +139,20 @@ class Transaction(Snapshot):
             self.commit()
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, self.folders(table))
+        folders = self.folders(table)
+        crowded = [part for part in folders if len(folders[part]) >= MAX_FOLDERS_PER_PART]
+        if crowded:
+            self.replace(table, self.read(table, crowded).hint("rebalance"), crowded)
+        self._write(table, _gathered_by_part(table, rows), self.folders(table))
 
     def replace(self, table: Table, rows: DataFrame, parts: Parts = None) -> None:
         """Put rows in the place of what `read(table, parts)` returns."""
         kept = {part: folders for part, folders in self.folders(table).items() if not _selects(parts, part)}
-        self._write(table, rows, kept)
+        few_parts = parts and len(parts) <= FEW_PARTS
+        self._write(table, rows if few_parts else _gathered_by_part(table, rows), kept)
 
     def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+        """Write rows to a new folder, sorted by key, and let the table consist of it and the `kept` folders."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         path = f"{self.location}/{folder}"
         columns = [f"cast({name} as {kind}) as {name}" for name, kind in table.stored_columns.items()]
@@ -149,10 +161,9 @@ class Transaction(Snapshot):
             (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(path)
             kept.setdefault(UNDIVIDED, []).append(folder)
         else:
-            name, expression = table.division
-            # Rebalancing gathers a small part into one file and splits a large one over many tasks.
-            divided = rows.selectExpr(*columns, f"{expression} as {name}").hint("rebalance", name)
-            divided.sortWithinPartitions(name, *table.key).write.partitionBy(name).parquet(path)
+            name = table.division.name
+            rows = rows.selectExpr(*columns, f"{table.division.expression} as {name}")
+            rows.sortWithinPartitions(name, *table.key).write.partitionBy(name).parquet(path)
             for child in Folder(self.spark, path).names():
                 if child.startswith(f"{name}="):
                     kept.setdefault(child.removeprefix(f"{name}="), []).append(f"{folder}/{child}")
@@ -170,6 +181,16 @@ class Transaction(Snapshot):
         return Snapshot(self.spark, self.location, self.version)
 
 
+def _gathered_by_part(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that a small part becomes one file, while a large one is split over many tasks."""
+    if table.division is None:
+        return rows
+    targets = {"_part": F.expr(table.division.expression)}
+    if table.division.writers > 1:
+        targets["_writer"] = F.pmod(F.xxhash64(*table.key), F.lit(table.division.writers))
+    return rows.withColumns(targets).hint("rebalance", *targets)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import schema
 from orderloom.schema import Table
 from orderloom.sources.filesystem import Folder
-from orderloom.sources.landing import DATA_SUFFIX, list_landing, read_files
+from orderloom.sources.landing import is_data_file, is_hidden_file, list_landing, read_files
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.store import Snapshot, Transaction
 
@@ -93,11 +93,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     if not _is_live(spark, data_dir):
         return Snapshot.of_plain_files(spark, data_dir, schema.FEED).read(schema.FEED)
     landing = Site.under(data_dir).landing
-    names = [name for name in Folder(spark, landing).names() if name.endswith(DATA_SUFFIX)]
-    rows, unreadable = read_files(spark, landing, names)
+    order_files = list_landing(spark, landing).where(is_data_file() & ~is_hidden_file())
+    rows, unreadable = read_files(spark, landing, [file.file_name for file in order_files.collect()])
     if unreadable:
         raise OSError(f"can't read these files in {landing}: {', '.join(unreadable)}")
-    return rows.drop("unconverted")
+    return rows.select(*schema.FEED.stored_columns)
 
 
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from orderloom.ingest.ledger import only_new, record_files
 from orderloom.ingest.merge import DICTIONARIES
 from orderloom.ingest.validation import with_reasons
-from orderloom.plans.load import Progress, loadable, merge_all_tables
-from orderloom.schema import LEDGER, WAREHOUSE_TABLES
-from orderloom.sources.landing import list_landing, stream_files
-from orderloom.sources.lock import run_lock
-from orderloom.sources.scratch import staged
-from orderloom.sources.store import Transaction
+from orderloom.operators.dictionary import greatest_id
+from orderloom.plans.load import Progress, file_frame, merge_all_tables, new_file_names, open_for_load
+from orderloom.schema import LEDGER
+from orderloom.sources.landing import stream_files
+from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.sources.store import Snapshot
 from orderloom.streaming.runner import drain
 
 
@@ -29,26 +29,22 @@ def stream_new_files(
     types and categories may differ. A batch's files enter the ledger last, so a replayed batch is either skipped
     or merged again without effect.
     """
-    with run_lock(spark, warehouse, "load"):
-        tables, books = Transaction(spark, warehouse), Transaction(spark, ledger)
-        tables.create_missing(*WAREHOUSE_TABLES)
-        books.create_missing(LEDGER)
+    with open_for_load(spark, warehouse, ledger) as (tables, books):
         if "settled_ids" not in tables.marks:
             tables.commit(settled_ids=_greatest_dictionary_ids(tables))
 
         def load_batch(batch: DataFrame, _: int) -> None:
-            with staged(with_reasons(only_new(batch, books.read(LEDGER))), spark) as checked:
+            with scratch_scope(spark):
+                checked = materialize(with_reasons(only_new(batch, books.read(LEDGER))), spark)
                 if not checked.isEmpty():
                     merge_all_tables(tables, checked, tables.marks["settled_ids"], progress)
-                    record_files(books, checked)
+                    record_files(books, checked.where(F.col("file_part") == ""))
 
-        waiting = loadable(list_landing(spark, landing))
+        waiting = new_file_names(spark, landing, books)
         drain(spark, stream_files(spark, landing, files_per_batch).writeStream.foreachBatch(load_batch), warehouse)
-        # A file without rows shows up in no batch, yet it is finished too.
-        record_files(books, waiting)
+        # Only now are the files in several parts known to be finished, and those without rows, which no batch shows.
+        record_files(books, file_frame(spark, waiting))
 
 
-def _greatest_dictionary_ids(tables: Transaction) -> dict[str, int]:
-    return {
-        table.name: tables.read(table).agg(F.zeroifnull(F.max(*table.key))).first()[0] for table in DICTIONARIES.values()
-    }
+def _greatest_dictionary_ids(tables: Snapshot) -> dict[str, int]:
+    return {table.name: greatest_id(tables.read(table), *table.key).first()[0] for table in DICTIONARIES.values()}
