@@ -187,7 +187,7 @@ def _gathered_by_part(table: Table, rows: DataFrame) -> DataFrame:
         return rows
     targets = {"_part": F.expr(table.division.expression)}
     if table.division.writers > 1:
-        targets["_writer"] = F.pmod(F.xxhash64(*table.key), F.lit(table.division.writers))
+        targets["_writer"] = F.pmod(F.xxhash64(*(table.key or table.columns)), F.lit(table.division.writers))
     return rows.withColumns(targets).hint("rebalance", *targets)
 
 

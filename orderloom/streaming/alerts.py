@@ -10,7 +10,7 @@ from orderloom.functions.money import to_cents
 from orderloom.operators.upsert import upsert
 from orderloom.schema import Table, by_id_range
 from orderloom.sources.store import Transaction
-from orderloom.streaming.runner import maintain_tables
+from orderloom.streaming.runner import maintain_aggregate, maintain_tables
 
 _TRIP = {"order_id": "bigint", "started_at": "timestamp_ntz", "closed_at": "timestamp_ntz"}
 
@@ -74,11 +74,5 @@ def alert_price_changes(feed: DataFrame, items: DataFrame, location: str, tolera
         .join(items.select("item_id", F.col("item_price").alias("catalog_price")), "item_id")
         .where(F.abs(price - listed) > F.abs(listed) * (Decimal(tolerance_percent) / 100))
     )
-    # A file arrives whole, so its counts are final within the batch and the stream needs no state.
-    tables = maintain_tables(
-        suspicious,
-        location,
-        apply=lambda transaction, alerts: transaction.append(PRICE_ALERTS, alerts),
-        summarize=lambda rows: rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count")),
-    )
-    return tables.read(PRICE_ALERTS)
+    counts = suspicious.groupBy(*PRICE_ALERTS.key, listed).agg(F.count("*").alias("row_count"))
+    return maintain_aggregate(counts, location, PRICE_ALERTS)

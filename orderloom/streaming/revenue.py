@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import EXACT, exact_sum, share_left, to_cents
 from orderloom.functions.orders import is_paid, net_quantity
-from orderloom.ingest.validation import accepted, with_exact_numbers, with_reasons
+from orderloom.ingest.validation import sound_rows, with_exact_numbers
 from orderloom.operators.upsert import greatest_per_key
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range
-from orderloom.sources.scratch import staged
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Transaction
 from orderloom.streaming.runner import maintain_tables
 
@@ -39,7 +39,7 @@ STORE_DAY_REVENUE = Table(
 def track_store_revenue(feed: DataFrame, location: str) -> DataFrame:
     """Sum accepted rows at their own prices. A later version of a line takes back what the earlier one added."""
     amount = net_quantity() * F.col("item_price") * share_left("item_discount") * share_left("order_discount")
-    lines = with_exact_numbers(accepted(with_reasons(feed))).withColumn("amount", amount)
+    lines = with_exact_numbers(sound_rows(feed)).withColumn("amount", amount)
     tables = maintain_tables(lines.select(*COUNTED_LINES.columns), location, _apply, summarize=_counting_rows)
     return tables.read(STORE_DAY_REVENUE).withColumns({name: to_cents(F.col(name)) for name in ("turnover", "revenue")})
 
@@ -53,17 +53,17 @@ def _apply(transaction: Transaction, arrived: DataFrame) -> None:
     parts = transaction.parts_holding(COUNTED_LINES, arrived)
     stored, touched = transaction.read(COUNTED_LINES, parts), arrived.select("order_id").distinct()
     before = stored.join(touched, "order_id", "left_semi")
-    with staged(_counting_rows(before.unionByName(arrived))) as after:
-        transaction.replace(COUNTED_LINES, stored.join(touched, "order_id", "left_anti").unionByName(after), parts)
-        taken_back = _totals(before).withColumns({name: 0 - F.col(name) for name in STORE_DAY_REVENUE.values})
-        totals = (
-            transaction.read(STORE_DAY_REVENUE)
-            .unionByName(taken_back)
-            .unionByName(_totals(after))
-            .groupBy(*STORE_DAY_REVENUE.key)
-            .agg(*(F.sum(name).alias(name) for name in STORE_DAY_REVENUE.values))
-        )
-        transaction.replace(STORE_DAY_REVENUE, totals.where(F.col("order_count") > 0))
+    after = materialize(_counting_rows(before.unionByName(arrived)))
+    transaction.replace(COUNTED_LINES, stored.join(touched, "order_id", "left_anti").unionByName(after), parts)
+    taken_back = _totals(before).withColumns({name: 0 - F.col(name) for name in STORE_DAY_REVENUE.values})
+    totals = (
+        transaction.read(STORE_DAY_REVENUE)
+        .unionByName(taken_back)
+        .unionByName(_totals(after))
+        .groupBy(*STORE_DAY_REVENUE.key)
+        .agg(*(F.sum(name).alias(name) for name in STORE_DAY_REVENUE.values))
+    )
+    transaction.replace(STORE_DAY_REVENUE, totals.where(F.col("order_count") > 0))
 
 
 def _totals(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderloom.operators.upsert import upsert
 from orderloom.schema import Table
 from orderloom.session import session_settings
-from orderloom.sources.scratch import staged
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot, Transaction
 
 # State that never expires has to live on disk rather than on the heap.
@@ -42,8 +42,9 @@ def maintain_tables(
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is computed all the same, because that is what commits the stream's own state.
-        with staged(summarize(batch), spark) as summary:
+        with scratch_scope(spark):
+            # A replayed batch is computed all the same, because that is what commits the stream's own state.
+            summary = materialize(summarize(batch), spark)
             transaction = Transaction(spark, location)
             if batch_id > transaction.marks.get("batch_id", -1):
                 apply(transaction, summary)

@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.upsert import side_by_side
+from orderloom.operators.upsert import upsert
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range
 from orderloom.sources.store import Transaction
 from orderloom.streaming.runner import maintain_tables
 
+# What each file has said about each order. One file's rows may come in several batches, so they are kept.
+SIGHTINGS = Table(
+    "sightings",
+    {"order_id": "bigint", **VERSION_COLUMNS, "item_id": "bigint", "driver_id": "bigint", "stage": "int"},
+    division=by_id_range("order_id"),
+)
+
 ORDER_STATUS = Table(
     "order_status",
     {
         "order_id": "bigint",
-        **VERSION_COLUMNS,
+        "file_name": "string",
         "status": "string",
         "item_count": "bigint",
         "driver_count": "bigint",
@@ -22,27 +29,33 @@ ORDER_STATUS = Table(
     division=by_id_range("order_id"),
 )
 
-# The first of these whose time some row has filled is the status; with none it is 'created'.
-STATUS_TIMES = {
-    "canceled": "canceled_at",
-    "delivered": "delivered_at",
-    "on_the_way": "delivery_started_at",
+# The stages after 'created', each with the time that shows it. The last one that some row shows is the status.
+STAGE_TIMES = {
     "paid": "paid_at",
+    "on_the_way": "delivery_started_at",
+    "delivered": "delivered_at",
+    "canceled": "canceled_at",
 }
 
 
 def track_order_status(feed: DataFrame, location: str) -> DataFrame:
     """Keep each order's status, items and couriers as its latest file shows them, and count the files it was in."""
-    rows = feed.select("order_id", *VERSION_COLUMNS, "item_id", "driver_id", *STATUS_TIMES.values())
-    tables = maintain_tables(rows.dropna(subset="order_id"), location, _apply, summarize=_summarize)
-    return tables.read(ORDER_STATUS).drop("landed_at")
+    shown = (F.when(F.col(time).isNotNull(), stage) for stage, time in enumerate(STAGE_TIMES.values(), start=1))
+    rows = feed.dropna(subset="order_id").withColumn("stage", F.greatest(F.lit(0), *shown))
+    return maintain_tables(rows.select(*SIGHTINGS.columns), location, _apply, DataFrame.distinct).read(ORDER_STATUS)
 
 
-def _summarize(rows: DataFrame) -> DataFrame:
-    """A file arrives whole, so what it says of an order is final and none of its ids need be remembered."""
-    status = F.coalesce(*(F.when(F.count(time) > 0, name) for name, time in STATUS_TIMES.items()), F.lit("created"))
-    versions = rows.groupBy("order_id", *VERSION_COLUMNS).agg(
-        status.alias("status"),
+def _apply(transaction: Transaction, arrived: DataFrame) -> None:
+    parts = transaction.parts_holding(ORDER_STATUS, arrived)
+    earlier = transaction.read(SIGHTINGS, parts).join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+    statuses = _statuses(earlier.unionByName(arrived))
+    transaction.replace(ORDER_STATUS, upsert(transaction.read(ORDER_STATUS, parts), statuses, ORDER_STATUS.key), parts)
+    transaction.append(SIGHTINGS, arrived)
+
+
+def _statuses(sightings: DataFrame) -> DataFrame:
+    versions = sightings.groupBy("order_id", *VERSION_COLUMNS).agg(
+        F.get(F.lit(["created", *STAGE_TIMES]), F.max("stage")).alias("status"),
         F.count_distinct("item_id").alias("item_count"),
         F.count_distinct("driver_id").alias("driver_count"),
     )
@@ -50,13 +63,3 @@ def _summarize(rows: DataFrame) -> DataFrame:
         F.max(F.struct(*versions.columns)).alias("latest"), F.count_distinct("file_name").alias("file_count")
     )
     return orders.select("latest.*", "file_count")
-
-
-def _apply(transaction: Transaction, arrived: DataFrame) -> None:
-    parts = transaction.parts_holding(ORDER_STATUS, arrived)
-    files = F.zeroifnull("old.file_count") + F.zeroifnull("new.file_count")
-    # The version follows the key in a row, so the greater row is the later one.
-    merged = side_by_side(transaction.read(ORDER_STATUS, parts), arrived, ORDER_STATUS.key).select(
-        F.greatest("old", "new").withField("file_count", files).alias("row")
-    )
-    transaction.replace(ORDER_STATUS, merged.select("row.*"), parts)

@@ -13,9 +13,8 @@ from tests.support import at, day, land, rows_of
 
 def test_the_listing_holds_files_with_their_times_in_utc(spark, tmp_path, as_on_a_cluster):
     land(str(tmp_path), "a.parquet", "2025-03-09 02:30", [{}])
-    (tmp_path / "folder.parquet").mkdir()
     expected = [("a.parquet", at("2025-03-09 02:30"))]
-    assert rows_of(list_landing(spark, str(tmp_path), with_folders=False)) == expected
+    assert rows_of(list_landing(spark, str(tmp_path))) == expected
     assert rows_of(read_files(spark, str(tmp_path), ["a.parquet"]).rows, "file_name", "landed_at") == expected
 
 
@@ -37,7 +36,7 @@ def test_a_stream_reads_each_file_once_whatever_its_name(spark, tmp_path):
         land(landing, name, "2025-03-01", [{}])
     writer = stream_files(spark, landing).writeStream.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
     drain(spark, writer, str(tmp_path))
-    assert sorted(row.file_name for row in seen) == names
+    assert sorted(row.file_name for row in seen) == [*names, "folder.parquet"]
 
 
 def test_a_folder_of_parts_is_one_file(spark, tmp_path):
@@ -72,7 +71,7 @@ def test_files_of_different_layouts_come_out_alike(spark, tmp_path):
     for name, columns in files.items():
         land(str(tmp_path), name, "2025-03-03", pa.table(columns))
     rows = read_files(spark, str(tmp_path), list(files)).rows
-    assert dict(rows.drop("unconverted").dtypes) == FEED.stored_columns
+    assert dict(rows.drop("file_part", "unconverted").dtypes) == FEED.stored_columns
     assert rows_of(rows, "order_id", "item_price", "paid_at", "unconverted") == [
         (None, None, None, ["order_id", "item_price", "paid_at"]),
         (None, 6.0, None, ["order_id"]),

@@ -6,7 +6,8 @@ from orderloom import schema
 from orderloom.ingest.change_log import log_order_changes
 from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
-from orderloom.plans.load import FileReport, TableReport, load_new_files
+from orderloom.ingest.report import FileReport, TableReport
+from orderloom.plans.load import load_new_files
 from orderloom.sources.lock import AlreadyRunning, run_lock
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import open_warehouse

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.schema import Table, by_id_range
 from orderloom.sources.frames import small_frame
 from orderloom.sources.lock import AlreadyRunning, run_lock
-from orderloom.sources.scratch import materialize, staged
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import CommitConflict, Snapshot, Transaction
 from tests.support import rows_of
 
@@ -102,10 +102,11 @@ def test_the_claim_of_a_killed_run_lapses_and_is_left_in_place(spark, tmp_path):
     assert claim.exists()
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_are_removed(spark):
+def test_scratch_tables_lie_in_the_shared_folder_and_those_of_a_scope_are_removed(spark):
     [kept] = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in kept
-    with staged(spark.range(3, numPartitions=1)) as rows:
+    with scratch_scope(spark):
+        rows = materialize(spark.range(3, numPartitions=1))
         [temporary] = (Path(path.removeprefix("file:")) for path in rows.inputFiles())
         assert temporary.exists()
     assert not temporary.exists()
