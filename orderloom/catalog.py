@@ -3,7 +3,8 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ import orderloom
 type Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("ingest", "marts", "mining", "models", "plans", "quality", "reports")
+_PARSERS = {int: int, float: float, date: date.fromisoformat}
 
 
 @cache
@@ -27,5 +29,18 @@ def named_queries() -> dict[str, Query]:
     return dict(sorted(found.items()))
 
 
+def parse_parameters(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn texts such as 'places=3' into keyword arguments of the types that the query declares."""
+    declared = inspect.signature(query).parameters.values()
+    parsers = {each.name: _PARSERS[each.annotation] for each in declared if each.annotation in _PARSERS}
+    values = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers:
+            raise ValueError(f"{query.__name__} has no parameter {name}; it takes {', '.join(parsers) or 'none'}")
+        values[name] = parsers[name](text)
+    return values
+
+
 def _is_query(function: Callable) -> bool:
     return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -3,23 +3,23 @@
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.catalog import named_queries
+from orderloom.catalog import named_queries, parse_parameters
 from orderloom.ingest.change_log import log_order_changes
 from orderloom.plans import marts
 from orderloom.plans.export import export_warehouse
 from orderloom.plans.load import load_new_files
-from orderloom.plans.publish import publish_to_database
+from orderloom.plans.publish import configured_database, publish_marts, publish_to_database
 from orderloom.plans.refresh import refresh
+from orderloom.plans.views import register_views
 from orderloom.quality.audit import audit_warehouse
 from orderloom.session import build_session
-from orderloom.sources.jdbc import Database
 from orderloom.sources.landing import stream_files
+from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import Site, ledger_snapshot, open_warehouse, warehouse_snapshot
 from orderloom.streaming import activity, alerts, distinct, revenue, sessions, status
@@ -38,6 +38,8 @@ STREAMS = {
     "unique-rows": lambda feed, _, at: distinct.pass_unique_rows(feed, at),
 }
 
+OUTPUT_HELP = "new folder to write the result to as Parquet; without it, the first rows are shown"
+
 
 def adopt(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
     """Start the warehouse and the ledger from a folder of plain Parquet tables."""
@@ -50,7 +52,9 @@ def load(spark: SparkSession, site: Site, args: argparse.Namespace) -> str | Non
     if args.files_per_batch:
         return stream_new_files(spark, site.landing, site.warehouse, site.ledger, args.files_per_batch)
     report = load_new_files(spark, site.landing, site.warehouse, site.ledger, strict=args.strict)
-    return next((f"stopped at {file.file_name}" for file in report.files if file.status == "failed"), None)
+    if failed := ", ".join(report.failed_files):
+        return f"stopped at {failed}" if args.strict else f"could not read {failed}"
+    return None
 
 
 def orders_mart(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
@@ -88,11 +92,15 @@ def export(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
     export_warehouse(spark, args.root, args.target)
 
 
-def publish(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
-    """Upsert the nine tables into a database. The password is read from ORDERLOOM_JDBC_PASSWORD."""
-    given = {"user": args.user, "password": os.environ.get("ORDERLOOM_JDBC_PASSWORD")}
-    database = Database(args.url, {name: value for name, value in given.items() if value})
-    publish_to_database(spark, args.root, database).show(truncate=False)
+def publish(spark: SparkSession, site: Site, args: argparse.Namespace) -> str | None:
+    """Send the nine tables, or the marts, to the database that ORDERLOOM_JDBC_URL names."""
+    if not (database := configured_database()):
+        return "ORDERLOOM_JDBC_URL is not set"
+    if args.marts:
+        print(publish_marts(spark, site, database))
+    else:
+        publish_to_database(spark, args.root, database, args.since).show(truncate=False)
+    return None
 
 
 def stream(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
@@ -102,10 +110,20 @@ def stream(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
-    """Run a query by name, and write its result as Parquet or show its first rows."""
-    result = named_queries()[args.name](spark, args.root)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a check, report or model by name."""
+    job = named_queries()[args.name]
+    _deliver(job(spark, args.root, **parse_parameters(job, args.parameters)), args.output)
+
+
+def sql(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the warehouse, the quarantine, the ledger and the marts."""
+    register_views(spark, site)
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -141,9 +159,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit", audit)
     command("export", export).add_argument("target")
 
-    sub = command("publish", publish)
-    sub.add_argument("url", help="JDBC URL")
-    sub.add_argument("--user")
+    scope = command("publish", publish).add_mutually_exclusive_group()
+    scope.add_argument("--marts", action="store_true", help="replace both marts instead")
+    scope.add_argument("--since", type=int, default=0, metavar="VERSION", help="send only rows changed since then")
 
     sub = command("stream", stream)
     sub.add_argument("name", choices=STREAMS)
@@ -154,7 +172,12 @@ def build_parser() -> argparse.ArgumentParser:
         "query", query, epilog="\n".join(["queries:", *summaries]), formatter_class=argparse.RawDescriptionHelpFormatter
     )
     sub.add_argument("name", choices=named_queries(), metavar="name")
-    sub.add_argument("--output", help="folder to write the result to; it must not exist yet")
+    sub.add_argument("parameters", nargs="*", metavar="parameter=value", help="such as cutoff=2025-03-01")
+    sub.add_argument("--output", help=OUTPUT_HELP)
+
+    sub = command("sql", sql)
+    sub.add_argument("statement")
+    sub.add_argument("--output", help=OUTPUT_HELP)
 
     command("superseded", superseded).add_argument("--keep", type=int, default=30, help="versions to keep readable")
     return parser
@@ -165,4 +188,6 @@ def main(argv: Sequence[str] | None = None) -> str | None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    return args.job(build_session(args.master), Site.under(args.root), args)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        return args.job(spark, Site.under(args.root), args)

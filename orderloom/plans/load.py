@@ -61,6 +61,7 @@ def load_new_files(
         _, table_reports = run_together(
             spark, lambda: record_files(books, file_frame(spark, taken)), lambda: report_tables(before, tables, written)
         )
+        log.info("the warehouse is now at version %d", tables.version)
         return LoadReport(files, table_reports, faults, tables.version)
 
 
@@ -76,8 +77,13 @@ def open_for_load(spark: SparkSession, warehouse: str, ledger: str) -> Iterator[
 
 def new_file_names(spark: SparkSession, landing: str, ledger: Snapshot) -> list[str]:
     """The order files that wait in the landing folder, in their order of landing."""
-    new = only_new(list_landing(spark, landing).where(~is_hidden_file()), ledger.read(LEDGER))
-    names = [name for _, name in sorted(new.select("landed_at", "file_name").collect())]
+    new = only_new(list_landing(spark, landing), ledger.read(LEDGER))
+    names = []
+    for _, name, hidden in sorted(new.select("landed_at", "file_name", is_hidden_file()).collect()):
+        if hidden:
+            log.warning("skipping %s: Spark can't read a file whose name begins with '_' or '.'", name)
+        else:
+            names.append(name)
     log.info("%d new files in %s", len(names), landing)
     return names
 

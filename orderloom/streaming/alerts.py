@@ -9,8 +9,9 @@ from orderloom.functions.dates import minutes
 from orderloom.functions.money import to_cents
 from orderloom.operators.upsert import upsert
 from orderloom.schema import Table, by_id_range
+from orderloom.session import run_together
 from orderloom.sources.store import Transaction
-from orderloom.streaming.runner import maintain_aggregate, maintain_tables
+from orderloom.streaming.runner import maintain_tables
 
 _TRIP = {"order_id": "bigint", "started_at": "timestamp_ntz", "closed_at": "timestamp_ntz"}
 
@@ -19,6 +20,7 @@ UNDER_WAY = Table("under_way", _TRIP, key=("order_id",))
 
 OVERDUE = Table("overdue", {**_TRIP, "state": "string"}, key=("order_id",), division=by_id_range("order_id"))
 
+# Appended to by every batch, so a file that comes in several batches can have several rows per key.
 PRICE_ALERTS = Table(
     "price_alerts",
     {
@@ -56,8 +58,12 @@ def alert_overdue_deliveries(feed: DataFrame, location: str, allowed_minutes: in
         state = F.when(closed > deadline, "closed_late").when(closed.isNull() & (clock > deadline), "open")
         parts = transaction.parts_holding(OVERDUE, due)
         standing = transaction.read(OVERDUE, parts).join(due, "order_id", "left_anti")
-        transaction.replace(OVERDUE, standing.unionByName(due.withColumn("state", state).dropna(subset="state")), parts)
-        transaction.replace(UNDER_WAY, due.where(closed.isNull() & (clock <= deadline)))
+        raised = due.withColumn("state", state).dropna(subset="state")
+        run_together(
+            transaction.spark,
+            lambda: transaction.replace(OVERDUE, standing.unionByName(raised), parts),
+            lambda: transaction.replace(UNDER_WAY, due.where(closed.isNull() & (clock <= deadline))),
+        )
 
     return maintain_tables(trips, location, apply).read(OVERDUE)
 
@@ -74,5 +80,10 @@ def alert_price_changes(feed: DataFrame, items: DataFrame, location: str, tolera
         .join(items.select("item_id", F.col("item_price").alias("catalog_price")), "item_id")
         .where(F.abs(price - listed) > F.abs(listed) * (Decimal(tolerance_percent) / 100))
     )
-    counts = suspicious.groupBy(*PRICE_ALERTS.key, listed).agg(F.count("*").alias("row_count"))
-    return maintain_aggregate(counts, location, PRICE_ALERTS)
+    tables = maintain_tables(
+        suspicious,
+        location,
+        apply=lambda transaction, alerts: transaction.append(PRICE_ALERTS, alerts),
+        summarize=lambda rows: rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count")),
+    )
+    return tables.read(PRICE_ALERTS).groupBy(*PRICE_ALERTS.key, listed).agg(F.sum("row_count").alias("row_count"))

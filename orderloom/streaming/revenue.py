@@ -7,7 +7,8 @@ from orderloom.functions.money import EXACT, exact_sum, share_left, to_cents
 from orderloom.functions.orders import is_paid, net_quantity
 from orderloom.ingest.validation import sound_rows, with_exact_numbers
 from orderloom.operators.upsert import greatest_per_key
-from orderloom.schema import VERSION_COLUMNS, Table, by_id_range
+from orderloom.schema import VERSION_COLUMNS, Table, by_id_range, by_period
+from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Transaction
 from orderloom.streaming.runner import maintain_tables
@@ -33,6 +34,7 @@ STORE_DAY_REVENUE = Table(
     "store_day_revenue",
     {"dt": "date", "store_id": "bigint", "order_count": "bigint", "turnover": EXACT, "revenue": EXACT},
     key=("dt", "store_id"),
+    division=by_period("dt", "month"),
 )
 
 
@@ -49,21 +51,31 @@ def _counting_rows(lines: DataFrame) -> DataFrame:
 
 
 def _apply(transaction: Transaction, arrived: DataFrame) -> None:
-    """Add what the touched orders contribute now, less what they did before. Whole orders keep counts additive."""
+    """Work on all lines of the touched orders, because only whole orders keep the order counts additive."""
     parts = transaction.parts_holding(COUNTED_LINES, arrived)
     stored, touched = transaction.read(COUNTED_LINES, parts), arrived.select("order_id").distinct()
-    before = stored.join(touched, "order_id", "left_semi")
+    before, untouched = (stored.join(touched, "order_id", how) for how in ("left_semi", "left_anti"))
     after = materialize(_counting_rows(before.unionByName(arrived)))
-    transaction.replace(COUNTED_LINES, stored.join(touched, "order_id", "left_anti").unionByName(after), parts)
+    run_together(
+        transaction.spark,
+        lambda: transaction.replace(COUNTED_LINES, untouched.unionByName(after), parts),
+        lambda: _adjust_totals(transaction, before, after),
+    )
+
+
+def _adjust_totals(transaction: Transaction, before: DataFrame, after: DataFrame) -> None:
+    """Add what some orders contribute now, less what they did before."""
+    days = before.unionByName(after).select(F.col("created_at").alias("dt"))
+    months = transaction.parts_holding(STORE_DAY_REVENUE, days)
     taken_back = _totals(before).withColumns({name: 0 - F.col(name) for name in STORE_DAY_REVENUE.values})
     totals = (
-        transaction.read(STORE_DAY_REVENUE)
+        transaction.read(STORE_DAY_REVENUE, months)
         .unionByName(taken_back)
         .unionByName(_totals(after))
         .groupBy(*STORE_DAY_REVENUE.key)
         .agg(*(F.sum(name).alias(name) for name in STORE_DAY_REVENUE.values))
     )
-    transaction.replace(STORE_DAY_REVENUE, totals.where(F.col("order_count") > 0))
+    transaction.replace(STORE_DAY_REVENUE, totals.where(F.col("order_count") > 0), months)
 
 
 def _totals(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from orderloom.operators.upsert import upsert
 from orderloom.schema import Table
 from orderloom.session import session_settings
 from orderloom.sources.scratch import materialize, scratch_scope
-from orderloom.sources.store import Snapshot, Transaction
+from orderloom.sources.store import Parts, Snapshot, Transaction
 
 # State that never expires has to live on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -58,7 +58,11 @@ def maintain_aggregate(aggregate: DataFrame, location: str, table: Table) -> Dat
     """Keep `table` equal to a streaming aggregate by upserting its changed rows, and return the final table."""
 
     def apply(transaction: Transaction, changed: DataFrame) -> None:
-        parts = transaction.parts_holding(table, changed)
-        transaction.replace(table, upsert(transaction.read(table, parts), changed, table.key), parts)
+        upsert_into(transaction, table, changed, transaction.parts_holding(table, changed))
 
     return maintain_tables(aggregate, location, apply).read(table)
+
+
+def upsert_into(transaction: Transaction, table: Table, rows: DataFrame, parts: Parts) -> None:
+    """Add or replace rows by key, rewriting only the `parts` that they belong in."""
+    transaction.replace(table, upsert(transaction.read(table, parts), rows, table.key), parts)

@@ -9,6 +9,7 @@ from orderloom.functions.dates import interval_number, minutes
 from orderloom.operators.ordered import chain_spans
 from orderloom.operators.shares import with_group_totals
 from orderloom.schema import Table, by_period
+from orderloom.session import run_concurrently
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Parts, Transaction
 from orderloom.streaming.runner import maintain_tables
@@ -55,10 +56,13 @@ def _apply(transaction: Transaction, arrived: DataFrame, max_gap_minutes: int) -
         F.max(time).alias("session_end"),
         F.count_distinct("order_id").alias("order_count"),
     )
-    for table in (SESSION_ORDERS, BUYER_SESSIONS):
+
+    def rewrite(table: Table) -> None:
         untouched = transaction.read(table, weeks).join(reopened, session, "left_anti")
         transaction.replace(table, untouched.unionByName(orders.select(*table.columns).distinct()), weeks)
 
+    run_concurrently(transaction.spark, rewrite, [SESSION_ORDERS, BUYER_SESSIONS])
+
 
 def _weeks(transaction: Transaction, spans: DataFrame) -> Parts:
     """The weekly parts that spans of time, given as two columns, reach into."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.upsert import upsert
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range
+from orderloom.session import run_together
 from orderloom.sources.store import Transaction
-from orderloom.streaming.runner import maintain_tables
+from orderloom.streaming.runner import maintain_tables, upsert_into
 
 # What each file has said about each order. One file's rows may come in several batches, so they are kept.
 SIGHTINGS = Table(
@@ -48,9 +48,11 @@ def track_order_status(feed: DataFrame, location: str) -> DataFrame:
 def _apply(transaction: Transaction, arrived: DataFrame) -> None:
     parts = transaction.parts_holding(ORDER_STATUS, arrived)
     earlier = transaction.read(SIGHTINGS, parts).join(arrived.select("order_id").distinct(), "order_id", "left_semi")
-    statuses = _statuses(earlier.unionByName(arrived))
-    transaction.replace(ORDER_STATUS, upsert(transaction.read(ORDER_STATUS, parts), statuses, ORDER_STATUS.key), parts)
-    transaction.append(SIGHTINGS, arrived)
+    run_together(
+        transaction.spark,
+        lambda: upsert_into(transaction, ORDER_STATUS, _statuses(earlier.unionByName(arrived)), parts),
+        lambda: transaction.append(SIGHTINGS, arrived),
+    )
 
 
 def _statuses(sightings: DataFrame) -> DataFrame:
