@@ -2,12 +2,13 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.schema import LEDGER
 from orderloom.sources.landing import is_data_file
 from orderloom.sources.store import Transaction
+from orderloom.sources.tables import read_feed, read_ledger
 
 
 def run_time(at: datetime | None = None) -> Column:
@@ -20,6 +21,11 @@ def only_new(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.where(is_data_file()).join(ledger, "file_name", "left_anti")
 
 
+def read_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows that the next load of a data folder will take."""
+    return only_new(read_feed(spark, data_dir), read_ledger(spark, data_dir))
+
+
 def file_statuses(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Say of every listed or recorded file whether it is 'processed', 'archived', 'new' or 'ignored'."""
     recorded, listed = F.col("recorded").isNotNull(), F.col("landed_at").isNotNull()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_replaced
-from orderloom.ingest.validation import in_warehouse_form
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
 from orderloom.operators.upsert import greatest_per_key, upsert
 from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, Table
@@ -29,7 +28,7 @@ class Written(NamedTuple):
 
 
 class Merge:
-    """Merges accepted feed rows into the tables of a transaction.
+    """Merges accepted feed rows, in their warehouse form, into the tables of a transaction.
 
     Per key the latest file wins, and within a file the greatest values in column order. A stored row takes part
     in that contest, so the result depends on neither the order nor the batching nor the repetition of rows.
@@ -38,9 +37,9 @@ class Merge:
     had when it began; ties between later ids are decided by their names, as if all had come in one load.
     """
 
-    def __init__(self, transaction: Transaction, accepted: DataFrame, settled_ids: Mapping[str, int] | None = None):
+    def __init__(self, transaction: Transaction, rows: DataFrame, settled_ids: Mapping[str, int] | None = None):
         self._transaction = transaction
-        self._rows = in_warehouse_form(accepted)
+        self._rows = rows
         self._settled_ids = settled_ids
         self.written: dict[Table, Written] = {}
 

@@ -26,10 +26,10 @@ def quarantine(transaction: Transaction, checked: DataFrame) -> None:
 
 def rows_per_file(checked: DataFrame) -> DataFrame:
     """Each file's `row_count` and, among them, its `bad_rows`."""
-    return checked.groupBy("file_name").agg(F.count("*").alias("row_count"), F.count("reasons").alias("bad_rows"))
+    return checked.groupBy("file_name").agg(F.count("*").alias("row_count"), F.count_if("faulty").alias("bad_rows"))
 
 
 def rows_per_fault(checked: DataFrame) -> dict[str, int]:
     """How many rows have each 'column:fault'. The schema bounds the number of entries."""
-    faults = checked.select(F.explode(F.split("reasons", ",")).alias("fault"))
+    faults = refused(checked).select(F.explode(F.split("reasons", ",")).alias("fault"))
     return dict(sorted(faults.groupBy("fault").count().collect()))

@@ -5,6 +5,7 @@ to that table without doing it.
 """
 
 import logging
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +13,14 @@ from pyspark.sql import functions as F
 
 from orderloom import schema
 from orderloom.ingest.change_log import log_order_changes
-from orderloom.ingest.ledger import file_statuses, only_new, record_files
+from orderloom.ingest.ledger import file_statuses, read_new_rows, record_files
 from orderloom.ingest.merge import Merge
-from orderloom.ingest.quarantine import QUARANTINE, quarantine, rows_per_file
-from orderloom.ingest.validation import sound_rows, with_reasons
+from orderloom.ingest.quarantine import QUARANTINE, quarantine
+from orderloom.ingest.validation import check_rows, in_warehouse_form, sound_rows
 from orderloom.session import run_together
-from orderloom.sources.scratch import scratch_path
+from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Snapshot, Transaction
-from orderloom.sources.tables import (
-    ledger_snapshot,
-    read_feed,
-    read_ledger,
-    read_listing,
-    warehouse_snapshot,
-    working_copy,
-)
+from orderloom.sources.tables import ledger_snapshot, read_ledger, read_listing, warehouse_snapshot, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +43,16 @@ def append_ledger(spark: SparkSession, data_dir: str, run_at: datetime = datetim
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows of new files that break a column constraint, each with all its reasons."""
-    checked = with_reasons(_new_rows(spark, data_dir)).withColumn("file_part", F.lit(""))
+    rows = read_new_rows(spark, data_dir).withColumn("file_part", F.lit(""))
     transaction = Transaction(spark, scratch_path(spark, "quarantine"))
-    _, per_file = run_together(spark, lambda: quarantine(transaction, checked), rows_per_file(checked).collect)
-    for name, row_count, bad_rows in sorted(per_file):
-        log.info("%s: %d rows accepted, %d quarantined", name, row_count - bad_rows, bad_rows)
-    return transaction.commit().read(QUARANTINE).select("file_name", "order_id", "item_id", "driver_id", "reasons")
+    _, row_counts = run_together(
+        spark, lambda: quarantine(transaction, check_rows(rows)), rows.groupBy("file_name").count().collect
+    )
+    held = transaction.commit().read(QUARANTINE)
+    bad_rows = Counter(dict(held.groupBy("file_name").count().collect()))
+    for name, row_count in sorted(row_counts):
+        log.info("%s: %d rows accepted, %d quarantined", name, row_count - bad_rows[name], bad_rows[name])
+    return held.select("file_name", "order_id", "item_id", "driver_id", "reasons")
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +109,13 @@ def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return only_new(read_feed(spark, data_dir), read_ledger(spark, data_dir))
-
-
 def _merge(spark: SparkSession, data_dir: str, *tables: schema.Table) -> Snapshot:
+    rows = in_warehouse_form(sound_rows(read_new_rows(spark, data_dir)))
+    if tables == (schema.LINES,):
+        # Checking replacements takes several passes over the lines, which needn't each validate the feed again.
+        rows = materialize(rows.select(*schema.LINES.stored_columns))
     transaction = working_copy(warehouse_snapshot(spark, data_dir))
-    merge = Merge(transaction, sound_rows(_new_rows(spark, data_dir)))
+    merge = Merge(transaction, rows)
     for table in tables:
         merge.write(table)
     return transaction.commit()

@@ -27,28 +27,28 @@ _FAULTS = {name: _faults_of(name) for name in sorted(FEED.required)}
 _IS_FAULTY = " OR ".join(condition for faults in _FAULTS.values() for condition in faults.values())
 
 
-def with_reasons(rows: DataFrame) -> DataFrame:
-    """Add `reasons`: all of a row's faults, such as 'item_price:nan,user_id:null', or null if it has none."""
+def check_rows(rows: DataFrame) -> DataFrame:
+    """Add `faulty`: whether a feed row has any fault."""
+    return rows.withColumn("faulty", F.expr(_IS_FAULTY))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The rows of `check_rows` that have no fault."""
+    return checked.where(~F.col("faulty")).drop("faulty")
+
+
+def refused(checked: DataFrame) -> DataFrame:
+    """The other rows, each with all its faults as `reasons`, such as 'item_price:nan,user_id:null'."""
     labels = []
     for name, faults in _FAULTS.items():
         branches = " ".join(f"WHEN {condition} THEN '{name}:{fault}'" for fault, condition in faults.items())
         labels.append(f"CASE {branches} END")
-    return rows.withColumn("reasons", F.expr(f"if({_IS_FAULTY}, concat_ws(',', {', '.join(labels)}), NULL)"))
+    return checked.where("faulty").drop("faulty").withColumn("reasons", F.expr(f"concat_ws(',', {', '.join(labels)})"))
 
 
 def sound_rows(rows: DataFrame) -> DataFrame:
-    """The feed rows without a fault, for jobs that don't need to know what is wrong with the others."""
-    return rows.where(f"NOT ({_IS_FAULTY})")
-
-
-def accepted(checked: DataFrame) -> DataFrame:
-    """The rows of `with_reasons` that have no fault."""
-    return checked.where(F.col("reasons").isNull()).drop("reasons")
-
-
-def refused(checked: DataFrame) -> DataFrame:
-    """The rows of `with_reasons` that have a fault."""
-    return checked.where(F.col("reasons").isNotNull())
+    """The feed rows without a fault, for jobs that have no use for the others."""
+    return accepted(check_rows(rows))
 
 
 def with_exact_numbers(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """What is bought together. An order's basket holds the items of which more was ordered than struck off."""
 
 from functools import reduce
+from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cooccurrence import frequent_pairs
+from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.shares import with_group_totals
-from orderloom.sources.frames import empty_frame
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import open_warehouse
 
@@ -41,22 +41,11 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_orders: int = 5, o
     """All sets of items, of any size, held by at least `min_orders` baskets and by one basket in `one_in`."""
     members = basket_items(open_warehouse(spark, data_dir).lines)
     basket_count = _basket_count(members)
-    threshold = max(min_orders, -(-basket_count // one_in))
-    # Only frequent items are gathered per order, and there are at most `one_in` times the mean basket size of them.
-    frequent = members.join(_frequent_items(members, threshold), "item_id", "left_semi")
-    baskets = materialize(frequent.groupBy("order_id").agg(F.collect_list("item_id").alias("items")).select("items"))
-
-    if kept := baskets.count():
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # The miner rounds support times baskets up, so half a basket less hits the threshold exactly.
-        itemsets = FPGrowth(minSupport=(threshold - 0.5) / kept, numPartitions=partitions).fit(baskets).freqItemsets
-    else:
-        itemsets = empty_frame(spark, {"items": "array<bigint>", "freq": "bigint"})
-    return itemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
+    return frequent_sets(members, max(min_orders, ceil(basket_count / one_in))).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("item_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / basket_count).alias("support"),
+        F.col("shared").alias("order_count"),
+        (F.col("shared") / basket_count).alias("support"),
     )
 
 

@@ -29,17 +29,18 @@ def recommend_items(
     """For each buyer with a purchase before `cutoff`, the best `places` items that they haven't bought by then.
 
     Buyers are grouped into tastes by what they buy. An item's `score` is the share of the buyers with that taste
-    who have bought it. Each taste ranks the items once, so no buyer is ever scored against the whole catalog.
+    who have bought it. Each taste ranks its items once, so no buyer is ever scored against the whole catalog.
     """
     warehouse = open_warehouse(spark, data_dir)
     past_orders = warehouse.orders.where(F.col("created_at") < cutoff)
-    bought = materialize(basket_items(warehouse.lines).join(past_orders, "order_id").groupBy("user_id", "item_id").count())
+    purchases = basket_items(warehouse.lines).join(past_orders, "order_id")
+    bought = materialize(purchases.groupBy("user_id", "item_id").count())
     if bought.isEmpty():
         return empty_frame(spark, {"user_id": "bigint", "place": "int", "item_id": "bigint", "score": "double"})
 
     items = materialize(bought.groupBy("item_id").agg(F.count("*").alias("buyers")))
     buyers = materialize(_with_tastes(bought, items, tastes))
-    rankings = _rank_items(bought, items, buyers, tastes)
+    rankings = _rank_items(bought, items, buyers, places)
 
     # At most the items they have bought drop out, so this many ranks of their taste always fill a buyer's places.
     wanted = buyers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("items_bought") + places)))
@@ -73,15 +74,25 @@ def _with_tastes(bought: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
     return buyers.join(clusters, F.hash("user_id") == F.col("id")).select("user_id", "items_bought", "taste")
 
 
-def _rank_items(bought: DataFrame, items: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
-    """Every item's `score` and `rank` within each taste."""
-    sizes = dict(buyers.groupBy("taste").count().collect())
-    fans = bought.join(buyers, "user_id").groupBy("taste", "item_id").agg(F.count("*").alias("fans"))
-    overall_share = F.col("buyers") / sum(sizes.values())
-    score = (F.zeroifnull("fans") + PRIOR_BUYERS * overall_share) / (F.col("size") + PRIOR_BUYERS)
-    scored = (
-        items.select("*", F.posexplode(F.lit([sizes.get(taste, 0) for taste in range(tastes)])).alias("taste", "size"))
-        .join(fans, ["taste", "item_id"], "left")
-        .select("taste", "item_id", score.alias("score"))
+def _rank_items(bought: DataFrame, items: DataFrame, buyers: DataFrame, places: int) -> DataFrame:
+    """The `score` and `rank` within each taste of the items that can be recommended to its buyers.
+
+    These are the items that some of them have bought and the `places` most popular ones that none has, which lie
+    at most that many places further down in overall popularity.
+    """
+    fans = materialize(bought.join(buyers, "user_id").groupBy("taste", "item_id").agg(F.count("*").alias("fans")))
+    popular = number_rows(items, [], [F.desc("buyers"), "item_id"], "popularity")
+    reserves = (
+        fans.groupBy("taste")
+        .count()
+        .select("taste", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("popularity"))
+        .join(popular, "popularity")
+        .select("taste", "item_id")
     )
+    # One number per taste, of which there are a few dozen.
+    sizes = dict(buyers.groupBy("taste").count().collect())
+    size = F.get(F.lit([sizes.get(taste, 0) for taste in range(max(sizes) + 1)]), "taste")
+    score = (F.zeroifnull("fans") + PRIOR_BUYERS * F.col("buyers") / sum(sizes.values())) / (size + PRIOR_BUYERS)
+    scored = fans.join(reserves, ["taste", "item_id"], "full_outer").join(items, "item_id")
+    scored = scored.select("taste", "item_id", score.alias("score"))
     return number_rows(scored, ["taste"], [F.desc("score"), "item_id"], "rank")

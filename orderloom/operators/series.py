@@ -1,4 +1,4 @@
-"""Gapless calendars for aggregated series."""
+"""Operators on series that have at most one row per group and day."""
 
 from collections.abc import Sequence
 
@@ -23,3 +23,28 @@ def fill_calendar(
         F.date_add(day, F.col("_offset")).alias(day),
         *(F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name) for name in measures),
     )
+
+
+def constant_periods(series: DataFrame, group: Sequence[str], day: str, value: str) -> DataFrame:
+    """Join each group's neighbouring days of equal `value`, which is never null, into periods.
+
+    A period has `valid_from`, `valid_to`, which is the next one's first day or null, the value, the `previous`
+    value and its `observed_days`. With one row per group and day, a window is no larger than the calendar.
+    """
+    days = Window.partitionBy(*group).orderBy(day)
+    numbered = series.withColumns(
+        {
+            "previous": F.lag(value).over(days),
+            "_day_no": F.row_number().over(days),
+            "_day_count": F.count("*").over(days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    next_start = F.coalesce(F.lead("_day_no").over(days), F.col("_day_count") + 1)
+    return numbered.where(~F.col(value).eqNullSafe(F.col("previous"))).select(
+        *group,
+        F.col(day).alias("valid_from"),
+        F.lead(day).over(days).alias("valid_to"),
+        value,
+        "previous",
+        (next_start - F.col("_day_no")).alias("observed_days"),
+    )

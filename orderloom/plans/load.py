@@ -10,7 +10,7 @@ from orderloom.ingest.ledger import only_new, record_files
 from orderloom.ingest.merge import Merge, Written
 from orderloom.ingest.quarantine import QUARANTINE, quarantine
 from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files
-from orderloom.ingest.validation import accepted, with_reasons
+from orderloom.ingest.validation import accepted, check_rows, in_warehouse_form
 from orderloom.quality.constraints import check_written
 from orderloom.schema import LEDGER, TIERS, WAREHOUSE_TABLES, Table
 from orderloom.session import run_concurrently, run_together
@@ -50,7 +50,7 @@ def load_new_files(
 
         # The raw files are decoded and validated once; each table then reads only its own columns of the result.
         rows, unreadable = read_files(spark, landing, names)
-        checked = materialize(with_reasons(rows))
+        checked = materialize(check_rows(rows))
         files = screen_files(checked, names, unreadable, strict)
         faults = report_faults(checked, files)
 
@@ -103,7 +103,7 @@ def merge_all_tables(
     The tables of a tier are written side by side, checked and then committed, parents before children. So
     whenever the run stops, every table is readable and no loaded row lacks its parent.
     """
-    merge = Merge(transaction, accepted(checked), settled_ids)
+    merge = Merge(transaction, in_warehouse_form(accepted(checked)), settled_ids)
 
     def write(table: Table) -> None:
         if table is QUARANTINE:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.cleaning import nan_to_null
 from orderloom.functions.orders import replacement_id
-from orderloom.ingest.ledger import only_new
-from orderloom.ingest.validation import with_reasons
+from orderloom.ingest.ledger import read_new_rows
+from orderloom.ingest.validation import check_rows
 from orderloom.operators.dictionary import lowest_ids
 from orderloom.operators.ordered import number_rows
 from orderloom.schema import COURIERS, DELIVERIES, FEED, ITEMS, LINES, ORDERS, STORES, USERS, Table
 from orderloom.sources.frames import small_frame
-from orderloom.sources.tables import open_warehouse, read_feed, read_ledger, read_listing
+from orderloom.sources.tables import open_warehouse, read_feed, read_listing
 
 # The feed columns that end up in each keyed table, beside its key.
 FEED_VALUES = {
@@ -91,8 +91,8 @@ def _conflicts(feed: DataFrame, table: Table, values: Sequence[str]) -> DataFram
 def feed_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id column of the new files: the ids that are stored, that the load supplies, and that stay unresolved."""
     warehouse = open_warehouse(spark, data_dir)
-    rows = with_reasons(only_new(read_feed(spark, data_dir), read_ledger(spark, data_dir)))
-    rows = rows.withColumns({"item_replaced_id": replacement_id(), "accepted": F.col("reasons").isNull()})
+    rows = check_rows(read_new_rows(spark, data_dir))
+    rows = rows.withColumns({"item_replaced_id": replacement_id(), "accepted": ~F.col("faulty")})
     column = F.col("column_name")
 
     # Items and their replacements share one parent, so they are grouped by parent and told apart afterwards.

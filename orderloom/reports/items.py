@@ -53,7 +53,8 @@ def top_and_bottom_items(spark: SparkSession, data_dir: str, places: int = 5) ->
     )
     # Spark applies the limit on a row number before the shuffle too, so each task sends only its best rows.
     standing = F.when(F.col("side") == "top", -F.col("net_quantity")).otherwise(F.col("net_quantity"))
-    place = F.row_number().over(Window.partitionBy(*period, "side").orderBy(standing, "item_id"))
+    ranking = Window.partitionBy("store_id", "period_start", "grain", "side").orderBy(standing, "item_id")
+    place = F.row_number().over(ranking)
     return (
         per_period.withColumn("side", F.explode(F.lit(["top", "bottom"])))
         .select(*period, "side", place.alias("place"), "item_id", "net_quantity")

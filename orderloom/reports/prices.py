@@ -1,12 +1,15 @@
-"""Past prices, rebuilt from the feed because the catalog keeps only the last one."""
+"""The catalog keeps only an item's last price: what earlier prices were, and what losing them does to revenue."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import sum_to_cents, to_cents
+from orderloom.functions.orders import replacement_id
+from orderloom.ingest.steps import upsert_items
 from orderloom.marts.facts import sold_lines
 from orderloom.operators.ordered import as_of_join
+from orderloom.operators.series import constant_periods
 from orderloom.operators.upsert import greatest_per_key
 from orderloom.sources.tables import open_warehouse, read_feed
 
@@ -23,24 +26,8 @@ def daily_prices(feed: DataFrame) -> DataFrame:
 
 def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's periods of constant price. A period ends where the next begins; the last is open."""
-    # An item has one row per day here, so its window is no larger than the calendar.
-    days = Window.partitionBy("item_id").orderBy("day")
-    numbered = daily_prices(read_feed(spark, data_dir)).withColumns(
-        {
-            "previous_price": F.lag("price").over(days),
-            "day_no": F.row_number().over(days),
-            "day_count": F.count("*").over(days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    next_start = F.coalesce(F.lead("day_no").over(days), F.col("day_count") + 1)
-    return numbered.where(~F.col("price").eqNullSafe(F.col("previous_price"))).select(
-        "item_id",
-        F.col("day").alias("valid_from"),
-        F.lead("day").over(days).alias("valid_to"),
-        F.col("price").alias("item_price"),
-        "previous_price",
-        (next_start - F.col("day_no")).alias("observed_days"),
-    )
+    periods = constant_periods(daily_prices(read_feed(spark, data_dir)), ["item_id"], "day", "price")
+    return periods.withColumnsRenamed({"price": "item_price", "previous": "previous_price"})
 
 
 def revenue_at_order_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +50,34 @@ def revenue_at_order_prices(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_to_cents(F.col("weight") * F.coalesce("price", "item_price")).alias("revenue_then"),
         )
     )
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item whose price the next load changes, how much that restates the turnover of the orders stored now.
+
+    Lines count for the item they are charged as, which is the replacement if there is one. The marts are affected
+    from `first_day` on.
+    """
+    warehouse = open_warehouse(spark, data_dir)
+    sales = sold_lines(warehouse).groupBy(F.coalesce(replacement_id(), "item_id").alias("item_id"))
+    sales = sales.agg(
+        F.count("*").alias("lines"),
+        F.min("created_at").alias("first_day"),
+        F.sum("weight").cast("decimal(27,10)").alias("weight"),
+    )
+    old, new, weight = F.col("old_price"), F.col("new_price"), F.zeroifnull("weight")
+    return (
+        warehouse.items.select("item_id", F.col("item_price").alias("old_price"))
+        .join(upsert_items(spark, data_dir).select("item_id", F.col("item_price").alias("new_price")), "item_id")
+        .where(old != new)
+        .join(sales, "item_id", "left")
+        .select(
+            "item_id",
+            old,
+            new,
+            F.zeroifnull("lines").alias("line_count"),
+            "first_day",
+            to_cents(weight * old).alias("turnover_before"),
+            to_cents(weight * (new - old)).alias("restated_by"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import only_new, record_files
 from orderloom.ingest.merge import DICTIONARIES
-from orderloom.ingest.validation import with_reasons
+from orderloom.ingest.validation import check_rows
 from orderloom.operators.dictionary import greatest_id
 from orderloom.plans.load import Progress, file_frame, merge_all_tables, new_file_names, open_for_load
 from orderloom.schema import LEDGER
@@ -35,7 +35,7 @@ def stream_new_files(
 
         def load_batch(batch: DataFrame, _: int) -> None:
             with scratch_scope(spark):
-                checked = materialize(with_reasons(only_new(batch, books.read(LEDGER))), spark)
+                checked = materialize(check_rows(only_new(batch, books.read(LEDGER))), spark)
                 if not checked.isEmpty():
                     merge_all_tables(tables, checked, tables.marks["settled_ids"], progress)
                     record_files(books, checked.where(F.col("file_part") == ""))
