@@ -62,6 +62,7 @@ def _common_pattern(history: DataFrame, days_ahead: Column) -> Column:
     weekdays = dict(per_store.groupBy(F.weekday("dt")).agg((F.sum(relative) + 0.5) / (F.count("*") + 0.5)).collect())
     rhythm = F.get(F.lit([weekdays.get(day, 1.0) for day in range(7)]), F.weekday("dt"))
 
-    slope, middle, days = per_store.agg(F.regr_slope(relative / rhythm, days_ahead), F.avg(days_ahead), F.count("*")).first()
+    trend = per_store.agg(F.regr_slope(relative / rhythm, days_ahead), F.avg(days_ahead), F.count("*"))
+    slope, middle, days = trend.first()
     believed_slope = (slope or 0.0) * days**3 / (days**3 + TREND_DOUBT_DAYS**3)
     return rhythm * F.greatest(1 + believed_slope * (days_ahead - middle), F.lit(0.05))

@@ -18,7 +18,9 @@ def segment_buyers(spark: SparkSession, data_dir: str, segments: int = 6, restar
     buyers = materialize(_buyer_features(open_warehouse(spark, data_dir)))
     axes = [F.log1p("order_count"), F.log1p("recency_days"), F.log1p("mean_lines"), F.col("mean_discount")]
     moments = buyers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    scaled = {f"axis_{n}": (axis - mean) / spread for n, (axis, (mean, spread)) in enumerate(zip(axes, moments)) if spread}
+    scaled = {
+        f"axis_{n}": (axis - mean) / spread for n, (axis, (mean, spread)) in enumerate(zip(axes, moments)) if spread
+    }
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import sum_to_cents
 from orderloom.plans.load import load_new_files
 from orderloom.plans.marts import rebuild_items_mart, rebuild_orders_mart
-from orderloom.session import run_concurrently
+from orderloom.session import run_together
 from orderloom.sources.lock import run_lock
 from orderloom.sources.tables import Site
 
@@ -18,9 +18,12 @@ def refresh(spark: SparkSession, site: Site) -> DataFrame:
     """
     with run_lock(spark, site.warehouse, "refresh"):
         version = load_new_files(spark, site.landing, site.warehouse, site.ledger).warehouse_version
-        locations = {rebuild_orders_mart: site.orders_mart, rebuild_items_mart: site.items_mart}
-        marts = run_concurrently(spark, lambda build: build(spark, site.warehouse, locations[build], version), locations)
-    return daily_totals(*marts)
+        orders_mart, items_mart = run_together(
+            spark,
+            lambda: rebuild_orders_mart(spark, site.warehouse, site.orders_mart, version),
+            lambda: rebuild_items_mart(spark, site.warehouse, site.items_mart, version),
+        )
+    return daily_totals(orders_mart, items_mart)
 
 
 def daily_totals(orders_mart: DataFrame, items_mart: DataFrame) -> DataFrame:

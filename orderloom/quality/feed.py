@@ -42,9 +42,8 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed column: its nulls, NaN, blank texts and exact distinct values, and the rows it would get refused."""
     feed = read_feed(spark, data_dir)
     profiles = [_profile(feed, kind) for kind in dict.fromkeys(FEED.columns.values())]
-    columns = small_frame(
-        spark, {"column_name": "string", "required": "boolean"}, [(name, name in FEED.required) for name in FEED.columns]
-    )
+    declared = [(name, name in FEED.required) for name in FEED.columns]
+    columns = small_frame(spark, {"column_name": "string", "required": "boolean"}, declared)
     violations = F.when(F.col("required"), F.col("null_rows") + F.col("nan_rows")).otherwise(0)
     profile = columns.join(reduce(DataFrame.union, profiles), "column_name", "left")
     return profile.fillna(0).withColumn("violations", violations)

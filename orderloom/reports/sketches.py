@@ -65,12 +65,12 @@ def approx_store_buyer_overlap(spark: SparkSession, data_dir: str, lanes: int =
     first = stores.toDF("city", "store_a", "a").withColumn("lane", F.pmod(F.hash("store_a"), F.lit(lanes)))
     second = stores.toDF("city", "store_b", "b").withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return (
         first.repartition("city", "lane")
         .join(second, ["city", "lane"])
         .where(F.col("store_a") < F.col("store_b"))
-        .select("store_a", "store_b", "city", either.alias("approx_union"), F.least(both, either).alias("approx_shared"))
+        .select("store_a", "store_b", "city", either.alias("approx_union"), both.alias("approx_shared"))
     )
 
 

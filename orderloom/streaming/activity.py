@@ -68,5 +68,7 @@ def count_active_couriers(feed: DataFrame, stores: DataFrame, location: str) ->
 def estimate_daily_reach(feed: DataFrame, location: str) -> DataFrame:
     """Estimate each day's distinct orders, buyers, couriers and items. The state is four small sketches per day."""
     days = feed.dropna(subset="created_at").groupBy(F.col("created_at").cast("date").alias("dt"))
-    estimates = (F.hll_sketch_estimate(F.hll_sketch_agg(ids, SKETCH_BITS)).alias(name) for name, ids in _ESTIMATES.items())
+    estimates = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(ids, SKETCH_BITS)).alias(name) for name, ids in _ESTIMATES.items()
+    ]
     return maintain_aggregate(days.agg(F.count("*").alias("row_count"), *estimates), location, DAILY_REACH)

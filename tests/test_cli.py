@@ -2,12 +2,14 @@
 
 import pytest
 
+from orderloom.catalog import parse_parameters
 from orderloom.cli import STREAMS, main
 from orderloom.marts.items import ITEMS_MART
 from orderloom.marts.orders import ORDERS_MART
+from orderloom.models.demand import forecast_store_orders
 from orderloom.sources.store import Snapshot
 from orderloom.streaming.alerts import PRICE_ALERTS
-from tests.support import land, rows_of
+from tests.support import day, land, rows_of
 
 
 def test_a_day_in_the_life_of_an_installation(spark, site, tmp_path, empty_dir, capsys):
@@ -30,6 +32,10 @@ def test_a_day_in_the_life_of_an_installation(spark, site, tmp_path, empty_dir,
         main(["query", root, name, "--output", f"{root}/{name}"])
         assert rows_of(spark.read.parquet(f"{root}/{name}"), "file_name", column) == [("1.parquet", value)]
 
+    statement = "SELECT reasons, turnover FROM quarantine JOIN orders_mart USING (store_id)"
+    main(["sql", root, statement, "--output", f"{root}/answer"])
+    assert rows_of(spark.read.parquet(f"{root}/answer")) == [("user_id:null", 100)]
+
     main(["orders-mart", root])
     capsys.readouterr()
     main(["superseded", site.orders_mart, "--keep", "1"])
@@ -41,3 +47,10 @@ def test_help_lists_what_can_be_run(capsys, command, expected):
     with pytest.raises(SystemExit):
         main([command, "--help"])
     assert expected in capsys.readouterr().out
+
+
+def test_parameters_get_the_types_that_the_query_declares():
+    parsed = parse_parameters(forecast_store_orders, ["cutoff=2025-03-01", "horizon_days=7"])
+    assert parsed == {"cutoff": day("2025-03-01"), "horizon_days": 7}
+    with pytest.raises(ValueError, match="it takes cutoff, horizon_days"):
+        parse_parameters(forecast_store_orders, ["days=7"])

@@ -31,7 +31,8 @@ def test_buyer_counts_are_within_five_percent_at_every_level(spark, data_dir):
 
 def test_store_overlaps_are_within_five_percent_of_the_union(spark, data_dir):
     stores = run_sql(
-        data_dir, "SELECT store_id, store_city, list(user_id) FROM wh_orders JOIN wh_store USING (store_id) GROUP BY ALL"
+        data_dir,
+        "SELECT store_id, store_city, list(user_id) FROM wh_orders JOIN wh_store USING (store_id) GROUP BY ALL",
     )
     expected = []
     for a, city, a_buyers in sorted(stores):

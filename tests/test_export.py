@@ -2,13 +2,15 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom import schema
 from orderloom.plans.export import export_warehouse, exported
-from orderloom.plans.publish import publish_to_database
+from orderloom.plans.marts import rebuild_items_mart, rebuild_orders_mart
+from orderloom.plans.publish import configured_database, publish_marts, publish_to_database
 from orderloom.sources.jdbc import embedded_database, read_query, upsert_table
 from orderloom.sources.store import Snapshot
-from orderloom.sources.tables import open_warehouse
+from orderloom.sources.tables import open_warehouse, warehouse_snapshot
 from tests.support import at, rows_of, write_tables
 
 
@@ -60,7 +62,54 @@ def test_rows_that_the_database_refuses_change_nothing(spark, tmp_path):
     with embedded_database(spark) as database:
         upsert_table(database, schema.USERS, users("first", [{}]))
         with pytest.raises(Exception, match="NULL"):
-            upsert_table(database, schema.USERS, users("bad", [{"user_phone": "x"}, {"user_id": 2, "user_phone": None}]))
+            upsert_table(database, schema.USERS, users("bad", [{"user_phone": ""}, {"user_id": 2, "user_phone": None}]))
         assert rows_of(read_query(spark, database, "SELECT * FROM wh_users")) == [(1, "+0 100")]
         tables = read_query(spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
         assert rows_of(tables) == [("WH_USERS",)]
+
+
+def test_rows_that_a_repeated_task_sends_twice_arrive_once(spark, tmp_path, monkeypatch):
+    send = DataFrameWriter.jdbc
+
+    def send_twice(writer, url, table, properties):
+        for _ in range(2):
+            send(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", send_twice)
+    orders = open_warehouse(spark, write_tables(tmp_path, {schema.ORDERS: [{}, {"order_id": 2}]})).orders
+    with embedded_database(spark) as database:
+        assert [upsert_table(database, schema.ORDERS, orders) for _ in range(2)] == [2, 2]
+        assert rows_of(read_query(spark, database, "SELECT * FROM wh_orders")) == rows_of(orders)
+
+
+def test_only_rows_changed_since_a_version_are_sent(spark, site, tmp_path):
+    tables = write_tables(tmp_path / "tables", {schema.USERS: [{}, {"user_id": 2}], schema.ORDERS: [{}]})
+    later = write_tables(tmp_path / "later", {schema.USERS: [{}, {"user_id": 2, "user_phone": "+0 102"}]})
+    warehouse = warehouse_snapshot(spark, tables).branch(site.warehouse)
+    warehouse.replace(schema.USERS, warehouse_snapshot(spark, later).read(schema.USERS))
+    warehouse.commit()
+    with embedded_database(spark) as database:
+        report = publish_to_database(spark, site.warehouse, database, since_version=1)
+        assert rows_of(report.where("rows_upserted > 0"), "table_name") == [("wh_users",)]
+        assert rows_of(read_query(spark, database, "SELECT * FROM wh_users")) == [(2, "+0 102")]
+
+
+def test_published_marts_replace_the_earlier_ones(spark, site, awkward_dir):
+    with embedded_database(spark) as database:
+        with pytest.raises(FileNotFoundError):
+            publish_marts(spark, site, database)
+        marts = {
+            "orders_mart": rebuild_orders_mart(spark, awkward_dir, site.orders_mart),
+            "items_mart": rebuild_items_mart(spark, awkward_dir, site.items_mart),
+        }
+        assert publish_marts(spark, site, database) == publish_marts(spark, site, database)
+        for name, mart in marts.items():
+            assert rows_of(read_query(spark, database, f"SELECT * FROM {name}")) == rows_of(mart)
+
+
+def test_the_database_comes_from_the_environment_and_its_password_is_not_shown():
+    # The address and the password are made up for the test.
+    database = configured_database({"ORDERLOOM_JDBC_URL": "jdbc:example:shop", "ORDERLOOM_JDBC_PASSWORD": "made-up"})
+    assert (database.url, database.properties) == ("jdbc:example:shop", {"password": "made-up"})
+    assert "made-up" not in repr(database)
+    assert configured_database({}) is None

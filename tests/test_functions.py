@@ -1,9 +1,11 @@
+"""Column expressions and row validation, on values at their limits."""
+
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
 from orderloom.functions import cleaning, dates, money
-from orderloom.ingest.validation import in_warehouse_form, with_reasons
+from orderloom.ingest.validation import accepted, check_rows, in_warehouse_form, refused
 from orderloom.schema import FEED, ddl
 from orderloom.sources.frames import small_frame
 from tests.support import at, day, to_arrow
@@ -59,11 +61,11 @@ def test_all_faults_of_a_row_are_listed_in_order(spark):
         {"item_discount": 999.995, "delivery_cost": float("-inf")},
         {"item_discount": 999.9949, "item_price": -9999999.994, "user_phone": "", "item_quantity": -1},
     )
-    assert [row.reasons for row in with_reasons(rows).collect()] == [
+    assert [row.reasons for row in refused(check_rows(rows)).collect()] == [
         "item_price:nan,store_address:no_city,user_id:null",
         "delivery_cost:range,item_discount:range",
-        None,
     ]
+    assert [row.item_discount for row in accepted(check_rows(rows)).collect()] == [999.9949]
 
 
 def test_accepted_rows_take_the_form_of_the_tables(spark):

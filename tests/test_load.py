@@ -125,6 +125,17 @@ def test_a_strict_load_stops_at_the_first_bad_file_and_starts_there_again(spark,
     assert again.warehouse_version == report.warehouse_version
 
 
+def test_a_file_that_cannot_be_read_waits_while_the_others_are_loaded(spark, site, tmp_path, caplog):
+    land(site.landing, "good.parquet", "2025-03-01", [{}])
+    land(site.landing, "_hidden.parquet", "2025-03-01", [{"order_id": 2}])
+    # A deliberately corrupted file, made up for the test.
+    (tmp_path / "landing" / "cut off.parquet").write_text("PAR1")
+    assert load(spark, site).failed_files == ["cut off.parquet"]
+    assert stored(spark, site, schema.ORDERS, "order_id") == [(1,)]
+    assert stored(spark, site, schema.LEDGER, "file_name") == [("good.parquet",)]
+    assert "skipping _hidden.parquet" in caplog.text
+
+
 def test_two_loads_do_not_run_at_once(spark, site):
     with run_lock(spark, site.warehouse, "load"):
         for run in (load, stream):
@@ -163,3 +174,12 @@ def test_a_stream_breaks_ties_by_name_whichever_name_came_first(spark, site):
     stream(spark, site, files_per_batch=1)
     assert stored(spark, site, schema.PAYMENT_TYPES) == [(1, "z"), (2, "a")]
     assert stored(spark, site, schema.ORDERS, "order_id", "payment_type_id") == [(1, 1), (9, 1)]
+
+
+def test_a_stream_takes_every_part_of_a_file_that_spans_batches(spark, site):
+    for part in (1, 2):
+        land(site.landing, f"big.parquet/part-{part}.parquet", "2025-03-01", [{"order_id": part}, {"user_id": None}])
+    stream(spark, site, files_per_batch=1)
+    assert stored(spark, site, schema.ORDERS, "order_id") == [(1,), (2,)]
+    assert stored(spark, site, QUARANTINE, "reasons") == [("user_id:null",)] * 2
+    assert stored(spark, site, schema.LEDGER, "file_name") == [("big.parquet",)]

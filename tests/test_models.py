@@ -125,7 +125,8 @@ def test_a_planted_uplift_is_recovered_and_a_confounded_one_is_not_invented(spar
         in_bulk = item % 4 < 2
         discount = rng.choice([0, 20, 30] if in_bulk else [0, 0, 0, 10])
         quantity = (10 if in_bulk else 2) * (1.3 if item % 2 else 1) ** (discount / 10) * rng.lognormvariate(0, 0.1)
-        lines.append({"order_id": order, "item_id": item, "item_discount": discount, "item_quantity": round(quantity, 2)})
+        amounts = {"item_discount": discount, "item_quantity": round(quantity, 2)}
+        lines.append({"order_id": order, "item_id": item} | amounts)
     rows = {
         schema.ITEMS: [{"item_id": item, "item_category_id": item % 2} for item in range(40)],
         schema.ORDERS: [{"order_id": order} for order in range(3000)],

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.dictionary import extend_dictionary
+from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.ordered import as_of_join, chain_spans, in_order
-from orderloom.operators.series import fill_calendar
+from orderloom.operators.series import constant_periods, fill_calendar
 from orderloom.operators.upsert import differences, greatest_per_key, upsert
 from orderloom.sources.frames import small_frame
 from tests.support import day, rows_of
@@ -85,6 +86,16 @@ def test_missing_days_are_filled_with_zeros_up_to_the_limit(spark):
     assert [n for _, n in rows_of(filled, "dt", "n")] == [4, 0, 5, 0]
 
 
+def test_a_value_that_returns_starts_a_new_period(spark):
+    series = numbers(spark, "key day value", [(1, 1, 7), (1, 5, 7), (1, 6, 8), (1, 9, 7), (2, 3, 7)])
+    assert rows_of(constant_periods(series, ["key"], "day", "value")) == [
+        (1, 1, 6, 7, None, 2),
+        (1, 6, 9, 8, 7, 1),
+        (1, 9, None, 7, 8, 1),
+        (2, 3, None, 7, None, 1),
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(3).sample(range(1000, 5000), 400)
     groups = [chain, list(range(-1, 200)), [2**62, 2**62 + 1, 2**62 + 2], [777]]
@@ -107,3 +118,13 @@ def test_giant_baskets_count_without_being_paired(spark):
     giants = spark.range(200_000).select((-1 - F.col("id") % 2).alias("basket"), F.floor(F.col("id") / 2).alias("item"))
     small = numbers(spark, "basket item", [(basket, item) for basket in range(3) for item in (5, 99_999)])
     assert rows_of(frequent_pairs(giants.union(small), min_baskets=5)) == [(5, 99_999, 5)]
+
+
+@pytest.mark.parametrize("min_baskets", [4, 12, 99])
+def test_frequent_sets_are_exact_at_every_size(spark, min_baskets):
+    rng = random.Random(6)
+    baskets = [sorted({-1, *rng.sample(range(8), rng.choice([0, 2, 3, 4]))}) for _ in range(40)] + [list(range(12))]
+    members = numbers(spark, "basket item", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    counts = Counter(items for basket in baskets for size in range(1, 13) for items in combinations(basket, size))
+    expected = sorted((list(items), count) for items, count in counts.items() if count >= min_baskets)
+    assert rows_of(frequent_sets(members, min_baskets)) == expected

@@ -1,3 +1,5 @@
+"""The audit and the checks of landed files, on hand-made rows."""
+
 import json
 
 import pytest
@@ -6,13 +8,16 @@ from pyspark.sql import functions as F
 from orderloom import schema
 from orderloom.quality.audit import audit_warehouse
 from orderloom.quality.constraints import ConstraintViolation, check_written
+from orderloom.quality.losses import dropped_order_lines, quarantine_impact
 from orderloom.quality.orders import confirm_twins
+from orderloom.quality.repeats import resent_files, spelling_variants
 from orderloom.sources.frames import small_frame
 from orderloom.sources.store import Snapshot, Transaction
 from orderloom.sources.tables import open_warehouse
 from tests.support import at, rows_of, write_tables
 
 SOUND = {table: [{}] for table in schema.WAREHOUSE_TABLES}
+LATER = {"file_name": "b.parquet", "landed_at": "2025-03-05"}
 
 
 def test_a_sound_warehouse_passes_the_audit(spark, tmp_path):
@@ -39,7 +44,8 @@ def test_the_audit_finds_each_kind_of_violation(spark, tmp_path):
 @pytest.mark.parametrize(("copies", "problem"), [(1, "unknown driver_id"), (2, "repeated key")])
 def test_a_load_would_refuse_to_commit_broken_rows(spark, tmp_path, copies, problem):
     time, table, transaction = at("2025-03-01"), schema.DELIVERIES, Transaction(spark, str(tmp_path))
-    transaction.replace(table, small_frame(spark, table.stored_columns, [(1, 1, time, time, time, "a.parquet")] * copies))
+    rows = [(1, 1, time, time, time, "a.parquet")] * copies
+    transaction.replace(table, small_frame(spark, table.stored_columns, rows))
     with pytest.raises(ConstraintViolation, match=problem):
         check_written(transaction, table, None)
 
@@ -54,3 +60,22 @@ def test_twins_are_told_apart_even_if_all_fingerprints_collide(spark, tmp_path):
     orders = warehouse.orders.withColumns({"line_count": F.lit(1), "fingerprint": F.lit(0)})
     twins = confirm_twins(orders, warehouse.lines.select("order_id", "item_id", "item_quantity"))
     assert rows_of(twins, "order_id", "original_order_id") == [(3, 1), (4, 2), (6, 2)]
+
+
+def test_lines_that_a_load_leaves_missing_stale_or_superfluous(spark, tmp_path):
+    faulty = LATER | {"item_price": None}
+    first = [{"item_id": item} for item in (1, 2, 4)]
+    second = [LATER, *(faulty | {"item_id": item} for item in (1, 2, 3))]
+    data_dir = write_tables(tmp_path, {schema.FEED: first + second, schema.LINES: [{"item_id": 5}, {"order_id": 2}]})
+    outcomes = rows_of(quarantine_impact(spark, data_dir), "item_id", "outcome")
+    assert outcomes == [(1, "covered"), (2, "stale"), (3, "missing")]
+    assert rows_of(dropped_order_lines(spark, data_dir), "item_id", "last_file") == [(4, "a.parquet"), (5, None)]
+
+
+def test_a_copy_of_a_file_and_other_spellings_of_a_name_are_found(spark, tmp_path):
+    composed, decomposed = "на сч\u0451т", "на сче\u0308т"
+    rows = [{"payment_type": name} for name in (composed, composed, decomposed, " НА  СЧЁТ", "на счет")]
+    data_dir = write_tables(tmp_path, {schema.FEED: [*rows, *(row | LATER for row in rows)]})
+    assert rows_of(resent_files(spark, data_dir)) == [("a.parquet", 5, 4, False), ("b.parquet", 5, 0, True)]
+    variants = rows_of(spelling_variants(spark, data_dir), "spelling", "usual_spelling")
+    assert variants == [(" НА  СЧЁТ", composed), (decomposed, composed)]
