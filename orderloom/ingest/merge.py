@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_replaced
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
+from orderloom.operators.joins import splittable
 from orderloom.operators.upsert import greatest_per_key, upsert
 from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, Table
 from orderloom.session import run_together
@@ -101,4 +102,4 @@ class Merge:
 
     def _known_items(self) -> DataFrame:
         stored = self._transaction.read(ITEMS).select("item_id")
-        return stored if ITEMS in self.written else stored.union(self._rows.select("item_id")).distinct()
+        return stored if ITEMS in self.written else splittable(stored.union(self._rows.select("item_id")).distinct())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.ingest.validation import refused
+from orderloom.operators.joins import not_matching
 from orderloom.schema import FEED, VERSION_COLUMNS, Table, by_period
 from orderloom.sources.store import Transaction
 
@@ -21,7 +22,7 @@ def quarantine(transaction: Transaction, checked: DataFrame) -> None:
     """Append the faulty rows, repeats included, of the files and parts that the quarantine doesn't hold yet."""
     faulty = refused(checked)
     held = transaction.read(QUARANTINE, transaction.parts_holding(QUARANTINE, faulty))
-    transaction.append(QUARANTINE, faulty.join(held.select(*_ORIGIN).distinct(), _ORIGIN, "left_anti"))
+    transaction.append(QUARANTINE, not_matching(faulty, held, _ORIGIN))
 
 
 def rows_per_file(checked: DataFrame) -> DataFrame:

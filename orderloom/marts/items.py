@@ -7,6 +7,7 @@ from orderloom.functions.dates import week_in_month
 from orderloom.functions.money import share_left, sum_to_cents
 from orderloom.functions.orders import net_quantity
 from orderloom.marts.facts import flag_replacements
+from orderloom.operators.joins import splittable
 from orderloom.schema import Division, Table
 from orderloom.sources.tables import Warehouse
 
@@ -74,7 +75,7 @@ def _item_day_totals(warehouse: Warehouse) -> DataFrame:
     )
     lines = (
         flag_replacements(warehouse.lines.join(warehouse.orders, "order_id"), warehouse.lines)
-        .join(stand_ins, "order_id", "left")
+        .join(splittable(stand_ins), "order_id", "left")
         .join(warehouse.items, "item_id", "left")
     )
     at_list_price = net_quantity() * F.col("item_price")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import splittable
 from orderloom.operators.ordered import number_rows
 
 
@@ -23,4 +24,4 @@ def greatest_id(dictionary: DataFrame, id_column: str) -> DataFrame:
 
 def lowest_ids(dictionary: DataFrame, id_column: str, name: str) -> DataFrame:
     """One id per name: the lowest, where a name is stored under several."""
-    return dictionary.groupBy(name).agg(F.min(id_column).alias(id_column))
+    return splittable(dictionary.groupBy(name).agg(F.min(id_column).alias(id_column)))

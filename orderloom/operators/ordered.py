@@ -22,7 +22,8 @@ class OrderedRows:
     sliced: DataFrame
     group: Sequence[str]
     order: Sequence[Column | str]
-    single_slice: bool
+    slices: int
+    one_slice_per_task: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -42,11 +43,13 @@ class OrderedRows:
         measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
         frame = Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
         frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        rows = self.sliced.withColumns({name: aggregate(value).over(frame) for name, aggregate, value in measures})
+        # Left to the window's own shuffle, several slices could hash to one task while others stay idle.
+        rows = self.sliced if self.one_slice_per_task else self.sliced.repartitionById(self.slices, _SLICE)
+        rows = rows.withColumns({name: aggregate(value).over(frame) for name, aggregate, value in measures})
         rows = rows.withColumns({name: F.zeroifnull(name) for name in sums or {}})
-        if not self.single_slice:
+        if self.slices > 1:
             rows = self._with_earlier_slices(rows, measures)
-        return replace(self, sliced=rows)
+        return replace(self, sliced=rows, one_slice_per_task=True)
 
     def _with_earlier_slices(self, rows: DataFrame, measures: list) -> DataFrame:
         place = F.struct(_SLICE, *self.group)
@@ -69,7 +72,7 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     """Prepare rows for running aggregates per group. Rows that tie in `order` follow each other in any order."""
     # Range boundaries come from a sample, so the slices are written down before anything relies on them.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedRows(sliced, group, order, single_slice=len(sliced.inputFiles()) <= 1)
+    return OrderedRows(sliced, group, order, slices=max(len(sliced.inputFiles()), 1))
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -42,6 +42,7 @@ def check_written(snapshot: Snapshot, table: Table, parts: Parts) -> None:
     checks = {"repeated key": repeated_keys(table, rows)}
     for column, parent in table.parents.items():
         parent_rows = snapshot.read(parent, parts if parent.division == table.division else None)
-        checks[f"unknown {column}"] = orphan_rows(rows.dropna(subset="file_name"), column, parent, parent_rows)
+        loaded_ids = rows.dropna(subset="file_name").select(column).distinct()
+        checks[f"unknown {column}"] = orphan_rows(loaded_ids, column, parent, parent_rows)
     if broken := {check: count for check, count in count_each(checks).items() if count}:
         raise ConstraintViolation(f"{table.name}: {broken}")

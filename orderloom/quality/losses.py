@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import read_new_rows
 from orderloom.ingest.validation import check_rows
+from orderloom.operators.joins import matching
 from orderloom.operators.shares import with_group_totals
 from orderloom.schema import LINES, VERSION_COLUMNS
 from orderloom.sources.scratch import materialize
@@ -51,14 +52,10 @@ def _line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     mention = [*LINES.key, F.struct(*VERSION_COLUMNS).alias("version")]
     new = materialize(check_rows(read_new_rows(spark, data_dir)).dropna(subset="order_id").select(*mention, "faulty"))
     warehouse = warehouse_snapshot(spark, data_dir)
-    stored = (
-        warehouse.read(LINES, warehouse.parts_holding(LINES, new))
-        .join(new.select("order_id").distinct(), "order_id", "left_semi")
-        .select(*mention, F.lit(False).alias("faulty"))
-    )
+    stored = matching(warehouse.read(LINES, warehouse.parts_holding(LINES, new)), new, ["order_id"])
     faulty, version = F.col("faulty"), F.col("version")
     return (
-        new.unionByName(stored)
+        new.unionByName(stored.select(*mention, F.lit(False).alias("faulty")))
         .groupBy(*LINES.key)
         .agg(
             F.max(F.when(~faulty, version)).alias("last_sound"),

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import EXACT, exact_sum, share_left, to_cents
 from orderloom.functions.orders import is_paid, net_quantity
 from orderloom.ingest.validation import sound_rows, with_exact_numbers
+from orderloom.operators.joins import matching
 from orderloom.operators.upsert import greatest_per_key
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range, by_period
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Transaction
-from orderloom.streaming.runner import maintain_tables
+from orderloom.streaming.runner import maintain_tables, upsert_into
 
 # The row that counts for each order line: the greatest, by these values in this order.
 COUNTED_LINES = Table(
@@ -53,12 +54,11 @@ def _counting_rows(lines: DataFrame) -> DataFrame:
 def _apply(transaction: Transaction, arrived: DataFrame) -> None:
     """Work on all lines of the touched orders, because only whole orders keep the order counts additive."""
     parts = transaction.parts_holding(COUNTED_LINES, arrived)
-    stored, touched = transaction.read(COUNTED_LINES, parts), arrived.select("order_id").distinct()
-    before, untouched = (stored.join(touched, "order_id", how) for how in ("left_semi", "left_anti"))
+    before = materialize(matching(transaction.read(COUNTED_LINES, parts), arrived, ["order_id"]))
     after = materialize(_counting_rows(before.unionByName(arrived)))
     run_together(
         transaction.spark,
-        lambda: transaction.replace(COUNTED_LINES, untouched.unionByName(after), parts),
+        lambda: upsert_into(transaction, COUNTED_LINES, after, parts),
         lambda: _adjust_totals(transaction, before, after),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import interval_number, minutes
+from orderloom.operators.joins import matching
 from orderloom.operators.ordered import chain_spans
 from orderloom.operators.shares import with_group_totals
 from orderloom.schema import Table, by_period
@@ -42,10 +43,10 @@ def _apply(transaction: Transaction, arrived: DataFrame, max_gap_minutes: int) -
 
     # An order within the gap of a new one lies in the same interval of that length, or in a neighbouring one.
     cell = interval_number(time, max_gap_minutes)
-    cells = arrived.select("user_id", F.explode(F.sequence(cell - 1, cell + 1)).alias("cell")).distinct()
+    cells = arrived.select("user_id", F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
     reach = arrived.select(time - gap, time + gap)
     nearby = transaction.read(SESSION_ORDERS, _weeks(transaction, reach)).withColumn("cell", cell)
-    reopened = materialize(nearby.join(cells, cells.columns, "left_semi").select("user_id", *_BOUNDS).distinct())
+    reopened = materialize(matching(nearby, cells, cells.columns).select("user_id", *_BOUNDS).distinct())
 
     weeks = _weeks(transaction, reach.union(reopened.select(*_BOUNDS)))
     earlier = transaction.read(SESSION_ORDERS, weeks).join(reopened, session, "left_semi").select(*_ORDER)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import matching
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range
 from orderloom.session import run_together
 from orderloom.sources.store import Transaction
@@ -47,7 +48,7 @@ def track_order_status(feed: DataFrame, location: str) -> DataFrame:
 
 def _apply(transaction: Transaction, arrived: DataFrame) -> None:
     parts = transaction.parts_holding(ORDER_STATUS, arrived)
-    earlier = transaction.read(SIGHTINGS, parts).join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+    earlier = matching(transaction.read(SIGHTINGS, parts), arrived, ["order_id"])
     run_together(
         transaction.spark,
         lambda: upsert_into(transaction, ORDER_STATUS, _statuses(earlier.unionByName(arrived)), parts),

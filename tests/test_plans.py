@@ -1,12 +1,17 @@
-"""The marts' physical plans at a size where nothing is broadcast."""
+"""Physical plans at a size where nothing is broadcast."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.marts.items import compute_items_mart
 from orderloom.marts.orders import compute_orders_mart
+from orderloom.operators.joins import matching, not_matching
+from orderloom.operators.ordered import chain_spans
 from orderloom.operators.upsert import greatest_per_key
+from orderloom.session import session_settings
 from orderloom.sources.tables import open_warehouse, read_feed
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -37,3 +42,32 @@ def test_versions_of_a_key_are_reduced_before_their_only_shuffle(spark, awkward_
     plan = plan_of(greatest_per_key(read_feed(spark, awkward_dir), ["store_id"], ["landed_at", "store_address"]))
     [before_shuffle, _] = plan.split("hashpartitioning")
     assert "partial_max" in before_shuffle
+
+
+def rows_per_task(result):
+    return Counter(result.select(F.spark_partition_id(), "id").toArrow()[0].to_pylist()).values()
+
+
+@pytest.fixture
+def half_with_one_key(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    return spark.range(100_000, numPartitions=10).withColumn("key", key)
+
+
+@pytest.mark.parametrize(("join", "first_key", "expected"), [(matching, 0, 50_005), (not_matching, 1, 99_995)])
+def test_a_dominant_key_is_shared_among_the_tasks_of_a_join(spark, half_with_one_key, join, first_key, expected):
+    small_limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    keys = spark.range(first_key, 10).toDF("key")
+    with session_settings(spark, small_limits):
+        counts = rows_per_task(join(half_with_one_key, keys.union(keys), ["key"]))
+    assert sum(counts) == expected and max(counts) < 25_000
+
+
+def test_a_dominant_group_is_shared_among_the_tasks_of_a_running_aggregate(half_with_one_key):
+    spans = half_with_one_key.withColumns({"start": F.col("id"), "end": F.col("id")})
+    counts = rows_per_task(chain_spans(spans, ["key"], "start", "end", F.lit(2), "id").dropna(subset="chain_start"))
+    assert sum(counts) == 100_000 and max(counts) < 35_000

@@ -63,6 +63,16 @@ def test_replacing_some_parts_keeps_the_files_of_the_others(spark, location):
     assert after.superseded_folders(keep_from=1) == []
 
 
+def test_appends_gather_a_part_that_has_spread_over_many_folders(spark, location, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_FOLDERS_PER_PART", 3)
+    transaction = Transaction(spark, location)
+    for number in (2, 3, 4):
+        transaction.append(THINGS, things(spark, (number, "c")))
+    after = transaction.commit()
+    assert rows_of(after.read(THINGS), "id") == [(1,), (2,), (3,), (4,), (11,)]
+    assert {part: len(folders) for part, folders in after.folders(THINGS).items()} == {"0": 2, "1": 1}
+
+
 def test_of_two_writers_only_the_first_commits(spark, location):
     first, second = Transaction(spark, location), Transaction(spark, location)
     first.commit(winner=1)
