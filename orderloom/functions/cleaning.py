@@ -20,6 +20,11 @@ def digits_only(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def as_json(*columns: str) -> Column:
+    """A row's columns as one JSON text that loses nothing; by default Spark would cut times to milliseconds."""
+    return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null, and -0.0 into 0.0, in every double column."""
     doubles = [name for name, kind in rows.dtypes if kind == "double"]

@@ -26,6 +26,11 @@ def replacement_id() -> Column:
     return F.nullif("item_replaced_id", F.lit(0))
 
 
+def charged_item_id() -> Column:
+    """The item whose price the buyer pays for a line: its replacement, or else its own."""
+    return F.coalesce(replacement_id(), "item_id")
+
+
 def is_replaced() -> Column:
     return F.col("item_replaced_id").isNotNull() & (F.col("item_replaced_id") != 0)
 

@@ -8,31 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import share_left, to_cents
-from orderloom.functions.orders import is_paid, is_replaced, net_quantity, replacement_id
+from orderloom.functions.orders import charged_item_id, is_paid, is_replaced, net_quantity
 from orderloom.sources.tables import Warehouse, open_warehouse
 
 
-def priced_lines(warehouse: Warehouse) -> DataFrame:
-    """Lines of known items, with `net_quantity`, the item's own columns and the `unit_price` charged.
-
-    That is the replacement's price on a replaced line, null if the replacement is unknown.
-    """
-    charged = warehouse.items.select(F.col("item_id").alias("charged_id"), F.col("item_price").alias("unit_price"))
-    return (
-        warehouse.lines.join(warehouse.items, "item_id")
-        .withColumns({"charged_id": F.coalesce(replacement_id(), "item_id"), "net_quantity": net_quantity()})
-        .join(charged, "charged_id", "left")
-        .drop("charged_id")
-    )
+def known_lines(warehouse: Warehouse) -> DataFrame:
+    """Lines of known items, with the item's columns and `net_quantity`."""
+    return warehouse.lines.join(warehouse.items, "item_id").withColumn("net_quantity", net_quantity())
 
 
 def sold_lines(warehouse: Warehouse) -> DataFrame:
-    """Priced lines of known orders, with the order's columns and the `weight` to multiply a price by.
+    """Known lines of known orders, with the order's columns and the `weight` to multiply a price by.
 
     The weight is the net quantity after both discounts.
     """
     weight = F.col("net_quantity") * share_left("item_discount") * share_left("order_discount")
-    return priced_lines(warehouse).join(warehouse.orders, "order_id").withColumn("weight", weight)
+    return known_lines(warehouse).join(warehouse.orders, "order_id").withColumn("weight", weight)
+
+
+def with_unit_price(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the `unit_price` charged. On a replaced line it is the replacement's, and null if that is unknown."""
+    prices = warehouse.items.select(F.col("item_id").alias("charged_id"), F.col("item_price").alias("unit_price"))
+    return lines.withColumn("charged_id", charged_item_id()).join(prices, "charged_id", "left").drop("charged_id")
 
 
 def valued_orders(warehouse: Warehouse, with_lineless: bool = True) -> DataFrame:
@@ -41,7 +38,8 @@ def valued_orders(warehouse: Warehouse, with_lineless: bool = True) -> DataFrame
     Lines are summed before they meet their order, so one row per order is shuffled instead of one per line.
     """
     amount = F.col("net_quantity") * F.col("unit_price") * share_left("item_discount")
-    baskets = priced_lines(warehouse).groupBy("order_id").agg(F.sum(amount).cast("decimal(27,8)").alias("basket"))
+    lines = with_unit_price(known_lines(warehouse), warehouse)
+    baskets = lines.groupBy("order_id").agg(F.sum(amount).cast("decimal(27,8)").alias("basket"))
     turnover = F.col("basket") * share_left("order_discount")
     return (
         warehouse.orders.join(baskets, "order_id", "left" if with_lineless else "inner")
@@ -93,7 +91,8 @@ def mart_orders(warehouse: Warehouse) -> DataFrame:
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a known order and item, priced as the orders mart prices it, for drill-down."""
     warehouse = open_warehouse(spark, data_dir)
-    return flag_replacements(sold_lines(warehouse), warehouse.lines).select(
+    lines = flag_replacements(sold_lines(warehouse), warehouse.lines)
+    return with_unit_price(lines, warehouse).select(
         "order_id",
         "item_id",
         F.col("created_at").alias("dt"),

@@ -15,9 +15,19 @@ from orderloom.marts.items import ITEMS_MART, compute_items_mart
 from orderloom.marts.orders import FIGURES, ORDERS_MART, compute_orders_mart
 from orderloom.operators.upsert import differences
 from orderloom.schema import DELIVERIES, ITEMS, LINES, ORDERS, STORES, Table
+from orderloom.session import run_concurrently
 from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Snapshot, Transaction
-from orderloom.sources.tables import Warehouse, narrowed_to, warehouse_snapshot
+from orderloom.sources.tables import Warehouse, changed_rows, narrowed_to, warehouse_snapshot
+
+# The columns, beside the keys, on which the orders mart depends.
+_ORDERS_MART_INPUTS = {
+    ORDERS: [name for name in ORDERS.values if name not in ("address_text", "delivery_city", "payment_type_id")],
+    LINES: LINES.values,
+    DELIVERIES: ["delivered_at"],
+    ITEMS: ["item_price"],
+    STORES: ["store_name", "store_city"],
+}
 
 
 def rebuild_orders_mart(
@@ -78,26 +88,23 @@ def update_orders_mart(spark: SparkSession, warehouse: str, mart: str, at: datet
 def affected_store_days(before: Snapshot, after: Snapshot) -> DataFrame:
     """The `dt` and `store_id` of every orders mart row that can differ between two states of the warehouse."""
 
-    def changed(table: Table, *columns: str) -> DataFrame:
-        parts = after.parts_changed_since(table, before)
-        old, new = (state.read(table, parts).select(*table.key, *columns) for state in (before, after))
-        return differences(old, new, table.key)
-
-    # The catalog keeps no history, so a new price restates every line with that item or that replacement.
-    priced_by = after.read(LINES).select("order_id", F.explode(F.array("item_id", replacement_id())).alias("item_id"))
-    touched_orders = (
-        priced_by.join(changed(ITEMS, "item_price"), "item_id", "left_semi")
-        .select("order_id")
-        .union(changed(LINES, *LINES.values).select("order_id"))
-        .union(changed(DELIVERIES, "delivered_at").select("order_id"))
-        .distinct()
-    )
-    orders, moved = after.read(ORDERS), changed(ORDERS, *ORDERS.values)
+    def changed(table: Table) -> DataFrame:
+        return materialize(changed_rows(before, after, table, _ORDERS_MART_INPUTS[table]))
+
+    # With the changes written down, Spark knows how few they are and can look them up without shuffling whole tables.
+    changes = dict(zip(_ORDERS_MART_INPUTS, run_concurrently(after.spark, changed, _ORDERS_MART_INPUTS)))
+    touched = [changes[LINES], changes[DELIVERIES]]
+    if not changes[ITEMS].isEmpty():
+        # The catalog keeps no history, so a new price restates every line with that item or that replacement.
+        priced_by = F.explode(F.array("item_id", replacement_id())).alias("item_id")
+        touched.append(after.read(LINES).select("order_id", priced_by).join(changes[ITEMS], "item_id", "left_semi"))
+    touched_orders = materialize(reduce(DataFrame.union, (rows.select("order_id") for rows in touched)).distinct())
+
     affected = [
         # A corrected order may have left one store day for another.
-        moved.select(F.inline(F.array_compact(F.array("old", "new")))),
-        orders.join(touched_orders, "order_id", "left_semi"),
-        orders.join(changed(STORES, "store_name", "store_city"), "store_id", "left_semi"),
+        changes[ORDERS].select(F.inline(F.array_compact(F.array("old", "new")))),
+        after.read(ORDERS).join(touched_orders, "order_id", "left_semi"),
+        after.read(ORDERS).join(changes[STORES], "store_id", "left_semi"),
     ]
     days = [rows.select(F.col("created_at").alias("dt"), "store_id") for rows in affected]
     return reduce(DataFrame.union, days).distinct()

@@ -1,15 +1,20 @@
 """An audit of the constraints that a database would enforce and plain files don't."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.cleaning import as_json
+from orderloom.operators.counts import count_each
+from orderloom.operators.joins import matching
 from orderloom.quality.constraints import incomplete_rows, orphan_rows, repeated_keys, rows_with_parent
 from orderloom.schema import WAREHOUSE_TABLES, Table
-from orderloom.session import run_concurrently
+from orderloom.session import run_together
+from orderloom.sources.frames import empty_frame
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.store import Transaction
 from orderloom.sources.tables import Warehouse, open_warehouse
@@ -48,8 +53,14 @@ class Audit:
 def audit_warehouse(spark: SparkSession, warehouse: str, findings: str) -> Audit:
     """Check every primary key, foreign key and not-null column, and write what was found to `findings`."""
     tables, transaction = open_warehouse(spark, warehouse), Transaction(spark, findings)
-    results = {FOREIGN_KEYS: _tally_foreign_keys(tables), OFFENDING_ROWS: _offending_rows(tables)}
-    run_concurrently(spark, lambda table: transaction.replace(table, results[table]), results)
+    _, counts = run_together(
+        spark,
+        lambda: transaction.replace(FOREIGN_KEYS, _tally_foreign_keys(tables)),
+        lambda: count_each(_key_and_null_faults(tables)),
+    )
+    counts |= {f"{key.child_column} foreign key": key.orphan_rows for key in transaction.read(FOREIGN_KEYS).collect()}
+    # So far only keys were shuffled. Whole rows are fetched just for the rules that turned out to be broken.
+    transaction.replace(OFFENDING_ROWS, _offending_rows(tables, {rule for rule, count in counts.items() if count}))
 
     violations = dict(transaction.read(OFFENDING_ROWS).groupBy("rule").count().collect())
     written = transaction.commit(passed=not violations)
@@ -81,16 +92,24 @@ def _tally_foreign_keys(tables: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, tallies)
 
 
-def _offending_rows(tables: Warehouse) -> DataFrame:
-    found = []
+def _key_and_null_faults(tables: Warehouse) -> dict[str, DataFrame]:
+    faults = {}
+    for table in WAREHOUSE_TABLES:
+        faults[f"{table.name} primary key"] = repeated_keys(table, tables[table])
+        faults[f"{table.name} not null"] = incomplete_rows(table, tables[table])
+    return faults
+
+
+def _offending_rows(tables: Warehouse, broken_rules: Collection[str]) -> DataFrame:
+    found = empty_frame(tables.orders.sparkSession, OFFENDING_ROWS.columns)
     for table in WAREHOUSE_TABLES:
         rows = tables[table]
         rules = {
-            f"{table.name} primary key": rows.join(repeated_keys(table, rows), list(table.key), "left_semi"),
+            f"{table.name} primary key": matching(rows, repeated_keys(table, rows), table.key),
             f"{table.name} not null": incomplete_rows(table, rows),
         }
         for column, parent in table.parents.items():
             rules[f"{table.name}.{column} foreign key"] = orphan_rows(rows, column, parent, tables[parent])
-        as_json = F.to_json(F.struct(*table.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-        found += [broken.select(F.lit(rule).alias("rule"), as_json.alias("row_json")) for rule, broken in rules.items()]
-    return reduce(DataFrame.union, found)
+        for rule in rules.keys() & broken_rules:
+            found = found.union(rules[rule].select(F.lit(rule), as_json(*table.columns)))
+    return found

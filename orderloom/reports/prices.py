@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import sum_to_cents, to_cents
-from orderloom.functions.orders import replacement_id
+from orderloom.functions.orders import charged_item_id
 from orderloom.ingest.steps import upsert_items
 from orderloom.marts.facts import sold_lines
 from orderloom.operators.ordered import as_of_join
@@ -59,11 +59,14 @@ def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     from `first_day` on.
     """
     warehouse = open_warehouse(spark, data_dir)
-    sales = sold_lines(warehouse).groupBy(F.coalesce(replacement_id(), "item_id").alias("item_id"))
-    sales = sales.agg(
-        F.count("*").alias("lines"),
-        F.min("created_at").alias("first_day"),
-        F.sum("weight").cast("decimal(27,10)").alias("weight"),
+    sales = (
+        sold_lines(warehouse)
+        .groupBy(charged_item_id().alias("item_id"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("created_at").alias("first_day"),
+            F.sum("weight").cast("decimal(27,10)").alias("weight"),
+        )
     )
     old, new, weight = F.col("old_price"), F.col("new_price"), F.zeroifnull("weight")
     return (

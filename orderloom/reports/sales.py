@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_start, week_start
 from orderloom.functions.money import cents_per, exact_sum, sum_to_cents, to_cents
 from orderloom.functions.orders import SERVICE_SIDE_REASONS, is_canceled, is_paid, is_replaced, is_service_cancel
-from orderloom.marts.facts import completed_deliveries, sold_lines, valued_orders, with_store_city
+from orderloom.marts.facts import completed_deliveries, sold_lines, valued_orders, with_store_city, with_unit_price
 from orderloom.operators.series import fill_calendar
 from orderloom.operators.shares import with_share
 from orderloom.sources.tables import open_warehouse, read_feed
@@ -51,10 +51,11 @@ def orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the marts disagree per store and day: a replaced line has the replacement's price in only one of them."""
+    warehouse = open_warehouse(spark, data_dir)
     turnover = F.zeroifnull(exact_sum(F.col("weight") * F.col("unit_price")))
     at_own_price = exact_sum(F.col("weight") * F.col("item_price"))
     return (
-        sold_lines(open_warehouse(spark, data_dir))
+        with_unit_price(sold_lines(warehouse), warehouse)
         .groupBy(F.col("created_at").alias("dt"), "store_id")
         .agg(
             to_cents(turnover).alias("turnover"),

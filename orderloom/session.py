@@ -29,7 +29,22 @@ MAX_CONCURRENT_JOBS = 16
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results are the same in any other session."""
     builder = SparkSession.builder.appName("orderloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        _fit_to_one_machine(spark)
+    return spark
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Replace defaults that are meant for many machines and remote files, unless they were set on purpose."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    for name in settings.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, settings[name])
 
 
 @contextmanager

@@ -82,9 +82,9 @@ class Folder:
     def temporary_name(self) -> Iterator[str]:
         """A new random name in this folder. What the block creates under it is removed at the block's end.
 
-        This is the only way in which the library removes anything.
+        This is the only way in which the library removes files.
         """
-        name = f"tmp-{uuid.uuid4().hex}"
+        name = f"orderloom-tmp-{uuid.uuid4().hex}"
         try:
             yield name
         finally:

@@ -4,13 +4,15 @@ A written table cuts lineage, outlives any executor and tells the planner its tr
 it only when it is small and can otherwise split a skewed join on it.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.filesystem import Folder, literal_path
@@ -19,8 +21,9 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in scratch space that nothing uses yet."""
-    return f"{_scope_folder.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path in scratch space. What is written there lasts until the enclosing scope or the process ends."""
+    folder = _scope_folder.get() or _process_folder(spark, _shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -46,17 +49,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+@cache
+def _process_folder(spark: SparkSession, shared_folder: str) -> str:
+    shared, at_exit = Folder(spark, shared_folder), ExitStack()
+    atexit.register(at_exit.close)
+    # If the JVM has ended first, the folder has to stay.
+    at_exit.enter_context(suppress(Py4JError, OSError))
+    return f"{shared.path}/{at_exit.enter_context(shared.temporary_name())}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    """This application's place in the shared folder. Only a session on one machine may do without that folder."""
+    """The folder that the cluster names. Only a session on one machine may do without."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return f"{shared.rstrip('/')}/orderloom-{context.applicationId}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder().name
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="orderloom-", ignore_cleanup_errors=True)
+    return tempfile.gettempdir()

@@ -4,16 +4,17 @@ A data folder is either a set of plain `<table>.parquet` files or a live install
 says. Every query works on both.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schema
+from orderloom.operators.upsert import differences
 from orderloom.schema import Table
 from orderloom.sources.filesystem import Folder
 from orderloom.sources.landing import is_data_file, is_hidden_file, list_landing, read_files
-from orderloom.sources.scratch import scratch_path
+from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Snapshot, Transaction
 
 
@@ -80,6 +81,7 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
 
 def narrowed_to(snapshot: Snapshot, orders: DataFrame) -> Warehouse:
     """A warehouse cut down to some of its orders. Parts that hold none of them aren't read."""
+    orders = materialize(orders)
     parts = snapshot.parts_holding(schema.LINES, orders)
     children = {
         table: snapshot.read(table, parts).join(orders, "order_id", "left_semi")
@@ -88,6 +90,13 @@ def narrowed_to(snapshot: Snapshot, orders: DataFrame) -> Warehouse:
     return Warehouse(snapshot.read).with_tables({schema.ORDERS: orders, **children})
 
 
+def changed_rows(before: Snapshot, after: Snapshot, table: Table, columns: Sequence[str]) -> DataFrame:
+    """The keys whose `columns` differ between two states, with the `old` and `new` row. Reads only rewritten parts."""
+    parts = after.parts_changed_since(table, before)
+    old, new = (state.read(table, parts).select(*table.key, *columns) for state in (before, after))
+    return differences(old, new, table.key)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all landed order files, each with `file_name` and `landed_at`."""
     if not _is_live(spark, data_dir):

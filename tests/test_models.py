@@ -46,8 +46,13 @@ def large(samples):
     return str(samples / "sf0.1")
 
 
-def test_cancellations_are_ranked_and_calibrated(spark, large, record_property):
-    rows = rows_of(predict_cancellations(spark, large), "probability", "canceled")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sample(request, samples):
+    return str(samples / request.param)
+
+
+def test_cancellations_are_ranked_and_calibrated(spark, sample, record_property):
+    rows = rows_of(predict_cancellations(spark, sample), "probability", "canceled")
     ranks = [rank for rank, (_, canceled) in enumerate(rows) if canceled]
     area_under_curve = (fmean(ranks) - (len(ranks) - 1) / 2) / (len(rows) - len(ranks))
     record_property("area_under_curve", area_under_curve)
@@ -55,9 +60,9 @@ def test_cancellations_are_ranked_and_calibrated(spark, large, record_property):
     assert fmean(probability for probability, _ in rows) == pytest.approx(len(ranks) / len(rows), abs=0.04)
 
 
-def test_delivery_times_beat_the_median(spark, large, record_property):
-    [[median]] = run_sql(large, f"SELECT median(actual_minutes) FROM ({DURATIONS}) WHERE created_at < '2025-02-10'")
-    _, actual, predicted = np.array(rows_of(predict_delivery_minutes(spark, large))).T
+def test_delivery_times_beat_the_median(spark, sample, record_property):
+    [[median]] = run_sql(sample, f"SELECT median(actual_minutes) FROM ({DURATIONS}) WHERE created_at < '2025-02-10'")
+    _, actual, predicted = np.array(rows_of(predict_delivery_minutes(spark, sample))).T
     error_ratio = np.abs(actual - predicted).mean() / np.abs(actual - median).mean()
     record_property("error_ratio", error_ratio)
     assert error_ratio <= 0.85
@@ -76,8 +81,8 @@ def test_forecasts_beat_each_store_s_mean(spark, large, record_property):
     assert error_ratio <= 0.9
 
 
-def test_segments_are_tight(spark, large, record_property):
-    rows = np.array(rows_of(segment_buyers(spark, large)))
+def test_segments_are_tight(spark, sample, record_property):
+    rows = np.array(rows_of(segment_buyers(spark, sample)))
     points, segments = np.column_stack([np.log1p(rows[:, 1:4]), rows[:, 4]]), rows[:, 5].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(6))
@@ -107,12 +112,12 @@ def test_recommendations_beat_bestsellers(spark, large, record_property):
     assert personal > popular
 
 
-def test_new_titles_get_the_feed_s_category(spark, large, record_property):
+def test_new_titles_get_the_feed_s_category(spark, sample, record_property):
     [[titles, accuracy]] = run_sql(
-        large,
+        sample,
         """SELECT count(*), avg((predicted_category = feed_category)::INT) FROM titles
         WHERE NOT in_catalog AND feed_category IN (SELECT item_category FROM wh_item_category)""",
-        titles=classify_item_category(spark, large),
+        titles=classify_item_category(spark, sample),
     )
     record_property("accuracy", accuracy)
     assert titles >= 100 and accuracy >= 0.7
