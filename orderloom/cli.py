@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from orderloom.plans.publish import configured_database, publish_marts, publish_
 from orderloom.plans.refresh import refresh
 from orderloom.plans.views import register_views
 from orderloom.quality.audit import audit_warehouse
+from orderloom.schema import ITEMS, STORES
 from orderloom.session import build_session
 from orderloom.sources.landing import stream_files
 from orderloom.sources.scratch import scratch_scope
@@ -25,17 +26,17 @@ from orderloom.sources.tables import Site, ledger_snapshot, open_warehouse, ware
 from orderloom.streaming import activity, alerts, distinct, revenue, sessions, status
 from orderloom.streaming.load import stream_new_files
 
-# Each stream takes the arriving rows, the warehouse and the location of its own tables.
+# Each stream's job, followed by the warehouse tables in which it looks things up.
 STREAMS = {
-    "active-couriers": lambda feed, warehouse, at: activity.count_active_couriers(feed, warehouse.stores, at),
-    "buyer-sessions": lambda feed, _, at: sessions.track_buyer_sessions(feed, at),
-    "daily-reach": lambda feed, _, at: activity.estimate_daily_reach(feed, at),
-    "hourly-orders": lambda feed, _, at: activity.count_hourly_orders(feed, at),
-    "order-status": lambda feed, _, at: status.track_order_status(feed, at),
-    "overdue-deliveries": lambda feed, _, at: alerts.alert_overdue_deliveries(feed, at),
-    "price-alerts": lambda feed, warehouse, at: alerts.alert_price_changes(feed, warehouse.items, at),
-    "store-revenue": lambda feed, _, at: revenue.track_store_revenue(feed, at),
-    "unique-rows": lambda feed, _, at: distinct.pass_unique_rows(feed, at),
+    "active-couriers": (activity.count_active_couriers, STORES),
+    "buyer-sessions": (sessions.track_buyer_sessions,),
+    "daily-reach": (activity.estimate_daily_reach,),
+    "hourly-orders": (activity.count_hourly_orders,),
+    "order-status": (status.track_order_status,),
+    "overdue-deliveries": (alerts.alert_overdue_deliveries,),
+    "price-alerts": (alerts.alert_price_changes, ITEMS),
+    "store-revenue": (revenue.track_store_revenue,),
+    "unique-rows": (distinct.pass_unique_rows,),
 }
 
 OUTPUT_HELP = "new folder to write the result to as Parquet; without it, the first rows are shown"
@@ -106,7 +107,9 @@ def publish(spark: SparkSession, site: Site, args: argparse.Namespace) -> str |
 def stream(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
     """Bring the tables of a stream, in <root>/streams/<name>, up to date with the landing folder."""
     feed = stream_files(spark, site.landing, args.files_per_batch)
-    STREAMS[args.name](feed, open_warehouse(spark, args.root), f"{args.root}/streams/{args.name}")
+    job, *lookups = STREAMS[args.name]
+    warehouse = open_warehouse(spark, args.root)
+    _deliver(job(feed, *(warehouse[table] for table in lookups), f"{args.root}/streams/{args.name}"), args.output)
 
 
 def query(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
@@ -140,8 +143,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job, **options) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, **options)
+    def command(name: str, job: Callable, offers: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+        listed = "\n".join(f"{offer}: {inspect.getdoc(does).splitlines()[0]}" for offer, does in (offers or {}).items())
+        texts = {"help": job.__doc__, "description": job.__doc__, "epilog": listed}
+        sub = commands.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
         sub.add_argument("root", help="the installation's folder")
         sub.set_defaults(job=job)
         return sub
@@ -163,14 +168,12 @@ def build_parser() -> argparse.ArgumentParser:
     scope.add_argument("--marts", action="store_true", help="replace both marts instead")
     scope.add_argument("--since", type=int, default=0, metavar="VERSION", help="send only rows changed since then")
 
-    sub = command("stream", stream)
-    sub.add_argument("name", choices=STREAMS)
+    sub = command("stream", stream, offers={name: job for name, (job, *_) in STREAMS.items()})
+    sub.add_argument("name", choices=STREAMS, metavar="name")
     sub.add_argument("--files-per-batch", type=int, metavar="N")
+    sub.add_argument("--output", help=OUTPUT_HELP)
 
-    summaries = [f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in named_queries().items()]
-    sub = command(
-        "query", query, epilog="\n".join(["queries:", *summaries]), formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    sub = command("query", query, offers=named_queries())
     sub.add_argument("name", choices=named_queries(), metavar="name")
     sub.add_argument("parameters", nargs="*", metavar="parameter=value", help="such as cutoff=2025-03-01")
     sub.add_argument("--output", help=OUTPUT_HELP)

@@ -9,6 +9,7 @@ from orderloom.functions.orders import net_quantity
 from orderloom.marts.facts import flag_replacements
 from orderloom.operators.joins import splittable
 from orderloom.schema import Division, Table
+from orderloom.sources.frames import as_declared
 from orderloom.sources.tables import Warehouse
 
 ITEMS_MART = Table(
@@ -59,7 +60,7 @@ def compute_items_mart(warehouse: Warehouse) -> DataFrame:
         .join(catalog, "item_id", "left")
         .join(warehouse.stores, "store_id", "left")
         .withColumns(calendar)
-        .select(*(F.col(name).cast(kind) for name, kind in ITEMS_MART.columns.items()))
+        .transform(as_declared, ITEMS_MART.columns)
     )
 
 

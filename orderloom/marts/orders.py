@@ -8,6 +8,7 @@ from orderloom.functions.money import cents_per, exact_sum
 from orderloom.functions.orders import is_canceled, is_paid, is_service_cancel
 from orderloom.marts.facts import completed_deliveries, mart_orders, store_labels
 from orderloom.schema import Table, by_period
+from orderloom.sources.frames import as_declared
 from orderloom.sources.tables import Warehouse
 
 FIGURES = {
@@ -62,7 +63,7 @@ def compute_orders_mart(warehouse: Warehouse) -> DataFrame:
         .join(_store_day_couriers(warehouse), ["dt", "store_id"], "left")
         .join(store_labels(warehouse), "store_id", "left")
         .withColumns(derived)
-        .select(*(F.col(name).cast(kind) for name, kind in FIGURES.items()))
+        .transform(as_declared, FIGURES)
     )
 
 

@@ -22,6 +22,8 @@ PRIOR_BUYERS = 20
 # The factorization solves each item in one task, so an item with more buyers enters it as several.
 MAX_BUYERS_PER_FACTOR = 1_000_000
 
+RANKS_PER_BLOCK = 1000
+
 
 def recommend_items(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, places: int = 10, tastes: int = 24
@@ -42,17 +44,27 @@ def recommend_items(
     buyers = materialize(_with_tastes(bought, items, tastes))
     rankings = _rank_items(bought, items, buyers, places)
 
-    # At most the items they have bought drop out, so this many ranks of their taste always fill a buyer's places.
-    wanted = buyers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("items_bought") + places)))
     place = F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))
     return (
-        wanted.join(rankings, ["taste", "rank"])
+        _ranks_to_try(buyers, places)
+        .join(rankings, ["taste", "rank"])
         .join(bought, ["user_id", "item_id"], "left_anti")
         .select("user_id", place.alias("place"), "item_id", "score")
         .where(F.col("place") <= places)
     )
 
 
+def _ranks_to_try(buyers: DataFrame, places: int) -> DataFrame:
+    """Each buyer with enough top ranks of their taste to fill the places even if all items they bought drop out.
+
+    The ranks are dealt out in blocks, so that a buyer of half the catalog doesn't fall to one task.
+    """
+    last, first = F.col("items_bought") + places, F.col("first")
+    blocks = buyers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_BLOCK))))
+    blocks = blocks.repartition(buyers.sparkSession.sparkContext.defaultParallelism, "user_id", first)
+    return blocks.withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_BLOCK - 1, last))))
+
+
 def _with_tastes(bought: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
     """Per buyer, `items_bought` and `taste`: the cluster of the direction of their latent factors.
 
@@ -82,15 +94,11 @@ def _rank_items(bought: DataFrame, items: DataFrame, buyers: DataFrame, places:
     """
     fans = materialize(bought.join(buyers, "user_id").groupBy("taste", "item_id").agg(F.count("*").alias("fans")))
     popular = number_rows(items, [], [F.desc("buyers"), "item_id"], "popularity")
-    reserves = (
-        fans.groupBy("taste")
-        .count()
-        .select("taste", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("popularity"))
-        .join(popular, "popularity")
-        .select("taste", "item_id")
-    )
-    # One number per taste, of which there are a few dozen.
-    sizes = dict(buyers.groupBy("taste").count().collect())
+    # Two numbers per taste, of which there are a few dozen.
+    sizes, item_counts = (dict(rows.groupBy("taste").count().collect()) for rows in (buyers, fans))
+    in_reach_of = [F.when(F.col("popularity") <= count + places, taste) for taste, count in item_counts.items()]
+    reserves = popular.select(F.explode(F.array_compact(F.array(*in_reach_of))).alias("taste"), "item_id")
+
     size = F.get(F.lit([sizes.get(taste, 0) for taste in range(max(sizes) + 1)]), "taste")
     score = (F.zeroifnull("fans") + PRIOR_BUYERS * F.col("buyers") / sum(sizes.values())) / (size + PRIOR_BUYERS)
     scored = fans.join(reserves, ["taste", "item_id"], "full_outer").join(items, "item_id")

@@ -1,4 +1,4 @@
-"""Small DataFrames of control data, built without starting Python workers."""
+"""DataFrames of a declared schema. Small ones are built without starting Python workers."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.schema import ddl
 
 
+def as_declared(rows: DataFrame, columns: Mapping[str, str], *more: str) -> DataFrame:
+    """Just the declared columns, in their order and types, followed by any `more` SQL expressions."""
+    return rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in columns.items()), *more)
+
+
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*(f"cast(null as {kind}) as {name}" for name, kind in columns.items())).limit(0)
 

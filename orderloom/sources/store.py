@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderloom.schema import Table, ddl
 from orderloom.sources.filesystem import Folder, literal_path
-from orderloom.sources.frames import empty_frame
+from orderloom.sources.frames import as_declared, empty_frame
 
 # The part that holds rows not cut by any division. It belongs to every selection of parts.
 UNDIVIDED = "*"
@@ -58,6 +58,7 @@ class Snapshot:
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
+        """Whether anything was ever committed at a location."""
         return Folder(spark, location).holds("_commits")
 
     @staticmethod
@@ -139,6 +140,7 @@ class Transaction(Snapshot):
             self.commit()
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to those that the table holds."""
         folders = self.folders(table)
         crowded = [part for part in folders if len(folders[part]) >= MAX_FOLDERS_PER_PART]
         if crowded:
@@ -155,14 +157,13 @@ class Transaction(Snapshot):
         """Write rows to a new folder, sorted by key, and let the table consist of it and the `kept` folders."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         path = f"{self.location}/{folder}"
-        columns = [f"cast({name} as {kind}) as {name}" for name, kind in table.stored_columns.items()]
         if table.division is None:
-            rows = rows.selectExpr(*columns)
+            rows = as_declared(rows, table.stored_columns)
             (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(path)
             kept.setdefault(UNDIVIDED, []).append(folder)
         else:
             name = table.division.name
-            rows = rows.selectExpr(*columns, f"{table.division.expression} as {name}")
+            rows = as_declared(rows, table.stored_columns, f"{table.division.expression} as {name}")
             rows.sortWithinPartitions(name, *table.key).write.partitionBy(name).parquet(path)
             for child in Folder(self.spark, path).names():
                 if child.startswith(f"{name}="):

@@ -1,8 +1,10 @@
 """The commands, one after another on one installation."""
 
+from pathlib import Path
+
 import pytest
 
-from orderloom.catalog import parse_parameters
+from orderloom.catalog import named_queries, parse_parameters
 from orderloom.cli import STREAMS, main
 from orderloom.marts.items import ITEMS_MART
 from orderloom.marts.orders import ORDERS_MART
@@ -54,3 +56,8 @@ def test_parameters_get_the_types_that_the_query_declares():
     assert parsed == {"cutoff": day("2025-03-01"), "horizon_days": 7}
     with pytest.raises(ValueError, match="it takes cutoff, horizon_days"):
         parse_parameters(forecast_store_orders, ["days=7"])
+
+
+def test_the_documentation_lists_every_query_and_stream():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in (*named_queries(), *STREAMS) if f"| `{name}` |" not in listed] == []
