@@ -36,15 +36,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def _fit_to_one_machine(spark: SparkSession) -> None:
-    """Replace defaults that are meant for many machines and remote files, unless they were set on purpose."""
-    cores = spark.sparkContext.defaultParallelism
+    """Replace defaults that are meant for many machines and remote files."""
+    cores = str(spark.sparkContext.defaultParallelism)
     settings = {
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.files.openCostInBytes": "256k",
     }
-    for name in settings.keys() - spark.conf.getAll.keys():
-        spark.conf.set(name, settings[name])
+    for name, value in unless_set(spark, settings).items():
+        spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session leaves at Spark's default."""
+    chosen = spark.conf.getAll
+    return {name: value for name, value in settings.items() if name not in chosen}
 
 
 @contextmanager

@@ -156,7 +156,7 @@ def _convert(value: Column, found: str, declared: str) -> Column:
     """Convert by way of text, which any type allows and which keeps a 32-bit 0.1 from becoming 0.100000001."""
     if declared == "bigint" and found.startswith(("int", "float", "double", "decimal")):
         return value.try_cast(declared)
-    text = value.cast("string")
+    text = (utc_clock(value) if found == "timestamp" else value).cast("string")
     if declared == "string":
         return text
     # A failing cast costs an exception, which adds up where every gap in a column is filled with 'n/a' or the like.

@@ -1,5 +1,6 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.operators.upsert import upsert
 from orderloom.schema import Table
-from orderloom.session import session_settings
+from orderloom.session import session_settings, unless_set
+from orderloom.sources.lock import run_lock
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Parts, Snapshot, Transaction
 
@@ -20,12 +22,20 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings when it starts, so streams in different threads start one at a time.
+_starting = threading.Lock()
+
 
 def drain(spark: SparkSession, writer: DataStreamWriter, location: str) -> None:
     """Run a stream until no file is left. Its checkpoint lies with its tables, so the two can't drift apart."""
-    with session_settings(spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{location}/_checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = writer.option("checkpointLocation", f"{location}/_checkpoint").trigger(availableNow=True)
+    with run_lock(spark, location, "stream"):
+        with _starting, session_settings(spark, unless_set(spark, STATE_SETTINGS)):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def maintain_tables(

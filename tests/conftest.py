@@ -1,4 +1,6 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,7 +8,15 @@ import pytest
 from orderloom.session import build_session, session_settings
 from orderloom.sources.tables import Site
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import assert_matches_sql, write_tables
+
+# These plan small inputs as large ones are planned, with many partitions and no broadcast, and far from UTC.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +36,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs as large ones are planned, many partitions and no broadcast, and far from UTC."""
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_SETTINGS):
         yield
 
 
@@ -56,3 +59,24 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, samples, awkward_dir, empty_dir, specified_queries) -> Iterator[dict[str, Future]]:
+    """Compares queries with their SQL on one data set. They run side by side, as each leaves most cores idle.
+
+    The test module gives `specified_queries`: by name, a query and its statement.
+    """
+    data_dir = {"sample": str(samples / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+
+    def compare(name: str) -> None:
+        session, (query, statement) = spark.newSession(), specified_queries[name]
+        with session_settings(session, CLUSTER_SETTINGS if data_dir == awkward_dir else {}):
+            assert_matches_sql(query(session, data_dir), data_dir, statement)
+
+    selected = [test for test in request.session.items if test.parent is request.node]
+    cases = [test.callspec.params for test in selected if "comparisons" in test.fixturenames]
+    wanted = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in wanted}
+        pool.shutdown(cancel_futures=True)

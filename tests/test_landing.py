@@ -51,6 +51,11 @@ def test_a_restored_file_states_its_own_landing_time(spark, tmp_path):
     assert rows_of(read_files(spark, str(tmp_path), ["a.parquet"]).rows, "landed_at") == [(at("2024-01-01"),)]
 
 
+def test_times_with_a_zone_are_read_as_utc_in_any_session(spark, tmp_path, as_on_a_cluster):
+    land(str(tmp_path), "a.parquet", "2025-03-01", pa.table({"paid_at": [at("2025-03-01 01:00+03:00")]}))
+    assert rows_of(read_files(spark, str(tmp_path), ["a.parquet"]).rows, "paid_at") == [(at("2025-02-28 22:00"),)]
+
+
 def test_files_of_different_layouts_come_out_alike(spark, tmp_path):
     # The text file's bad values are made up for the test.
     files = {

@@ -4,19 +4,15 @@ import pytest
 
 from orderloom.catalog import named_queries
 from orderloom.sqlspec import read_sql, sql_files
-from tests.support import assert_matches_sql
 
-pytestmark = pytest.mark.parametrize("name", [name for name in named_queries() if name in sql_files()])
+SPECIFIED = {name: (query, read_sql(name)) for name, query in named_queries().items() if name in sql_files()}
 
 
-def test_on_sample_data(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, read_sql(name))
+@pytest.fixture(scope="module")
+def specified_queries():
+    return SPECIFIED
 
 
-def test_on_awkward_data(spark, awkward_dir, as_on_a_cluster, name):
-    assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, read_sql(name))
-
-
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(named_queries()[name](spark, empty_dir), empty_dir, read_sql(name))
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_a_query_returns_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
