@@ -12,17 +12,19 @@ from orderloom.catalog import named_queries, parse_parameters
 from orderloom.ingest.change_log import log_order_changes
 from orderloom.plans import marts
 from orderloom.plans.export import export_warehouse
-from orderloom.plans.load import load_new_files
+from orderloom.plans.load import load_new_files, new_file_names
 from orderloom.plans.publish import configured_database, publish_marts, publish_to_database
 from orderloom.plans.refresh import refresh
+from orderloom.plans.retention import superseded_folders
 from orderloom.plans.views import register_views
 from orderloom.quality.audit import audit_warehouse
+from orderloom.reports.contents import table_sizes
 from orderloom.schema import ITEMS, STORES
 from orderloom.session import build_session
 from orderloom.sources.landing import stream_files
 from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.store import Snapshot
-from orderloom.sources.tables import Site, ledger_snapshot, open_warehouse, warehouse_snapshot
+from orderloom.sources.tables import Site, Warehouse, ledger_snapshot, open_warehouse, warehouse_snapshot
 from orderloom.streaming import activity, alerts, distinct, revenue, sessions, status
 from orderloom.streaming.load import stream_new_files
 
@@ -77,14 +79,22 @@ def refresh_all(spark: SparkSession, site: Site, _: argparse.Namespace) -> None:
     refresh(spark, site)
 
 
-def log_changes(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
+def show_status(spark: SparkSession, site: Site, _: argparse.Namespace) -> None:
+    """Show the warehouse's version, the number of files that wait for a load, and the size of each table."""
+    warehouse = Snapshot(spark, site.warehouse)
+    waiting = new_file_names(spark, site.landing, Snapshot(spark, site.ledger))
+    print(f"version {warehouse.version}, {len(waiting)} files waiting")
+    table_sizes(Warehouse(warehouse.read)).show(truncate=False)
+
+
+def log_changes(spark: SparkSession, site: Site, _: argparse.Namespace) -> None:
     """Append what the loads since the last call did to the orders to <root>/order_changes."""
-    log_order_changes(spark, site.warehouse, f"{args.root}/order_changes")
+    log_order_changes(spark, site.warehouse, site.order_changes)
 
 
 def audit(spark: SparkSession, site: Site, args: argparse.Namespace) -> str | None:
     """Check all keys and not-null columns, and write the findings to <root>/audit."""
-    result = audit_warehouse(spark, args.root, f"{args.root}/audit")
+    result = audit_warehouse(spark, args.root, site.audit)
     return None if result.passed else f"the audit failed: {result.violations}"
 
 
@@ -109,7 +119,7 @@ def stream(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
     feed = stream_files(spark, site.landing, args.files_per_batch)
     job, *lookups = STREAMS[args.name]
     warehouse = open_warehouse(spark, args.root)
-    _deliver(job(feed, *(warehouse[table] for table in lookups), f"{args.root}/streams/{args.name}"), args.output)
+    _deliver(job(feed, *(warehouse[table] for table in lookups), f"{site.streams}/{args.name}"), args.output)
 
 
 def query(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
@@ -131,10 +141,9 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show()
 
 
-def superseded(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
-    """List the folders of one location, such as a mart, that its latest versions no longer use."""
-    latest = Snapshot(spark, args.root)
-    for folder in latest.superseded_folders(keep_from=latest.version - args.keep + 1):
+def superseded(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
+    """List the folders that only old versions of the installation's tables use."""
+    for folder in superseded_folders(spark, site, args.keep):
         print(folder)
 
 
@@ -160,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST")
     )
     command("refresh", refresh_all)
+    command("status", show_status)
     command("log-changes", log_changes)
     command("audit", audit)
     command("export", export).add_argument("target")

@@ -58,9 +58,8 @@ def anchor_item_rank(
     place, and an iteration shuffles only sums per item. Those above `max_whole_basket` items are spread instead.
     """
     members = basket_items(open_warehouse(spark, data_dir).lines)
-    oversized = materialize(members.groupBy("order_id").count().where(F.col("count") > max_whole_basket))
-    spread = None if oversized.isEmpty() else materialize(members.join(oversized, "order_id", "left_semi"))
-    whole = members.join(oversized, "order_id", "left_anti").repartition("order_id").sortWithinPartitions("order_id")
+    whole, spread = _split_off_large_baskets(members, max_whole_basket)
+    whole = whole.repartition("order_id").sortWithinPartitions("order_id")
 
     scores = _frequent_items(members, 1)
     uniform = 1 / max(scores.count(), 1)
@@ -81,6 +80,15 @@ def anchor_item_rank(
     return scores
 
 
+def _split_off_large_baskets(members: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of baskets of up to `max_items` items, and those of the larger ones if there are any."""
+    large = materialize(members.groupBy("order_id").count().where(F.col("count") > max_items))
+    if large.isEmpty():
+        return members, None
+    in_small, in_large = (materialize(members.join(large, "order_id", how)) for how in ("left_anti", "left_semi"))
+    return in_small, in_large
+
+
 def _basket_count(members: DataFrame) -> int:
     return members.select("order_id").distinct().count()
 

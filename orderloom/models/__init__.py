@@ -2,4 +2,5 @@
 
 from datetime import date
 
+# A past cutoff gives a backtest, with what really happened beside each prediction. To predict, pass today's date.
 DEFAULT_CUTOFF = date(2025, 2, 10)

@@ -85,6 +85,12 @@ def update_orders_mart(spark: SparkSession, warehouse: str, mart: str, at: datet
     return changes.select(*key, row_change.alias("row_change"))
 
 
+def read_updated_orders_mart(spark: SparkSession, mart: str, changes: DataFrame) -> DataFrame:
+    """The stored orders mart with each row's `row_change`: that in the result of an update, or 'unchanged'."""
+    rows = Snapshot(spark, mart).read(ORDERS_MART).join(changes, list(ORDERS_MART.key), "left")
+    return rows.select(*FIGURES, F.coalesce("row_change", F.lit("unchanged")).alias("row_change"))
+
+
 def affected_store_days(before: Snapshot, after: Snapshot) -> DataFrame:
     """The `dt` and `store_id` of every orders mart row that can differ between two states of the warehouse."""
 

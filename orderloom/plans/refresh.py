@@ -14,15 +14,18 @@ from orderloom.sources.tables import Site
 def refresh(spark: SparkSession, site: Site) -> DataFrame:
     """Load new files, then rebuild both marts from the state the load left. Returns the marts' daily totals.
 
-    A second refresh of the same site at the same time raises AlreadyRunning.
+    A second refresh of the same site at the same time raises AlreadyRunning. Files that can't be read don't hold
+    up the marts, but raise OSError once these are built.
     """
     with run_lock(spark, site.warehouse, "refresh"):
-        version = load_new_files(spark, site.landing, site.warehouse, site.ledger).warehouse_version
+        report = load_new_files(spark, site.landing, site.warehouse, site.ledger)
         orders_mart, items_mart = run_together(
             spark,
-            lambda: rebuild_orders_mart(spark, site.warehouse, site.orders_mart, version),
-            lambda: rebuild_items_mart(spark, site.warehouse, site.items_mart, version),
+            lambda: rebuild_orders_mart(spark, site.warehouse, site.orders_mart, report.warehouse_version),
+            lambda: rebuild_items_mart(spark, site.warehouse, site.items_mart, report.warehouse_version),
         )
+    if report.failed_files:
+        raise OSError(f"the marts lack these files, which can't be read: {', '.join(report.failed_files)}")
     return daily_totals(orders_mart, items_mart)
 
 

@@ -6,20 +6,26 @@ from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.marts.items import ITEMS_MART
 from orderloom.marts.orders import ORDERS_MART
+from orderloom.reports.contents import line_overview, order_overview
 from orderloom.schema import LEDGER, WAREHOUSE_TABLES
 from orderloom.sources.store import Snapshot
-from orderloom.sources.tables import Site
+from orderloom.sources.tables import Site, Warehouse
 
 
 def register_views(spark: SparkSession, site: Site) -> None:
-    """Give each table a temporary view of its name. The views show the present state, whatever is loaded later."""
-    tables_at = [
-        (site.warehouse, [*WAREHOUSE_TABLES, QUARANTINE, HELD_LINES]),
-        (site.ledger, [LEDGER]),
-        (site.orders_mart, [ORDERS_MART]),
-        (site.items_mart, [ITEMS_MART]),
+    """Give each table a temporary view of its name, and add the views `order_overview` and `line_overview`.
+
+    All show the present state, whatever is loaded later.
+    """
+    warehouse = Snapshot(spark, site.warehouse)
+    stored = [
+        (warehouse, [*WAREHOUSE_TABLES, QUARANTINE, HELD_LINES]),
+        (Snapshot(spark, site.ledger), [LEDGER]),
+        (Snapshot(spark, site.orders_mart), [ORDERS_MART]),
+        (Snapshot(spark, site.items_mart), [ITEMS_MART]),
     ]
-    for location, tables in tables_at:
-        snapshot = Snapshot(spark, location)
-        for table in tables:
-            snapshot.read(table).createOrReplaceTempView(table.name)
+    views = {table.name: snapshot.read(table) for snapshot, tables in stored for table in tables}
+    opened = Warehouse(lambda table: views[table.name])
+    views |= {"order_overview": order_overview(opened), "line_overview": line_overview(opened)}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

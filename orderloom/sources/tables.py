@@ -26,6 +26,9 @@ class Site(NamedTuple):
     ledger: str
     orders_mart: str
     items_mart: str
+    order_changes: str
+    audit: str
+    streams: str
 
     @classmethod
     def under(cls, root: str) -> "Site":
@@ -62,9 +65,10 @@ class Warehouse:
 
 def warehouse_snapshot(spark: SparkSession, location: str, version: int | None = None) -> Snapshot:
     """One state of the warehouse that is stored at a location, or that belongs to a data folder."""
-    for candidate in (location, Site.under(location).warehouse):
-        if Snapshot.exists(spark, candidate):
-            return Snapshot(spark, candidate, version)
+    if Snapshot.exists(spark, location):
+        return Snapshot(spark, location, version)
+    if _is_live(spark, location):
+        return Snapshot(spark, Site.under(location).warehouse, version)
     return Snapshot.of_plain_files(spark, location, *schema.WAREHOUSE_TABLES)
 
 
@@ -125,4 +129,5 @@ def working_copy(snapshot: Snapshot) -> Transaction:
 
 
 def _is_live(spark: SparkSession, data_dir: str) -> bool:
-    return Folder(spark, Site.under(data_dir).landing).exists()
+    site = Site.under(data_dir)
+    return Folder(spark, site.landing).exists() or Snapshot.exists(spark, site.warehouse)

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import minutes
@@ -42,6 +42,7 @@ def alert_overdue_deliveries(feed: DataFrame, location: str, allowed_minutes: in
     `state` is 'closed_late', or 'open' once the clock has passed the deadline. The clock is the latest landing
     time seen, so a replay of old files gives the alerts of that time. An alert that later rows disprove is withdrawn.
     """
+    # Rows without an order form a group of their own, which only moves the clock.
     trips = feed.groupBy("order_id").agg(
         F.min("delivery_started_at").alias("started_at"),
         F.min(F.least("delivered_at", "canceled_at")).alias("closed_at"),
@@ -50,10 +51,7 @@ def alert_overdue_deliveries(feed: DataFrame, location: str, allowed_minutes: in
     deadline, closed = F.col("started_at") + minutes(allowed_minutes), F.col("closed_at")
 
     def apply(transaction: Transaction, changed: DataFrame) -> None:
-        earlier = F.lit(transaction.marks.get("clock")).cast("timestamp_ntz")
-        [transaction.marks["clock"]] = changed.agg(F.greatest(F.max("landed_at"), earlier).cast("string")).first()
-        clock = F.lit(transaction.marks["clock"]).cast("timestamp_ntz")
-
+        clock = _advance_clock(transaction, changed)
         due = upsert(transaction.read(UNDER_WAY), changed.dropna(subset=["order_id", "started_at"]), UNDER_WAY.key)
         state = F.when(closed > deadline, "closed_late").when(closed.isNull() & (clock > deadline), "open")
         parts = transaction.parts_holding(OVERDUE, due)
@@ -68,6 +66,14 @@ def alert_overdue_deliveries(feed: DataFrame, location: str, allowed_minutes: in
     return maintain_tables(trips, location, apply).read(OVERDUE)
 
 
+def _advance_clock(transaction: Transaction, rows: DataFrame) -> Column:
+    """The latest `landed_at` of these rows and all earlier ones. It is committed together with the tables."""
+    earlier = F.lit(transaction.marks.get("clock")).cast("timestamp_ntz")
+    [clock] = rows.agg(F.greatest(F.max("landed_at"), earlier).cast("string")).first()
+    transaction.marks["clock"] = clock
+    return F.lit(clock).cast("timestamp_ntz")
+
+
 def alert_price_changes(feed: DataFrame, items: DataFrame, location: str, tolerance_percent: int = 25) -> DataFrame:
     """Alert, per file, item and price, on prices further than `tolerance_percent` from the catalog's.
 

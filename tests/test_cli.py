@@ -38,10 +38,16 @@ def test_a_day_in_the_life_of_an_installation(spark, site, tmp_path, empty_dir,
     main(["sql", root, statement, "--output", f"{root}/answer"])
     assert rows_of(spark.read.parquet(f"{root}/answer")) == [("user_id:null", 100)]
 
+    statement = "SELECT item_category, line_count FROM line_overview JOIN order_overview USING (order_id, payment_type)"
+    main(["sql", root, statement, "--output", f"{root}/overview"])
+    assert rows_of(spark.read.parquet(f"{root}/overview")) == [("bakery", 1)]
+
     main(["orders-mart", root])
-    capsys.readouterr()
-    main(["superseded", site.orders_mart, "--keep", "1"])
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    main(["status", root])
+    assert "0 files waiting" in capsys.readouterr().out
+    main(["superseded", root, "--keep", "1"])
+    [folder] = capsys.readouterr().out.splitlines()
+    assert folder.startswith(site.orders_mart)
 
 
 @pytest.mark.parametrize(("command", "expected"), [("query", "basket_pairs: Pairs of items"), ("stream", min(STREAMS))])

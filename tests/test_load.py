@@ -7,6 +7,7 @@ from orderloom.ingest.change_log import log_order_changes
 from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.ingest.report import FileReport, TableReport
+from orderloom.ingest.steps import upsert_stores
 from orderloom.plans.load import load_new_files
 from orderloom.sources.lock import AlreadyRunning, run_lock
 from orderloom.sources.store import Snapshot
@@ -136,6 +137,12 @@ def test_a_file_that_cannot_be_read_waits_while_the_others_are_loaded(spark, sit
     assert "skipping _hidden.parquet" in caplog.text
 
 
+def test_a_step_previews_even_the_first_load_and_changes_nothing(spark, site, tmp_path):
+    land(site.landing, "1.parquet", "2025-03-01", [{}])
+    assert rows_of(upsert_stores(spark, str(tmp_path)), "store_id", "store_city") == [(1, "Зареченск")]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["landing"]
+
+
 def test_two_loads_do_not_run_at_once(spark, site):
     with run_lock(spark, site.warehouse, "load"):
         for run in (load, stream):

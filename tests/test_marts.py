@@ -162,3 +162,12 @@ def test_a_refresh_goes_from_files_to_marts_and_can_be_repeated_but_not_overlapp
     assert rows_of(refresh(spark, site)) == expected
     with run_lock(spark, site.warehouse, "refresh"), pytest.raises(AlreadyRunning):
         refresh(spark, site)
+
+
+def test_a_refresh_builds_the_marts_before_it_complains_of_an_unreadable_file(spark, site, tmp_path):
+    land(site.landing, "1.parquet", "2025-03-04", [{}])
+    # A deliberately corrupted file, made up for the test.
+    (tmp_path / "landing" / "2.parquet").write_text("PAR1")
+    with pytest.raises(OSError, match="2.parquet"):
+        refresh(spark, site)
+    assert rows_of(Snapshot(spark, site.orders_mart).read(ORDERS_MART), "turnover") == [(100,)]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.plans.retention import superseded_folders
 from orderloom.schema import Table, by_id_range
 from orderloom.sources.frames import small_frame
 from orderloom.sources.lock import AlreadyRunning, run_lock
@@ -73,6 +74,17 @@ def test_appends_gather_a_part_that_has_spread_over_many_folders(spark, location
     assert {part: len(folders) for part, folders in after.folders(THINGS).items()} == {"0": 2, "1": 1}
 
 
+def test_the_warehouse_version_that_a_mart_last_saw_is_not_superseded(spark, site):
+    warehouse, mart = Transaction(spark, site.warehouse), Transaction(spark, site.orders_mart)
+    for label in "abc":
+        warehouse.replace(THINGS, things(spark, (1, label)))
+        warehouse.commit()
+    assert len(superseded_folders(spark, site, keep_versions=1)) == 2
+    mart.commit(warehouse_version=2)
+    [first] = Snapshot(spark, site.warehouse, 1).folders(THINGS)["0"]
+    assert superseded_folders(spark, site, keep_versions=1) == [f"{site.warehouse}/{first}"]
+
+
 def test_of_two_writers_only_the_first_commits(spark, location):
     first, second = Transaction(spark, location), Transaction(spark, location)
     first.commit(winner=1)
