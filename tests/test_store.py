@@ -126,7 +126,8 @@ def test_the_claim_of_a_killed_run_lapses_and_is_left_in_place(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_those_of_a_scope_are_removed(spark):
     [kept] = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in kept
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:") in kept
     with scratch_scope(spark):
         rows = materialize(spark.range(3, numPartitions=1))
         [temporary] = (Path(path.removeprefix("file:")) for path in rows.inputFiles())
