@@ -24,6 +24,9 @@ from orderloom.sources.tables import ledger_snapshot, read_ledger, read_listing,
 
 log = logging.getLogger(__name__)
 
+# Unlike a real load, a preview stamps a fixed time, so that two previews can be compared.
+PREVIEW_TIME = datetime(2025, 3, 31, 6)
+
 
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the landing folder with the ledger; the next load takes the files whose status is 'new'."""
@@ -34,7 +37,7 @@ def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses
 
 
-def append_ledger(spark: SparkSession, data_dir: str, run_at: datetime = datetime(2025, 3, 31, 6)) -> DataFrame:
+def append_ledger(spark: SparkSession, data_dir: str, run_at: datetime = PREVIEW_TIME) -> DataFrame:
     """Enter every listed order file in the ledger once, as processed at `run_at`."""
     ledger = working_copy(ledger_snapshot(spark, data_dir))
     record_files(ledger, read_listing(spark, data_dir), run_at)

@@ -3,14 +3,13 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_canceled
 from orderloom.models import DEFAULT_CUTOFF
-from orderloom.models.effects import with_effects
+from orderloom.models.effects import with_features
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import open_warehouse
 
@@ -46,8 +45,7 @@ def predict_cancellations(spark: SparkSession, data_dir: str, cutoff: date = DEF
     if rate in (None, 0.0, 1.0):
         return orders.where(upcoming).select("order_id", "canceled", F.lit(rate or 0.0).alias("probability"))
 
-    features = VectorAssembler(inputCols=[*numbers, *(f"{name}_effect" for name in _IDS)], outputCol="features")
-    examples = features.transform(materialize(with_effects(orders, _IDS, rate)))
+    examples = with_features(orders, numbers, _IDS, rate, prior_rows=20)
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.where(~upcoming))
     return model.transform(examples.where(upcoming)).select(
         "order_id", "canceled", vector_to_array("probability")[1].alias("probability")

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from orderloom.functions.cleaning import folded
 from orderloom.functions.dates import minutes_between
 from orderloom.marts.facts import with_store_city
 from orderloom.models import DEFAULT_CUTOFF
-from orderloom.models.effects import with_effects
+from orderloom.models.effects import with_features
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import open_warehouse
 
@@ -56,8 +55,7 @@ def predict_delivery_minutes(spark: SparkSession, data_dir: str, cutoff: date =
     if mean is None:
         scored, minutes = orders, F.lit(DEFAULT_MINUTES)
     else:
-        features = VectorAssembler(inputCols=[*numbers, *(f"{name}_effect" for name in _IDS)], outputCol="features")
-        examples = features.transform(materialize(with_effects(orders, _IDS, mean, prior_rows=5)))
+        examples = with_features(orders, numbers, _IDS, mean, prior_rows=5)
         scored = LinearRegression(regParam=1e-3).fit(examples.where(~upcoming)).transform(examples)
         minutes = F.exp(F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest)))
     return scored.where(upcoming).select("order_id", "actual_minutes", minutes.alias("predicted_minutes"))

@@ -1,7 +1,8 @@
 """Turning ids into numbers that a model can use, without a vocabulary that would have to fit in one process."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +10,16 @@ from orderloom.session import run_concurrently
 from orderloom.sources.scratch import materialize
 
 
+def with_features(
+    orders: DataFrame, numbers: Iterable[str], ids: Sequence[str], overall_mean: float, prior_rows: int
+) -> DataFrame:
+    """Add `features`: a vector of the `numbers` columns and of the effects of the `ids` columns."""
+    assembler = VectorAssembler(inputCols=[*numbers, *(f"{name}_effect" for name in ids)], outputCol="features")
+    return assembler.transform(materialize(with_effects(orders, ids, overall_mean, prior_rows)))
+
+
 def with_effects(
-    orders: DataFrame, columns: Sequence[str], overall_mean: float, prior_rows: int = 20, folds: int = 5
+    orders: DataFrame, columns: Sequence[str], overall_mean: float, prior_rows: int, folds: int = 5
 ) -> DataFrame:
     """Add `<column>_effect`: how far the mean `label` of the orders with that value lies from the overall mean.
 

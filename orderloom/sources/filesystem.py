@@ -51,6 +51,11 @@ class Folder:
     def names(self) -> list[str]:
         return [status.getPath().getName() for status in self._statuses()]
 
+    def last_name(self, suffix: str) -> str | None:
+        """The greatest name with an ending, found without fetching all the others from the JVM."""
+        in_name_order = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/*{suffix}"))
+        return in_name_order[-1].getPath().getName() if in_name_order else None
+
     def entries(self) -> list[Entry]:
         return [
             Entry(status.getPath().getName(), _EPOCH + timedelta(milliseconds=status.getModificationTime()))

@@ -49,8 +49,7 @@ class Snapshot:
         self.location = location.rstrip("/")
         self._commits = Folder(spark, f"{self.location}/_commits")
         if version is None:
-            numbers = (name.removesuffix(".json") for name in self._commits.names() if name.endswith(".json"))
-            version = max(map(int, numbers), default=0)
+            version = int((self._commits.last_name(".json") or "0").removesuffix(".json"))
         self.version = version
         commit = json.loads(self._commits.read_text(_commit_name(version))) if version else {}
         self._tables: dict[str, dict] = commit.get("tables", {})

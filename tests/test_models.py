@@ -190,7 +190,9 @@ def test_the_facts_beside_a_prediction_are_exact(spark, awkward_dir, as_on_a_clu
     assert_matches_sql(result.dropna(subset=result.columns[-1]).select(result.columns[:-1]), awkward_dir, FACTS[model])
 
 
-def test_every_buyer_gets_ten_new_items_or_all_that_are_left(spark, awkward_dir, as_on_a_cluster):
+@pytest.mark.parametrize("block", [7, 1000])
+def test_every_buyer_gets_ten_new_items_or_all_that_are_left(spark, awkward_dir, as_on_a_cluster, monkeypatch, block):
+    monkeypatch.setattr("orderloom.models.recommendations.RANKS_PER_BLOCK", block)
     bought = dict(run_sql(awkward_dir, f"SELECT user_id, list(item_id) FROM ({PURCHASES}) WHERE trained GROUP BY 1"))
     rows = rows_of(recommend_items(spark, awkward_dir))
     assert {row[0] for row in rows} <= bought.keys()

@@ -3,7 +3,9 @@
 import pytest
 
 from orderloom.catalog import named_queries
+from orderloom.mining.baskets import anchor_item_rank
 from orderloom.sqlspec import read_sql, sql_files
+from tests.support import assert_matches_sql
 
 SPECIFIED = {name: (query, read_sql(name)) for name, query in named_queries().items() if name in sql_files()}
 
@@ -13,6 +15,11 @@ def specified_queries():
     return SPECIFIED
 
 
+def test_item_ranks_stay_the_same_when_large_baskets_are_spread(spark, awkward_dir):
+    ranks = anchor_item_rank(spark, awkward_dir, max_whole_basket=3)
+    assert_matches_sql(ranks, awkward_dir, read_sql("anchor_item_rank"))
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_a_query_returns_the_rows_of_its_statement(comparisons, name):
     comparisons[name].result()
