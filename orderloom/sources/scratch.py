@@ -34,6 +34,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but a later join or grouping by `key` needn't shuffle the rows.
+
+    A task writes a file for each bucket that it has rows for, so this suits few keys per task with much data each.
+    """
+    spark, name = rows.sparkSession, f"orderloom_tmp_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"), compression="zstd")
+    stored = spark.table(name)
+    # Only a catalog can record buckets. The DataFrame remembers them, and the files outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a scratch folder of its own, which is removed at its end.
