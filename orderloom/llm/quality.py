@@ -4,8 +4,9 @@ Each rule is a share from 0 to 1 that is high in junk. A third of the labelled d
 A ladder then leads from cutoffs that reject nothing down to the proposed ones. In every stratum the other two
 thirds, the holdout, descend it for as long as an exact binomial test shows that the rules together reject at most
 `max_false_rejection` of good documents. Testing in a fixed order costs no confidence; across strata, the error
-probability is divided equally (Bonferroni). So with probability `confidence` the limit holds in all strata at once,
-provided that the holdout documents are independent draws.
+probability is divided equally (Bonferroni). So with probability `confidence` the limit holds on all rungs that
+passed, in all strata at once, provided that the holdout documents are independent draws. Of those rungs each
+stratum takes the one that parts its good documents from its bad ones best.
 """
 
 import math
@@ -52,7 +53,7 @@ MAX_REPEATED_PERCENT = 50
 # Cutoffs are proposed on a grid of this many steps, and the ladder has as many rungs.
 STEPS = 200
 
-# In a proposal, rejecting a good document weighs as much as keeping this many bad ones.
+# In the choice among rungs that passed, rejecting a good document weighs as much as keeping this many bad ones.
 FALSE_REJECTION_WEIGHT = 5
 
 
@@ -164,24 +165,25 @@ def calibrate(labelled: DataFrame, max_false_rejection: float = 0.05, confidence
     proposed = _propose_cutoffs(usable.where(proposing))
 
     rung = F.least(*(_first_rejecting_rung(rule, cutoff) for rule, cutoff in proposed.items()))
-    histogram = materialize(usable.where(~proposing & F.col("good")).groupBy("stratum", rung.alias("rung")).count())
-    sizes = histogram.groupBy("stratum").agg(F.sum("count").alias("size")).dropna()
+    counts = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
+    histogram = materialize(usable.where(~proposing).groupBy("stratum", rung.alias("rung")).agg(*counts))
+    sizes = histogram.groupBy("stratum").agg(F.sum("good").alias("size")).dropna()
     # The tests are the pool's and those of the strata that are large enough to pass on their own.
     level = (1 - confidence) / (1 + sizes.where(F.col("size") >= _needed(max_false_rejection, 1 - confidence)).count())
-    pooled = histogram.join(sizes, "stratum", "left").select(
-        F.when(F.col("size") >= _needed(max_false_rejection, level), F.col("stratum")).alias("stratum"), "rung", "count"
-    )
-
-    def certify(counts: pa.Table) -> pa.Table:
-        rejected = np.cumsum(np.bincount(counts["rung"], counts["count"], STEPS + 2)).astype(int).tolist()
-        good, rung = rejected.pop(), 0
-        while rung < STEPS and binomial_cdf(rejected[rung + 1], good, max_false_rejection) <= level:
-            rung += 1
-        bound = binomial_upper_bound(rejected[rung], good, level) if rung else 0.0
-        found = {"rung": [rung], "good": [good], "rejected": [rejected[rung]], "upper_bound": [bound]}
-        return pa.table({"stratum": counts["stratum"][:1], **found})
-
-    rungs = pooled.groupBy("stratum", "rung").agg(F.sum("count").alias("count")).groupBy("stratum")
+    tested_as = F.when(F.col("size") >= _needed(max_false_rejection, level), F.col("stratum")).alias("stratum")
+    pooled = histogram.join(sizes, "stratum", "left").groupBy(tested_as, "rung")
+
+    def certify(holdout: pa.Table) -> pa.Table:
+        good, bad = (np.bincount(holdout["rung"], holdout[kind], STEPS + 2).cumsum() for kind in ("good", "bad"))
+        trials, passed = int(good[-1]), 0
+        while passed < STEPS and binomial_cdf(int(good[passed + 1]), trials, max_false_rejection) <= level:
+            passed += 1
+        rung = max(range(passed, -1, -1), key=lambda rung: bad[rung] - FALSE_REJECTION_WEIGHT * good[rung])
+        bound = binomial_upper_bound(int(good[rung]), trials, level) if rung else 0.0
+        found = {"rung": [rung], "good": [trials], "rejected": [int(good[rung])], "upper_bound": [bound]}
+        return pa.table({"stratum": holdout["stratum"][:1], **found})
+
+    rungs = pooled.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).groupBy("stratum")
     strata = rungs.applyInArrow(certify, "stratum string, rung long, good long, rejected long, upper_bound double")
     return QualityCutoffs(proposed, materialize(strata))
 
@@ -194,7 +196,7 @@ def _needed(rate: float, level: float) -> int:
 def _propose_cutoffs(examples: DataFrame) -> dict[str, float]:
     """Per rule, the middle one of the cutoffs that part good from bad best; 1 if none does better than no rule."""
     steps = F.array(*(F.ceil(STEPS * rule_value(rule)) for rule in RULES))
-    gain = F.sum(F.when(F.col("good"), -FALSE_REJECTION_WEIGHT).otherwise(1))
+    gain = F.sum(F.when(F.col("good"), -1).otherwise(1))
     histogram = examples.select("good", F.posexplode(steps).alias("rule", "step")).groupBy("rule", "step").agg(gain)
     gains = np.zeros((len(RULES), STEPS + 1))
     for rule, step, gained in histogram.collect():

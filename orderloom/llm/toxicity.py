@@ -111,7 +111,8 @@ def cue_features(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray,
     found = pc.index_in(stems.distinct, cues).fill_null(-1).to_numpy()[stems.codes]
     rows, cue, counts = _uses_per_text(words, found[found >= 0], offsets_of(found >= 0)[stems.offsets])
     presence = np.sqrt(np.minimum(counts, 4))
-    density = np.sqrt(np.minimum(200 * counts / words.counts[rows], 4))
+    # Density never exceeds presence, so the penalty on weights leaves it to cues that clean texts have too.
+    density = 0.5 * np.sqrt(np.minimum(200 * counts / words.counts[rows], 4))
     features = np.column_stack([2 * cue, 2 * cue + 1])
     return np.repeat(rows, 2), features.ravel(), np.column_stack([presence, density]).ravel()
 
