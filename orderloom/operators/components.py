@@ -17,20 +17,22 @@ def connected_components(edges: DataFrame, edges_per_piece: int = 2_000_000) ->
 
     Each pass contracts bounded pieces of the edge list to one root per local component. Roots that share a node
     form the next, smaller graph. Roots are chosen by a hash that changes with the pass, so that even a long chain
-    loses a constant share of its nodes each time, and a hub's edges spread over as many pieces as they fill.
+    loses a constant share of its nodes each time, and a hub's edges spread over as many pieces as they fill. Once
+    the edges fit one piece, the next pass is the last.
     """
     leaders_per_pass = []
-    edges = edges.toDF("a", "b")
+    edges = materialize(edges.toDF("a", "b"))
     for seed in count():
+        if edges.count() <= edges_per_piece:
+            last_roots = _local_roots(edges.coalesce(1), seed, edges_per_piece)
+            labels = materialize(last_roots.select("node", F.col("root").alias("leader")))
+            break
         roots = materialize(_local_roots(edges.repartitionByRange("a", "b"), seed, edges_per_piece))
         leaders = materialize(roots.groupBy("node").agg(F.min_by("root", F.struct("rank", "root")).alias("leader")))
         leaders_per_pass.append(leaders)
         rivals = roots.join(leaders, "node").where(F.col("root") != F.col("leader"))
         edges = materialize(rivals.select(F.col("leader").alias("a"), F.col("root").alias("b")).distinct())
-        if edges.isEmpty():
-            break
 
-    labels = leaders_per_pass.pop()
     for leaders in reversed(leaders_per_pass):
         followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
         labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.sources.scratch import materialize
 
 
-def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(members: DataFrame, min_baskets: int, tile_size: int = 256) -> DataFrame:
     """Every set that at least `min_baskets` baskets hold: its sorted `items`, and those baskets' number `shared`.
 
     `members` holds distinct (basket, item) rows. A set is a `stem` plus one greater item, and a basket offers a
@@ -25,13 +25,20 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
         # A set one larger needs all its subsets of this size to be frequent.
         if levels[-1].count() <= len(levels):
             break
-        offered = _larger_sets(offered.join(levels[-1], ["stem", "item"], "left_semi"))
+        offered = _larger_sets(offered.join(levels[-1], ["stem", "item"], "left_semi"), tile_size)
     return reduce(DataFrame.union, levels).select(F.array_append("stem", F.col("item")).alias("items"), "shared")
 
 
-def _larger_sets(held: DataFrame) -> DataFrame:
+def _larger_sets(held: DataFrame, tile_size: int) -> DataFrame:
+    """Extend each stem by every two of a basket's endings. A task takes at most `tile_size` first items of a row."""
     endings = held.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("endings"))
-    firsts = materialize(endings.where(F.size("endings") > 1)).select("*", F.posexplode("endings").alias("at", "first"))
+    size, tile = F.size("endings"), F.col("tile")
+    starts = F.explode(F.sequence(F.lit(1), size, F.lit(tile_size)))
+    tiles = materialize(endings.where(size > 1)).withColumn("tile", starts)
+    tasks = held.sparkSession.sparkContext.defaultParallelism
+    large = tiles.where(size > tile_size).repartition(tasks, "basket", "stem", tile)
+    tails = tiles.where(size <= tile_size).union(large).withColumn("endings", F.slice("endings", tile, size))
+    firsts = tails.select("*", F.posexplode(F.slice("endings", 1, tile_size)).alias("at", "first"))
     return firsts.select(
         "basket",
         F.array_append("stem", F.col("first")).alias("stem"),

@@ -120,11 +120,11 @@ def test_giant_baskets_count_without_being_paired(spark):
     assert rows_of(frequent_pairs(giants.union(small), min_baskets=5)) == [(5, 99_999, 5)]
 
 
-@pytest.mark.parametrize("min_baskets", [4, 12, 99])
-def test_frequent_sets_are_exact_at_every_size(spark, min_baskets):
+@pytest.mark.parametrize(("min_baskets", "tile_size"), [(4, 2), (12, 256), (99, 256)])
+def test_frequent_sets_are_exact_at_every_size(spark, min_baskets, tile_size):
     rng = random.Random(6)
     baskets = [sorted({-1, *rng.sample(range(8), rng.choice([0, 2, 3, 4]))}) for _ in range(40)] + [list(range(12))]
     members = numbers(spark, "basket item", [(n, item) for n, basket in enumerate(baskets) for item in basket])
     counts = Counter(items for basket in baskets for size in range(1, 13) for items in combinations(basket, size))
     expected = sorted((list(items), count) for items, count in counts.items() if count >= min_baskets)
-    assert rows_of(frequent_sets(members, min_baskets)) == expected
+    assert rows_of(frequent_sets(members, min_baskets, tile_size)) == expected
