@@ -1,5 +1,7 @@
 """Handing the warehouse on: as files, and to a database that lives inside the test's own JVM."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,7 +10,7 @@ from orderloom import schema
 from orderloom.plans.export import export_warehouse, exported
 from orderloom.plans.marts import rebuild_items_mart, rebuild_orders_mart
 from orderloom.plans.publish import configured_database, publish_marts, publish_to_database
-from orderloom.sources.jdbc import embedded_database, read_query, upsert_table
+from orderloom.sources.jdbc import Database, embedded_database, read_query, upsert_table
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import open_warehouse, warehouse_snapshot
 from tests.support import at, rows_of, write_tables
@@ -68,6 +70,23 @@ def test_rows_that_the_database_refuses_change_nothing(spark, tmp_path):
         assert rows_of(tables) == [("WH_USERS",)]
 
 
+def test_an_upsert_commits_batch_by_batch_and_foreign_keys_stop_it_at_an_orphan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.jdbc.BATCH_ROWS", 2)
+    rows = {table: [{}] for table in schema.WAREHOUSE_TABLES}
+    orders = [*({"order_id": number} for number in range(5)), {"order_id": 5, "user_id": 404}]
+    with embedded_database(spark) as embedded:
+        database = replace(embedded, foreign_keys=True)
+        publish_to_database(spark, write_tables(tmp_path / "sound", rows), database)
+        assert rows_of(read_query(spark, database, "SELECT COUNT(*) AS n FROM sys.sysforeignkeys")) == [(9,)]
+        with pytest.raises(Exception, match="foreign key"):
+            publish_to_database(spark, write_tables(tmp_path / "orphan", {schema.ORDERS: orders}), database)
+        assert rows_of(read_query(spark, database, "SELECT order_id FROM wh_orders")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_text_is_unbounded_where_the_database_allows():
+    assert Database("jdbc:postgresql:shop").text_type == "TEXT"
+
+
 def test_rows_that_a_repeated_task_sends_twice_arrive_once(spark, tmp_path, monkeypatch):
     send = DataFrameWriter.jdbc
 
