@@ -2,10 +2,10 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +19,12 @@ from orderloom.sources.tables import open_warehouse
 # A taste's liking for an item starts from the overall one, as if this many average buyers had that taste too.
 PRIOR_BUYERS = 20
 
-# The factorization solves each item in one task, so an item with more buyers enters it as several.
-MAX_BUYERS_PER_FACTOR = 1_000_000
+# A purchase weighs less the more items its buyer has and the more buyers its item has, counted from these numbers.
+DAMPING_ITEMS = 10
+DAMPING_BUYERS = 50
+
+FACTORS = [f"factor_{number}" for number in range(16)]
+FACTOR_PASSES = 2
 
 RANKS_PER_BLOCK = 1000
 
@@ -36,7 +40,7 @@ def recommend_items(
     warehouse = open_warehouse(spark, data_dir)
     past_orders = warehouse.orders.where(F.col("created_at") < cutoff)
     purchases = basket_items(warehouse.lines).join(past_orders, "order_id")
-    bought = materialize(purchases.groupBy("user_id", "item_id").count())
+    bought = materialize(purchases.select("user_id", "item_id").distinct())
     if bought.isEmpty():
         return empty_frame(spark, {"user_id": "bigint", "place": "int", "item_id": "bigint", "score": "double"})
 
@@ -65,25 +69,46 @@ def _ranks_to_try(buyers: DataFrame, places: int) -> DataFrame:
     return blocks.withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_BLOCK - 1, last))))
 
 
-def _with_tastes(bought: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
-    """Per buyer, `items_bought` and `taste`: the cluster of the direction of their latent factors.
+def buyer_factors(links: DataFrame) -> DataFrame:
+    """The `FACTORS` of each `user_id`: its place among the leading singular vectors of (user_id, item_id, weight).
 
-    The factorization takes 32-bit ids, so it is given hashes. A collision blurs a taste and nothing else.
+    They are found by randomized subspace iteration, in which every product of matrices is a join and a grouped sum.
+    So ids are used as they are, and an item that everyone buys is summed in as many tasks as hold its purchases.
     """
-    share_of_item = F.pmod(F.hash("user_id"), F.ceil(F.col("buyers") / MAX_BUYERS_PER_FACTOR))
-    ratings = bought.join(items, "item_id").select(
-        F.hash("user_id").alias("user"), F.hash("item_id", share_of_item).alias("item"), F.col("count").alias("rating")
-    )
-    blocks = bought.sparkSession.sparkContext.defaultParallelism
-    factorization = ALS(rank=16, maxIter=6, implicitPrefs=True, alpha=5.0, regParam=0.3, seed=0).setNumBlocks(blocks)
-    factors = factorization.fit(ratings).userFactors.select("id", array_to_vector("features").alias("factors"))
+
+    def summed(vectors: DataFrame, source: str, target: str) -> DataFrame:
+        sums = (F.sum(F.col("weight") * F.col(name)).alias(name) for name in FACTORS)
+        return materialize(links.join(vectors, source).groupBy(target).agg(*sums))
+
+    signs = (F.signum(F.xxhash64("item_id", F.lit(name))).alias(name) for name in FACTORS)
+    items = materialize(links.select("item_id").distinct().select("item_id", *signs))
+    for _ in range(FACTOR_PASSES):
+        items = _orthonormal(summed(summed(items, "item_id", "user_id"), "user_id", "item_id"))
+    return summed(items, "item_id", "user_id")
+
+
+def _orthonormal(vectors: DataFrame) -> DataFrame:
+    """Turn the factor columns so that they are orthonormal. Those beyond the data's rank become 0."""
+    rows = vectors.select(F.posexplode(F.array(*FACTORS)), *FACTORS).groupBy("pos")
+    products = rows.agg(*(F.sum(F.col("col") * F.col(name)) for name in FACTORS)).collect()
+    variances, axes = np.linalg.eigh(np.array(sorted(products))[:, 1:])
+    scaled = axes / np.sqrt(np.where(variances > 1e-9 * variances[-1], variances, np.inf))
+    mixes = (" + ".join(f"{share}D * {name}" for share, name in zip(axis, FACTORS)) for axis in scaled.T.tolist())
+    return vectors.withColumns(dict(zip(FACTORS, map(F.expr, mixes))))
+
+
+def _with_tastes(bought: DataFrame, items: DataFrame, tastes: int) -> DataFrame:
+    """Per buyer, `items_bought` and `taste`: the cluster of the direction of their latent factors."""
+    buyers = materialize(bought.groupBy("user_id").agg(F.count("*").alias("items_bought")))
+    weight = 1 / F.sqrt((F.col("items_bought") + DAMPING_ITEMS) * (F.col("buyers") + DAMPING_BUYERS))
+    links = bought.join(buyers, "user_id").join(items, "item_id").select("user_id", "item_id", weight.alias("weight"))
+    factors = buyer_factors(materialize(links)).select("user_id", array_to_vector(F.array(*FACTORS)).alias("factors"))
     directions = materialize(Normalizer(inputCol="factors", outputCol="features").transform(factors).drop("factors"))
     if directions.select("features").distinct().count() > 1:
         clusters = KMeans(k=tastes, seed=0, maxIter=15, predictionCol="taste").fit(directions).transform(directions)
     else:
         clusters = directions.withColumn("taste", F.lit(0))
-    buyers = bought.groupBy("user_id").agg(F.count("*").alias("items_bought"))
-    return buyers.join(clusters, F.hash("user_id") == F.col("id")).select("user_id", "items_bought", "taste")
+    return buyers.join(clusters, "user_id").select("user_id", "items_bought", "taste")
 
 
 def _rank_items(bought: DataFrame, items: DataFrame, buyers: DataFrame, places: int) -> DataFrame:
