@@ -10,8 +10,8 @@ from orderloom.ingest import steps
 from orderloom.marts import facts
 from orderloom.mining import baskets, households, substitutes
 from orderloom.models import cancellations, categories, delivery_time, demand, recommendations, segments, uplift
-from orderloom.plans import export, marts, publish
-from orderloom.quality import audit, feed, losses, orders, repeats
+from orderloom.plans import export, marts, publish, wide_files
+from orderloom.quality import audit, feed, loaded, losses, orders, repeats
 from orderloom.reports import buyers, deliveries, history, items, prices, sales, sketches
 
 type Query = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +31,7 @@ _QUERIES = (
     steps.upsert_deliveries,
     steps.order_change_log,
     export.export_warehouse_snapshot,
+    wide_files.rebuild_wide_files,
     marts.orders_mart,
     marts.items_mart,
     publish.publish_to_database,
@@ -44,6 +45,7 @@ _QUERIES = (
     feed.category_ids_per_file,
     feed.late_orders_report,
     feed.approx_hot_keys,
+    loaded.verify_loaded_files,
     losses.quarantine_impact,
     losses.dropped_order_lines,
     orders.implausible_orders,

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,20 @@ from orderloom.catalog import named_queries, parse_parameters
 from orderloom.ingest.change_log import log_order_changes
 from orderloom.plans import marts
 from orderloom.plans.export import export_warehouse
-from orderloom.plans.load import load_new_files, new_file_names
+from orderloom.plans.load import load_new_files, new_file_names, set_part_size
 from orderloom.plans.publish import configured_database, publish_marts, publish_to_database
 from orderloom.plans.refresh import refresh
+from orderloom.plans.repair import reload_changed_files, retract_files
 from orderloom.plans.retention import superseded_folders
 from orderloom.plans.views import register_views
+from orderloom.plans.wide_files import write_wide_file
 from orderloom.quality.audit import audit_warehouse
+from orderloom.quality.loaded import verify_loaded_files
 from orderloom.reports.contents import table_sizes
-from orderloom.schema import ITEMS, STORES
+from orderloom.schema import ITEMS, STORES, PartSize
 from orderloom.session import build_session
-from orderloom.sources.landing import stream_files
+from orderloom.sources.archive import archive_new_files, stream_archive
+from orderloom.sources.landing import Landing
 from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import Site, Warehouse, ledger_snapshot, open_warehouse, warehouse_snapshot
@@ -52,12 +57,39 @@ def adopt(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, site: Site, args: argparse.Namespace) -> str | None:
     """Load new order files into the nine tables."""
+    places = Landing(site.landing, stated_times=args.restored), site.warehouse, site.ledger
     if args.files_per_batch:
-        return stream_new_files(spark, site.landing, site.warehouse, site.ledger, args.files_per_batch)
-    report = load_new_files(spark, site.landing, site.warehouse, site.ledger, strict=args.strict)
-    if failed := ", ".join(report.failed_files):
-        return f"stopped at {failed}" if args.strict else f"could not read {failed}"
-    return None
+        failed = stream_new_files(spark, *places, args.files_per_batch)
+    else:
+        failed = load_new_files(spark, *places, args.strict, args.files_per_group).failed_files
+    return f"{'stopped at' if args.strict else 'could not read'} {', '.join(failed)}" if failed else None
+
+
+def part_size(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
+    """Choose how many neighbouring ids share a part of a table, and how many parts a table has at most."""
+    set_part_size(spark, site.warehouse, PartSize(args.ids_per_range, args.max_parts))
+
+
+def reload(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
+    """Load again the files that were rewritten after their load, and show what that changes."""
+    _deliver(reload_changed_files(spark, site.landing, site.warehouse, site.ledger), args.output)
+
+
+def retract(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
+    """Take wrongly loaded files back out of the warehouse, and show what that changes."""
+    _deliver(retract_files(spark, site.landing, site.warehouse, site.ledger, args.files), args.output)
+
+
+def verify(spark: SparkSession, site: Site, args: argparse.Namespace) -> str | None:
+    """Check that the warehouse holds the keys of all loaded files, and write the missing ones to <root>/audit."""
+    lacking = verify_loaded_files(spark, args.root, site.audit).where("missing_keys > 0")
+    names = sorted({name for [name] in lacking.select("file_name").collect()})
+    return f"the warehouse lacks keys of {', '.join(names)}" if names else None
+
+
+def wide_file(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
+    """Join the nine tables back into a wide order file."""
+    print(write_wide_file(spark, args.root, args.target))
 
 
 def orders_mart(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
@@ -110,16 +142,19 @@ def publish(spark: SparkSession, site: Site, args: argparse.Namespace) -> str |
     if args.marts:
         print(publish_marts(spark, site, database))
     else:
+        database = replace(database, foreign_keys=args.foreign_keys)
         publish_to_database(spark, args.root, database, args.since).show(truncate=False)
     return None
 
 
-def stream(spark: SparkSession, site: Site, args: argparse.Namespace) -> None:
+def stream(spark: SparkSession, site: Site, args: argparse.Namespace) -> str | None:
     """Bring the tables of a stream, in <root>/streams/<name>, up to date with the landing folder."""
-    feed = stream_files(spark, site.landing, args.files_per_batch)
+    unreadable = archive_new_files(spark, site.landing, site.archive)
+    feed = stream_archive(spark, site.archive, args.files_per_batch)
     job, *lookups = STREAMS[args.name]
     warehouse = open_warehouse(spark, args.root)
     _deliver(job(feed, *(warehouse[table] for table in lookups), f"{site.streams}/{args.name}"), args.output)
+    return f"could not read {', '.join(unreadable)}" if unreadable else None
 
 
 def query(spark: SparkSession, _: Site, args: argparse.Namespace) -> None:
@@ -161,9 +196,22 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command("adopt", adopt).add_argument("tables", help="folder of <table>.parquet files")
-    mode = command("load", load).add_mutually_exclusive_group()
+    sub = command("part-size", part_size)
+    sub.add_argument("ids_per_range", type=int)
+    sub.add_argument("max_parts", type=int, nargs="?", default=PartSize().max_parts)
+
+    sub = command("load", load)
+    sub.add_argument("--files-per-group", type=int, default=200, metavar="N", help="record progress every N files")
+    sub.add_argument("--restored", action="store_true", help="date rows by the files' own column landed_at")
+    mode = sub.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first file with a faulty row")
     mode.add_argument("--files-per-batch", type=int, metavar="N", help="run as a stream, N files at a time")
+
+    command("reload", reload).add_argument("--output", help=OUTPUT_HELP)
+    sub = command("retract", retract)
+    sub.add_argument("files", nargs="+", help="names within the landing folder")
+    sub.add_argument("--output", help=OUTPUT_HELP)
+
     command("orders-mart", orders_mart).add_argument("--incremental", action="store_true")
     command("items-mart", items_mart).add_argument(
         "--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST")
@@ -172,9 +220,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("status", show_status)
     command("log-changes", log_changes)
     command("audit", audit)
+    command("verify", verify)
     command("export", export).add_argument("target")
+    command("wide-file", wide_file).add_argument("target")
 
-    scope = command("publish", publish).add_mutually_exclusive_group()
+    sub = command("publish", publish)
+    sub.add_argument("--foreign-keys", action="store_true", help="create missing tables with their foreign keys")
+    scope = sub.add_mutually_exclusive_group()
     scope.add_argument("--marts", action="store_true", help="replace both marts instead")
     scope.add_argument("--since", type=int, default=0, metavar="VERSION", help="send only rows changed since then")
 

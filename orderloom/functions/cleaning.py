@@ -25,6 +25,16 @@ def as_json(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
 
 
+def digest(*columns: str) -> Column:
+    """The SHA-256 of a row's columns: 32 bytes that stand in for them wherever only equality matters."""
+    return F.unhex(F.sha2(as_json(*columns), 256))
+
+
+def without_negative_zero(rows: DataFrame) -> DataFrame:
+    """Turn -0.0, which equals 0.0 but is written differently, into 0.0 in every double column."""
+    return rows.withColumns({name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"})
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null, and -0.0 into 0.0, in every double column."""
     doubles = [name for name, kind in rows.dtypes if kind == "double"]

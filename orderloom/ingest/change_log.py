@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.upsert import side_by_side
+from orderloom.operators.upsert import changed_columns, side_by_side
 from orderloom.schema import ORDERS, VERSION_COLUMNS, Table, ddl
 from orderloom.sources.store import Snapshot, Transaction
 
@@ -42,7 +42,7 @@ def log_order_changes(spark: SparkSession, warehouse: str, log: str) -> DataFram
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
-    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in ORDERS.values))
+    differing = changed_columns(ORDERS.values)
     return (
         side_by_side(before, after, ORDERS.key)
         .where(differing != "")

@@ -39,9 +39,9 @@ def file_statuses(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def record_files(ledger: Transaction, files: DataFrame, at: datetime | None = None) -> None:
+def record_files(ledger: Transaction, files: DataFrame, at: datetime | None = None, **marks) -> None:
     """Append the order files among `files` that the ledger lacks. Existing entries are never touched."""
     new = only_new(files.select("file_name").distinct(), ledger.read(LEDGER))
     if not new.isEmpty():
         ledger.append(LEDGER, new.withColumn("processed_at", run_time(at)))
-        ledger.commit()
+        ledger.commit(**marks)

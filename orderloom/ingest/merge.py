@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.orders import is_replaced
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
 from orderloom.operators.joins import splittable
-from orderloom.operators.upsert import greatest_per_key, upsert
+from orderloom.operators.upsert import greatest_per_key, superseding, upsert
 from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, Table
 from orderloom.session import run_together
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Parts, Transaction
 
 # The tables that store a name of the feed by its id, and the dictionary that holds the ids.
@@ -22,10 +23,14 @@ HELD_LINES = Table("held_lines", {**LINES.columns, "reasons": "string"}, version
 
 
 class Written(NamedTuple):
-    """What a merge wrote to one table: the keys or names it was offered, with repeats, and the parts it replaced."""
+    """What a merge did to one table: the keys or names it was offered, with repeats, and the parts it replaced.
+
+    `changes` are the rows that it added or altered, unless it wrote the whole table.
+    """
 
     offered_keys: DataFrame
     parts: Parts
+    changes: DataFrame | None = None
 
 
 class Merge:
@@ -36,16 +41,26 @@ class Merge:
 
     A stream hands out dictionary ids in the order of arrival. `settled_ids` gives the greatest id each dictionary
     had when it began; ties between later ids are decided by their names, as if all had come in one load.
+
+    Adopted rows don't say which file they came from. When files are loaded again, `loaded_rows` of the other files
+    speak for them: a stored row stays if one of those has its key and landed after the winner.
     """
 
-    def __init__(self, transaction: Transaction, rows: DataFrame, settled_ids: Mapping[str, int] | None = None):
+    def __init__(
+        self,
+        transaction: Transaction,
+        rows: DataFrame,
+        settled_ids: Mapping[str, int] | None = None,
+        loaded_rows: DataFrame | None = None,
+    ):
         self._transaction = transaction
         self._rows = rows
         self._settled_ids = settled_ids
+        self._loaded_rows = loaded_rows
         self.written: dict[Table, Written] = {}
 
     def write(self, table: Table) -> Written:
-        """Merge into one table, rewriting only the parts that the rows touch. Its dictionary must come first."""
+        """Merge into one table, rewriting only the parts that change. Its dictionary must come first."""
         if table in DICTIONARIES.values():
             self.written[table] = self._extend(table)
         elif table in DICTIONARIES:
@@ -58,9 +73,11 @@ class Merge:
 
     def _extend(self, dictionary: Table) -> Written:
         id_column, name = dictionary.columns
-        extended = extend_dictionary(self._transaction.read(dictionary), self._rows, id_column, name)
-        self._transaction.replace(dictionary, extended)
-        return Written(self._rows.select(name), None)
+        stored, names = self._transaction.read(dictionary), self._rows.select(name)
+        if self._transaction.folders(dictionary) and not names.distinct().join(stored, name, "left_anti").count():
+            return Written(names, set())
+        self._transaction.replace(dictionary, extend_dictionary(stored, names, id_column, name))
+        return Written(names, None)
 
     def _with_ids(self, dictionary: Table) -> DataFrame:
         id_column, name = dictionary.columns
@@ -75,8 +92,25 @@ class Merge:
             stored, offers = self._with_id_order(stored, dictionary), self._with_id_order(offers, dictionary)
             precedence.insert(precedence.index(dictionary.key[0]), "id_order")
         winners = greatest_per_key(offers, table.key, precedence)
-        self._transaction.replace(table, upsert(stored, winners, table.key, version=precedence), parts)
-        return Written(offers.select(*table.key), parts)
+        if self._loaded_rows is not None:
+            winners = self._not_outdated(table, winners, stored)
+        if parts is None:
+            self._transaction.replace(table, upsert(stored, winners, table.key, version=precedence))
+            return Written(offers.select(*table.key), None)
+
+        changes = materialize(superseding(stored, winners, table.key, precedence).select(*table.stored_columns))
+        if parts := self._transaction.parts_holding(table, changes):
+            untouched = self._transaction.read(table, parts).join(changes, list(table.key), "left_anti")
+            self._transaction.replace(table, untouched.unionByName(changes), parts)
+        return Written(offers.select(*table.key), parts, changes)
+
+    def _not_outdated(self, table: Table, winners: DataFrame, stored: DataFrame) -> DataFrame:
+        key, rivals = list(table.key), self._loaded_rows
+        if table is LINES:
+            rivals, _ = split_by_replacement(rivals, self._known_items())
+        last_offers = rivals.groupBy(*key).agg(F.max("landed_at").alias("last_offer")).join(stored, key, "left_semi")
+        outdated = F.coalesce(F.col("last_offer") > F.col("landed_at"), F.lit(False))
+        return winners.join(last_offers, key, "left").where(~outdated).drop("last_offer")
 
     def _with_id_order(self, rows: DataFrame, dictionary: Table) -> DataFrame:
         """Add `id_order`, which sorts settled ids by number and all later ones after them by name."""
@@ -87,19 +121,27 @@ class Merge:
 
     def _upsert_or_hold_lines(self) -> Written:
         """Offer the new lines and those held earlier. The ones whose replacement is still unknown are held."""
-        lines = self._rows.select(*LINES.stored_columns)
-        replaced = lines.where(is_replaced()).unionByName(self._transaction.read(HELD_LINES).drop("reasons"))
-        known = self._known_items().toDF("item_replaced_id")
-        offers = lines.where(~is_replaced()).unionByName(replaced.join(known, "item_replaced_id", "left_semi"))
-        held = replaced.join(known, "item_replaced_id", "left_anti").distinct()
-        held = held.withColumn("reasons", F.lit("item_replaced_id:unknown"))
-        written, _ = run_together(
-            self._transaction.spark,
-            lambda: self._upsert(LINES, offers),
-            lambda: self._transaction.replace(HELD_LINES, held),
-        )
+        waiting = self._transaction.read(HELD_LINES).drop("reasons")
+        lines = self._rows.select(*LINES.stored_columns).unionByName(waiting)
+        offers, held = split_by_replacement(lines, self._known_items())
+
+        def hold() -> None:
+            sides = held.withColumn("held", F.lit(True)).unionByName(waiting.withColumn("held", F.lit(False)))
+            on_one_side = sides.groupBy(*lines.columns).agg((F.min("held") == F.max("held")).alias("differs"))
+            if not self._transaction.holds(HELD_LINES) or on_one_side.where("differs").count():
+                reasons = F.lit("item_replaced_id:unknown")
+                self._transaction.replace(HELD_LINES, held.distinct().withColumn("reasons", reasons))
+
+        written, _ = run_together(self._transaction.spark, lambda: self._upsert(LINES, offers), hold)
         return written
 
     def _known_items(self) -> DataFrame:
         stored = self._transaction.read(ITEMS).select("item_id")
         return stored if ITEMS in self.written else splittable(stored.union(self._rows.select("item_id")).distinct())
+
+
+def split_by_replacement(lines: DataFrame, item_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that can be stored, and those to hold back because their replacement is none of the `item_ids`."""
+    replaced, known = lines.where(is_replaced()), item_ids.toDF("item_replaced_id")
+    storable = lines.where(~is_replaced()).unionByName(replaced.join(known, "item_replaced_id", "left_semi"))
+    return storable, replaced.join(known, "item_replaced_id", "left_anti")

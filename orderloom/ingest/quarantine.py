@@ -21,6 +21,8 @@ _ORIGIN = [*VERSION_COLUMNS, "file_part"]
 def quarantine(transaction: Transaction, checked: DataFrame) -> None:
     """Append the faulty rows, repeats included, of the files and parts that the quarantine doesn't hold yet."""
     faulty = refused(checked)
+    if not faulty.count():
+        return
     held = transaction.read(QUARANTINE, transaction.parts_holding(QUARANTINE, faulty))
     transaction.append(QUARANTINE, not_matching(faulty, held, _ORIGIN))
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -91,16 +92,20 @@ def report_faults(checked: DataFrame, files: Sequence[FileReport]) -> dict[str,
     return {}
 
 
-def report_tables(before: Snapshot, after: Snapshot, written: Mapping[Table, Written]) -> list[TableReport]:
-    """Count each table in both states, which takes only the files' footers, and the keys it was offered."""
+def report_tables(before: Snapshot, after: Snapshot, merges: Sequence[Mapping[Table, Written]]) -> list[TableReport]:
+    """Count each table, which takes only its files' footers, and the keys that the merges offered it.
+
+    Of the earlier state only the parts that have changed since are counted.
+    """
 
     def report(table: Table) -> TableReport:
-        frames = {"before": before.read(table), "after": after.read(table)}
-        if table in written:
-            frames["keys"] = written[table].offered_keys.distinct()
+        changed = after.parts_changed_since(table, before)
+        frames = {"after": after.read(table), "old": before.read(table, changed), "new": after.read(table, changed)}
+        if merges:
+            frames["keys"] = reduce(DataFrame.union, (written[table].offered_keys for written in merges)).distinct()
         counts = count_each(frames)
-        inserted = counts["after"] - counts["before"]
-        return TableReport(table.name, counts["before"], counts.get("keys", 0), inserted, counts["after"])
+        inserted = counts["new"] - counts["old"]
+        return TableReport(table.name, counts["after"] - inserted, counts.get("keys", 0), inserted, counts["after"])
 
     reports = run_concurrently(after.spark, report, WAREHOUSE_TABLES)
     for line in reports:

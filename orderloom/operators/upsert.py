@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,18 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return side_by_side(old, new, key).where(~F.col("old").eqNullSafe(F.col("new")))
 
 
+def changed_columns(columns: Sequence[str]) -> Column:
+    """For rows of `side_by_side`: the names of those columns that differ, joined by commas."""
+    return F.concat_ws(",", *(F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in columns))
+
+
+def superseding(stored: DataFrame, offered: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The offered rows whose key isn't stored, or is stored with a lower version. Both sides have unique keys."""
+    versions = stored.select(*key, F.struct(*version).alias("_stored"))
+    paired = offered.join(versions, list(key), "left")
+    return paired.where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))).drop("_stored")
+
+
 def upsert(stored: DataFrame, offered: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
     """Let each offered row replace the whole stored row of its key, or add it. Both sides have unique keys.
 

@@ -3,19 +3,20 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.ingest.ledger import only_new, record_files
-from orderloom.ingest.merge import Merge, Written
+from orderloom.ingest.merge import DICTIONARIES, Merge, Written
 from orderloom.ingest.quarantine import QUARANTINE, quarantine
 from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files
 from orderloom.ingest.validation import accepted, check_rows, in_warehouse_form
 from orderloom.quality.constraints import check_written
-from orderloom.schema import LEDGER, TIERS, WAREHOUSE_TABLES, Table
-from orderloom.session import run_concurrently, run_together
+from orderloom.schema import LEDGER, TIERS, WAREHOUSE_TABLES, PartSize, Table
+from orderloom.session import run_concurrently
 from orderloom.sources.frames import small_frame
-from orderloom.sources.landing import is_hidden_file, list_landing, read_files
+from orderloom.sources.landing import Landing, list_landing, names_in_order, read_all, read_files
 from orderloom.sources.lock import run_lock
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot, Transaction
@@ -28,10 +29,11 @@ type Progress = Callable[[Sequence[str]], None]
 
 def load_new_files(
     spark: SparkSession,
-    landing: str,
+    landing: str | Landing,
     warehouse: str,
     ledger: str,
     strict: bool = False,
+    files_per_group: int = 200,
     progress: Progress | None = None,
 ) -> LoadReport:
     """Load every order file of the landing folder that the ledger doesn't hold. Missing tables are created.
@@ -39,30 +41,49 @@ def load_new_files(
     Faulty rows go to the quarantine and the rest is loaded; a file that can't be read is left for the next run.
     A `strict` load instead stops at the first file with either flaw and leaves that file and all later ones.
 
-    Files enter the ledger only when all nine tables hold them. A run that stops earlier is simply started again:
-    it finds the same files, and merging them a second time changes nothing.
+    Files are loaded in groups, in their order of landing, and a group enters the ledger when all nine tables hold
+    it. A run that stops is simply started again: it finds the unfinished group, and merging that a second time
+    changes nothing. The size of the groups has no bearing on the tables.
     """
     with open_for_load(spark, warehouse, ledger) as (tables, books), scratch_scope(spark):
         before = Snapshot(spark, warehouse, tables.version)
         names = new_file_names(spark, landing, books)
         if not names:
-            return LoadReport([], report_tables(before, before, {}), {}, before.version)
+            return LoadReport([], report_tables(before, before, []), {}, before.version)
 
-        # The raw files are decoded and validated once; each table then reads only its own columns of the result.
+        # A group's raw files are decoded and validated once; each table then reads only its own columns of that.
         rows, unreadable = read_files(spark, landing, names)
-        checked = materialize(check_rows(rows))
+        checked = materialize(check_rows(rows)) if len(names) <= files_per_group else check_rows(rows)
         files = screen_files(checked, names, unreadable, strict)
         faults = report_faults(checked, files)
-
         taken = [file.file_name for file in files if file.status == "loaded"]
         if taken != names:
             checked = checked.join(file_frame(spark, taken), "file_name", "left_semi")
-        written = merge_all_tables(tables, checked, progress=progress) if taken else {}
-        _, table_reports = run_together(
-            spark, lambda: record_files(books, file_frame(spark, taken)), lambda: report_tables(before, tables, written)
-        )
-        log.info("the warehouse is now at version %d", tables.version)
-        return LoadReport(files, table_reports, faults, tables.version)
+        if len(taken) > files_per_group:
+            # Ids follow the order of all new names, whichever group first has them.
+            run_concurrently(spark, Merge(tables, accepted(checked)).write, DICTIONARIES.values())
+
+        merges = []
+        for group in batched(taken, files_per_group):
+            if len(names) > files_per_group:
+                checked = materialize(check_rows(read_all(spark, landing, group)))
+            merges.append(merge_all_tables(tables, checked, progress=progress))
+            finish_files(tables, books, group, progress)
+        return LoadReport(files, report_tables(before, tables, merges), faults, tables.version)
+
+
+def finish_files(tables: Snapshot, books: Transaction, names: Sequence[str], progress: Progress | None) -> None:
+    """Enter merged files in the ledger, together with the version of the warehouse that holds them."""
+    record_files(books, file_frame(books.spark, names), warehouse_version=tables.version)
+    log.info("%d more files are loaded, and the warehouse is at version %d", len(names), tables.version)
+    if progress:
+        progress([LEDGER.name])
+
+
+def set_part_size(spark: SparkSession, warehouse: str, size: PartSize) -> None:
+    """Choose how the warehouse cuts its ids into parts. The next load cuts existing tables anew."""
+    with run_lock(spark, warehouse, "load"):
+        Transaction(spark, warehouse).commit(part_size=size)
 
 
 @contextmanager
@@ -75,16 +96,10 @@ def open_for_load(spark: SparkSession, warehouse: str, ledger: str) -> Iterator[
         yield tables, books
 
 
-def new_file_names(spark: SparkSession, landing: str, ledger: Snapshot) -> list[str]:
+def new_file_names(spark: SparkSession, landing: str | Landing, ledger: Snapshot) -> list[str]:
     """The order files that wait in the landing folder, in their order of landing."""
-    new = only_new(list_landing(spark, landing), ledger.read(LEDGER))
-    names = []
-    for _, name, hidden in sorted(new.select("landed_at", "file_name", is_hidden_file()).collect()):
-        if hidden:
-            log.warning("skipping %s: Spark can't read a file whose name begins with '_' or '.'", name)
-        else:
-            names.append(name)
-    log.info("%d new files in %s", len(names), landing)
+    names = names_in_order(only_new(list_landing(spark, landing), ledger.read(LEDGER)))
+    log.info("%d new files in %s", len(names), Landing.of(landing).folder)
     return names
 
 
@@ -97,23 +112,28 @@ def merge_all_tables(
     checked: DataFrame,
     settled_ids: Mapping[str, int] | None = None,
     progress: Progress | None = None,
+    loaded_rows: DataFrame | None = None,
+    commit_tiers: bool = True,
 ) -> dict[Table, Written]:
-    """Quarantine faulty rows and merge the others into the nine tables.
+    """Quarantine faulty rows and merge the others into the nine tables; see `Merge` for the rules.
 
     The tables of a tier are written side by side, checked and then committed, parents before children. So
-    whenever the run stops, every table is readable and no loaded row lacks its parent.
+    whenever the run stops, every table is readable and no loaded row lacks its parent. Without `commit_tiers`,
+    committing is left to the caller.
     """
-    merge = Merge(transaction, in_warehouse_form(accepted(checked)), settled_ids)
+    merge = Merge(transaction, in_warehouse_form(accepted(checked)), settled_ids, loaded_rows)
 
     def write(table: Table) -> None:
         if table is QUARANTINE:
             quarantine(transaction, checked)
         else:
-            check_written(transaction, table, merge.write(table).parts)
+            written = merge.write(table)
+            check_written(transaction, table, written.parts, written.changes)
 
     for tier in ((QUARANTINE, *TIERS[0]), *TIERS[1:]):
         run_concurrently(transaction.spark, write, tier)
-        transaction.commit()
+        if commit_tiers:
+            transaction.commit()
         if progress:
             progress([table.name for table in tier])
     return merge.written

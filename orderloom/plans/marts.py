@@ -1,21 +1,25 @@
 """Writing the marts: full rebuilds, the orders mart's incremental update and the items mart's backfill.
 
-Each ends in one commit, so readers see the old mart or the new one and a failed run leaves the old.
+Each ends in one commit, so readers see the old mart or the new one and a failed run leaves the old. While one
+runs, another writer of the same mart raises AlreadyRunning.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.orders import replacement_id
+from orderloom.functions.orders import is_replaced
 from orderloom.ingest.ledger import run_time
 from orderloom.marts.items import ITEMS_MART, compute_items_mart
 from orderloom.marts.orders import FIGURES, ORDERS_MART, compute_orders_mart
 from orderloom.operators.upsert import differences
 from orderloom.schema import DELIVERIES, ITEMS, LINES, ORDERS, STORES, Table
 from orderloom.session import run_concurrently
+from orderloom.sources.lock import run_lock
 from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Snapshot, Transaction
 from orderloom.sources.tables import Warehouse, changed_rows, narrowed_to, warehouse_snapshot
@@ -30,33 +34,43 @@ _ORDERS_MART_INPUTS = {
 }
 
 
+@contextmanager
+def _writing(spark: SparkSession, mart: str) -> Iterator[Transaction]:
+    with run_lock(spark, mart, "write"):
+        yield Transaction(spark, mart)
+
+
 def rebuild_orders_mart(
     spark: SparkSession, warehouse: str, mart: str, version: int | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Replace the orders mart with that of a warehouse version, by default the latest, and return it."""
-    source, transaction = warehouse_snapshot(spark, warehouse, version), Transaction(spark, mart)
-    transaction.create_missing(ORDERS_MART)
-    transaction.replace(ORDERS_MART, compute_orders_mart(Warehouse(source.read)).withColumn("created_at", run_time(at)))
-    return transaction.commit(warehouse_version=source.version).read(ORDERS_MART)
+    with _writing(spark, mart) as transaction:
+        source = warehouse_snapshot(spark, warehouse, version)
+        transaction.create_missing(ORDERS_MART)
+        figures = compute_orders_mart(Warehouse(source.read))
+        transaction.replace(ORDERS_MART, figures.withColumn("created_at", run_time(at)))
+        return transaction.commit(warehouse_version=source.version).read(ORDERS_MART)
 
 
 def rebuild_items_mart(spark: SparkSession, warehouse: str, mart: str, version: int | None = None) -> DataFrame:
     """Replace the items mart with that of a warehouse version, by default the latest, and return it."""
-    source, transaction = warehouse_snapshot(spark, warehouse, version), Transaction(spark, mart)
-    transaction.create_missing(ITEMS_MART)
-    transaction.replace(ITEMS_MART, compute_items_mart(Warehouse(source.read)))
-    return transaction.commit().read(ITEMS_MART)
+    with _writing(spark, mart) as transaction:
+        source = warehouse_snapshot(spark, warehouse, version)
+        transaction.create_missing(ITEMS_MART)
+        transaction.replace(ITEMS_MART, compute_items_mart(Warehouse(source.read)))
+        return transaction.commit().read(ITEMS_MART)
 
 
 def backfill_items_mart(spark: SparkSession, warehouse: str, mart: str, first: date, last: date) -> DataFrame:
     """Rebuild the items mart from `first` to `last`, both included. All other dates keep their files."""
     if last < first:
         raise ValueError(f"the last date, {last}, lies before the first, {first}")
-    source, transaction = warehouse_snapshot(spark, warehouse), Transaction(spark, mart)
-    in_range = narrowed_to(source, source.read(ORDERS).where(F.col("created_at").between(first, last)))
-    stored_dates = [part for part in transaction.folders(ITEMS_MART) if first <= date.fromisoformat(part) <= last]
-    transaction.replace(ITEMS_MART, compute_items_mart(in_range), stored_dates)
-    return transaction.commit().read(ITEMS_MART)
+    with _writing(spark, mart) as transaction:
+        source = warehouse_snapshot(spark, warehouse)
+        in_range = narrowed_to(source, source.read(ORDERS).where(F.col("created_at").between(first, last)))
+        stored_dates = [part for part in transaction.folders(ITEMS_MART) if first <= date.fromisoformat(part) <= last]
+        transaction.replace(ITEMS_MART, compute_items_mart(in_range), stored_dates)
+        return transaction.commit().read(ITEMS_MART)
 
 
 def update_orders_mart(spark: SparkSession, warehouse: str, mart: str, at: datetime | None = None) -> DataFrame:
@@ -65,26 +79,33 @@ def update_orders_mart(spark: SparkSession, warehouse: str, mart: str, at: datet
     Rows whose figures stay the same keep their load time. Returns the keys of the others, with `row_change`
     'inserted', 'updated' or 'deleted'.
     """
-    source, transaction = warehouse_snapshot(spark, warehouse), Transaction(spark, mart)
-    earlier = Snapshot(spark, source.location, transaction.marks.get("warehouse_version", 0))
     key = list(ORDERS_MART.key)
-
-    days = materialize(affected_store_days(earlier, source))
-    orders = source.read(ORDERS).join(days.toDF("created_at", "store_id"), ["created_at", "store_id"], "left_semi")
-    stored = transaction.read(ORDERS_MART, transaction.parts_holding(ORDERS_MART, days))
-    outdated = stored.join(days, key, "left_semi").select(*FIGURES)
-    changes = materialize(differences(outdated, compute_orders_mart(narrowed_to(source, orders)), key))
-
-    months = transaction.parts_holding(ORDERS_MART, changes)
-    kept = transaction.read(ORDERS_MART, months).join(changes, key, "left_anti")
-    fresh = changes.where(F.col("new").isNotNull()).select("new.*", run_time(at).alias("created_at"))
-    transaction.replace(ORDERS_MART, kept.unionByName(fresh), months)
-    transaction.commit(warehouse_version=source.version)
+    with _writing(spark, mart) as transaction:
+        source = warehouse_snapshot(spark, warehouse)
+        earlier = Snapshot(spark, source.location, transaction.marks.get("warehouse_version", 0))
+        days = materialize(affected_store_days(earlier, source))
+        stored = transaction.read(ORDERS_MART, transaction.parts_holding(ORDERS_MART, days))
+        outdated = stored.join(days, key, "left_semi").select(*FIGURES)
+        current = compute_orders_mart(narrowed_to(source, orders_of_store_days(source, days)))
+        changes = materialize(differences(outdated, current, key))
+
+        months = transaction.parts_holding(ORDERS_MART, changes)
+        kept = transaction.read(ORDERS_MART, months).join(changes, key, "left_anti")
+        fresh = changes.where(F.col("new").isNotNull()).select("new.*", run_time(at).alias("created_at"))
+        transaction.replace(ORDERS_MART, kept.unionByName(fresh), months)
+        transaction.commit(warehouse_version=source.version)
 
     row_change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
     return changes.select(*key, row_change.alias("row_change"))
 
 
+def orders_of_store_days(source: Snapshot, days: DataFrame) -> DataFrame:
+    """The orders of some (dt, store_id). Their range of dates reaches the scan, which skips files outside it."""
+    first, last = days.agg(F.min("dt"), F.max("dt")).first()
+    in_range = source.read(ORDERS).where(F.col("created_at").between(first, last))
+    return in_range.join(days.toDF("created_at", "store_id"), ["created_at", "store_id"], "left_semi")
+
+
 def read_updated_orders_mart(spark: SparkSession, mart: str, changes: DataFrame) -> DataFrame:
     """The stored orders mart with each row's `row_change`: that in the result of an update, or 'unchanged'."""
     rows = Snapshot(spark, mart).read(ORDERS_MART).join(changes, list(ORDERS_MART.key), "left")
@@ -102,16 +123,18 @@ def affected_store_days(before: Snapshot, after: Snapshot) -> DataFrame:
     touched = [changes[LINES], changes[DELIVERIES]]
     if not changes[ITEMS].isEmpty():
         # The catalog keeps no history, so a new price restates every line with that item or that replacement.
-        priced_by = F.explode(F.array("item_id", replacement_id())).alias("item_id")
-        touched.append(after.read(LINES).select("order_id", priced_by).join(changes[ITEMS], "item_id", "left_semi"))
+        priced_by = F.when(is_replaced(), F.array("item_id", "item_replaced_id")).otherwise(F.array("item_id"))
+        prices_used = after.read(LINES).select("order_id", F.explode(priced_by).alias("item_id"))
+        touched.append(prices_used.join(changes[ITEMS], "item_id", "left_semi"))
     touched_orders = materialize(reduce(DataFrame.union, (rows.select("order_id") for rows in touched)).distinct())
 
     affected = [
         # A corrected order may have left one store day for another.
         changes[ORDERS].select(F.inline(F.array_compact(F.array("old", "new")))),
-        after.read(ORDERS).join(touched_orders, "order_id", "left_semi"),
-        after.read(ORDERS).join(changes[STORES], "store_id", "left_semi"),
+        after.read(ORDERS, after.parts_holding(ORDERS, touched_orders)).join(touched_orders, "order_id", "left_semi"),
     ]
+    if not changes[STORES].isEmpty():
+        affected.append(after.read(ORDERS).join(changes[STORES], "store_id", "left_semi"))
     days = [rows.select(F.col("created_at").alias("dt"), "store_id") for rows in affected]
     return reduce(DataFrame.union, days).distinct()
 

@@ -6,14 +6,14 @@ from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.marts.items import ITEMS_MART
 from orderloom.marts.orders import ORDERS_MART
-from orderloom.reports.contents import line_overview, order_overview
+from orderloom.reports.contents import basket_overview, line_overview, order_overview
 from orderloom.schema import LEDGER, WAREHOUSE_TABLES
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import Site, Warehouse
 
 
 def register_views(spark: SparkSession, site: Site) -> None:
-    """Give each table a temporary view of its name, and add the views `order_overview` and `line_overview`.
+    """Give each table a temporary view of its name, and add the overviews of orders, baskets and lines.
 
     All show the present state, whatever is loaded later.
     """
@@ -26,6 +26,6 @@ def register_views(spark: SparkSession, site: Site) -> None:
     ]
     views = {table.name: snapshot.read(table) for snapshot, tables in stored for table in tables}
     opened = Warehouse(lambda table: views[table.name])
-    views |= {"order_overview": order_overview(opened), "line_overview": line_overview(opened)}
+    views |= {overview.__name__: overview(opened) for overview in (order_overview, basket_overview, line_overview)}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -33,16 +33,22 @@ def orphan_rows(rows: DataFrame, column: str, parent: Table, parent_rows: DataFr
     return rows_with_parent(rows, column).join(parent_rows.select(*parent.key).toDF(column), column, "left_anti")
 
 
-def check_written(snapshot: Snapshot, table: Table, parts: Parts) -> None:
+def check_written(snapshot: Snapshot, table: Table, parts: Parts, changes: DataFrame | None = None) -> None:
     """Raise ConstraintViolation if the parts repeat a key or hold a loaded row without its parent.
 
-    Orphans among adopted rows, which no load wrote, are left to the audit.
+    If the rows that are `changes` are given, only their parents are looked up, and only in the parts where these
+    belong. Orphans among adopted rows, which no load wrote, are left to the audit.
     """
+    if parts == set():
+        return
     rows = snapshot.read(table, parts)
     checks = {"repeated key": repeated_keys(table, rows)}
     for column, parent in table.parents.items():
-        parent_rows = snapshot.read(parent, parts if parent.division == table.division else None)
-        loaded_ids = rows.dropna(subset="file_name").select(column).distinct()
-        checks[f"unknown {column}"] = orphan_rows(loaded_ids, column, parent, parent_rows)
+        loaded_ids = (rows if changes is None else changes).dropna(subset="file_name").select(column).distinct()
+        if parent.division == table.division:
+            parent_parts = parts
+        else:
+            parent_parts = None if changes is None else snapshot.parts_holding(parent, loaded_ids.toDF(*parent.key))
+        checks[f"unknown {column}"] = orphan_rows(loaded_ids, column, parent, snapshot.read(parent, parent_parts))
     if broken := {check: count for check, count in count_each(checks).items() if count}:
         raise ConstraintViolation(f"{table.name}: {broken}")

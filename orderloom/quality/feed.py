@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.cleaning import nan_to_null
+from orderloom.functions.cleaning import digest, nan_to_null, without_negative_zero
 from orderloom.functions.orders import replacement_id
 from orderloom.ingest.ledger import read_new_rows
 from orderloom.ingest.validation import check_rows
 from orderloom.operators.dictionary import lowest_ids
 from orderloom.operators.ordered import number_rows
 from orderloom.schema import COURIERS, DELIVERIES, FEED, ITEMS, LINES, ORDERS, STORES, USERS, Table
+from orderloom.session import run_together
 from orderloom.sources.frames import small_frame
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import open_warehouse, read_feed, read_listing
 
 # The feed columns that end up in each keyed table, beside its key.
@@ -67,24 +69,20 @@ def _profile(feed: DataFrame, kind: str) -> DataFrame:
 
 def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary keys that arrive with differing values, and whether they differ even within one file."""
-    feed = nan_to_null(read_feed(spark, data_dir))
-    return reduce(DataFrame.union, (_conflicts(feed, table, values) for table, values in FEED_VALUES.items()))
+    feed, key = nan_to_null(read_feed(spark, data_dir)), ["table_name", "key_text"]
+    sightings = materialize(reduce(DataFrame.union, (_sightings(feed, *kept) for kept in FEED_VALUES.items())))
+    contested = sightings.select(*key, "version").distinct().groupBy(*key).agg(F.count("*").alias("versions"))
+    per_file = sightings.join(materialize(contested.where("versions > 1")), key).groupBy(*key, "versions", "file_name")
+    return per_file.count().groupBy(*key, "versions").agg(
+        F.count("*").alias("file_count"), (F.max("count") > 1).alias("within_file")
+    )
 
 
-def _conflicts(feed: DataFrame, table: Table, values: Sequence[str]) -> DataFrame:
-    sightings = feed.dropna(subset=list(table.key)).select(*table.key, "file_name", *values).distinct()
-    per_key = sightings.groupBy(*table.key).agg(
-        F.count_distinct(F.struct(*values)).alias("versions"),
-        F.count_distinct("file_name").alias("file_count"),
-        F.count("*").alias("sightings"),
-    )
-    return per_key.where(F.col("versions") > 1).select(
-        F.lit(table.name).alias("table_name"),
-        F.concat_ws(":", *table.key).alias("key_text"),
-        "versions",
-        "file_count",
-        (F.col("sightings") > F.col("file_count")).alias("within_file"),
-    )
+def _sightings(feed: DataFrame, table: Table, values: Sequence[str]) -> DataFrame:
+    """One row per key of a table, file and `version`, a digest of the key's values."""
+    distinct = feed.dropna(subset=list(table.key)).select(*table.key, "file_name", *values).distinct()
+    named = [F.lit(table.name).alias("table_name"), F.concat_ws(":", *table.key).alias("key_text")]
+    return distinct.select(*named, "file_name", digest(*values).alias("version"))
 
 
 def feed_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,23 +134,36 @@ def feed_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: its rows, its distinct rows, and the keys it holds for each warehouse table."""
+    feed = without_negative_zero(read_feed(spark, data_dir))
+
+    def distinct(*columns: str) -> DataFrame:
+        return materialize(feed.select("file_name", *columns).distinct())
+
+    # All keys can be counted in two narrow sets, each much smaller than the feed.
+    lines, trips = run_together(
+        spark,
+        lambda: distinct(*LINES.key, "item_category"),
+        lambda: distinct(*DELIVERIES.key, "user_id", "store_id", "payment_type"),
+    )
     keys = {
-        "user_count": ["user_id"],
-        "driver_count": ["driver_id"],
-        "store_count": ["store_id"],
-        "order_count": ["order_id"],
-        "item_count": ["item_id"],
-        "payment_type_count": ["payment_type"],
-        "category_count": ["item_category"],
-        "line_count": LINES.key,
-        "delivery_count": DELIVERIES.key,
+        "user_count": (trips, ["user_id"]),
+        "driver_count": (trips, ["driver_id"]),
+        "store_count": (trips, ["store_id"]),
+        "order_count": (trips, ["order_id"]),
+        "item_count": (lines, ["item_id"]),
+        "payment_type_count": (trips, ["payment_type"]),
+        "category_count": (lines, ["item_category"]),
+        "line_count": (lines, LINES.key),
+        "delivery_count": (trips, DELIVERIES.key),
     }
-    distinct_rows = read_feed(spark, data_dir).groupBy("file_name", *FEED.columns).count()
-    counts = distinct_rows.groupBy("file_name").agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        *(F.count_distinct(*key).alias(name) for name, key in keys.items()),
-    )
+    counted = {
+        "row_count": feed,
+        "distinct_rows": feed.select("file_name", digest(*FEED.columns).alias("digest")).distinct(),
+        **{name: rows.select("file_name", *key).dropna().distinct() for name, (rows, key) in keys.items()},
+    }
+    tagged = (rows.select("file_name", F.lit(name).alias("of")) for name, rows in counted.items())
+    per_file = reduce(DataFrame.union, tagged).groupBy("file_name")
+    counts = per_file.agg(*(F.count_if(F.col("of") == name).alias(name) for name in counted))
     return counts.join(read_listing(spark, data_dir).select("file_name"), "file_name", "full_outer").fillna(0)
 
 

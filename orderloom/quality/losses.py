@@ -1,65 +1,80 @@
-"""Order lines on which the warehouse will disagree with the latest files after the next load."""
+"""Order lines on which the warehouse disagrees with the latest files, once all of these are loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.ingest.ledger import read_new_rows
+from orderloom.ingest.ledger import only_new
+from orderloom.ingest.merge import HELD_LINES, split_by_replacement
 from orderloom.ingest.validation import check_rows
-from orderloom.operators.joins import matching
+from orderloom.operators.joins import matching, splittable
 from orderloom.operators.shares import with_group_totals
-from orderloom.schema import LINES, VERSION_COLUMNS
+from orderloom.schema import ITEMS, LINES, VERSION_COLUMNS
+from orderloom.sources.landing import is_data_file
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import warehouse_snapshot
+from orderloom.sources.tables import read_feed, read_ledger, warehouse_snapshot
 
 
 def quarantine_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each order line that has a faulty row in a new file, to know which corrections to ask for.
 
-    `outcome` is 'covered' if the line also has a sound row from that file or a later one, 'stale' if only from
-    an earlier one, and 'missing' if it has none. `file_name` is the latest file with a faulty row of the line.
+    `outcome` is 'covered' if the load leaves the line as that file or a later one has it, 'stale' if as an earlier
+    one has it, and 'missing' if it isn't stored at all. A row that is held back covers nothing. `file_name` is the
+    latest file with a faulty row of the line.
     """
-    sound, faulty = F.col("last_sound"), F.col("last_faulty")
-    outcome = F.when(sound.isNull(), "missing").when(sound < faulty, "stale").otherwise("covered")
-    return (
-        _line_versions(spark, data_dir)
-        .dropna(subset="item_id")
-        .where(F.col("faulty_rows") > 0)
-        .select(*LINES.key, faulty["file_name"].alias("file_name"), "faulty_rows", outcome.alias("outcome"))
+    stored, faulty = F.col("stored"), F.col("last_faulty")
+    outcome = F.when(stored.isNull(), "missing").when(stored < faulty, "stale").otherwise("covered")
+    new = _mentions(only_new(read_feed(spark, data_dir), read_ledger(spark, data_dir)))
+    hit = new.where("faulty").dropna(subset="item_id").groupBy(*LINES.key)
+    hit = materialize(hit.agg(F.max(_version()).alias("last_faulty"), F.count("*").alias("faulty_rows")))
+    return hit.join(_lines_after_load(spark, data_dir, new, hit), list(LINES.key), "left").select(
+        *LINES.key, faulty["file_name"].alias("file_name"), "faulty_rows", outcome.alias("outcome")
     )
 
 
 def dropped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that their order's latest file no longer lists. A load never deletes, so the marts go on counting them.
 
-    `last_file` is null for an adopted line. An order isn't judged if its latest file has a row without an item.
+    All orders are judged, by all order files in the landing folder and by the file that each stored line came from,
+    so the list is the same before a load and after it. Lines that no load stores are left out. `last_file` is null
+    for an adopted line that no file lists. An order isn't judged if its latest file has a row without an item.
     """
+    mentions = _mentions(read_feed(spark, data_dir).where(is_data_file()))
+    stored = _lines_after_load(spark, data_dir, only_new(mentions, read_ledger(spark, data_dir)))
+    seen = stored.withColumn("seen", F.col("stored")).unionByName(
+        mentions.select(*LINES.key, _version().alias("seen")), allowMissingColumns=True
+    )
     last_seen, latest = F.col("last_seen"), F.col("latest")
-    lines = _line_versions(spark, data_dir).withColumn("last_seen", F.greatest("last_sound", "last_faulty"))
     lines = with_group_totals(
-        materialize(lines),
+        materialize(seen.groupBy(*LINES.key).agg(F.max("seen").alias("last_seen"), F.count("stored").alias("stored"))),
         ["order_id"],
         F.max(last_seen).alias("latest"),
         F.max(F.when(F.col("item_id").isNull(), last_seen)).alias("last_without_item"),
     )
-    dropped = F.col("last_sound").isNotNull() & (last_seen < latest) & ~latest.eqNullSafe(F.col("last_without_item"))
+    dropped = (F.col("stored") > 0) & (last_seen < latest) & ~latest.eqNullSafe(F.col("last_without_item"))
     return lines.where(dropped).select(
         *LINES.key, last_seen["file_name"].alias("last_file"), latest["file_name"].alias("dropped_by")
     )
 
 
-def _line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every line of the orders in new files: the latest version of its sound or stored and of its faulty rows."""
-    mention = [*LINES.key, F.struct(*VERSION_COLUMNS).alias("version")]
-    new = materialize(check_rows(read_new_rows(spark, data_dir)).dropna(subset="order_id").select(*mention, "faulty"))
-    warehouse = warehouse_snapshot(spark, data_dir)
-    stored = matching(warehouse.read(LINES, warehouse.parts_holding(LINES, new)), new, ["order_id"])
-    faulty, version = F.col("faulty"), F.col("version")
-    return (
-        new.unionByName(stored.select(*mention, F.lit(False).alias("faulty")))
-        .groupBy(*LINES.key)
-        .agg(
-            F.max(F.when(~faulty, version)).alias("last_sound"),
-            F.max(F.when(faulty, version)).alias("last_faulty"),
-            F.count_if(faulty).alias("faulty_rows"),
-        )
-    )
+def _version() -> Column:
+    return F.struct(*VERSION_COLUMNS)
+
+
+def _mentions(rows: DataFrame) -> DataFrame:
+    """Of the feed rows that name an order: the line, its replacement, the file and whether the row is `faulty`."""
+    named = check_rows(rows).dropna(subset="order_id")
+    return materialize(named.select(*LINES.key, "item_replaced_id", *VERSION_COLUMNS, "faulty"))
+
+
+def _lines_after_load(spark: SparkSession, data_dir: str, new: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """The lines, of all or of some `orders`, that the table holds once the `new` mentions are loaded.
+
+    `stored` is the file that a line then comes from, as a struct whose fields are null for an adopted line.
+    """
+    warehouse, accepted = warehouse_snapshot(spark, data_dir), new.where("NOT faulty").drop("faulty")
+    item_ids = splittable(warehouse.read(ITEMS).select("item_id").union(accepted.select("item_id")).distinct())
+    offers, _ = split_by_replacement(accepted.union(warehouse.read(HELD_LINES).select(*accepted.columns)), item_ids)
+    earlier = warehouse.read(LINES, None if orders is None else warehouse.parts_holding(LINES, orders))
+    lines = offers.unionByName(earlier.select(*offers.columns))
+    lines = lines if orders is None else matching(lines, orders, ["order_id"])
+    return lines.groupBy(*LINES.key).agg(F.max(_version()).alias("stored"))

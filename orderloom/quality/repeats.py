@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.cleaning import address_piece, nan_to_null
+from orderloom.functions.cleaning import address_piece, digest, nan_to_null
 from orderloom.operators.shares import with_group_totals
 from orderloom.schema import FEED, VERSION_COLUMNS
+from orderloom.sources.landing import is_data_file
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_feed
 
@@ -14,12 +15,14 @@ GROUPING_TEXTS = ["payment_type", "item_category", "order_cancellation_reason",
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, its rows and the distinct ones that no earlier file has. A file without any is `resent`.
+    """Per order file, its rows and the distinct ones that no earlier one has. A file without any is `resent`.
 
     Loading such a file does harm: as the later one, it undoes the corrections that landed since its first copy.
+    Files that the loader ignores play no part, so the only copy that can be loaded is never the resent one.
     """
-    feed = nan_to_null(read_feed(spark, data_dir))
-    firsts = feed.groupBy(*FEED.columns).agg(F.min(F.struct(*VERSION_COLUMNS))["file_name"].alias("file_name"))
+    feed = nan_to_null(read_feed(spark, data_dir).where(is_data_file()))
+    first_file = F.min(F.struct(*VERSION_COLUMNS))["file_name"].alias("file_name")
+    firsts = feed.groupBy(digest(*FEED.columns)).agg(first_file)
     return (
         feed.groupBy("file_name")
         .agg(F.count("*").alias("row_count"))

@@ -1,9 +1,8 @@
-WITH new AS (${new_line_rows}),
-latest AS (FROM new QUALIFY version = max(version) OVER (PARTITION BY order_id)),
+WITH mentions AS (${line_mentions}),
+latest AS (FROM mentions QUALIFY version = max(version) OVER (PARTITION BY order_id)),
 judged AS (SELECT order_id, file_name AS dropped_by FROM latest GROUP BY 1, 2 HAVING count(item_id) = count(*)),
-kept AS (SELECT order_id, item_id FROM new WHERE NOT faulty UNION SELECT order_id, item_id FROM wh_order_to_item),
-seen AS (SELECT order_id, item_id, arg_max(file_name, version) AS last_file FROM new GROUP BY 1, 2)
+seen AS (SELECT order_id, item_id, arg_max(file_name, version) AS last_file FROM mentions GROUP BY 1, 2)
 SELECT order_id, item_id, last_file, dropped_by
-FROM (FROM kept ANTI JOIN latest USING (order_id, item_id))
+FROM (FROM (${upsert_order_lines}) ANTI JOIN latest USING (order_id, item_id))
 JOIN judged USING (order_id)
 LEFT JOIN seen USING (order_id, item_id)

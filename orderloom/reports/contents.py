@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import sum_to_cents
+from orderloom.functions.orders import is_replaced
 from orderloom.schema import WAREHOUSE_TABLES
 from orderloom.sources.tables import Warehouse
 
@@ -35,6 +37,21 @@ def order_overview(warehouse: Warehouse) -> DataFrame:
     return orders
 
 
+def basket_overview(warehouse: Warehouse) -> DataFrame:
+    """Each order with the number, replacements, quantities and list prices of its lines, and its last drop-off."""
+    sums = [
+        F.count("*").alias("line_count"),
+        F.count_if(is_replaced()).alias("replaced_lines"),
+        sum_to_cents("item_quantity").alias("quantity_sum"),
+        sum_to_cents("item_price").alias("price_sum"),
+    ]
+    baskets = warehouse.lines.join(warehouse.items, "item_id", "left").groupBy("order_id").agg(*sums)
+    drop_offs = warehouse.deliveries.groupBy("order_id").agg(F.max("delivered_at").alias("delivered_at"))
+    header = ["order_id", "created_at", "paid_at", "delivery_cost", "user_id", "payment_type"]
+    orders = _named_orders(warehouse).select(*header).join(baskets, "order_id", "left").fillna(0, baskets.columns)
+    return orders.join(drop_offs, "order_id", "left")
+
+
 def line_overview(warehouse: Warehouse) -> DataFrame:
     """Each line with its item's price and category and its order's payment, null where these are unknown."""
     catalog = warehouse.items.join(warehouse.categories, "item_category_id", "left")

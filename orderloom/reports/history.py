@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.ingest.validation import sound_rows
 from orderloom.operators.series import constant_periods
 from orderloom.operators.upsert import greatest_per_key
+from orderloom.schema import VERSION_COLUMNS
+from orderloom.sources.landing import is_data_file
 from orderloom.sources.tables import read_feed
 
 # Each attribute, and the id of what it belongs to.
@@ -20,16 +23,17 @@ OWNERS = {
 def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each buyer, courier, store and item had each phone, address, title and category.
 
-    A day's value is that of its last order, with ties going to the latest file. A period ends where the next
-    begins; the last is open. With it, an old order can be reported under the city its store was in at the time.
+    Only rows that the loader accepts count. A day's value is that of its last order, with ties going to the latest
+    file. A period ends where the next begins; the last is open. With it, an old order can be reported under the
+    city its store was in at the time.
     """
     stated = [
         F.struct(F.lit(name).alias("attribute"), F.col(owner).alias("owner_id"), F.col(name).alias("value"))
         for name, owner in OWNERS.items()
     ]
-    values = read_feed(spark, data_dir).select(
-        F.inline(F.array(*stated)), F.col("created_at").cast("date").alias("day"), "created_at", "landed_at"
-    )
-    daily = greatest_per_key(values.dropna(), ["owner_id", "attribute", "day"], ["created_at", "landed_at", "value"])
+    precedence = ["created_at", *VERSION_COLUMNS]
+    accepted = sound_rows(read_feed(spark, data_dir).where(is_data_file()))
+    values = accepted.select(F.inline(F.array(*stated)), F.col("created_at").cast("date").alias("day"), *precedence)
+    daily = greatest_per_key(values, ["owner_id", "attribute", "day"], [*precedence, "value"])
     periods = constant_periods(daily, ["owner_id", "attribute"], "day", "value")
     return periods.withColumnRenamed("previous", "previous_value")

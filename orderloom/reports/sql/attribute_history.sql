@@ -1,16 +1,16 @@
-WITH stated (owner_id, attribute, value, created_at, landed_at) AS (
-    SELECT user_id, 'user_phone', user_phone, created_at, landed_at FROM order_feed
-    UNION ALL SELECT driver_id, 'driver_phone', driver_phone, created_at, landed_at FROM order_feed
-    UNION ALL SELECT store_id, 'store_address', store_address, created_at, landed_at FROM order_feed
-    UNION ALL SELECT item_id, 'item_title', item_title, created_at, landed_at FROM order_feed
-    UNION ALL SELECT item_id, 'item_category', item_category, created_at, landed_at FROM order_feed
+WITH accepted AS (FROM (${sound_rows}) WHERE suffix(file_name, '.parquet')),
+stated (owner_id, attribute, value, created_at, landed_at, file_name) AS (
+    SELECT user_id, 'user_phone', user_phone, created_at, landed_at, file_name FROM accepted
+    UNION ALL SELECT driver_id, 'driver_phone', driver_phone, created_at, landed_at, file_name FROM accepted
+    UNION ALL SELECT store_id, 'store_address', store_address, created_at, landed_at, file_name FROM accepted
+    UNION ALL SELECT item_id, 'item_title', item_title, created_at, landed_at, file_name FROM accepted
+    UNION ALL SELECT item_id, 'item_category', item_category, created_at, landed_at, file_name FROM accepted
 ),
 daily AS (
     SELECT owner_id, attribute, value, created_at::DATE AS day
     FROM stated
-    WHERE owner_id IS NOT NULL AND value IS NOT NULL AND created_at IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY owner_id, attribute, day ORDER BY created_at DESC, landed_at DESC, value DESC)
+        PARTITION BY owner_id, attribute, day ORDER BY created_at DESC, landed_at DESC, file_name DESC, value DESC)
 ),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY owner_id, attribute ORDER BY day)

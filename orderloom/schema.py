@@ -6,19 +6,32 @@ from typing import NamedTuple
 
 
 class Division(NamedTuple):
-    """How a stored table is cut into parts: the folder name and the SQL expression that gives a row's part.
-
-    Where the parts are few and large, each is shared among several `writers`.
-    """
+    """How a stored table is cut into parts: the folder name and the SQL expression that gives a row's part."""
 
     name: str
     expression: str
-    writers: int = 1
 
 
-def by_id_range(column: str, ids_per_range: int = 1 << 24, parts: int = 1024) -> Division:
-    """Keep neighbouring ids together, so that a load of recent orders rewrites few of at most `parts` parts."""
-    return Division("id_range", f"pmod({column} div {ids_per_range}, {parts})", writers=8)
+class PartSize(NamedTuple):
+    """How an installation cuts its ids: a part holds a range of so many, and every `max_parts`th range after it.
+
+    A load rewrites the parts that it changes, while every commit lists all parts. Sparse ids want wider ranges.
+    """
+
+    ids_per_range: int = 8192
+    max_parts: int = 4096
+
+
+ID_RANGE = "id_range"
+
+
+def by_id_range(column: str) -> Division:
+    """Keep neighbouring ids together, so that a load of recent orders touches few parts. See `PartSize`."""
+    return Division(ID_RANGE, f"pmod({column} div {{ids_per_range}}, {{max_parts}})")
+
+
+def by_day(column: str) -> Division:
+    return Division("day_of", f"cast({column} as date)")
 
 
 def by_period(column: str, unit: str) -> Division:
@@ -114,14 +127,27 @@ LEDGER = Table(
     optional=("processed_at",),
 )
 
-USERS = Table("wh_users", {"user_id": "bigint", "user_phone": "string"}, key=("user_id",), versioned=True)
+USERS = Table(
+    "wh_users",
+    {"user_id": "bigint", "user_phone": "string"},
+    key=("user_id",),
+    division=by_id_range("user_id"),
+    versioned=True,
+)
 
-COURIERS = Table("wh_driver", {"driver_id": "bigint", "driver_phone": "string"}, key=("driver_id",), versioned=True)
+COURIERS = Table(
+    "wh_driver",
+    {"driver_id": "bigint", "driver_phone": "string"},
+    key=("driver_id",),
+    division=by_id_range("driver_id"),
+    versioned=True,
+)
 
 STORES = Table(
     "wh_store",
     {"store_id": "bigint", "store_address": "string", "store_name": "string", "store_city": "string"},
     key=("store_id",),
+    division=by_id_range("store_id"),
     versioned=True,
 )
 
@@ -161,6 +187,7 @@ ITEMS = Table(
     {"item_id": "bigint", "item_title": "string", "item_price": "decimal(9,2)", "item_category_id": "bigint"},
     key=("item_id",),
     parents={"item_category_id": CATEGORIES},
+    division=by_id_range("item_id"),
     versioned=True,
 )
 

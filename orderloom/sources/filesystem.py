@@ -39,6 +39,10 @@ class Folder:
         """The folder's absolute address, with its scheme."""
         return self._fs.makeQualified(self._child("")).toString()
 
+    def address_of(self, name: str) -> str:
+        """The absolute address of an entry, escaped as a URI."""
+        return self._fs.makeQualified(self._child(name)).toUri().toString()
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -80,8 +84,15 @@ class Folder:
         """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
         with self.temporary_name() as draft:
             self.write_text(draft, text)
-            if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
-                raise FileExistsError(f"{self.path}/{name}")
+            self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give what was made under a temporary name its lasting one. Raises FileExistsError if that is taken."""
+        if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._child(""))
 
     @contextmanager
     def temporary_name(self) -> Iterator[str]:

@@ -1,15 +1,15 @@
-"""The landing folder: listing it, and reading its wide order files in a batch or as a stream.
+"""The landing folder: listing it, reading its wide order files, and noticing when new ones arrive.
 
-An order file is a Parquet file or, if it is too large for one writer, a folder of Parquet parts. Either must get
-its name ending in '.parquet' only when it is complete.
+An order file is a Parquet file or, if it is too large for one writer, a folder of Parquet parts of any names.
+Either must get its name ending in '.parquet' only when it is complete.
 
-Every row gets its `file_name`, its `file_part`, which is empty for a plain file, and `landed_at`. That time is the
-modification time, unless the file has such a column: copying resets modification times, so files restored from
-an archive carry their own.
+Every row gets its `file_name`, its `file_part`, which is empty for a plain file, and `landed_at`, the file's
+modification time.
 """
 
 import logging
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -19,11 +19,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import utc_clock
-from orderloom.schema import FEED, LISTING, ddl
+from orderloom.schema import FEED, LISTING
 from orderloom.session import run_concurrently
 from orderloom.sources.filesystem import Folder, literal_path
 from orderloom.sources.frames import empty_frame, small_frame
@@ -32,11 +31,28 @@ log = logging.getLogger(__name__)
 
 DATA_SUFFIX = ".parquet"
 
-_FILE_COLUMNS = {**FEED.columns, "landed_at": "timestamp_ntz"}
 _READ_COLUMNS = {**FEED.stored_columns, "file_part": "string", "unconverted": "array<string>"}
+_FILE_DETAILS = "path string, modificationTime timestamp, length bigint, content binary"
 _READ_ERRORS = (Py4JJavaError, PySparkException)
 
 
+class Landing(NamedTuple):
+    """A landing folder whose modification times aren't to be trusted, because copying has reset or rounded them.
+
+    `listing` (file_name, landed_at) then orders the files; those that it lacks come last. With `stated_times`, a
+    column `landed_at` within a file dates its rows. That lets the file's writer overrule every later correction,
+    so it is only for files restored from an archive of one's own.
+    """
+
+    folder: str
+    listing: DataFrame | None = None
+    stated_times: bool = False
+
+    @staticmethod
+    def of(landing: "str | Landing") -> "Landing":
+        return Landing(landing) if isinstance(landing, str) else landing
+
+
 class OrderFiles(NamedTuple):
     """The rows of the files that could be opened, and the names of the others."""
 
@@ -49,30 +65,59 @@ def is_data_file() -> Column:
     return F.col("file_name").endswith(DATA_SUFFIX)
 
 
-def is_hidden_file() -> Column:
-    """Whether `file_name` begins with '_' or '.'. Spark doesn't read such files, so they can't be loaded."""
-    return F.col("file_name").rlike("^[_.]")
+def list_landing(spark: SparkSession, landing: str | Landing) -> DataFrame:
+    """Name and time of landing of the folder's entries."""
+    folder, listing, _ = Landing.of(landing)
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"no landing folder at {folder}")
+    entries = small_frame(spark, LISTING.columns, Folder(spark, folder).entries())
+    return entries if listing is None else entries.select("file_name").join(listing, "file_name", "left")
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Name and modification time of the folder's entries."""
-    landing = Folder(spark, folder)
-    if not landing.exists():
-        raise FileNotFoundError(f"no landing folder at {folder}")
-    return small_frame(spark, LISTING.columns, landing.entries())
+def names_in_order(listing: DataFrame) -> list[str]:
+    """The names in a listing, by time of landing and then by code point."""
+    entries = listing.select(F.col("landed_at").isNull(), "landed_at", "file_name").collect()
+    return [name for *_, name in sorted(entries)]
 
 
-def read_files(spark: SparkSession, folder: str, names: Sequence[str]) -> OrderFiles:
+def read_files(spark: SparkSession, landing: str | Landing, names: Sequence[str]) -> OrderFiles:
     """Read order files into the declared schema, whatever types and column order each was written with.
 
     Columns are matched by name; unknown ones are dropped and missing ones are null. A value that doesn't convert
     becomes null, and its column is named in the row's `unconverted` array. Files of one layout share one scan.
     """
-    scans, unreadable = _scan_by_layout(spark, {name: literal_path(f"{folder}/{name}") for name in names})
-    if not scans:
-        return OrderFiles(empty_frame(spark, _READ_COLUMNS), unreadable)
-    origin = _origin(spark, folder)
-    return OrderFiles(reduce(DataFrame.union, (_to_declared_schema(scan, origin) for scan in scans)), unreadable)
+    folder, _, stated_times = Landing.of(landing)
+    hidden = [name for name in names if name.startswith(("_", "."))]
+    views = [(folder, "", {}, [name for name in names if name not in hidden])]
+    if hidden:
+        views.append(_view_with_plain_names(Folder(spark, folder), hidden))
+
+    tables, unreadable = [], []
+    for root, prefix, options, shown in views:
+        paths = {name: literal_path(f"{root}/{prefix}{name}") for name in shown}
+        scans, failed = _scan_by_layout(spark, paths, options)
+        origin = _origin(root if prefix else Folder(spark, root).uri(), prefix)
+        tables += [_to_declared_schema(scan, origin, stated_times) for scan in scans]
+        unreadable += failed
+    return OrderFiles(reduce(DataFrame.union, tables or [empty_frame(spark, _READ_COLUMNS)]), unreadable)
+
+
+def read_all(spark: SparkSession, landing: str | Landing, names: Sequence[str]) -> DataFrame:
+    """The rows of `read_files`. Raises OSError if any of the files can't be read."""
+    rows, unreadable = read_files(spark, landing, names)
+    if unreadable:
+        raise OSError(f"can't read these files in {Landing.of(landing).folder}: {', '.join(unreadable)}")
+    return rows
+
+
+def _view_with_plain_names(folder: Folder, names: Sequence[str]) -> tuple[str, str, dict[str, str], Sequence[str]]:
+    """Spark passes over names that begin with '_' or '.', so these are mounted, with a prefix, in a Hadoop view.
+
+    The view exists only in the options of a read, and nothing is copied.
+    """
+    view, prefix = f"landing{uuid.uuid4().hex}", "file"
+    links = {f"fs.viewfs.mounttable.{view}.link./{prefix}{name}": folder.address_of(name) for name in names}
+    return f"viewfs://{view}", prefix, links | {"fs.viewfs.impl.disable.cache": "true"}, names
 
 
 def unconverted_counts(rows: DataFrame) -> DataFrame:
@@ -81,31 +126,26 @@ def unconverted_counts(rows: DataFrame) -> DataFrame:
     return columns.groupBy("column_name").agg(F.count("*").alias("unconverted_values"))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read order files of the declared types as they arrive. The parts of one may fall into different batches."""
-    reader = _stream_reader(spark, _FILE_COLUMNS, files_per_batch)
-    rows = reader.parquet(literal_path(folder))
-    return rows.select(*FEED.columns, _landing_time(F.col("landed_at")), *_origin(spark, folder)).where(is_data_file())
-
+def stream_arrivals(spark: SparkSession, landing: str | Landing, files_per_batch: int | None = None) -> DataFrame:
+    """The `file_name` of each order file, or of each of its parts, as it arrives. No content is read.
 
-def stream_archive(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Replay a Parquet table of feed rows, which holds their `file_name` and `landed_at` as columns."""
-    return _stream_reader(spark, FEED.stored_columns, files_per_batch).parquet(literal_path(folder))
+    Spark's file source doesn't report empty files, nor names that begin with '_' or '.'.
+    """
+    folder = Landing.of(landing).folder
+    reader = spark.readStream.format("binaryFile").options(**stream_options(files_per_batch))
+    files = reader.schema(_FILE_DETAILS).load(literal_path(folder))
+    return files.select(*_origin(Folder(spark, folder).uri())).where(is_data_file()).select("file_name")
 
 
-def _stream_reader(spark: SparkSession, columns: Mapping[str, str], files_per_batch: int | None) -> DataStreamReader:
-    options = {
-        "pathGlobFilter": f"*{DATA_SUFFIX}",
-        "recursiveFileLookup": True,
-        # By default Spark overlooks a file that is a week older than the newest one it has seen.
-        "maxFileAge": "36500d",
-    }
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    return spark.readStream.schema(ddl(columns)).options(**options)
+def stream_options(files_per_batch: int | None) -> dict[str, object]:
+    # By default Spark overlooks a file that is a week older than the newest one it has seen.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return options | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
 
-def _scan_by_layout(spark: SparkSession, paths: Mapping[str, str]) -> tuple[list[DataFrame], list[str]]:
+def _scan_by_layout(
+    spark: SparkSession, paths: Mapping[str, str], options: Mapping[str, str]
+) -> tuple[list[DataFrame], list[str]]:
     """One scan per layout, and the names of the files that have none.
 
     The executors first compare all footers, which usually agree. Only otherwise is each file looked at by itself.
@@ -113,29 +153,29 @@ def _scan_by_layout(spark: SparkSession, paths: Mapping[str, str]) -> tuple[list
     if not paths:
         return [], []
     try:
-        return [spark.read.option("mergeSchema", True).parquet(*paths.values())], []
+        return [spark.read.options(**options, mergeSchema=True).parquet(*paths.values())], []
     except _READ_ERRORS:
         log.info("the files have no common layout, so their footers are read one by one")
 
     def layout_of(name: str) -> StructType | None:
         try:
-            return spark.read.parquet(paths[name]).schema
+            return spark.read.options(**options).parquet(paths[name]).schema
         except _READ_ERRORS:
-            log.exception("can't read %s", name)
+            log.warning("can't read %s as Parquet", name, exc_info=log.isEnabledFor(logging.DEBUG))
             return None
 
     files = defaultdict(list)
     for name, layout in zip(paths, run_concurrently(spark, layout_of, paths)):
         files[layout].append(name)
     unreadable = files.pop(None, [])
-    scans = [spark.read.schema(layout).parquet(*(paths[name] for name in names)) for layout, names in files.items()]
-    return scans, unreadable
+    reader = spark.read.options(**options)
+    return [reader.schema(layout).parquet(*map(paths.get, names)) for layout, names in files.items()], unreadable
 
 
-def _to_declared_schema(scan: DataFrame, origin: Sequence[Column]) -> DataFrame:
+def _to_declared_schema(scan: DataFrame, origin: Sequence[Column], stated_times: bool) -> DataFrame:
     found = {name.lower(): kind for name, kind in scan.dtypes}
     converted, failures = {}, []
-    for name, declared in _FILE_COLUMNS.items():
+    for name, declared in (FEED.columns | ({"landed_at": "timestamp_ntz"} if stated_times else {})).items():
         if name not in found:
             converted[name] = F.lit(None).cast(declared).alias(name)
         elif found[name] == declared:
@@ -147,7 +187,8 @@ def _to_declared_schema(scan: DataFrame, origin: Sequence[Column]) -> DataFrame:
             value = _convert(given, found[name], declared)
             converted[name] = value.alias(name)
             failures.append(F.when(given.isNotNull() & value.isNull(), name))
-    landed_at = _landing_time(converted.pop("landed_at"))
+    modified_at = utc_clock(F.col("_metadata.file_modification_time"))
+    landed_at = F.coalesce(converted.pop("landed_at", F.lit(None)), modified_at).alias("landed_at")
     unconverted = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
     return scan.select(*converted.values(), landed_at, *origin, unconverted.alias("unconverted"))
 
@@ -163,18 +204,14 @@ def _convert(value: Column, found: str, declared: str) -> Column:
     return F.when(text.rlike(r"(?i)\d|nan|inf"), text.try_cast(declared))
 
 
-def _landing_time(stated: Column) -> Column:
-    return F.coalesce(stated, utc_clock(F.col("_metadata.file_modification_time"))).alias("landed_at")
-
-
-def _origin(spark: SparkSession, folder: str) -> list[Column]:
-    """`file_name` and `file_part`, cut from the address of the file that a row is read from."""
+def _origin(folder_uri: str, prefix: str = "") -> list[Column]:
+    """`file_name`, less a `prefix`, and `file_part`, cut from the address of the file that a row is read from."""
     # Spark writes an address without a host as 'file:/a', with one slash.
-    depth = re.sub(":///", ":/", Folder(spark, folder).uri()).rstrip("/").count("/") + 1
+    depth = re.sub(":///", ":/", folder_uri).rstrip("/").count("/") + 1
     path = F.col("_metadata.file_path")
     entry = F.substring_index(path, "/", depth + 1)
     # In an address '+' stands for itself, whereas the decoder would take it for a space.
     escaped = F.substring_index(entry, "/", -1)
     name = F.when(escaped.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
     part = F.when(entry == path, "").otherwise(F.substr(path, F.length(entry) + 2))
-    return [name.alias("file_name"), part.alias("file_part")]
+    return [F.substr(name, F.lit(len(prefix) + 1)).alias("file_name"), part.alias("file_part")]

@@ -9,15 +9,14 @@ Here every write goes to a new folder, and a small numbered commit file says whi
 One commit can cover several tables. Parts that a write doesn't touch keep their files, and nothing is deleted.
 """
 
-import copy
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.schema import Table, ddl
+from orderloom.schema import ID_RANGE, PartSize, Table, ddl
 from orderloom.sources.filesystem import Folder, literal_path
 from orderloom.sources.frames import as_declared, empty_frame
 
@@ -27,9 +26,6 @@ UNDIVIDED = "*"
 # A selection of a table's parts; None selects all.
 type Parts = Collection[str] | None
 
-# A write to no more parts than this leaves its rows in their tasks, each of which writes one file per part.
-FEW_PARTS = 4
-
 # A part that appends have spread over this many folders is rewritten as one by the next append.
 MAX_FOLDERS_PER_PART = 64
 
@@ -74,6 +70,7 @@ class Snapshot:
         if transaction.version:
             raise FileExistsError(f"{location} already holds tables")
         root = Folder(self.spark, self.location).uri()
+        transaction.marks = {name: value for name, value in self.marks.items() if name == "part_size"}
         for name, table in self._tables.items():
             parts = {part: [_resolve(root, folder) for folder in folders] for part, folders in table["parts"].items()}
             transaction._tables[name] = {**table, "parts": parts}
@@ -81,14 +78,26 @@ class Snapshot:
         return transaction
 
     def _set(self, table: Table, folders: dict[str, list[str]]) -> None:
-        self._tables[table.name] = {"schema": ddl(table.stored_columns), "parts": folders}
+        self._tables[table.name] = {"schema": ddl(table.stored_columns), "cut": self._cut(table), "parts": folders}
+
+    def _cut(self, table: Table) -> str | None:
+        """The SQL expression that gives a row's part at this location."""
+        size = PartSize(*self.marks.get("part_size", ()))
+        return table.division and table.division.expression.format(**size._asdict())
 
     def holds(self, table: Table) -> bool:
         return table.name in self._tables
 
     def folders(self, table: Table) -> dict[str, list[str]]:
-        """The folders of each part: relative to the location, or absolute if inherited by `branch`."""
-        return copy.deepcopy(self._tables[table.name]["parts"]) if self.holds(table) else {}
+        """The folders of each part: relative to the location, or absolute if inherited by `branch`.
+
+        A table that was cut into ranges of another size counts as undivided, so its next write cuts it anew.
+        """
+        stored = self._tables.get(table.name, {"parts": {}})
+        parts = {part: list(folders) for part, folders in stored["parts"].items()}
+        if parts and table.division and table.division.name == ID_RANGE and stored.get("cut") != self._cut(table):
+            return {UNDIVIDED: [folder for folders in parts.values() for folder in folders]}
+        return parts
 
     def read(self, table: Table, parts: Parts = None) -> DataFrame:
         """The stored rows of the selected parts. A table that was never written is empty."""
@@ -106,7 +115,7 @@ class Snapshot:
         """The parts that rows belong in. A division bounds their number, by a fixed count or by the calendar."""
         if self.folders(table).keys() <= {UNDIVIDED}:
             return None
-        parts = rows.select(F.expr(table.division.expression).cast("string")).distinct()
+        parts = rows.select(F.expr(self._cut(table)).cast("string")).distinct()
         return {part for [part] in parts.collect()}
 
     def parts_changed_since(self, table: Table, earlier: "Snapshot") -> Parts:
@@ -138,19 +147,32 @@ class Transaction(Snapshot):
         if missing:
             self.commit()
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to those that the table holds."""
+    def append(self, table: Table, rows: DataFrame, settle: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows to those that the table holds.
+
+        For a table of changes, `settle` reduces a part to those that still count when it is gathered into one folder.
+        """
         folders = self.folders(table)
         crowded = [part for part in folders if len(folders[part]) >= MAX_FOLDERS_PER_PART]
         if crowded:
-            self.replace(table, self.read(table, crowded).hint("rebalance"), crowded)
-        self._write(table, _gathered_by_part(table, rows), self.folders(table))
+            held = self.read(table, crowded)
+            self.replace(table, (settle(held) if settle else held).hint("rebalance"), crowded)
+        self._write(table, self._gathered_by_part(table, rows), self.folders(table))
 
     def replace(self, table: Table, rows: DataFrame, parts: Parts = None) -> None:
         """Put rows in the place of what `read(table, parts)` returns."""
         kept = {part: folders for part, folders in self.folders(table).items() if not _selects(parts, part)}
-        few_parts = parts and len(parts) <= FEW_PARTS
-        self._write(table, rows if few_parts else _gathered_by_part(table, rows), kept)
+        self._write(table, self._gathered_by_part(table, rows), kept)
+
+    def restore(self, table: Table, earlier: Snapshot) -> None:
+        """Let a table consist again of the folders that it had in an earlier version of this location."""
+        self._set(table, {})
+        if earlier.holds(table):
+            self._tables[table.name] = earlier._tables[table.name]
+
+    def _gathered_by_part(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small part becomes one file, while a large one is split over many tasks."""
+        return rows.withColumn("_part", F.expr(self._cut(table))).hint("rebalance", "_part") if table.division else rows
 
     def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> None:
         """Write rows to a new folder, sorted by key, and let the table consist of it and the `kept` folders."""
@@ -162,7 +184,7 @@ class Transaction(Snapshot):
             kept.setdefault(UNDIVIDED, []).append(folder)
         else:
             name = table.division.name
-            rows = as_declared(rows, table.stored_columns, f"{table.division.expression} as {name}")
+            rows = as_declared(rows, table.stored_columns, f"{self._cut(table)} as {name}")
             rows.sortWithinPartitions(name, *table.key).write.partitionBy(name).parquet(path)
             for child in Folder(self.spark, path).names():
                 if child.startswith(f"{name}="):
@@ -181,16 +203,6 @@ class Transaction(Snapshot):
         return Snapshot(self.spark, self.location, self.version)
 
 
-def _gathered_by_part(table: Table, rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that a small part becomes one file, while a large one is split over many tasks."""
-    if table.division is None:
-        return rows
-    targets = {"_part": F.expr(table.division.expression)}
-    if table.division.writers > 1:
-        targets["_writer"] = F.pmod(F.xxhash64(*(table.key or table.columns)), F.lit(table.division.writers))
-    return rows.withColumns(targets).hint("rebalance", *targets)
-
-
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -5,15 +5,17 @@ says. Every query works on both.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.operators.upsert import differences
+from orderloom.operators.upsert import changed_columns, differences
 from orderloom.schema import Table
 from orderloom.sources.filesystem import Folder
-from orderloom.sources.landing import is_data_file, is_hidden_file, list_landing, read_files
+from orderloom.sources.landing import DATA_SUFFIX, Landing, list_landing, names_in_order, read_all, read_files
 from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Snapshot, Transaction
 
@@ -21,7 +23,7 @@ from orderloom.sources.store import Snapshot, Transaction
 class Site(NamedTuple):
     """The locations of one installation."""
 
-    landing: str
+    landing: str | Landing
     warehouse: str
     ledger: str
     orders_mart: str
@@ -29,6 +31,7 @@ class Site(NamedTuple):
     order_changes: str
     audit: str
     streams: str
+    archive: str
 
     @classmethod
     def under(cls, root: str) -> "Site":
@@ -101,16 +104,35 @@ def changed_rows(before: Snapshot, after: Snapshot, table: Table, columns: Seque
     return differences(old, new, table.key)
 
 
+def warehouse_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Each row of the nine tables that differs between two states: its `table_name`, its ids as `key_text`, the
+    `change_type` 'insert', 'update' or 'delete', and for an update the `changed_columns`.
+    """
+    old, new = F.col("old"), F.col("new")
+    changes = [
+        changed_rows(before, after, table, table.values).select(
+            F.lit(table.name).alias("table_name"),
+            F.concat_ws(":", *table.key).alias("key_text"),
+            F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update").alias("change_type"),
+            F.when(old.isNotNull() & new.isNotNull(), changed_columns(table.values)).alias("changed_columns"),
+        )
+        for table in schema.WAREHOUSE_TABLES
+    ]
+    return reduce(DataFrame.union, changes)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all landed order files, each with `file_name` and `landed_at`."""
+    """The rows of all landed Parquet files, whatever their names end in, each with `file_name` and `landed_at`.
+
+    An order file that can't be read raises OSError. Anything else that can't is taken for clutter.
+    """
     if not _is_live(spark, data_dir):
         return Snapshot.of_plain_files(spark, data_dir, schema.FEED).read(schema.FEED)
     landing = Site.under(data_dir).landing
-    order_files = list_landing(spark, landing).where(is_data_file() & ~is_hidden_file())
-    rows, unreadable = read_files(spark, landing, [file.file_name for file in order_files.collect()])
-    if unreadable:
-        raise OSError(f"can't read these files in {landing}: {', '.join(unreadable)}")
-    return rows.select(*schema.FEED.stored_columns)
+    names = names_in_order(list_landing(spark, landing))
+    order_files = read_all(spark, landing, [name for name in names if name.endswith(DATA_SUFFIX)])
+    others = read_files(spark, landing, [name for name in names if not name.endswith(DATA_SUFFIX)]).rows
+    return order_files.union(others).select(*schema.FEED.stored_columns)
 
 
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:

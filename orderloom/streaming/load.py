@@ -1,15 +1,17 @@
 """The loader as a stream."""
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.ingest.ledger import only_new, record_files
+from orderloom.ingest.ledger import only_new
 from orderloom.ingest.merge import DICTIONARIES
 from orderloom.ingest.validation import check_rows
 from orderloom.operators.dictionary import greatest_id
-from orderloom.plans.load import Progress, file_frame, merge_all_tables, new_file_names, open_for_load
+from orderloom.plans.load import Progress, finish_files, merge_all_tables, new_file_names, open_for_load
 from orderloom.schema import LEDGER
-from orderloom.sources.landing import stream_files
+from orderloom.sources.landing import Landing, read_files, stream_arrivals
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot
 from orderloom.streaming.runner import drain
@@ -17,33 +19,41 @@ from orderloom.streaming.runner import drain
 
 def stream_new_files(
     spark: SparkSession,
-    landing: str,
+    landing: str | Landing,
     warehouse: str,
     ledger: str,
     files_per_batch: int | None = None,
     progress: Progress | None = None,
-) -> None:
-    """Load order files batch by batch until none is left. Another call reads only the files added since.
+) -> list[str]:
+    """Load order files batch by batch until none is left. Returns those that can't be read, which stay new.
 
-    The tables end as after one batch load of the same files, whatever their order; only the ids of new payment
-    types and categories may differ. A batch's files enter the ledger last, so a replayed batch is either skipped
-    or merged again without effect.
+    The stream carries the names of arriving files, and each batch reads its files whole, with whatever types they
+    have. The tables end as after one batch load of the same files, whatever their order; only the ids of new payment
+    types and categories may differ. A file enters the ledger only after it was read and all tables hold it, so a
+    replayed batch is either skipped or merged again without effect.
     """
+    failed = set()
     with open_for_load(spark, warehouse, ledger) as (tables, books):
         if "settled_ids" not in tables.marks:
             tables.commit(settled_ids=_greatest_dictionary_ids(tables))
 
-        def load_batch(batch: DataFrame, _: int) -> None:
-            with scratch_scope(spark):
-                checked = materialize(check_rows(only_new(batch, books.read(LEDGER))), spark)
-                if not checked.isEmpty():
-                    merge_all_tables(tables, checked, tables.marks["settled_ids"], progress)
-                    record_files(books, checked.where(F.col("file_part") == ""))
-
-        waiting = new_file_names(spark, landing, books)
-        drain(spark, stream_files(spark, landing, files_per_batch).writeStream.foreachBatch(load_batch), warehouse)
-        # Only now are the files in several parts known to be finished, and those without rows, which no batch shows.
-        record_files(books, file_frame(spark, waiting))
+        def load(names: Sequence[str]) -> None:
+            rows, unreadable = read_files(spark, landing, names)
+            failed.update(unreadable)
+            if readable := [name for name in names if name not in unreadable]:
+                with scratch_scope(spark):
+                    merge_all_tables(tables, materialize(check_rows(rows)), tables.marks["settled_ids"], progress)
+                finish_files(tables, books, readable, progress)
+
+        def load_batch(arrivals: DataFrame, _: int) -> None:
+            load([name for [name] in only_new(arrivals.distinct(), books.read(LEDGER)).collect()])
+
+        drain(spark, stream_arrivals(spark, landing, files_per_batch).writeStream.foreachBatch(load_batch), warehouse)
+        # Still new are the files that the stream doesn't report, or reported once when they couldn't be read.
+        left = [name for name in new_file_names(spark, landing, books) if name not in failed]
+        for names in batched(left, files_per_batch or len(left) or 1):
+            load(names)
+    return sorted(failed)
 
 
 def _greatest_dictionary_ids(tables: Snapshot) -> dict[str, int]:

@@ -1,4 +1,7 @@
-"""Turnover and revenue per store and day, kept current as files arrive and correct each other."""
+"""Turnover and revenue per store and day, kept current as files arrive and correct each other.
+
+Both tables only ever get appended to, so what a batch writes depends on that batch alone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +14,10 @@ from orderloom.operators.upsert import greatest_per_key
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range, by_period
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import Transaction
-from orderloom.streaming.runner import maintain_tables, upsert_into
+from orderloom.sources.store import Snapshot, Transaction
+from orderloom.streaming.runner import maintain_tables
 
-# The row that counts for each order line: the greatest, by these values in this order.
+# The rows that have counted for each order line. The one that counts now is the greatest, by these values in order.
 COUNTED_LINES = Table(
     "counted_lines",
     {
@@ -30,7 +33,7 @@ COUNTED_LINES = Table(
     division=by_id_range("order_id"),
 )
 
-# The sums are stored unrounded, so that taking a figure back leaves no remainder.
+# What each batch added to a store day or took from it. Unrounded, so that taking a figure back leaves no remainder.
 STORE_DAY_REVENUE = Table(
     "store_day_revenue",
     {"dt": "date", "store_id": "bigint", "order_count": "bigint", "turnover": EXACT, "revenue": EXACT},
@@ -44,7 +47,13 @@ def track_store_revenue(feed: DataFrame, location: str) -> DataFrame:
     amount = net_quantity() * F.col("item_price") * share_left("item_discount") * share_left("order_discount")
     lines = with_exact_numbers(sound_rows(feed)).withColumn("amount", amount)
     tables = maintain_tables(lines.select(*COUNTED_LINES.columns), location, _apply, summarize=_counting_rows)
-    return tables.read(STORE_DAY_REVENUE).withColumns({name: to_cents(F.col(name)) for name in ("turnover", "revenue")})
+    return current_revenue(tables)
+
+
+def current_revenue(tables: Snapshot) -> DataFrame:
+    """The figures of each store and day as of the last batch that the stream's tables hold."""
+    totals = _net_changes(tables.read(STORE_DAY_REVENUE)).where(F.col("order_count") > 0)
+    return totals.withColumns({name: to_cents(F.col(name)) for name in ("turnover", "revenue")})
 
 
 def _counting_rows(lines: DataFrame) -> DataFrame:
@@ -54,28 +63,19 @@ def _counting_rows(lines: DataFrame) -> DataFrame:
 def _apply(transaction: Transaction, arrived: DataFrame) -> None:
     """Work on all lines of the touched orders, because only whole orders keep the order counts additive."""
     parts = transaction.parts_holding(COUNTED_LINES, arrived)
-    before = materialize(matching(transaction.read(COUNTED_LINES, parts), arrived, ["order_id"]))
+    before = materialize(_counting_rows(matching(transaction.read(COUNTED_LINES, parts), arrived, ["order_id"])))
     after = materialize(_counting_rows(before.unionByName(arrived)))
+    taken_back = _totals(before).withColumns({name: 0 - F.col(name) for name in STORE_DAY_REVENUE.values})
     run_together(
         transaction.spark,
-        lambda: upsert_into(transaction, COUNTED_LINES, after, parts),
-        lambda: _adjust_totals(transaction, before, after),
+        lambda: transaction.append(COUNTED_LINES, after.exceptAll(before), _counting_rows),
+        lambda: transaction.append(STORE_DAY_REVENUE, _net_changes(_totals(after).union(taken_back)), _net_changes),
     )
 
 
-def _adjust_totals(transaction: Transaction, before: DataFrame, after: DataFrame) -> None:
-    """Add what some orders contribute now, less what they did before."""
-    days = before.unionByName(after).select(F.col("created_at").alias("dt"))
-    months = transaction.parts_holding(STORE_DAY_REVENUE, days)
-    taken_back = _totals(before).withColumns({name: 0 - F.col(name) for name in STORE_DAY_REVENUE.values})
-    totals = (
-        transaction.read(STORE_DAY_REVENUE, months)
-        .unionByName(taken_back)
-        .unionByName(_totals(after))
-        .groupBy(*STORE_DAY_REVENUE.key)
-        .agg(*(F.sum(name).alias(name) for name in STORE_DAY_REVENUE.values))
-    )
-    transaction.replace(STORE_DAY_REVENUE, totals.where(F.col("order_count") > 0), months)
+def _net_changes(changes: DataFrame) -> DataFrame:
+    sums = changes.groupBy(*STORE_DAY_REVENUE.key).agg(*(F.sum(name).alias(name) for name in STORE_DAY_REVENUE.values))
+    return sums.where(" OR ".join(f"{name} != 0" for name in STORE_DAY_REVENUE.values))
 
 
 def _totals(lines: DataFrame) -> DataFrame:

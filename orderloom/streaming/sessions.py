@@ -1,30 +1,35 @@
-"""Bursts of orders by one buyer, which could travel together."""
+"""Bursts of orders by one buyer, which could travel together.
+
+Both tables only ever get appended to, and a batch reads only the days that its orders and their sessions lie in.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import interval_number, minutes
 from orderloom.operators.joins import matching
 from orderloom.operators.ordered import chain_spans
-from orderloom.operators.shares import with_group_totals
-from orderloom.schema import Table, by_period
-from orderloom.session import run_concurrently
+from orderloom.schema import Table, by_day
+from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import Parts, Transaction
+from orderloom.sources.store import Snapshot, Transaction
 from orderloom.streaming.runner import maintain_tables
 
 _ORDER = {"user_id": "bigint", "order_id": "bigint", "created_at": "timestamp_ntz"}
-_BOUNDS = {"session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
-
-SESSION_ORDERS = Table("session_orders", _ORDER | _BOUNDS, key=tuple(_ORDER), division=by_period("created_at", "week"))
-
-BUYER_SESSIONS = Table(
-    "buyer_sessions",
-    {"user_id": "bigint", **_BOUNDS, "order_count": "bigint"},
-    key=("user_id", "session_start"),
-    division=by_period("session_start", "week"),
+_SESSION = {
+    "user_id": "bigint",
+    "session_start": "timestamp_ntz",
+    "session_end": "timestamp_ntz",
+    "order_count": "bigint",
+}
+
+SESSION_ORDERS = Table("session_orders", _ORDER, key=tuple(_ORDER), division=by_day("created_at"))
+
+# A session is entered with a `change` of 1 and withdrawn with -1, under every `day` that it spans.
+SESSION_CHANGES = Table(
+    "session_changes", {**_SESSION, "day": "date", "change": "bigint"}, key=(*_SESSION, "day"), division=by_day("day")
 )
 
 
@@ -35,38 +40,46 @@ def track_buyer_sessions(feed: DataFrame, location: str, max_gap_minutes: int =
     would give a buyer to one task, so each batch instead reopens just the sessions near its orders.
     """
     apply = partial(_apply, max_gap_minutes=max_gap_minutes)
-    return maintain_tables(feed.select(*_ORDER).dropna(), location, apply, DataFrame.distinct).read(BUYER_SESSIONS)
+    return current_sessions(maintain_tables(feed.select(*_ORDER).dropna(), location, apply, DataFrame.distinct))
 
 
-def _apply(transaction: Transaction, arrived: DataFrame, max_gap_minutes: int) -> None:
-    gap, time, session = minutes(max_gap_minutes), F.col("created_at"), list(BUYER_SESSIONS.key)
+def current_sessions(tables: Snapshot) -> DataFrame:
+    """The sessions as of the last batch that the stream's tables hold."""
+    on_first_day = tables.read(SESSION_CHANGES).where(F.col("day") == F.col("session_start").cast("date"))
+    return _net_changes(on_first_day).select(*_SESSION)
 
-    # An order within the gap of a new one lies in the same interval of that length, or in a neighbouring one.
-    cell = interval_number(time, max_gap_minutes)
-    cells = arrived.select("user_id", F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
-    reach = arrived.select(time - gap, time + gap)
-    nearby = transaction.read(SESSION_ORDERS, _weeks(transaction, reach)).withColumn("cell", cell)
-    reopened = materialize(matching(nearby, cells, cells.columns).select("user_id", *_BOUNDS).distinct())
 
-    weeks = _weeks(transaction, reach.union(reopened.select(*_BOUNDS)))
-    earlier = transaction.read(SESSION_ORDERS, weeks).join(reopened, session, "left_semi").select(*_ORDER)
-    chained = chain_spans(earlier.union(arrived).distinct(), ["user_id"], "created_at", "created_at", gap, "order_id")
-    orders = with_group_totals(
-        chained.withColumnRenamed("chain_start", "session_start"),
-        session,
-        F.max(time).alias("session_end"),
-        F.count_distinct("order_id").alias("order_count"),
-    )
+def _net_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*SESSION_CHANGES.key).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
-    def rewrite(table: Table) -> None:
-        untouched = transaction.read(table, weeks).join(reopened, session, "left_anti")
-        transaction.replace(table, untouched.unionByName(orders.select(*table.columns).distinct()), weeks)
 
-    run_concurrently(transaction.spark, rewrite, [SESSION_ORDERS, BUYER_SESSIONS])
+def _apply(transaction: Transaction, arrived: DataFrame, max_gap_minutes: int) -> None:
+    gap, time, start, end = minutes(max_gap_minutes), F.col("created_at"), F.col("session_start"), F.col("session_end")
+
+    def days(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(first.cast("date"), last.cast("date")))
+
+    # Time is cut into cells as long as the gap. A buyer's orders within one cell belong to one session.
+    def cells(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(interval_number(first, max_gap_minutes), interval_number(last, max_gap_minutes)))
 
+    def read_days(table: Table, column: str, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        return transaction.read(table, transaction.parts_holding(table, rows.select(days(first, last).alias(column))))
 
-def _weeks(transaction: Transaction, spans: DataFrame) -> Parts:
-    """The weekly parts that spans of time, given as two columns, reach into."""
-    days = F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))
-    times = spans.toDF("first", "last").select(F.explode(days).alias("created_at"))
-    return transaction.parts_holding(SESSION_ORDERS, times)
+    nearby = _net_changes(read_days(SESSION_CHANGES, "day", arrived, time - gap, time + gap)).select(*_SESSION)
+    reached = arrived.withColumn("cell", cells(time - gap, time + gap))
+    reopened = matching(nearby.distinct().withColumn("cell", cells(start, end)), reached, ["user_id", "cell"])
+    reopened = materialize(reopened.select(*_SESSION).distinct())
+
+    stored = read_days(SESSION_ORDERS, "created_at", reopened, start, end).withColumn("cell", cells(time, time))
+    earlier = matching(stored, reopened.withColumn("cell", cells(start, end)), ["user_id", "cell"]).select(*_ORDER)
+    earlier = materialize(earlier)
+    chained = chain_spans(earlier.union(arrived).distinct(), ["user_id"], "created_at", "created_at", gap, "order_id")
+    sessions = chained.groupBy("user_id", "chain_start").agg(F.max(time), F.count_distinct("order_id"))
+    changes = reopened.withColumn("change", F.lit(-1)).union(sessions.withColumn("change", F.lit(1)))
+    changes = _net_changes(changes.withColumn("day", days(start, end)))
+    run_together(
+        transaction.spark,
+        lambda: transaction.append(SESSION_ORDERS, arrived.subtract(earlier)),
+        lambda: transaction.append(SESSION_CHANGES, changes, _net_changes),
+    )

@@ -1,34 +1,15 @@
-"""One current status per order."""
+"""One current status per order.
+
+Spark's state store sums up what each file says about each order, and a batch appends just the sums that it changed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import matching
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range
-from orderloom.session import run_together
-from orderloom.sources.store import Transaction
-from orderloom.streaming.runner import maintain_tables, upsert_into
-
-# What each file has said about each order. One file's rows may come in several batches, so they are kept.
-SIGHTINGS = Table(
-    "sightings",
-    {"order_id": "bigint", **VERSION_COLUMNS, "item_id": "bigint", "driver_id": "bigint", "stage": "int"},
-    division=by_id_range("order_id"),
-)
-
-ORDER_STATUS = Table(
-    "order_status",
-    {
-        "order_id": "bigint",
-        "file_name": "string",
-        "status": "string",
-        "item_count": "bigint",
-        "driver_count": "bigint",
-        "file_count": "bigint",
-    },
-    key=("order_id",),
-    division=by_id_range("order_id"),
-)
+from orderloom.sources.store import Snapshot, Transaction
+from orderloom.streaming.distinct import distinct_counts
+from orderloom.streaming.runner import maintain_tables
 
 # The stages after 'created', each with the time that shows it. The last one that some row shows is the status.
 STAGE_TIMES = {
@@ -38,31 +19,39 @@ STAGE_TIMES = {
     "canceled": "canceled_at",
 }
 
+# One file's rows may come in several batches. Its counts only rise, so the greatest ones of a key are current.
+ORDER_VERSIONS = Table(
+    "order_versions",
+    {
+        "order_id": "bigint",
+        **VERSION_COLUMNS,
+        **dict.fromkeys(("item_count", "driver_count", "created", *STAGE_TIMES), "bigint"),
+    },
+    key=("order_id", *VERSION_COLUMNS),
+    division=by_id_range("order_id"),
+)
+
 
 def track_order_status(feed: DataFrame, location: str) -> DataFrame:
     """Keep each order's status, items and couriers as its latest file shows them, and count the files it was in."""
-    shown = (F.when(F.col(time).isNotNull(), stage) for stage, time in enumerate(STAGE_TIMES.values(), start=1))
-    rows = feed.dropna(subset="order_id").withColumn("stage", F.greatest(F.lit(0), *shown))
-    return maintain_tables(rows.select(*SIGHTINGS.columns), location, _apply, DataFrame.distinct).read(ORDER_STATUS)
+    shown = {stage: F.when(F.col(time).isNotNull(), 1) for stage, time in STAGE_TIMES.items()}
+    counted = {"item_count": F.col("item_id"), "driver_count": F.col("driver_id"), "created": F.lit(1), **shown}
+    versions = distinct_counts(feed.dropna(subset="order_id"), ORDER_VERSIONS.key, counted)
+
+    def append_changes(transaction: Transaction, changed: DataFrame) -> None:
+        transaction.append(ORDER_VERSIONS, changed, _current_counts)
+
+    return current_statuses(maintain_tables(versions, location, append_changes))
 
 
-def _apply(transaction: Transaction, arrived: DataFrame) -> None:
-    parts = transaction.parts_holding(ORDER_STATUS, arrived)
-    earlier = matching(transaction.read(SIGHTINGS, parts), arrived, ["order_id"])
-    run_together(
-        transaction.spark,
-        lambda: upsert_into(transaction, ORDER_STATUS, _statuses(earlier.unionByName(arrived)), parts),
-        lambda: transaction.append(SIGHTINGS, arrived),
-    )
+def current_statuses(tables: Snapshot) -> DataFrame:
+    """Each order's status as of the last batch that the stream's tables hold."""
+    status = F.coalesce(*(F.when(F.col(stage) > 0, stage) for stage in reversed(STAGE_TIMES)), F.lit("created"))
+    latest = F.max(F.struct(*VERSION_COLUMNS, status.alias("status"), "item_count", "driver_count"))
+    orders = _current_counts(tables.read(ORDER_VERSIONS)).groupBy("order_id")
+    statuses = orders.agg(latest.alias("latest"), F.count_distinct("file_name").alias("file_count"))
+    return statuses.select("order_id", "latest.*", "file_count").drop("landed_at")
 
 
-def _statuses(sightings: DataFrame) -> DataFrame:
-    versions = sightings.groupBy("order_id", *VERSION_COLUMNS).agg(
-        F.get(F.lit(["created", *STAGE_TIMES]), F.max("stage")).alias("status"),
-        F.count_distinct("item_id").alias("item_count"),
-        F.count_distinct("driver_id").alias("driver_count"),
-    )
-    orders = versions.groupBy("order_id").agg(
-        F.max(F.struct(*versions.columns)).alias("latest"), F.count_distinct("file_name").alias("file_count")
-    )
-    return orders.select("latest.*", "file_count")
+def _current_counts(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*ORDER_VERSIONS.key).agg(*(F.max(name).alias(name) for name in ORDER_VERSIONS.values))

@@ -8,7 +8,7 @@ import pytest
 from orderloom.session import build_session, session_settings
 from orderloom.sources.tables import Site
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_declared_types, assert_matches_sql, write_tables
 
 # These plan small inputs as large ones are planned, with many partitions and no broadcast, and far from UTC.
 CLUSTER_SETTINGS = {
@@ -72,7 +72,9 @@ def comparisons(request, spark, samples, awkward_dir, empty_dir, specified_queri
     def compare(name: str) -> None:
         session, (query, statement) = spark.newSession(), specified_queries[name]
         with session_settings(session, CLUSTER_SETTINGS if data_dir == awkward_dir else {}):
-            assert_matches_sql(query(session, data_dir), data_dir, statement)
+            result = query(session, data_dir)
+            assert_matches_sql(result, data_dir, statement)
+            assert_declared_types(name, result)
 
     selected = [test for test in request.session.items if test.parent is request.node]
     cases = [test.callspec.params for test in selected if "comparisons" in test.fixturenames]

@@ -48,6 +48,22 @@ DEFAULTS = {
     "landed_at": "2025-03-04 00:00",
 }
 
+# The statement that gives each table as a load leaves it.
+LOAD_STATEMENTS = {
+    schema.USERS: "upsert_users",
+    schema.COURIERS: "upsert_drivers",
+    schema.STORES: "upsert_stores",
+    schema.PAYMENT_TYPES: "extend_payment_types",
+    schema.CATEGORIES: "extend_item_categories",
+    schema.ORDERS: "upsert_orders",
+    schema.ITEMS: "upsert_items",
+    schema.LINES: "upsert_order_lines",
+    schema.DELIVERIES: "upsert_deliveries",
+}
+
+# The columns and types that readers of each query's result rely on.
+RESULT_TYPES = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").read_text().splitlines())
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -131,6 +147,10 @@ def _same(a, b) -> bool:
     return a == b
 
 
+def assert_declared_types(name: str, result: DataFrame) -> None:
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_TYPES[name]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
     """The same column names and the same rows: doubles to nine digits, everything else exactly."""
     relation = _relation(data_dir, statement, {})

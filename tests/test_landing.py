@@ -5,8 +5,10 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from orderloom.schema import FEED
-from orderloom.sources.landing import list_landing, read_files, stream_files, unconverted_counts
+from orderloom.schema import FEED, LISTING
+from orderloom.sources.archive import archive_new_files, stream_archive
+from orderloom.sources.frames import small_frame
+from orderloom.sources.landing import Landing, list_landing, names_in_order, read_files, unconverted_counts
 from orderloom.streaming.runner import drain
 from tests.support import at, day, land, rows_of
 
@@ -25,18 +27,34 @@ def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
 
 def test_names_are_taken_literally(spark, tmp_path):
     names = ["a (1)+%20.parquet", "b[0]*.parquet", "заказы {1,2}.parquet"]
+    names = [".h i+%20.parquet", "_h[0].parquet", *names]
     for name in [*names, "b0x.parquet"]:
         land(str(tmp_path), name, "2025-03-01", [{}])
     assert rows_of(read_files(spark, str(tmp_path), names).rows, "file_name") == [(name,) for name in names]
 
 
-def test_a_stream_reads_each_file_once_whatever_its_name(spark, tmp_path):
-    names, landing, seen = ["a (1)+%20.parquet", "b[0].parquet", "c.parquet"], str(tmp_path / "in [1]"), []
-    for name in [*names, "d.parquet.tmp", "folder.parquet/part-0.parquet"]:
-        land(landing, name, "2025-03-01", [{}])
-    writer = stream_files(spark, landing).writeStream.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
+def test_a_stream_reads_each_file_once_whatever_its_name_and_types(spark, tmp_path):
+    names, landing, archive = ["_a.parquet", "a (1)+%20.parquet", "b[0].parquet"], tmp_path / "in [1]", tmp_path / "[2]"
+    for name in [*names, "d.parquet.tmp", "folder.parquet/000000_0"]:
+        land(str(landing), name, "2025-03-01", [{}])
+    (landing / "text.parquet").touch()
+    assert archive_new_files(spark, str(landing), str(archive)) == ["text.parquet"]
+    land(str(landing), "text.parquet", "2025-03-01", pa.table({"order_id": ["1"]}))
+    assert archive_new_files(spark, str(landing), str(archive)) == []
+
+    seen = []
+    writer = stream_archive(spark, str(archive)).writeStream.foreachBatch(lambda rows, _: seen.extend(rows.collect()))
     drain(spark, writer, str(tmp_path))
-    assert sorted(row.file_name for row in seen) == [*names, "folder.parquet"]
+    expected = [(name, 1) for name in (*names, "folder.parquet", "text.parquet")]
+    assert sorted((row.file_name, row.order_id) for row in seen) == expected
+
+
+def test_a_given_listing_orders_files_to_the_microsecond(spark, tmp_path):
+    for name in "abc":
+        land(str(tmp_path), name, "2025-03-01", [{}])
+    times = [("b", at("2025-03-01 00:00:00.000900")), ("c", at("2025-03-01 00:00:00.000100"))]
+    landing = Landing(str(tmp_path), small_frame(spark, LISTING.columns, times))
+    assert names_in_order(list_landing(spark, landing)) == ["c", "b", "a"]
 
 
 def test_a_folder_of_parts_is_one_file(spark, tmp_path):
@@ -46,9 +64,10 @@ def test_a_folder_of_parts_is_one_file(spark, tmp_path):
     assert rows_of(rows, "file_name", "order_id") == [("big drop.parquet", 1), ("big drop.parquet", 2)]
 
 
-def test_a_restored_file_states_its_own_landing_time(spark, tmp_path):
+def test_a_file_states_its_own_landing_time_only_if_it_is_trusted_to(spark, tmp_path):
     land(str(tmp_path), "a.parquet", "2025-03-01", pa.table({"order_id": [1], "landed_at": [at("2024-01-01")]}))
-    assert rows_of(read_files(spark, str(tmp_path), ["a.parquet"]).rows, "landed_at") == [(at("2024-01-01"),)]
+    for landing, time in [(str(tmp_path), "2025-03-01"), (Landing(str(tmp_path), stated_times=True), "2024-01-01")]:
+        assert rows_of(read_files(spark, landing, ["a.parquet"]).rows, "landed_at") == [(at(time),)]
 
 
 def test_times_with_a_zone_are_read_as_utc_in_any_session(spark, tmp_path, as_on_a_cluster):

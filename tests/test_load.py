@@ -1,5 +1,6 @@
 """The loader, as a batch and as a stream, on real files."""
 
+import pyarrow as pa
 import pytest
 
 from orderloom import schema
@@ -8,26 +9,16 @@ from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.ingest.report import FileReport, TableReport
 from orderloom.ingest.steps import upsert_stores
-from orderloom.plans.load import load_new_files
+from orderloom.plans.load import load_new_files, set_part_size
+from orderloom.plans.repair import reload_changed_files, retract_files
+from orderloom.plans.wide_files import WideFile, write_wide_file
 from orderloom.sources.lock import AlreadyRunning, run_lock
 from orderloom.sources.store import Snapshot
-from orderloom.sources.tables import open_warehouse
+from orderloom.sources.tables import Site, ledger_snapshot, open_warehouse, warehouse_snapshot
 from orderloom.sqlspec import read_sql
 from orderloom.streaming.load import stream_new_files
 from tests.awkward import FILES, awkward_site, land_awkward_files
-from tests.support import assert_matches_sql, day, land, rows_of
-
-EXPECTED_TABLES = {
-    schema.USERS: "upsert_users",
-    schema.COURIERS: "upsert_drivers",
-    schema.STORES: "upsert_stores",
-    schema.PAYMENT_TYPES: "extend_payment_types",
-    schema.CATEGORIES: "extend_item_categories",
-    schema.ORDERS: "upsert_orders",
-    schema.ITEMS: "upsert_items",
-    schema.LINES: "upsert_order_lines",
-    schema.DELIVERIES: "upsert_deliveries",
-}
+from tests.support import LOAD_STATEMENTS, assert_matches_sql, day, land, rows_of, to_arrow, write_tables
 
 
 class Stopped(Exception):
@@ -44,7 +35,7 @@ def load(spark, site, **options):
 
 
 def stream(spark, site, **options):
-    stream_new_files(spark, site.landing, site.warehouse, site.ledger, **options)
+    return stream_new_files(spark, site.landing, site.warehouse, site.ledger, **options)
 
 
 def stored(spark, site, table, *columns):
@@ -64,7 +55,7 @@ def test_a_stopped_load_ends_like_an_undisturbed_one(spark, awkward_dir, tmp_pat
 
     report = load(spark, site)
     warehouse = open_warehouse(spark, site.warehouse)
-    for table, statement in EXPECTED_TABLES.items():
+    for table, statement in LOAD_STATEMENTS.items():
         assert_matches_sql(warehouse[table], awkward_dir, read_sql(statement))
     refused = Snapshot(spark, site.warehouse).read(QUARANTINE)
     refused = refused.select("file_name", "order_id", "item_id", "driver_id", "reasons")
@@ -77,7 +68,7 @@ def test_a_stopped_load_ends_like_an_undisturbed_one(spark, awkward_dir, tmp_pat
 
 
 def test_later_loads_correct_rows_and_rewrite_only_their_parts(spark, site, tmp_path):
-    far_away = 2**30
+    far_away = 5 * schema.PartSize().ids_per_range
     first = [{"paid_at": "2025-03-03"}, {"order_id": far_away, "item_replaced_id": 2}, {"order_id": 2 * far_away}]
     land(site.landing, "1.parquet", "2025-03-04", first)
     report = load(spark, site)
@@ -93,7 +84,7 @@ def test_later_loads_correct_rows_and_rewrite_only_their_parts(spark, site, tmp_
     assert stored(spark, site, schema.ORDERS, "order_id", "paid_at", "payment_type_id")[0] == (1, None, 2)
     after = Snapshot(spark, site.warehouse)
     assert after.parts_changed_since(schema.ORDERS, before) == {"0"}
-    assert after.parts_changed_since(schema.LINES, before) == {"0", "64"}
+    assert after.parts_changed_since(schema.LINES, before) == {"0", "5"}
 
     idle = load(spark, site)
     assert (idle.files, idle.warehouse_version) == ([], after.version)
@@ -126,15 +117,117 @@ def test_a_strict_load_stops_at_the_first_bad_file_and_starts_there_again(spark,
     assert again.warehouse_version == report.warehouse_version
 
 
-def test_a_file_that_cannot_be_read_waits_while_the_others_are_loaded(spark, site, tmp_path, caplog):
-    land(site.landing, "good.parquet", "2025-03-01", [{}])
-    land(site.landing, "_hidden.parquet", "2025-03-01", [{"order_id": 2}])
-    # A deliberately corrupted file, made up for the test.
+def test_batch_and_stream_load_every_readable_file_and_record_no_other(spark, site, tmp_path):
+    names = ["a.parquet", "big.parquet/000000_0", "_a.parquet", ".a.parquet", "_parts.parquet/one"]
+    for order, name in enumerate(names):
+        land(site.landing, name, "2025-03-01", [{"order_id": order}])
+    as_text = pa.schema(dict.fromkeys(schema.FEED.columns, pa.string()))
+    land(site.landing, "text.parquet", "2025-03-02", to_arrow(schema.FEED.columns, [{"order_id": 5}]).cast(as_text))
+    land(site.landing, "no rows.parquet", "2025-03-01", [])
+    # Deliberately corrupted files, made up for the test.
     (tmp_path / "landing" / "cut off.parquet").write_text("PAR1")
-    assert load(spark, site).failed_files == ["cut off.parquet"]
-    assert stored(spark, site, schema.ORDERS, "order_id") == [(1,)]
-    assert stored(spark, site, schema.LEDGER, "file_name") == [("good.parquet",)]
-    assert "skipping _hidden.parquet" in caplog.text
+    (tmp_path / "landing" / "zero.parquet").touch()
+
+    streamed, failed = Site.under(str(tmp_path / "streamed"))._replace(landing=site.landing), ["cut off", "zero"]
+    assert sorted(load(spark, site).failed_files) == stream(spark, streamed) == [f"{name}.parquet" for name in failed]
+    loaded = [*(name.partition("/")[0] for name in names), "text.parquet"]
+    assert stored(spark, site, schema.ORDERS, "order_id", "file_name") == list(enumerate(loaded))
+    for each in (site, streamed):
+        assert stored(spark, each, schema.LEDGER, "file_name") == sorted(zip([*loaded, "no rows.parquet"]))
+    for table in schema.WAREHOUSE_TABLES:
+        assert stored(spark, streamed, table) == stored(spark, site, table)
+
+    land(site.landing, "zero.parquet", "2025-03-03", [{"order_id": 6}])
+    assert stream(spark, streamed) == ["cut off.parquet"]
+    assert len(stored(spark, streamed, schema.ORDERS)) == 7
+
+
+def test_a_load_of_one_row_rewrites_one_part_of_a_table_and_no_dictionary(spark, site):
+    set_part_size(spark, site.warehouse, schema.PartSize(ids_per_range=10))
+    land(site.landing, "1.parquet", "2025-03-04", [{"order_id": n, "user_id": n} for n in range(200)])
+    load(spark, site)
+
+    def rewritten_by(name, landed_at):
+        before = Snapshot(spark, site.warehouse)
+        land(site.landing, name, landed_at, [{"order_id": 55, "user_id": 77, "item_quantity": 2}])
+        after = Snapshot(spark, site.warehouse, load(spark, site).warehouse_version)
+        changed = {table.name: after.parts_changed_since(table, before) for table in schema.WAREHOUSE_TABLES}
+        return {table: parts for table, parts in changed.items() if parts != set()}
+
+    by_order = dict.fromkeys(["wh_orders", "wh_order_to_item", "wh_delivery"], {"5"})
+    others = {"wh_users": {"7"}, **dict.fromkeys(["wh_driver", "wh_store", "wh_items"], {"0"})}
+    assert rewritten_by("2.parquet", "2025-03-05") == by_order | others
+    assert rewritten_by("older.parquet", "2025-03-01") == {}
+
+
+def test_a_failure_in_the_last_group_keeps_the_earlier_groups(spark, site):
+    rows = [{"payment_type": "z", "item_replaced_id": 3}, {"user_id": None}, {"payment_type": "a", "item_id": 3}]
+    for number, row in enumerate(rows):
+        land(site.landing, f"{number}.parquet", "2025-03-01", [row | {"order_id": number}])
+
+    def stop_once_a_group_is_recorded(committed):
+        if stored(spark, site, schema.LEDGER):
+            stop_after_orders(committed)
+
+    with pytest.raises(Stopped):
+        load(spark, site, files_per_group=2, progress=stop_once_a_group_is_recorded)
+    assert stored(spark, site, schema.LEDGER, "file_name") == [("0.parquet",), ("1.parquet",)]
+    assert [file.file_name for file in load(spark, site, files_per_group=2).files] == ["2.parquet"]
+    assert stored(spark, site, schema.PAYMENT_TYPES) == [(1, "a"), (2, "z")]
+    assert stored(spark, site, schema.LINES, "order_id") == [(0,), (2,)]
+    assert len(stored(spark, site, QUARANTINE)) == 1
+
+
+def test_a_rewritten_file_is_loaded_again_without_undoing_a_later_one(spark, site, tmp_path):
+    recorded = [{"file_name": f"{name}.parquet", "processed_at": f"2025-03-0{n}"} for name, n in (("a", 2), ("b", 9))]
+    adopted = write_tables(tmp_path / "tables", {schema.USERS: [{}, {"user_id": 2}], schema.LEDGER: recorded})
+    warehouse_snapshot(spark, adopted).branch(site.warehouse)
+    ledger_snapshot(spark, adopted).branch(site.ledger)
+    rewritten = [{"user_phone": "+0 111"}, {"user_id": 2, "user_phone": "+0 222"}, {"user_id": None}]
+    land(site.landing, "b.parquet", "2025-03-06", [{"user_id": 2}])
+    land(site.landing, "new.parquet", "2025-03-07", [{"user_id": 3}])
+
+    def reload(landed_at):
+        land(site.landing, "a.parquet", landed_at, rewritten)
+        return rows_of(reload_changed_files(spark, *site[:3]).where("table_name = 'wh_users'"))
+
+    assert reload("2025-03-05") == [("wh_users", "1", "update", "user_phone")]
+    version = Snapshot(spark, site.warehouse).version
+    assert reload("2025-03-05") == [] and Snapshot(spark, site.warehouse).version == version
+    assert reload("2099-01-01") == [("wh_users", "2", "update", "user_phone")]
+    assert len(stored(spark, site, QUARANTINE)) == 1 and len(stored(spark, site, schema.LEDGER)) == 2
+
+
+def test_a_retraction_restores_what_the_file_overwrote_and_keeps_what_later_files_brought(spark, site):
+    files = {
+        "1.parquet": [{"user_phone": "+0 111"}],
+        "wrong.parquet": [{"user_phone": "+0 999"}, {"order_id": 2, "item_id": 7, "payment_type": "bonus"}],
+        "3.parquet": [{"order_id": 3, "user_id": 3}, {"order_id": 4, "user_id": 3, "item_replaced_id": 7}],
+    }
+    for number, (name, rows) in enumerate(files.items(), 1):
+        land(site.landing, name, f"2025-03-0{number}", rows)
+        load(spark, site)
+    assert rows_of(retract_files(spark, *site[:3], ["wrong.parquet"])) == [
+        ("wh_delivery", "1:2", "delete", None),
+        ("wh_items", "7", "delete", None),
+        ("wh_order_to_item", "2:7", "delete", None),
+        ("wh_order_to_item", "4:1", "delete", None),
+        ("wh_orders", "2", "delete", None),
+        ("wh_users", "1", "update", "user_phone"),
+    ]
+    assert stored(spark, site, schema.USERS, "user_id", "user_phone") == [(1, "+0 111"), (3, "+0 100")]
+    assert stored(spark, site, schema.PAYMENT_TYPES) == [(1, "card"), (2, "bonus")]
+    assert rows_of(retract_files(spark, *site[:3], ["wrong.parquet"])) == load(spark, site).files == []
+
+
+def test_a_rebuilt_wide_file_loads_into_the_same_tables_and_is_written_once(spark, site, tmp_path):
+    rows = {table: [{}] for table in schema.WAREHOUSE_TABLES}
+    tables = write_tables(tmp_path / "tables", rows | {schema.LINES: [{}, {"order_id": 9}]})
+    written = [write_wide_file(spark, tables, site.landing) for _ in range(2)]
+    assert written == [WideFile("orders-version-0.parquet", lines_left_out=1, deliveries_left_out=0)] * 2
+    assert load(spark, site).files == [FileReport("orders-version-0.parquet", 1, 1, 0, "loaded")]
+    original, copy = open_warehouse(spark, tables), open_warehouse(spark, site.warehouse)
+    assert all(rows_of(copy[table]) == rows_of(original[table])[:1] for table in rows)
 
 
 def test_a_step_previews_even_the_first_load_and_changes_nothing(spark, site, tmp_path):
@@ -160,9 +253,9 @@ def test_a_stream_ends_like_the_batch_load_although_old_files_come_last(spark, a
 
     warehouse = open_warehouse(spark, site.warehouse)
     for table in (schema.USERS, schema.COURIERS, schema.STORES, schema.LINES, schema.DELIVERIES):
-        assert_matches_sql(warehouse[table], awkward_dir, read_sql(EXPECTED_TABLES[table]))
+        assert_matches_sql(warehouse[table], awkward_dir, read_sql(LOAD_STATEMENTS[table]))
     for table, dictionary in ((schema.ORDERS, schema.PAYMENT_TYPES), (schema.ITEMS, schema.CATEGORIES)):
-        [id_column], rows, names = dictionary.key, *(read_sql(EXPECTED_TABLES[t]) for t in (table, dictionary))
+        [id_column], rows, names = dictionary.key, *(read_sql(LOAD_STATEMENTS[t]) for t in (table, dictionary))
         assert_matches_sql(
             warehouse[table].join(warehouse[dictionary], id_column, "left").drop(id_column),
             awkward_dir,

@@ -171,3 +171,9 @@ def test_a_refresh_builds_the_marts_before_it_complains_of_an_unreadable_file(sp
     with pytest.raises(OSError, match="2.parquet"):
         refresh(spark, site)
     assert rows_of(Snapshot(spark, site.orders_mart).read(ORDERS_MART), "turnover") == [(100,)]
+
+
+@pytest.mark.parametrize("write", [marts.rebuild_orders_mart, marts.rebuild_items_mart, marts.update_orders_mart])
+def test_two_writers_of_a_mart_do_not_run_at_once(spark, empty_dir, tmp_path, write):
+    with run_lock(spark, str(tmp_path), "write"), pytest.raises(AlreadyRunning):
+        write(spark, empty_dir, str(tmp_path))

@@ -6,18 +6,20 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom import schema
 from orderloom.models.cancellations import predict_cancellations
 from orderloom.models.categories import classify_item_category
 from orderloom.models.delivery_time import predict_delivery_minutes
 from orderloom.models.demand import forecast_store_orders
-from orderloom.models.recommendations import recommend_items
+from orderloom.models.recommendations import buyer_factors, recommend_items
 from orderloom.models.segments import segment_buyers
 from orderloom.models.uplift import estimate_discount_uplift
+from orderloom.sources.frames import small_frame
 from orderloom.sqlspec import read_sql
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, at, rows_of, run_sql, write_tables
+from tests.support import RESULT_TYPES, assert_declared_types, assert_matches_sql, at, rows_of, run_sql, write_tables
 
 MODELS = [
     predict_cancellations,
@@ -112,6 +114,15 @@ def test_recommendations_beat_bestsellers(spark, large, record_property):
     assert personal > popular
 
 
+def test_buyers_whose_32_bit_hashes_collide_keep_their_own_factors(spark):
+    ids = spark.range(300_000).select(F.xxhash64("id").alias("id"))
+    _, one, other = ids.groupBy(F.hash("id")).agg(F.min("id"), F.max("id")).where("`min(id)` < `max(id)`").first()
+    columns = {"user_id": "bigint", "item_id": "bigint", "weight": "double"}
+    factors = rows_of(buyer_factors(small_frame(spark, columns, [(one, one, 1.0), (other, other, 1.0)])))
+    vectors = np.array([row[1:] for row in factors])
+    assert vectors @ vectors.T == pytest.approx(np.eye(2), abs=1e-6)
+
+
 def test_new_titles_get_the_feed_s_category(spark, sample, record_property):
     [[titles, accuracy]] = run_sql(
         sample,
@@ -205,7 +216,10 @@ def test_every_buyer_gets_ten_new_items_or_all_that_are_left(spark, awkward_dir,
 
 @pytest.mark.parametrize("model", MODELS)
 def test_empty_tables_give_no_rows(spark, empty_dir, model):
-    assert model(spark, empty_dir).collect() == []
+    result = model(spark, empty_dir)
+    assert result.collect() == []
+    if model.__name__ in RESULT_TYPES:
+        assert_declared_types(model.__name__, result)
 
 
 @pytest.mark.parametrize(("model", "row_count"), list(zip(MODELS, [1, 1, 14, 2, 0, 1, 1])))

@@ -11,8 +11,13 @@ from orderloom.marts.orders import compute_orders_mart
 from orderloom.operators.joins import matching, not_matching
 from orderloom.operators.ordered import chain_spans
 from orderloom.operators.upsert import greatest_per_key
+from orderloom.plans.marts import orders_of_store_days
+from orderloom.quality.feed import feed_key_conflicts, file_row_counts
+from orderloom.quality.repeats import resent_files
 from orderloom.session import session_settings
-from orderloom.sources.tables import open_warehouse, read_feed
+from orderloom.sources.frames import small_frame
+from orderloom.sources.tables import open_warehouse, read_feed, warehouse_snapshot
+from tests.support import day
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -44,6 +49,20 @@ def test_versions_of_a_key_are_reduced_before_their_only_shuffle(spark, awkward_
     assert "partial_max" in before_shuffle
 
 
+def test_a_mart_update_scans_only_the_orders_of_its_dates(spark, awkward_dir, plan_of):
+    days = small_frame(spark, {"dt": "date", "store_id": "bigint"}, [(day("2025-02-01"), 1), (day("2025-02-03"), 2)])
+    orders = orders_of_store_days(warehouse_snapshot(spark, awkward_dir), days)
+    [filters] = re.findall("PushedFilters: (.*)", plan_of(orders))
+    assert "GreaterThanOrEqual(created_at,2025-02-01), LessThanOrEqual(created_at,2025-02-03)" in filters
+
+
+@pytest.mark.parametrize("check", [file_row_counts, feed_key_conflicts, resent_files])
+def test_a_feed_check_neither_multiplies_rows_nor_shuffles_or_sorts_wide_ones(spark, awkward_dir, plan_of, check):
+    plan = plan_of(check(spark, awkward_dir))
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput (.*)", plan)
+    assert "Expand" not in plan and moved and not any("address_text" in columns for columns in moved)
+
+
 def rows_per_task(result):
     return Counter(result.select(F.spark_partition_id(), "id").toArrow()[0].to_pylist()).values()
 

@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import schema
+from orderloom.plans.load import load_new_files
 from orderloom.quality.audit import audit_warehouse
 from orderloom.quality.constraints import ConstraintViolation, check_written
+from orderloom.quality.feed import file_row_counts
+from orderloom.quality.loaded import MISSING_KEYS, verify_loaded_files
 from orderloom.quality.losses import dropped_order_lines, quarantine_impact
 from orderloom.quality.orders import confirm_twins
 from orderloom.quality.repeats import resent_files, spelling_variants
+from orderloom.reports.history import attribute_history
 from orderloom.sources.frames import small_frame
 from orderloom.sources.store import Snapshot, Transaction
 from orderloom.sources.tables import open_warehouse
-from tests.support import at, rows_of, write_tables
+from tests.support import at, land, rows_of, write_tables
 
 SOUND = {table: [{}] for table in schema.WAREHOUSE_TABLES}
 LATER = {"file_name": "b.parquet", "landed_at": "2025-03-05"}
@@ -72,6 +76,41 @@ def test_lines_that_a_load_leaves_missing_stale_or_superfluous(spark, tmp_path):
     assert rows_of(dropped_order_lines(spark, data_dir), "item_id", "last_file") == [(4, "a.parquet"), (5, None)]
 
 
+def test_the_checks_agree_with_what_a_real_load_stores(spark, site, tmp_path):
+    held_back, refused = {"item_replaced_id": 99}, {"store_address": "no city", "user_phone": "+0 999"}
+    first = [{"user_phone": "+0 9"}, {"item_id": 2}, {"item_id": 3} | held_back]
+    second = [{"user_phone": "+0 1"}, refused, {"item_id": 4} | held_back, {"item_id": 4} | refused]
+    land(site.landing, "a.parquet", "2025-03-04", first)
+    land(site.landing, "b.parquet", "2025-03-04", second)
+    root = str(tmp_path)
+    assert rows_of(quarantine_impact(spark, root), "item_id", "outcome") == [(1, "covered"), (4, "missing")]
+    dropped = rows_of(dropped_order_lines(spark, root))
+
+    load_new_files(spark, *site[:3])
+    warehouse = open_warehouse(spark, root)
+    assert rows_of(warehouse.lines, "item_id") == [(1,), (2,)]
+    assert rows_of(dropped_order_lines(spark, root)) == dropped == [(1, 2, "a.parquet", "b.parquet")]
+    history = dict(rows_of(attribute_history(spark, root), "attribute", "value"))
+    assert [(history["user_phone"],)] == rows_of(warehouse.users, "user_phone")
+    assert [(history["store_address"],)] == rows_of(warehouse.stores, "store_address")
+
+
+def test_files_that_the_loader_ignores_are_counted_but_make_no_other_file_a_copy(spark, site, tmp_path):
+    for name, landed_at in [("a.parquet.tmp", "2025-03-01"), ("C.PARQUET", "2025-03-01"), ("a.parquet", "2025-03-02")]:
+        land(site.landing, name, landed_at, [{}])
+    (tmp_path / "landing" / "_SUCCESS").touch()
+    counts = dict(rows_of(file_row_counts(spark, str(tmp_path)), "file_name", "row_count"))
+    assert counts == {"a.parquet.tmp": 1, "C.PARQUET": 1, "a.parquet": 1, "_SUCCESS": 0}
+    assert rows_of(resent_files(spark, str(tmp_path))) == [("a.parquet", 1, 1, False)]
+
+
+def test_keys_that_a_loaded_file_has_and_the_warehouse_lacks_go_to_a_side_table(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", SOUND | {schema.FEED: [{}, {"driver_id": 2}], schema.LEDGER: [{}]})
+    verify_loaded_files(spark, tables, str(tmp_path / "findings"))
+    missing = rows_of(Snapshot(spark, str(tmp_path / "findings")).read(MISSING_KEYS))
+    assert missing == [("a.parquet", "wh_delivery", "2:1"), ("a.parquet", "wh_driver", "2")]
+
+
 def test_a_copy_of_a_file_and_other_spellings_of_a_name_are_found(spark, tmp_path):
     composed, decomposed = "на сч\u0451т", "на сче\u0308т"
     rows = [{"payment_type": name} for name in (composed, composed, decomposed, " НА  СЧЁТ", "на счет")]

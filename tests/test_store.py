@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.plans.retention import superseded_folders
-from orderloom.schema import Table, by_id_range
+from orderloom.schema import PartSize, Table, by_id_range
 from orderloom.sources.frames import small_frame
 from orderloom.sources.lock import AlreadyRunning, run_lock
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import CommitConflict, Snapshot, Transaction
 from tests.support import rows_of
 
-THINGS = Table("things", {"id": "bigint", "label": "string"}, key=("id",), division=by_id_range("id", 10, parts=4))
+THINGS = Table("things", {"id": "bigint", "label": "string"}, key=("id",), division=by_id_range("id"))
 
 
 def things(spark, *rows):
@@ -27,6 +27,7 @@ def things(spark, *rows):
 def location(spark, tmp_path):
     location = str(tmp_path / "odd [name] 100%")
     transaction = Transaction(spark, location)
+    transaction.marks["part_size"] = PartSize(ids_per_range=10, max_parts=4)
     transaction.replace(THINGS, things(spark, (1, "a"), (11, "b")))
     transaction.commit()
     return location
@@ -44,7 +45,7 @@ def test_readers_see_the_old_table_until_the_commit_and_keep_it_after(spark, loc
     transaction.commit(note=7)
     assert rows_of(reader) == [(1, "a"), (11, "b")]
     latest = Snapshot(spark, location)
-    assert (rows_of(latest.read(THINGS)), latest.marks) == ([(2, "new")], {"note": 7})
+    assert (rows_of(latest.read(THINGS)), latest.marks) == ([(2, "new")], {"note": 7, "part_size": [10, 4]})
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, location):
@@ -64,6 +65,14 @@ def test_replacing_some_parts_keeps_the_files_of_the_others(spark, location):
     assert after.superseded_folders(keep_from=1) == []
 
 
+def test_a_table_that_was_cut_by_another_size_is_read_whole_until_it_is_cut_anew(spark, location):
+    transaction = Transaction(spark, location)
+    transaction.commit(part_size=PartSize(ids_per_range=2, max_parts=100))
+    assert transaction.parts_holding(THINGS, things(spark, (11, "c"))) is None
+    transaction.replace(THINGS, transaction.read(THINGS, {"5"}))
+    assert transaction.folders(THINGS).keys() == {"0", "5"}
+
+
 def test_appends_gather_a_part_that_has_spread_over_many_folders(spark, location, monkeypatch):
     monkeypatch.setattr("orderloom.sources.store.MAX_FOLDERS_PER_PART", 3)
     transaction = Transaction(spark, location)
@@ -90,7 +99,7 @@ def test_of_two_writers_only_the_first_commits(spark, location):
     first.commit(winner=1)
     with pytest.raises(CommitConflict):
         second.commit(winner=2)
-    assert Snapshot(spark, location).marks == {"winner": 1}
+    assert Snapshot(spark, location).marks == {"winner": 1, "part_size": [10, 4]}
 
 
 def test_a_branch_changes_without_its_origin(spark, location, tmp_path):
