@@ -162,7 +162,8 @@ def leaked_items(text: Column | str, items: DataFrame, leak: Leak = Leak(), inde
     Tasks hold one index at a time. Items beyond about `index_bytes` of text are divided among several indexes,
     which are built one by one and each see every text; term weights are then those within an index.
     """
-    items = items.select(F.col("item_id").cast("long"), *(whole_text(part).alias(part) for part in ("question", "answer")))
+    texts = (whole_text(name).alias(name) for name in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("long"), *texts)
     size = items.select(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
     parts, found = math.ceil(size / index_bytes), [F.array().cast(_MATCHES)]
     for part in range(parts):

@@ -28,7 +28,8 @@ class PageComposer:
             text = self._text(fewest, most, "." if tag == "p" or draw.random() < 0.2 else "")
             article.add(text)
             first, space, rest = text.partition(" ")
-            return f"<{tag}><a href=x>{first}</a> {rest}</{tag}>" if space and draw.random() < 0.1 else f"<{tag}>{text}</{tag}>"
+            inner = f"<a href=x>{first}</a> {rest}" if space and draw.random() < 0.1 else text
+            return f"<{tag}>{inner}</{tag}>"
 
         def several(outer: str, inner: str) -> str:
             return f"<{outer}>{''.join(block(inner, 2, 12) for _ in range(draw.randint(2, 4)))}</{outer}>"

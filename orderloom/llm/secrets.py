@@ -19,13 +19,11 @@ from orderloom.sources.scratch import materialize, scratch_scope
 
 # A candidate is whatever follows ':' or '=', a private key block, or a long token that is no plain word.
 _LEAD = r"""[:=][ \t]{0,3}+["'`]?+"""
-CANDIDATE = "|".join(
-    (
-        _LEAD + r"""(?!//|-----)[^\s"'`,;:=&]{6,}+={0,2}(?<![.)])""",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?+[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{10,}+){0,4}(?:={1,2}+(?![\w\"']))?",
-    )
-)
+_ASSIGNED = _LEAD + r"""(?!//|-----)[^\s"'`,;:=&]{6,}={0,2}(?<![.)])"""
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?+[a-z]++(?![\w+/-]))[\w+/-]++"
+_DOTTED_PARTS_AND_PADDING = r"""(?:\.[\w-]{10,}+){0,4}(?:={1,2}+(?![\w"']))?"""
+CANDIDATE = f"{_ASSIGNED}|{_KEY_BLOCK}|{_LONG_TOKEN}{_DOTTED_PARTS_AND_PADDING}"
 
 # How the keys of well-known services begin.
 KEY_PREFIXES = (
@@ -110,7 +108,7 @@ class SecretScanner:
 
         Null and empty texts have no candidates, and a repeated row has them again.
         """
-        scored = self._scored(docs.select("doc_id", text_column, *filter(None, [path_column])), text_column, path_column)
+        scored = self._scored(docs, text_column, path_column)
         lengths = F.transform("candidates", lambda found: F.length(F.concat(found.gap, found.value)))
         rows = scored.select("row.doc_id", "candidates", "probabilities", _running_sums(lengths).alias("ends"))
         # An inner explode would make the optimizer run the whole scan a second time, as a filter.
@@ -125,11 +123,11 @@ class SecretScanner:
 
     def redact(self, docs: DataFrame, text_column: str = "text", path_column: str | None = None) -> DataFrame:
         """All rows and columns, with each secret in the text replaced by `REDACTION`. A null text stays null."""
-        pieces = F.zip_with(
-            "candidates",
-            "probabilities",
-            lambda found, chance: F.concat(found.gap, F.when(chance >= self.threshold, REDACTION).otherwise(found.value)),
-        )
+
+        def piece(found: Column, probability: Column) -> Column:
+            return F.concat(found.gap, F.when(probability >= self.threshold, REDACTION).otherwise(found.value))
+
+        pieces = F.zip_with("candidates", "probabilities", piece)
         redacted = F.concat(F.array_join(pieces, ""), F.element_at("gaps", -1))
         columns = ((redacted if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns)
         return self._scored(docs, text_column, path_column).select(*columns)

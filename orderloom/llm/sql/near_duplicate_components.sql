@@ -7,7 +7,8 @@ WITH RECURSIVE texts AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word, 1) OVER reading, lead(word, 2) OVER reading, lead(word, 3) OVER reading) AS shingle
+        concat_ws(' ', word, lead(word, 1) OVER reading, lead(word, 2) OVER reading, lead(word, 3) OVER reading)
+            AS shingle
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM texts)
     WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 3, 1)

@@ -191,14 +191,17 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     """
     address = Folder(spark, folder).uri()
 
+    def as_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return to_strings(ids, 4 * offsets, pa.large_binary()).cast(pa.binary()) if as_bytes else to_lists(ids, offsets)
+
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             shard = Shard(address, entry["shard"], entry["dtype"])
             for rows in bounded_spans(shard.offsets, _TOKENS_PER_READ):
                 offsets = shard.offsets[rows.start : rows.stop + 1]
-                ids, local = shard.tokens(offsets[0], offsets[-1]).astype("<i4"), offsets - offsets[0]
-                ids = to_strings(ids, 4 * local, pa.large_binary()).cast(pa.binary()) if as_bytes else to_lists(ids, local)
-                yield pa.record_batch([shard.doc_ids[rows], entry["base"] + offsets[:-1], ids], ["doc_id", "start", "ids"])
+                ids = as_column(shard.tokens(offsets[0], offsets[-1]).astype("<i4"), offsets - offsets[0])
+                starts = entry["base"] + offsets[:-1]
+                yield pa.record_batch({"doc_id": shard.doc_ids[rows], "start": starts, "ids": ids})
 
     manifest = read_manifest(spark, folder)
     spread = manifest.repartition(max(manifest.count(), 1))

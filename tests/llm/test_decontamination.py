@@ -54,7 +54,8 @@ def test_leaks_are_found_anywhere_in_a_text_and_chance_overlap_is_not(spark, ind
         f"{answer} ba le no": [],
     }
     texts = [f"{draw.text(before)} x {leak} x {draw.text(30)}" for before in (0, 57, 120, 9000) for leak in leaks]
-    found = values_of(documents(spark, texts), leaked_items("text", frame(spark, ITEMS, items), index_bytes=index_bytes))
+    matches = leaked_items("text", frame(spark, ITEMS, items), index_bytes=index_bytes)
+    found = values_of(documents(spark, texts), matches)
     assert [[match["item_id"] for match in own] for own in found] == list(leaks.values()) * 4
     overlaps = [(own[0]["question_overlap"], own[0]["answer_overlap"], own[0]["longest_run"]) for own in found[:2]]
     assert overlaps == [(1, 1, 46), (1, 0, 40)]

@@ -49,8 +49,8 @@ def test_markup_is_cut_into_blocks_of_plain_text(page, texts):
 
 def test_paths_survive_missing_end_tags():
     blocks = leaf_blocks('<nav><ul><li><a href=x>a</a><li>b</nav><p class="ad">c<p>d')
-    in_menu = traits("nav", "ul", "li")
-    assert [block[1:] for block in blocks] == [(in_menu, 1), (in_menu, 0), (traits("p", ".advert"), 0), (traits("p"), 0)]
+    in_menu, advert = traits("nav", "ul", "li"), traits("p", ".advert")
+    assert [block[1:] for block in blocks] == [(in_menu, 1), (in_menu, 0), (advert, 0), (traits("p"), 0)]
 
 
 @pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<svg ", "<div>", "</div>x", "&"])

@@ -17,7 +17,8 @@ BASE = ["doc_id", *quality.COUNTS[:5], "base_failed"]
 
 def measured(spark, rows):
     """Documents of a thousand characters, from rows of their stratum, number of symbols and label."""
-    rows = frame(spark, "doc_id long, stratum string, n_symbols long, quality int", ((n, *r) for n, r in enumerate(rows)))
+    numbered = ((number, *row) for number, row in enumerate(rows))
+    rows = frame(spark, "doc_id long, stratum string, n_symbols long, quality int", numbered)
     others = dict.fromkeys(set(quality.COUNTS) - {"n_symbols"}, 0) | {"n_words": 200, "word_chars": 1000}
     return rows.withColumns({name: F.lit(count) for name, count in others.items()})
 
@@ -46,13 +47,15 @@ def test_each_stratum_gets_a_cutoff_that_keeps_its_own_good_documents(spark):
         return [(stratum, max(int(symbols), 0), label) for symbols in random.normal(mean, 40, count)]
 
     few = drawn("rare", 10, 50, 1) + drawn(None, 10, 50, 1) + [("prose", 0, None)]
-    labelled = measured(spark, drawn("prose", 3000, 50, 1) + drawn("code", 400, 300, 1) + drawn("prose", 4000, 330, 0) + few)
+    good = drawn("prose", 3000, 50, 1) + drawn("code", 400, 300, 1)
+    labelled = measured(spark, good + drawn("prose", 4000, 330, 0) + few)
     cutoffs = quality.calibrate(labelled.union(labelled))
     strata = {row.stratum: row for row in cutoffs.strata.collect()}
     assert strata["prose"].rung > strata["code"].rung > strata[None].rung == 0
     assert strata["code"].good < 400 and max(row.upper_bound for row in strata.values()) <= 0.05
 
-    fresh = measured(spark, drawn("prose", 3000, 50, 1) + drawn("code", 3000, 300, 1) + drawn("prose", 3000, 330, 0) + few)
+    good = drawn("prose", 3000, 50, 1) + drawn("code", 3000, 300, 1)
+    fresh = measured(spark, good + drawn("prose", 3000, 330, 0) + few)
     judged = cutoffs.judge(fresh.withColumns({"kept": F.lit("stale"), "rung": F.lit(-1), "row": F.lit(7)}))
     shares = judged.groupBy("stratum", "quality", "rung", "row").agg(F.avg(F.col("kept").cast("int"))).collect()
     kept = {(stratum, label): share for stratum, label, *own, share in shares if own == [-1, 7]}
