@@ -128,9 +128,9 @@ def train_language_model(
         return pa.table({"lang": sample["lang"][: len(least)], **columns})
 
     with scratch_scope(examples.sparkSession):
-        sizes = materialize(examples.groupBy("lang").agg(F.count("*").alias("rows")))
-        drawn = examples.withColumn("lot", lot_of("text")).join(sizes, "lang")
-        sample = drawn.where(F.col("lot") * F.col("rows") < 1.5 * max_rows_per_language).distinct()
+        drawn = examples.withColumn("lot", lot_of("text"))
+        sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
+        sample = drawn.join(sizes, "lang").where(F.col("lot") * F.col("texts") < 1.5 * max_rows_per_language).distinct()
         found = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>, least double")
         found = found.toArrow().sort_by("lang")
     centroids = np.ascontiguousarray(from_lists(found["centroid"])[0].reshape(-1, _FEATURES).T)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import from_lists, offsets_of, owners_of, sigmoid, take_lists, to_lists
 from orderloom.llm.deobfuscation import Deobfuscator, train_deobfuscator
-from orderloom.llm.sampling import bounded_sample
+from orderloom.llm.sampling import bounded_sample, lot_of
 from orderloom.llm.text import Words, encode_words, plain_words, text_function, text_slices, whole_text
 from orderloom.sources.scratch import materialize, scratch_scope
 
@@ -77,7 +77,9 @@ def train_toxicity(
             return pa.StructArray.from_arrays([to_lists(features, offsets), to_lists(values, offsets)], ["at", "value"])
 
         described = text_function(describe, "struct<at: array<long>, value: array<double>>", _SLICE_BYTES)("text")
-        design = examples.select("toxic", described.alias("cues")).select("toxic", "cues.*").toArrow()
+        design = examples.select(lot_of("text").alias("lot"), "toxic", described.alias("cues"))
+        # In a fixed order the sums, and so the weights, come out the same on any cluster.
+        design = design.select("lot", "toxic", "cues.*").toArrow().sort_by("lot")
 
     (features, offsets), (values, _) = from_lists(design["at"]), from_lists(design["value"])
     weights, bias = fit_logistic(owners_of(offsets), features, values, design["toxic"].to_numpy(), 2 * len(cues))
