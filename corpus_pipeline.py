@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 empty text pass every filter and end with no tokens; an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from orderloom.llm.decontamination import drop_contaminated, split_items
 from orderloom.llm.near_duplicates import drop_near_duplicates
 from orderloom.llm.queries import multilingual_vocabulary, read_table, secret_scanner, toxicity_model
 from orderloom.llm.toxicity import drop_toxic
-from orderloom.sources.scratch import materialize
+from orderloom.session import build_session
+from orderloom.sources.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder to write doc_id, ids and n_tokens to as Parquet")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
