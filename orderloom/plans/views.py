@@ -6,6 +6,7 @@ from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.marts.items import ITEMS_MART
 from orderloom.marts.orders import ORDERS_MART
+from orderloom.plans.repair import RETRACTED
 from orderloom.reports.contents import basket_overview, line_overview, order_overview
 from orderloom.schema import LEDGER, WAREHOUSE_TABLES
 from orderloom.sources.store import Snapshot
@@ -20,7 +21,7 @@ def register_views(spark: SparkSession, site: Site) -> None:
     warehouse = Snapshot(spark, site.warehouse)
     stored = [
         (warehouse, [*WAREHOUSE_TABLES, QUARANTINE, HELD_LINES]),
-        (Snapshot(spark, site.ledger), [LEDGER]),
+        (Snapshot(spark, site.ledger), [LEDGER, RETRACTED]),
         (Snapshot(spark, site.orders_mart), [ORDERS_MART]),
         (Snapshot(spark, site.items_mart), [ITEMS_MART]),
     ]
