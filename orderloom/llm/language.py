@@ -63,7 +63,7 @@ class LanguageModel:
 
 
 def gram_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[SparseVector]:
-    """Per text, its hashed n-grams and their counts. A run of anything but letters reads as one space."""
+    """Per text, its hashed n-grams and their counts. Other characters only mark the edges of words."""
     alphabet = np.arange(0x110000, dtype=np.uint32)
     alphabet[~np.char.isalpha(alphabet.view("U1"))] = 0x20
     for text in texts:
@@ -76,14 +76,16 @@ def gram_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[SparseVector]:
         hashes = [points * np.uint32(0x9E3779B1)]
         for back in range(1, LONGEST_GRAM):
             hashes.append((hashes[-1][:-1] ^ points[back:]) * np.uint32(0x85EBCA6B))
+        hashes[0] = hashes[0][points != 0x20]
         counts = np.bincount(np.concatenate(hashes) >> 32 - FEATURE_BITS)
         features = np.flatnonzero(counts > 0)
         yield features, counts[features]
 
 
 def unit_vectors(texts: pa.Array | pa.ChunkedArray, idf: np.ndarray) -> Iterator[SparseVector]:
+    """Counts aren't damped, so that in a text of two languages each weighs as much as its share of the text."""
     for features, counts in gram_counts(texts):
-        weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+        weights = counts.astype(np.float32) * idf[features]
         yield features, weights / (np.sqrt(weights @ weights) or 1)
 
 
