@@ -10,7 +10,7 @@ from orderloom.functions.orders import is_replaced
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
 from orderloom.operators.joins import splittable
 from orderloom.operators.upsert import greatest_per_key, superseding, upsert
-from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, Table
+from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Parts, Transaction
@@ -57,8 +57,14 @@ class Merge:
         self._rows = rows
         self._settled_ids = settled_ids
         self._loaded_rows = loaded_rows
+        self._offered_parts: dict[Table, Parts] = {}
         self.written: dict[Table, Written] = {}
 
+    def locate(self) -> None:
+        """Find in one pass the parts of all tables that the rows belong in. Lines differ, as held ones join them."""
+        keyed = (table for table in WAREHOUSE_TABLES if table.division and table is not LINES)
+        self._offered_parts = self._transaction.parts_of_each({table: (table, self._rows) for table in keyed})
+
     def write(self, table: Table) -> Written:
         """Merge into one table, rewriting only the parts that change. Its dictionary must come first."""
         if table in DICTIONARIES.values():
@@ -84,7 +90,7 @@ class Merge:
         return self._rows.join(lowest_ids(self._transaction.read(dictionary), id_column, name), name)
 
     def _upsert(self, table: Table, offers: DataFrame) -> Written:
-        parts = self._transaction.parts_holding(table, offers)
+        parts = self._offered_parts.get(table) or self._transaction.parts_holding(table, offers)
         stored = self._transaction.read(table, parts)
         precedence = [*VERSION_COLUMNS, *table.values]
         if self._settled_ids and table in DICTIONARIES:
@@ -99,7 +105,11 @@ class Merge:
             return Written(offers.select(*table.key), None)
 
         changes = materialize(superseding(stored, winners, table.key, precedence).select(*table.stored_columns))
-        if parts := self._transaction.parts_holding(table, changes):
+        if len(parts) > 1:
+            parts = self._transaction.parts_holding(table, changes)
+        elif changes.isEmpty():
+            parts = set()
+        if parts:
             untouched = self._transaction.read(table, parts).join(changes, list(table.key), "left_anti")
             self._transaction.replace(table, untouched.unionByName(changes), parts)
         return Written(offers.select(*table.key), parts, changes)

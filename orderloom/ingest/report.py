@@ -97,17 +97,17 @@ def report_tables(before: Snapshot, after: Snapshot, merges: Sequence[Mapping[Ta
 
     Of the earlier state only the parts that have changed since are counted.
     """
-
-    def report(table: Table) -> TableReport:
+    frames, reports = {}, []
+    for table in WAREHOUSE_TABLES:
         changed = after.parts_changed_since(table, before)
-        frames = {"after": after.read(table), "old": before.read(table, changed), "new": after.read(table, changed)}
+        counted = {"all": after.read(table), "old": before.read(table, changed), "new": after.read(table, changed)}
         if merges:
-            frames["keys"] = reduce(DataFrame.union, (written[table].offered_keys for written in merges)).distinct()
-        counts = count_each(frames)
-        inserted = counts["new"] - counts["old"]
-        return TableReport(table.name, counts["after"] - inserted, counts.get("keys", 0), inserted, counts["after"])
-
-    reports = run_concurrently(after.spark, report, WAREHOUSE_TABLES)
+            counted["keys"] = reduce(DataFrame.union, (written[table].offered_keys for written in merges)).distinct()
+        frames |= {f"{table.name} {label}": rows for label, rows in counted.items()}
+    counts = count_each(frames)
+    for table in WAREHOUSE_TABLES:
+        rows, old, new, keys = (counts.get(f"{table.name} {label}", 0) for label in ("all", "old", "new", "keys"))
+        reports.append(TableReport(table.name, rows - new + old, keys, new - old, rows))
     for line in reports:
         log.info("%s", line)
     return reports

@@ -122,6 +122,7 @@ def merge_all_tables(
     committing is left to the caller.
     """
     merge = Merge(transaction, in_warehouse_form(accepted(checked)), settled_ids, loaded_rows)
+    merge.locate()
 
     def write(table: Table) -> None:
         if table is QUARANTINE:

@@ -43,12 +43,12 @@ def check_written(snapshot: Snapshot, table: Table, parts: Parts, changes: DataF
         return
     rows = snapshot.read(table, parts)
     checks = {"repeated key": repeated_keys(table, rows)}
+    children = rows if changes is None else changes
+    ids = {column: children.dropna(subset="file_name").select(column) for column in table.parents}
+    lookups = {column: (parent, ids[column].toDF(*parent.key)) for column, parent in table.parents.items()}
+    parent_parts = {} if changes is None else snapshot.parts_of_each(lookups)
     for column, parent in table.parents.items():
-        loaded_ids = (rows if changes is None else changes).dropna(subset="file_name").select(column).distinct()
-        if parent.division == table.division:
-            parent_parts = parts
-        else:
-            parent_parts = None if changes is None else snapshot.parts_holding(parent, loaded_ids.toDF(*parent.key))
-        checks[f"unknown {column}"] = orphan_rows(loaded_ids, column, parent, snapshot.read(parent, parent_parts))
+        parent_rows = snapshot.read(parent, parent_parts.get(column))
+        checks[f"unknown {column}"] = orphan_rows(ids[column].distinct(), column, parent, parent_rows)
     if broken := {check: count for check, count in count_each(checks).items() if count}:
         raise ConstraintViolation(f"{table.name}: {broken}")

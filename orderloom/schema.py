@@ -25,9 +25,12 @@ class PartSize(NamedTuple):
 ID_RANGE = "id_range"
 
 
-def by_id_range(column: str) -> Division:
-    """Keep neighbouring ids together, so that a load of recent orders touches few parts. See `PartSize`."""
-    return Division(ID_RANGE, f"pmod({column} div {{ids_per_range}}, {{max_parts}})")
+def by_id_range(column: str, narrower: int = 1) -> Division:
+    """Keep neighbouring ids together, so that a load of recent orders touches few parts. See `PartSize`.
+
+    Ids that a load touches here and there, as it does those of buyers, want ranges that are some times `narrower`.
+    """
+    return Division(ID_RANGE, f"pmod({column} div greatest({{ids_per_range}} div {narrower}, 1), {{max_parts}})")
 
 
 def by_day(column: str) -> Division:
@@ -131,7 +134,7 @@ USERS = Table(
     "wh_users",
     {"user_id": "bigint", "user_phone": "string"},
     key=("user_id",),
-    division=by_id_range("user_id"),
+    division=by_id_range("user_id", narrower=16),
     versioned=True,
 )
 

@@ -11,7 +11,8 @@ One commit can cover several tables. Parts that a write doesn't touch keep their
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,10 +114,19 @@ class Snapshot:
 
     def parts_holding(self, table: Table, rows: DataFrame) -> Parts:
         """The parts that rows belong in. A division bounds their number, by a fixed count or by the calendar."""
-        if self.folders(table).keys() <= {UNDIVIDED}:
-            return None
-        parts = rows.select(F.expr(self._cut(table)).cast("string")).distinct()
-        return {part for [part] in parts.collect()}
+        return self.parts_of_each({table: (table, rows)})[table]
+
+    def parts_of_each[K](self, requests: Mapping[K, tuple[Table, DataFrame]]) -> dict[K, Parts]:
+        """`parts_holding` for several pairs of a table and rows, in one query."""
+        divided = [label for label, (table, _) in requests.items() if self.folders(table).keys() - {UNDIVIDED}]
+        found = dict.fromkeys(requests) | {label: set() for label in divided}
+        asked = [
+            rows.select(F.lit(number), F.expr(self._cut(table)).cast("string"))
+            for number, (table, rows) in enumerate(map(requests.get, divided))
+        ]
+        for number, part in reduce(DataFrame.union, asked).distinct().collect() if asked else ():
+            found[divided[number]].add(part)
+        return found
 
     def parts_changed_since(self, table: Table, earlier: "Snapshot") -> Parts:
         """The parts that were written between an earlier snapshot and this one."""

@@ -144,12 +144,12 @@ def test_batch_and_stream_load_every_readable_file_and_record_no_other(spark, si
 
 def test_a_load_of_one_row_rewrites_one_part_of_a_table_and_no_dictionary(spark, site):
     set_part_size(spark, site.warehouse, schema.PartSize(ids_per_range=10))
-    land(site.landing, "1.parquet", "2025-03-04", [{"order_id": n, "user_id": n} for n in range(200)])
+    land(site.landing, "1.parquet", "2025-03-04", [{"order_id": n, "user_id": n % 20} for n in range(200)])
     load(spark, site)
 
     def rewritten_by(name, landed_at):
         before = Snapshot(spark, site.warehouse)
-        land(site.landing, name, landed_at, [{"order_id": 55, "user_id": 77, "item_quantity": 2}])
+        land(site.landing, name, landed_at, [{"order_id": 55, "user_id": 7, "item_quantity": 2}])
         after = Snapshot(spark, site.warehouse, load(spark, site).warehouse_version)
         changed = {table.name: after.parts_changed_since(table, before) for table in schema.WAREHOUSE_TABLES}
         return {table: parts for table, parts in changed.items() if parts != set()}
