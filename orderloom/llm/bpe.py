@@ -40,6 +40,9 @@ _BLOCKS = "block long, doc_ids array<long>, n_words array<long>, slots binary, w
 _WORD_IDS = "block long, slots array<int>, lengths array<int>, ids binary"
 _WORDS_AT_ONCE = 1 << 18
 
+# Handing a row to Python costs far more than a join does, so a row carries this many tokens through as many joins.
+_TOKENS_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class BpeVocabulary:
@@ -179,30 +182,33 @@ def decode(rows: DataFrame, vocabulary: BpeVocabulary, ids_column: str = "ids",
     table = small_frame(rows.sparkSession, {"bytes": "binary", "id": "int"}, vocabulary.ranks.items())
     others = rows.drop(ids_column, output)
     packed = rows.select(F.struct(*others, F.lit(0).alias(output)).alias("row"), F.col(ids_column).alias("ids"))
-    tokens = packed.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    spelled = tokens.join(F.broadcast(table), "id", "left").select(
-        F.when(F.zeroifnull("position") == 0, F.array("row")).alias("opens"),
-        F.coalesce("bytes", F.nvl2("position", F.lit("\ufffd".encode()), F.lit(b""))).alias("bytes"),
-    )
-    return spelled.mapInArrow(_join_tokens, others.withColumn(output, F.lit(None).cast("binary")).schema)
-
-
-def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row's first token `opens` it with its other columns. Tokens are held until a later row has been opened."""
-
-    def joined(tokens: pa.RecordBatch) -> pa.RecordBatch:
-        (data, offsets), rows = from_strings(tokens["bytes"]), tokens["opens"].flatten()
-        starts = np.append(pc.indices_nonzero(tokens["opens"].is_valid()).to_numpy().astype(np.int64), len(tokens))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_TOKENS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, _TOKENS_PER_ROW))
+    tokens, spelled = packed.select("row", runs.alias("runs")).select("row", F.posexplode_outer("runs")), []
+    for place in range(_TOKENS_PER_ROW):
+        found, known = f"bytes_{place}", f"id_{place}"
+        tokens = tokens.join(F.broadcast(table.toDF(found, known)), F.get("col", place) == F.col(known), "left")
+        spelled.append(F.coalesce(found, F.when(F.size("col") > place, F.lit("\ufffd".encode())), F.lit(b"")))
+    opens = F.col("pos") == 0
+    pieces = tokens.select(F.when(opens, F.col("row")).alias("opens"), F.concat(*spelled).alias("bytes"))
+    return pieces.mapInArrow(_join_pieces, others.withColumn(output, F.lit(None).cast("binary")).schema)
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row's first piece `opens` it with its other columns. Pieces are held until a later row has been opened."""
+
+    def joined(pieces: pa.RecordBatch) -> pa.RecordBatch:
+        (data, offsets), rows = from_strings(pieces["bytes"]), pieces["opens"].drop_null()
+        starts = np.append(pc.indices_nonzero(pieces["opens"].is_valid()).to_numpy().astype(np.int64), len(pieces))
         decoded = to_strings(data, offsets[starts], pa.large_binary()).cast(pa.binary())
         return pa.record_batch([*rows.flatten()[:-1], decoded], names=[field.name for field in rows.type])
 
-    held, size = [], 0
+    held = []
     for batch in batches:
-        if size >= _WORDS_AT_ONCE and batch["opens"].null_count < len(batch):
+        if held and batch["opens"].null_count < len(batch):
             opened = pc.index(batch["opens"].is_valid(), True).as_py()
             yield joined(pa.concat_batches([*held, batch[:opened]]))
-            held, size, batch = [], 0, batch[opened:]
+            held, batch = [], batch[opened:]
         held.append(batch)
-        size += len(batch)
-    if size:
+    if held:
         yield joined(pa.concat_batches(held))

@@ -43,9 +43,8 @@ def test_odd_rows_encode_as_in_the_library_and_decode_to_themselves(spark, vocab
     assert rows_of(bpe.decode(encoded, vocabulary)) == sorted(expected, key=lambda row: (row[0] is not None, row[0]))
 
 
-def test_unknown_and_missing_ids_decode_to_something_defined(spark, monkeypatch):
-    monkeypatch.setattr(bpe, "_WORDS_AT_ONCE", 50)
-    lists = [None, [], [97, None, 999, 98], [99] * 500, *([byte] * 9 for byte in range(60))]
+def test_unknown_and_missing_ids_decode_to_something_defined(spark):
+    lists = [None, [], [97, None, 999, 98], [99] * 5000, *([byte] * 9 for byte in range(60))]
     rows = frame(spark, "doc_id long, ids array<int>, decoded int", enumerate(lists))
     expected = [b"", b"", "a��b".encode(), *map(bytes, lists[3:])]
     assert values_of(bpe.decode(rows, bpe.BpeVocabulary(BYTES)), "decoded") == expected
