@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bounded_spans, from_strings, offsets_of, owners_of, to_strings
+from orderloom.llm.arrays import bounded_spans, from_strings, offsets_of, owners_of, to_lists, to_strings
 
 # Working arrays take some tens of bytes per byte of text, so a task works on this much text at a time.
 SLICE_BYTES = 2 << 20
@@ -73,12 +73,20 @@ def refine(words: Words, parts: Words) -> Words:
     lengths = parts.counts
     if (lengths == 1).all():
         return Words(parts.distinct, parts.codes[words.codes], words.offsets)
-    lists = pa.LargeListArray.from_arrays(parts.offsets, parts.codes).take(words.codes)
-    return Words(parts.distinct, lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets])
+    lists = to_lists(parts.codes, parts.offsets).take(words.codes)
+    return Words(parts.distinct, lists.values.to_numpy(), lists.offsets.to_numpy()[words.offsets].astype(np.int64))
 
 
 def split_before_spaces(texts: pa.Array, spaces: bytes = b" \n") -> Words:
     """Cut texts, losing nothing, where one of the `spaces` follows a character that is surely no white space."""
+    slices = [_cut_before(piece, spaces) for _, piece in text_slices(texts)]
+    numbered = pa.concat_arrays([words.distinct for words in slices]).dictionary_encode()
+    renumbering = np.split(numbered.indices.to_numpy(), offsets_of([len(words.distinct) for words in slices])[1:-1])
+    codes = np.concatenate([numbers.take(words.codes) for numbers, words in zip(renumbering, slices)])
+    return Words(numbered.dictionary, codes, offsets_of(np.concatenate([words.counts for words in slices])))
+
+
+def _cut_before(texts: pa.Array, spaces: bytes) -> Words:
     data, bounds = from_strings(texts)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = _among(data[1:], spaces) & (data[:-1] > 0x20)
