@@ -56,28 +56,37 @@ _HIDING = re.compile(r"""\shidden(?:\s*=|\s*/?$|\s+[\w-]+\s*=)|display\s*:\s*non
 
 
 class Block(NamedTuple):
-    """A run of text, the bits of its path's `TRAITS`, and the share of its characters that lie within links."""
+    """A run of text, the bits of its path's `TRAITS`, and the share of its characters that lie within links.
+
+    The path has `depth` elements, of which the first `shared` also hold the block before.
+    """
 
     text: str
     path: int
     link_share: float
+    depth: int
+    shared: int
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold any text, with references decoded and white space reduced to single spaces."""
     blocks, stack, open_tags, in_link, link_chars = [], [("", 0)], Counter(), False, 0
     first, *tokens = _MARKUP.split(page)
-    pieces = [first] if first else []
+    pieces, shared = [first], 0
 
     def end_block() -> None:
-        written = "".join(pieces)
-        if text := " ".join(html.unescape(written).split()):
-            blocks.append(Block(text, stack[-1][1], min(link_chars / len(text), 1.0)))
+        nonlocal link_chars, shared
+        if text := " ".join(html.unescape("".join(pieces)).split()):
+            blocks.append(Block(text, stack[-1][1], min(link_chars / len(text), 1.0), len(stack), shared))
+            shared = len(stack)
         pieces.clear()
+        link_chars = 0
 
     def close() -> str:
+        nonlocal shared
         tag, _ = stack.pop()
         open_tags[tag] -= 1
+        shared = min(shared, len(stack))
         return tag
 
     for closing, tag, attributes, text in zip(*[iter(tokens)] * 4):
@@ -85,7 +94,6 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag in _TAG_TRAITS:
             if pieces:
                 end_block()
-                link_chars = 0
             if closing:
                 in_link = False
                 while open_tags[tag] and close() != tag:
@@ -113,7 +121,10 @@ def _path_within(outer: int, tag: str, attributes: str) -> int:
             own |= _WORD_TRAITS.get(word.lower(), 0)
         if _HIDING.search(attributes):
             own |= _HIDDEN
-    # The header of the content is its headline, and a form around the content is a frame for the whole page.
+    # The header of the content is its headline. A form around the content, or anything around the main element, is
+    # a frame for the whole page.
+    if tag == "main":
+        return own
     if own & _HEADER and (outer | own) & _CONTENT:
         own = own & ~_HEADER | _HEADLINE
     return own | (outer & ~_FORM if own & _CONTENT else outer)

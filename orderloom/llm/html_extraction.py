@@ -1,12 +1,14 @@
 """The main text of web pages, as a bidirectional LSTM picks it from the sequence of their leaf blocks.
 
-Each block is a vector of its tag path, its hashed words and a few measures. The network learns from pages whose
-markup says plainly what is article and what isn't, and from made-up layouts. Reading the whole page in both
-directions lets it judge blocks that no markup explains.
+Each block is a vector of its tag path, its hashed words, its size and its place in the tree. The network learns
+from pages whose markup says plainly what is article and what isn't, and from made-up layouts. Reading the whole
+page in both directions lets it judge blocks that no markup explains.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from orderloom.llm.sampling import bounded_sample
 from orderloom.llm.text import hash_strings, split_words, text_function, whole_text
 
 WORD_BUCKETS = 32
-FEATURES = len(TRAITS) + WORD_BUCKETS + 4
+FEATURES = len(TRAITS) + WORD_BUCKETS + 9
 
 # Backpropagation runs through at most this many blocks, so a longer training page counts as several.
 TRAINING_WINDOW = 128
@@ -31,6 +33,7 @@ _BOILERPLATE = traits(
 )
 # Marks of the content, from the most to the least telling.
 _CONTENT_MARKS = (traits("article"), traits("main"), traits(".content"))
+_HEADLINE = traits("h1")
 
 
 @dataclass(frozen=True)
@@ -65,10 +68,29 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
         [min(len(block.text), 400) / 400 for block in blocks],
         [block.link_share for block in blocks],
         [block.text[-1] in ".!?。" for block in blocks],
+        np.reshape([place for page in pages for place in _places_in_tree(page)], (-1, 5)),
     ]
     return np.split(np.column_stack(columns).astype(np.float32), offsets_of(list(map(len, pages)))[1:-1])
 
 
+def _places_in_tree(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
+    """Per block: whether it is a sibling of the block before and of the one after, how many elements open before
+    it, the share of the page's prose in its run of siblings, and whether it lies within the last headline's parent.
+    """
+    follows = [False, *(b.depth == a.depth and b.shared >= b.depth - 1 for a, b in pairwise(blocks)), False]
+    runs, prose = list(accumulate(not sibling for sibling in follows)), Counter()
+    for block, run in zip(blocks, runs):
+        prose[run] += len(block.text) * (1 - block.link_share)
+    total, headline_depth = prose.total() + 1, None
+    for block, run, (after_sibling, before_sibling) in zip(blocks, runs, pairwise(follows)):
+        if block.path & _HEADLINE:
+            headline_depth = block.depth
+        elif headline_depth and block.shared < headline_depth - 1:
+            headline_depth = None
+        opened = min(block.depth - block.shared, 4) / 2
+        yield after_sibling, before_sibling, opened, prose[run] / total, headline_depth is not None
+
+
 def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
     """What the markup says of each block: 1 in the article, 0 outside it, and `UNKNOWN` if it doesn't say."""
     paths = np.array([block.path for block in blocks], np.uint64)
@@ -77,13 +99,13 @@ def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
     for mark in _CONTENT_MARKS:
         if (inside := possible & (paths & mark > 0)).any():
             # Lists of links within an article, and headlines outside it, may go either way.
-            doubtful = np.where(inside, [block.link_share > 0.8 for block in blocks], paths & traits("h1") > 0)
+            doubtful = np.where(inside, [block.link_share > 0.8 for block in blocks], paths & _HEADLINE > 0)
             return np.where(doubtful, labels, inside)
     return labels
 
 
 def train_extractor(
-    pages: DataFrame, html_column: str = "html", max_pages: int = 400, layouts: int = 800, epochs: int = 8
+    pages: DataFrame, html_column: str = "html", max_pages: int = 400, layouts: int = 1200, epochs: int = 8
 ) -> MainTextExtractor:
     """Fit the network on at most `max_pages` of the pages, labelled by their markup, and on made-up `layouts`.
 

@@ -7,6 +7,7 @@ from orderloom.llm.html_blocks import ROLE_WORDS
 
 # The element that a well-marked page uses for each role.
 _ELEMENTS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_EXTRAS = ("advert", "notice", "form", "sidebar")
 
 
 class PageComposer:
@@ -14,45 +15,49 @@ class PageComposer:
 
     def __init__(self, words: Sequence[str], seed: int):
         self._words, self._random = words, random.Random(seed)
+        self._marking, self._article = "none", set()
 
     def compose(self) -> tuple[str, set[str]]:
         """The HTML of a page, and the texts of the blocks that make up its article."""
-        draw, article = self._random, set()
-        marking = draw.choice(["elements", "elements", "names", "names", "none"])
-        extras = ["advert", "notice", "form", "sidebar", "comments"] if marking != "none" else ["sidebar"]
-
-        def parts(*roles: str, chance: float) -> str:
-            return "".join(self._part(role, marking) for role in roles if draw.random() < chance)
-
-        def block(tag: str, fewest: int, most: int) -> str:
-            text = self._text(fewest, most, "." if tag == "p" or draw.random() < 0.2 else "")
-            article.add(text)
-            first, space, rest = text.partition(" ")
-            inner = f"<a href=x>{first}</a> {rest}" if space and draw.random() < 0.1 else text
-            return f"<{tag}>{inner}</{tag}>"
-
-        def several(outer: str, inner: str) -> str:
-            return f"<{outer}>{''.join(block(inner, 2, 12) for _ in range(draw.randint(2, 4)))}</{outer}>"
+        draw = self._random
+        self._marking, self._article = draw.choice(["elements", "names", "none"]), set()
+        content = self._marked("content", self._content())
+        # Some pages mark their article but not what is around it, or the other way round.
+        self._marking = draw.choice([self._marking, self._marking, "names", "none"])
+        top = self._parts(["notice"], 0.3) + self._parts(["header", "menu"], 0.8) + self._parts(_EXTRAS, 0.15)
+        bottom = self._parts(draw.sample([*_EXTRAS, "comments"], 5), 0.45) + self._parts(["footer"], 0.85)
+        frame = draw.choice(["{}", "<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}"])
+        return frame.format(top + content + bottom), self._article
 
+    def _content(self) -> str:
+        draw, marked = self._random, self._marking != "none"
+        paragraph = draw.choice(["p", "p", "p", "div"])
         pieces = (
-            lambda: block("p", 15, 90),
-            lambda: block("p", 2, 12),
-            lambda: block(draw.choice(["h2", "h3", "h4", "figcaption"]), 2, 8),
-            lambda: block(draw.choice(["blockquote", "pre", "div", "section"]), 8, 50),
-            lambda: several(*draw.choice([("ul", "li"), ("ol", "li"), ("dl", "dd")])),
-            lambda: f"<table>{several('tr', 'td')}</table>",
-            lambda: parts(draw.choice([*extras, "footer"]), chance=marking != "none"),
+            lambda: self._block(paragraph, 15, 90),
+            lambda: self._block(paragraph, 2, 12),
+            lambda: self._block(draw.choice(["h2", "h3", "h4", "figcaption"]), 2, 8),
+            lambda: self._block(draw.choice(["blockquote", "pre", "div", "section"]), 8, 50),
+            lambda: self._several(*draw.choice([("ul", "li"), ("ol", "li"), ("dl", "dd"), ("blockquote", "p")])),
+            lambda: f"<table>{self._several('tr', 'td')}</table>",
+            lambda: self._parts([draw.choice([*_EXTRAS, "comments", "footer"]) if marked else "menu"], 1),
             lambda: f"<div hidden>{self._text(3, 30, '.')}</div>",
         )
-        body = "".join(piece() for piece in draw.choices(pieces, (24, 6, 4, 3, 2, 1, 3, 1), k=draw.randint(0, 14)))
-        headline = block("h1", 3, 10)
-        if marking == "elements" and draw.random() < 0.3:
+        chosen = draw.choices(pieces, (24, 6, 4, 3, 2, 1, 3, 1), k=draw.randint(0, 14))
+        headline, body = self._block("h1", 3, 10), self._block(paragraph, 5, 80) + "".join(piece() for piece in chosen)
+        if self._marking == "elements" and draw.random() < 0.3:
             headline = f"<header>{headline}</header>"
-        content = self._marked("content", marking, headline + block("p", 10, 80) + body)
-        before = parts("notice", chance=0.3 * (marking != "none")) + parts("header", "menu", chance=0.8)
-        around = [parts(*draw.sample(extras, len(extras)), chance=chance) for chance in (0.15, 0.45)]
-        page = f"{before}{around[0]}{content}{around[1]}{parts('footer', chance=0.85)}"
-        return draw.choice(["{}", "<div>{}</div>", "<section>{}</section>", "<table><tr><td>{}"]).format(page), article
+        return draw.choices(["{}{}", "{}<div>{}</div>", "{1}"], (6, 2, 1))[0].format(headline, body)
+
+    def _block(self, tag: str, fewest: int, most: int) -> str:
+        """A block of the article. Now and then its first word is a link."""
+        text = self._text(fewest, most, "." if self._random.random() < (0.9 if tag in ("p", "div") else 0.2) else "")
+        self._article.add(text)
+        first, space, rest = text.partition(" ")
+        inner = f"<a href=x>{first}</a> {rest}" if space and self._random.random() < 0.1 else text
+        return f"<{tag}>{inner}</{tag}>"
+
+    def _several(self, outer: str, inner: str) -> str:
+        return f"<{outer}>{''.join(self._block(inner, 2, 12) for _ in range(self._random.randint(2, 4)))}</{outer}>"
 
     def _text(self, fewest: int, most: int, ending: str = "") -> str:
         return " ".join(self._random.choices(self._words, k=self._random.randint(fewest, most))) + ending
@@ -61,21 +66,30 @@ class PageComposer:
         links = [f"<a href=x>{self._text(1, most_words)}</a> " for _ in range(self._random.randint(2, 7))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._random.random() < 0.7 else f"<div>{''.join(links)}</div>"
 
-    def _part(self, role: str, marking: str) -> str:
+    def _parts(self, roles: Sequence[str], chance: float) -> str:
+        return "".join(self._marked(role, self._boilerplate(role)) for role in roles if self._random.random() < chance)
+
+    def _boilerplate(self, role: str) -> str:
         draw = self._random
-        short = draw.choice(["{}", "<p>{}</p>", "<h3>{}</h3>", "<h1>{}</h1>" if marking != "none" else "{}"])
-        inner = short.format(self._text(1, 9, draw.choice(["", "."])))
-        if role in ("menu", "sidebar") or draw.random() < 0.3:
-            inner = (inner if role != "menu" else "") + self._links(2 if role == "menu" else 8)
+        if role == "menu":
+            return self._links(2)
+        title = draw.choice(["{}", "<p>{}</p>", "<h3>{}</h3>", "<h1>{}</h1>" if role == "header" else "<h2>{}</h2>"])
+        inner = title.format(self._text(1, 9, draw.choice(["", "."]))) if draw.random() < 0.8 else ""
+        if role == "sidebar" or draw.random() < 0.3:
+            inner += self._links(8)
+        if role == "comments":
+            tag, author = draw.choice(["article", "div", "div", "li"]), draw.choice(["", "<div>{}</div>", "<b>{}</b>"])
+            for _ in range(draw.randint(1, 5)):
+                inner += f"<{tag}>{author.format(self._text(1, 3))}<p>{self._text(5, 80, '.')}</p></{tag}>"
+        elif not inner or draw.random() < 0.3:
+            inner += f"<p>{self._text(5, 40 if self._marking == 'none' else 120, '.')}</p>"
         if role == "form":
             inner += f"<label>{self._text(1, 3)}</label><button>{self._text(1, 2)}</button>"
-        if marking != "none" and (role == "comments" or draw.random() < 0.3):
-            tag = draw.choice(["article", "div", "li", "blockquote"])
-            inner += "".join(f"<{tag}><p>{self._text(5, 80, '.')}</p></{tag}>" for _ in range(draw.randint(1, 4)))
-        return self._marked(role, marking, inner)
+        return inner
 
-    def _marked(self, role: str, marking: str, inner: str) -> str:
+    def _marked(self, role: str, inner: str) -> str:
         element = self._random.choice(["article", "article", "main"]) if role == "content" else _ELEMENTS.get(role)
-        if marking == "elements" and element:
+        if self._marking == "elements" and element:
             return f"<{element}>{inner}</{element}>"
-        return f'<div class="{self._random.choice(ROLE_WORDS[role]) if marking != "none" else "box"}">{inner}</div>'
+        name = "box" if self._marking == "none" else self._random.choice(ROLE_WORDS[role])
+        return f'<div class="{name}">{inner}</div>'

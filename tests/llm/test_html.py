@@ -25,6 +25,9 @@ LAYOUTS = {
         <p>{SECOND}</p></div><div class="comment-list"><p>{COMMENT}</p></div><div class="site-footer">Imprint</div>""",
     "no marks": f"""<div>{LINKS}</div><div><h1>A head line</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div>{LINKS}</div><div>All rights reserved</div>""",
+    "unmarked comments": f"""<div><p>This site uses cookies to count its visitors.</p></div><div>{LINKS}</div>
+        <div><h1>A head line</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+        <div><h3>Two replies</h3><div><b>Sam</b><p>{COMMENT}</p></div><div><b>Kim</b><p>Well said.</p></div></div>""",
     "one big form": f"<form><nav>{LINKS}</nav><main><h1>A head line</h1><p>{FIRST}<p>{SECOND}</main></form>",
 }
 
@@ -50,7 +53,8 @@ def test_markup_is_cut_into_blocks_of_plain_text(page, texts):
 def test_paths_survive_missing_end_tags():
     blocks = leaf_blocks('<nav><ul><li><a href=x>a</a><li>b</nav><p class="ad">c<p>d')
     in_menu, advert = traits("nav", "ul", "li"), traits("p", ".advert")
-    assert [block[1:] for block in blocks] == [(in_menu, 1), (in_menu, 0), (advert, 0), (traits("p"), 0)]
+    assert [block[1:3] for block in blocks] == [(in_menu, 1), (in_menu, 0), (advert, 0), (traits("p"), 0)]
+    assert [(block.depth, block.shared) for block in blocks] == [(4, 0), (4, 3), (2, 1), (2, 1)]
 
 
 @pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<svg ", "<div>", "</div>x", "&"])
