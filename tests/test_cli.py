@@ -42,6 +42,9 @@ def test_a_day_in_the_life_of_an_installation(spark, site, tmp_path, empty_dir,
     main(["sql", root, statement, "--output", f"{root}/overview"])
     assert rows_of(spark.read.parquet(f"{root}/overview")) == [("bakery", 1)]
 
+    assert main(["verify", root]) is None
+    main(["wide-file", root, f"{root}/wide"])
+    main(["reload", root])
     main(["orders-mart", root])
     main(["status", root])
     assert "0 files waiting" in capsys.readouterr().out
@@ -49,6 +52,10 @@ def test_a_day_in_the_life_of_an_installation(spark, site, tmp_path, empty_dir,
     [folder] = capsys.readouterr().out.splitlines()
     assert folder.startswith(site.orders_mart)
 
+    main(["part-size", root, "100"])
+    main(["retract", root, "1.parquet", "--output", f"{root}/retracted"])
+    assert rows_of(spark.read.parquet(f"{root}/retracted"), "change_type") == [("delete",)] * 7
+
 
 @pytest.mark.parametrize(("command", "expected"), [("query", "basket_pairs: Pairs of items"), ("stream", min(STREAMS))])
 def test_help_lists_what_can_be_run(capsys, command, expected):
