@@ -26,6 +26,9 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_LIFT = 4.0
 MIN_EVIDENCE = 12.0
 
+# Abuse repeats itself, which tells it from a rare word even in few texts. But one text alone makes no cue.
+USES_PER_TEXT = 3
+
 _SLICE_BYTES = 4 << 20
 
 
@@ -120,10 +123,11 @@ def cue_features(words: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 
 def count_stems(words: Words, toxic: np.ndarray) -> pa.RecordBatch:
-    """For each stem the numbers of toxic and of clean texts that hold it."""
+    """For each stem its uses in toxic and in clean texts, of which a text adds at most `USES_PER_TEXT`."""
     stems = stems_of(words.distinct)
-    rows, stem, _ = _uses_per_text(words, stems.codes, stems.offsets)
-    clean, toxic = np.bincount(2 * stem + toxic[rows], minlength=2 * len(stems.distinct)).reshape(-1, 2).T
+    rows, stem, uses = _uses_per_text(words, stems.codes, stems.offsets)
+    totals = np.bincount(2 * stem + toxic[rows], np.minimum(uses, USES_PER_TEXT), 2 * len(stems.distinct))
+    clean, toxic = totals.astype(np.int64).reshape(-1, 2).T
     return pa.record_batch({"stem": stems.distinct, "toxic": toxic, "clean": clean})
 
 
@@ -145,7 +149,8 @@ def _select_cues(examples: DataFrame, deobfuscator: Deobfuscator, limit: int) ->
         seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected))
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    telling = counts.where((toxic * (1 - share) >= MIN_LIFT * clean * share) & (evidence >= MIN_EVIDENCE))
+    lifted = (toxic > USES_PER_TEXT) & (toxic * (1 - share) >= MIN_LIFT * clean * share)
+    telling = counts.where(lifted & (evidence >= MIN_EVIDENCE))
     return telling.orderBy(evidence.desc(), "stem").limit(limit).toArrow()["stem"].combine_chunks().cast(pa.string())
 
 
@@ -155,7 +160,7 @@ def fit_logistic(
     values: np.ndarray,
     labels: np.ndarray,
     width: int,
-    l1: float = 0.3,
+    l1: float = 0.1,
     l2: float = 0.1,
     steps: int = 250,
 ) -> tuple[np.ndarray, float]:
