@@ -14,6 +14,7 @@ from orderloom.llm import bpe
 from orderloom.llm.decontamination import drop_contaminated, split_items
 from orderloom.llm.near_duplicates import drop_near_duplicates
 from orderloom.llm.queries import multilingual_vocabulary, read_table, secret_scanner, toxicity_model
+from orderloom.llm.secrets import REDACTION
 from orderloom.llm.toxicity import drop_toxic
 from orderloom.session import build_session
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -35,9 +36,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials replaced by a marker and `n_chars` counted anew."""
+    """Keep every document, with its credentials replaced by a marker. Those with a marker get `n_chars` anew."""
     redacted = secret_scanner(spark, sf_dir).redact(docs, path_column="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.when(F.col("text").contains(REDACTION), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
