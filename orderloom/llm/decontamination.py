@@ -5,6 +5,7 @@ items above their threshold are retrieved. Case and punctuation play no part.
 """
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -12,12 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of
 from orderloom.llm.bm25 import BlockMaxIndex, bm25_weights
 from orderloom.llm.text import Words, plain_words, split_words, text_function, whole_text
+from orderloom.sources.scratch import materialize
 
 _MATCH = pa.struct(
     {
@@ -152,28 +154,43 @@ def _grams(words: list[int], size: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[start:] for start in range(size)))
 
 
-def leaked_items(text: Column | str, items: DataFrame, leak: Leak = Leak(), index_bytes: int = 4 << 20) -> Column:
-    """The `items` (item_id, question, answer) that a whole text gives away, in the order of their ids.
-
-    Each has its best BM25 `score`, its `question_overlap` and `answer_overlap`, which are null for a part without
-    words, and its `longest_run`. A null or empty text, or an empty benchmark, gives an empty list. Repeated items
-    count once, and items with a null id count too.
-
-    Tasks hold one index at a time. Items beyond about `index_bytes` of text are divided among several indexes,
-    which are built one by one and each see every text; term weights are then those within an index.
-    """
+def item_indexes(items: DataFrame, leak: Leak, index_bytes: int) -> Iterator[ItemIndex]:
+    """Index all distinct items, about `index_bytes` of their text at a time."""
     texts = (whole_text(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *texts)
-    size = items.select(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
-    parts, found = math.ceil(size / index_bytes), [F.array().cast(_MATCHES)]
+    size = items.select(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
+    parts = math.ceil(size / index_bytes)
     for part in range(parts):
-        share = items.where(F.pmod(F.xxhash64("question", "answer"), parts) == part).distinct().toArrow()
+        share = items.where(F.pmod(F.xxhash64(*items.columns), parts) == part).distinct().toArrow()
         if len(share):
-            index = ItemIndex(share.sort_by([(name, "ascending") for name in share.column_names]), leak)
-            found.append(text_function(index.match_texts, _MATCHES, 4 << 20)(text))
-    return F.sort_array(F.concat(*found))
+            yield ItemIndex(share.sort_by([(name, "ascending") for name in share.column_names]), leak)
+
+
+def with_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    leak: Leak = Leak(),
+    text_column: str = "text",
+    output: str = "leaks",
+    index_bytes: int = 8 << 20,
+) -> DataFrame:
+    """Add or replace a column that lists the `items` (item_id, question, answer) which a whole text gives away.
+
+    They come in the order of their ids. Each has its best BM25 `score`, its `question_overlap` and `answer_overlap`,
+    which are null for a part without words, and its `longest_run`. A null or empty text, or an empty benchmark, gives
+    an empty list. Repeated items count once, and items with a null id count too.
+
+    An index goes to every task, so it covers only `index_bytes` of items. A larger benchmark takes one pass over
+    the documents per index, and term weights are then those within an index.
+    """
+    docs = docs.withColumn(output, F.array().cast(_MATCHES))
+    for number, index in enumerate(item_indexes(items, leak, index_bytes)):
+        found = text_function(index.match_texts, _MATCHES, 4 << 20)(text_column)
+        docs = (materialize(docs) if number else docs).withColumn(output, F.sort_array(F.concat(output, found)))
+    return docs
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, leak: Leak = Leak(), text_column: str = "text") -> DataFrame:
     """The rows, with all their columns, whose text gives no item away. Rows with a null text stay."""
-    return docs.where(F.size(leaked_items(text_column, items, leak)) == 0)
+    leaks = f"leaks_{uuid.uuid4().hex}"
+    return with_leaks(docs, items, leak, text_column, leaks).where(F.size(leaks) == 0).drop(leaks)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import bpe, quality
-from orderloom.llm.decontamination import leaked_items, split_items
+from orderloom.llm.decontamination import split_items, with_leaks
 from orderloom.llm.html_extraction import train_extractor
 from orderloom.llm.language import train_language_model
 from orderloom.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -132,10 +132,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it is `contaminated` with benchmark items, with which, and how far at most."""
-    leaks = leaked_items("text", split_items(read_table(spark, data_dir, "benchmark")))
-    found = read_table(spark, data_dir, "documents").select("doc_id", leaks.alias("leaks"))
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     measures = ("score", "question_overlap", "answer_overlap", "longest_run")
-    return found.select(
+    return with_leaks(docs, split_items(benchmark)).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.bm25 import BlockMaxIndex, bm25_weights
-from orderloom.llm.decontamination import drop_contaminated, leaked_items, split_items
+from orderloom.llm.decontamination import drop_contaminated, split_items, with_leaks
 from orderloom.llm.queries import benchmark_leaks, read_table
 from tests.llm.support import ODD_TEXTS, Writer, documents, frame, values_of
 from tests.support import rows_of
@@ -54,8 +54,8 @@ def test_leaks_are_found_anywhere_in_a_text_and_chance_overlap_is_not(spark, ind
         f"{answer} ba le no": [],
     }
     texts = [f"{draw.text(before)} x {leak} x {draw.text(30)}" for before in (0, 57, 120, 9000) for leak in leaks]
-    matches = leaked_items("text", frame(spark, ITEMS, items), index_bytes=index_bytes)
-    found = values_of(documents(spark, texts), matches)
+    docs = documents(spark, texts).withColumn("leaks", F.lit("stale"))
+    found = values_of(with_leaks(docs, frame(spark, ITEMS, items), index_bytes=index_bytes), "leaks")
     assert [[match["item_id"] for match in own] for own in found] == list(leaks.values()) * 4
     overlaps = [(own[0]["question_overlap"], own[0]["answer_overlap"], own[0]["longest_run"]) for own in found[:2]]
     assert overlaps == [(1, 1, 46), (1, 0, 40)]
@@ -64,7 +64,7 @@ def test_leaks_are_found_anywhere_in_a_text_and_chance_overlap_is_not(spark, ind
 def test_a_leak_does_not_run_on_into_the_next_document_and_odd_rows_stay(spark):
     words = Writer(2).words(20)
     texts = [" ".join(words[:10]), " ".join(words[10:]), *ODD_TEXTS, " ".join(words)]
-    docs = documents(spark, texts).withColumns({"item_id": F.lit(1), "question": F.lit("mine")})
+    docs = documents(spark, texts).withColumns({"leaks": F.lit(1), "question": F.lit("mine")})
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(None, " ".join(words), None)]))
     assert kept.columns == docs.columns and values_of(kept, "text") == texts[:-1]
     for no_terms in ([], [(1, "?", "word")]):

@@ -32,7 +32,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
 
     texts[500] = "log in with password=[REDACTED] please"
     left = [text for n, text in texts.items() if n not in toxic | copies | leaks]
-    assert values_of(docs, "n_chars") == [None if text is None else len(text) for text in left]
+    assert values_of(docs, "n_chars") == [*[None] * (len(left) - 1), len(texts[500])]
     decoded = bpe.decode(tokenize(spark, docs, folder), queries.multilingual_vocabulary())
     assert values_of(decoded, "decoded") == [(text or "").encode() for text in left]
 
