@@ -97,7 +97,9 @@ class Merge:
             dictionary = DICTIONARIES[table]
             stored, offers = self._with_id_order(stored, dictionary), self._with_id_order(offers, dictionary)
             precedence.insert(precedence.index(dictionary.key[0]), "id_order")
-        winners = greatest_per_key(offers, table.key, precedence)
+        # Finding winners sorts its input. A file repeats each store or item very often, and hashing drops that first.
+        contenders = offers if "order_id" in table.key else offers.select(*table.key, *precedence).distinct()
+        winners = greatest_per_key(contenders, table.key, precedence)
         if self._loaded_rows is not None:
             winners = self._not_outdated(table, winners, stored)
         if parts is None:

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import week_in_month
 from orderloom.functions.money import share_left, sum_to_cents
-from orderloom.functions.orders import net_quantity
-from orderloom.marts.facts import flag_replacements
-from orderloom.operators.joins import splittable
+from orderloom.functions.orders import is_replaced, net_quantity, replacement_id
 from orderloom.schema import Division, Table
 from orderloom.sources.frames import as_declared
 from orderloom.sources.tables import Warehouse
@@ -64,19 +62,33 @@ def compute_items_mart(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _special_lines(warehouse: Warehouse) -> DataFrame:
+    """The few (order_id, item_id) that play a role: 'replacement', 'stand_in' or 'struck_off_stand_in'.
+
+    A known item has one line per order, so counting lines counts orders. Of an order's unknown items, which share a
+    mart row, one stands in for all, and one for all that were struck off. That spares a distinct count over every
+    line. A line gives a note under its replacement and one under no item if it is unknown, so one scan serves both.
+    """
+    item, unknown, replacement = F.col("item_id"), F.col("item_price").isNull(), F.col("replacement")
+    lines = warehouse.lines.join(warehouse.items, "item_id", "left").where(is_replaced() | unknown)
+    notes = lines.withColumn("replacement", F.explode(F.array(replacement_id(), F.lit(None))))
+    holders = notes.where(replacement.isNotNull() | unknown).groupBy("order_id", replacement).agg(
+        F.min(F.when(replacement.isNull(), item)).alias("stand_in"),
+        F.min(F.when(replacement.isNull() & (F.col("item_canceled_quantity") > 0), item)).alias("struck_off_stand_in"),
+    )
+    roles = holders.columns[1:]
+    played = holders.select("order_id", F.posexplode(F.array(*roles)).alias("role", "item_id")).dropna()
+    flags = (F.bool_or(F.col("role") == number).alias(f"is_{role}") for number, role in enumerate(roles))
+    return played.groupBy("order_id", "item_id").agg(*flags)
+
+
 def _item_day_totals(warehouse: Warehouse) -> DataFrame:
     item, known = F.col("item_id"), F.col("item_price").isNotNull()
     struck_off = F.col("item_canceled_quantity") > 0
-    # A known item has one line per order, so counting lines counts orders. Of an order's unknown items, which
-    # share a mart row, one stands for all. That spares a distinct count over every line.
-    stand_ins = (
-        warehouse.lines.join(warehouse.items, "item_id", "left_anti")
-        .groupBy("order_id")
-        .agg(F.min(item).alias("stand_in"), F.min(F.when(struck_off, item)).alias("struck_off_stand_in"))
-    )
     lines = (
-        flag_replacements(warehouse.lines.join(warehouse.orders, "order_id"), warehouse.lines)
-        .join(splittable(stand_ins), "order_id", "left")
+        warehouse.lines.join(warehouse.orders, "order_id")
+        .join(_special_lines(warehouse), ["order_id", "item_id"], "left")
+        .fillna({"is_replacement": False})
         .join(warehouse.items, "item_id", "left")
     )
     at_list_price = net_quantity() * F.col("item_price")
@@ -90,8 +102,8 @@ def _item_day_totals(warehouse: Warehouse) -> DataFrame:
         sum_to_cents(F.when(~F.col("is_replacement"), F.col("item_quantity"))).alias("items_qty_gross"),
         sum_to_cents("item_canceled_quantity").alias("items_qty_canceled"),
         sum_to_cents(net_quantity()).alias("items_qty_net"),
-        F.count_if(known | (item == F.col("stand_in"))).alias("orders_with_item"),
-        F.count_if(known & struck_off | (item == F.col("struck_off_stand_in"))).alias("orders_with_item_cancellation"),
+        F.count_if(known | F.col("is_stand_in")).alias("orders_with_item"),
+        F.count_if(known & struck_off | F.col("is_struck_off_stand_in")).alias("orders_with_item_cancellation"),
         sum_to_cents(at_list_price).alias("revenue_before_discounts"),
         sum_to_cents(after_item_discount).alias("revenue_after_item_discount"),
         sum_to_cents(after_item_discount * share_left("order_discount")).alias("revenue_after_order_discount"),

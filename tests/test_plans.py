@@ -38,6 +38,10 @@ def test_a_mart_stays_in_the_jvm_and_never_gathers_or_broadcasts_by_force(spark,
     assert not any("address_text" in columns for columns in re.findall("ReadSchema: (.*)", plan))
 
 
+def test_the_items_mart_scans_the_lines_only_twice(spark, awkward_dir, plan_of):
+    assert plan_of(compute_items_mart(open_warehouse(spark, awkward_dir))).count("wh_order_to_item.parquet") == 2
+
+
 def test_unfinished_deliveries_are_skipped_in_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(compute_orders_mart(open_warehouse(spark, awkward_dir)))
     assert any("IsNotNull(delivered_at)" in filters for filters in re.findall("PushedFilters: (.*)", plan))
