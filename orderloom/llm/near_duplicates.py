@@ -2,14 +2,15 @@
 
 1. Documents with equal sets collapse into their lowest id, however many they are.
 2. Registers are cut into bands. Documents that agree on a band share a bucket.
-3. Each member of a crowded bucket is first compared with one central member. A mass of near copies thus becomes
-   one known group in linear time, and needs no comparisons within itself.
+3. Crowded buckets are thinned out in linear time, without losing a link. Members leave if too many of their
+   shingles are theirs alone, as in pages that share only boilerplate. Each of the rest is compared with one central
+   member, so a mass of near copies becomes one known group, which needs no comparisons within itself.
 4. All other pairs of a bucket are compared in cells of two tiles, so no task holds more than a few hundred
    documents. The joint estimate of two sketches rules most pairs out; only documents with a partner left are joined
    to their texts. A cell emits a spanning forest of its links, never the pairs.
 5. The groups are the connected components of the links.
 
-Nothing is capped. Work is quadratic only in the members of a bucket that stay outside its largest known group.
+Nothing is capped. Work is quadratic only in the members of a bucket that neither leave nor join its largest group.
 """
 
 import math
@@ -35,6 +36,7 @@ from orderloom.sources.scratch import materialize
 _ASKS, _ANSWERS = 1, 2
 _SUSPECTS = "cell long, doc_id long, group long, partners array<long>"
 _PAIRS_AT_ONCE = 4096
+_SHINGLES_PER_SHARD = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,11 @@ class Similarity:
     miss_rate: float = 2e-7
     tile: int = 256
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as an exact fraction."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     @property
     def bands(self) -> int:
         return math.ceil(math.log(self.miss_rate) / math.log(max(1 - self.threshold**self.band_rows, self.miss_rate)))
@@ -99,16 +106,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         suspects = _per_cell(cells.join(originals.drop("fingerprint"), "doc_id"), _screen, similarity, _SUSPECTS)
         return materialize(_per_cell(suspects.join(texts, "doc_id"), _confirm, similarity, "doc_id long, partner long"))
 
-    crowded = members.where(F.col("size") > similarity.tile)
+    crowded, small = members.where(F.col("size") > similarity.tile), members.where(F.col("size") <= similarity.tile)
     if crowded.isEmpty():
-        links = links_in(_whole_buckets(members.withColumn("group", F.col("doc_id"))))
+        links = links_in(_whole_buckets(small.withColumn("group", F.col("doc_id"))))
     else:
+        in_crowds = materialize(matching(texts.join(originals, "doc_id"), crowded, ["doc_id"]).drop("registers"))
+        crowded = materialize(crowded.join(_unlike_all_others(in_crowds, similarity), "doc_id", "left_anti"))
         spokes = links_in(_cells_around_hubs(crowded, similarity.tile))
-        hubs = spokes.select(F.col("partner").alias("doc_id"), F.col("doc_id").alias("group"))
-        grouped = members.join(hubs, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        small = F.col("size") <= similarity.tile
-        cells = _whole_buckets(grouped.where(small)).unionByName(_tiled_buckets(grouped.where(~small), similarity.tile))
-        links = links_in(cells).union(spokes)
+        small, crowded = (_with_known_groups(rows, spokes) for rows in (small, crowded))
+        links = links_in(_whole_buckets(small).union(_tiled_buckets(crowded, similarity.tile))).union(spokes)
 
     components = connected_components(links).select(F.col("node").alias("doc_id"), "group_id")
     labels = originals.join(components, "doc_id", "left").select("fingerprint", F.coalesce("group_id", "doc_id"))
@@ -155,6 +161,41 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return members.join(splittable(sizes), "bucket")
 
 
+def _unlike_all_others(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of those `docs` that no other of them can be linked with, as too many shingles are theirs alone.
+
+    Shingles are counted in shards of bounded size. A slice of texts sends each once, and its sole holder, if any.
+    """
+    needed, per = similarity.ratio
+    shards = math.ceil(docs.agg(F.sum("n_shingles")).first()[0] / _SHINGLES_PER_SHARD)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"]):
+                shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+                distinct, first, uses = np.unique(shingles, return_index=True, return_counts=True)
+                holders = batch["doc_id"][rows].take(pa.array(owners_of(offsets)[first], mask=uses > 1))
+                shard, sizes = np.unique((distinct >> 32) * shards >> 32, return_counts=True)
+                columns = (to_lists(values, offsets_of(sizes)) for values in (distinct.view(np.int64), holders))
+                yield pa.record_batch([shard.view(np.int64), *columns], ["shard", "shingles", "holders"])
+
+    def count_own(shard: pa.Table) -> pa.Table:
+        _, first, uses = np.unique(from_lists(shard["shingles"])[0], return_index=True, return_counts=True)
+        counted = pc.list_flatten(shard["holders"]).take(first[uses == 1]).drop_null().value_counts()
+        return pa.table(counted.flatten(), ["doc_id", "own"])
+
+    dealt = docs.select("doc_id", "text").mapInArrow(deal, "shard long, shingles array<long>, holders array<long>")
+    own = dealt.groupBy("shard").applyInArrow(count_own, "doc_id long, own long")
+    counted = own.groupBy("doc_id").agg(F.sum("own").alias("own")).join(docs, "doc_id")
+    return counted.where(per * (F.col("n_shingles") - F.col("own")) < needed * F.col("n_shingles")).select("doc_id")
+
+
+def _with_known_groups(members: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Add `group`: the hub that a member is linked to, or else the member itself."""
+    grouped = members.join(spokes.toDF("group", "doc_id"), "doc_id", "left")
+    return grouped.withColumn("group", F.coalesce("group", "doc_id"))
+
+
 def _cells(members: DataFrame, key: Sequence[Column | str], role: Column) -> DataFrame:
     """Rows for `_screen`. Within a `cell`, each document that asks is compared with each that answers.
 
@@ -186,8 +227,10 @@ def _cells_around_hubs(crowded: DataFrame, tile: int) -> DataFrame:
 def _tiled_buckets(members: DataFrame, tile: int) -> DataFrame:
     """A cell for every two tiles of a bucket. Its largest group has the last tiles, which needn't meet each other."""
     groups = members.groupBy("bucket", "group").count()
-    largest = groups.groupBy("bucket").agg(F.max(F.struct("count", "group")).alias("largest"))
-    open_tiles = F.ceil((F.col("size") - F.col("largest.count")) / tile)
+    largest = groups.groupBy("bucket").agg(
+        F.sum("count").alias("members"), F.max(F.struct("count", "group")).alias("largest")
+    )
+    open_tiles = F.ceil((F.col("members") - F.col("largest.count")) / tile)
     settled_tiles = F.ceil(F.col("largest.count") / tile)
     settled, lot = F.col("group") == F.col("largest.group"), F.xxhash64("doc_id")
     own = F.when(settled, open_tiles + F.pmod(lot, settled_tiles)).otherwise(F.pmod(lot, open_tiles))
@@ -230,7 +273,7 @@ def _screen(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Compare whole sets, and emit those links that join two groups of the cell."""
-    needed, per = Fraction(str(similarity.threshold)).as_integer_ratio()
+    needed, per = similarity.ratio
     with_sets = (
         batch[rows].drop_columns("text").append_column("set", to_lists(*shingle_sets(texts, similarity.shingle_words)))
         for batch in batches

@@ -52,7 +52,8 @@ def test_joint_estimates_are_unbiased_and_rule_out_only_distant_pairs(shared, pl
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(shingle_words=3, threshold=0.7, tile=12)])
-def test_groups_are_those_of_brute_force(spark, as_on_a_cluster, similarity):
+def test_groups_are_those_of_brute_force(spark, as_on_a_cluster, monkeypatch, similarity):
+    monkeypatch.setattr("orderloom.llm.near_duplicates._SHINGLES_PER_SHARD", 2000)
     draw = Writer(1)
     texts = [draw.edited(base, draw.randint(0, 7)) for base in [draw.text(100)] * 70 + [draw.text(60)] * 20]
     chain = [draw.text(150)]
@@ -66,6 +67,15 @@ def test_groups_are_those_of_brute_force(spark, as_on_a_cluster, similarity):
     assert rows_of(near_duplicate_groups(documents(spark, texts), similarity)) == expected
 
 
+def test_a_crowd_that_shares_only_boilerplate_is_never_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.llm.near_duplicates.JointEstimate", None)
+    draw = Writer(2)
+    boilerplate = draw.text(150)
+    docs = documents(spark, [f"{boilerplate} {draw.text(50)}" for _ in range(200)])
+    groups = near_duplicate_groups(docs, Similarity(tile=1))
+    assert rows_of(groups, "component_id") == [(number,) for number in range(200)]
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_row_of_it_stays(spark):
     words = [f"w{number}" for number in range(40)]
     at_threshold, just_below = [words[:14], words[:12]], [words[20:38], words[20:35]]
