@@ -105,6 +105,8 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, block_bytes: int = 32 <<
         for batch in batches:
             for rows, texts in text_slices(batch["text"], block_bytes):
                 yield _block(next(numbers), batch["doc_id"][rows], pre_tokenize(texts))
+        # The worker lives on into later stages, and Arrow would keep what the largest block needed.
+        pa.default_memory_pool().release_unused()
 
     def encode_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_word, last_ids = None, None
