@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import bounded_spans, from_lists, from_strings, offsets_of, take_lists, to_lists, to_strings
 from orderloom.llm.text import Words, encode_words, refine, split_before_spaces, text_slices, whole_text
 from orderloom.sources.frames import small_frame
-from orderloom.sources.scratch import materialize_in_buckets
+from orderloom.sources.scratch import materialize, materialize_in_buckets
 
 # The pre-tokens of GPT-2 and of the vocabularies that follow it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +42,8 @@ _WORDS_AT_ONCE = 1 << 18
 
 # Handing a row to Python costs far more than a join does, so a row carries this many tokens through as many joins.
 _TOKENS_PER_ROW = 8
+# Generated code passes a list on by reference. Where Spark copies it instead, it copies no more than a stretch.
+_TOKENS_PER_STRETCH = 1024
 
 
 @dataclass(frozen=True)
@@ -181,21 +183,27 @@ def decode(rows: DataFrame, vocabulary: BpeVocabulary, ids_column: str = "ids",
     Ids are exploded and joined with the table of token bytes. That table is broadcast, so a row's tokens stay
     together and in order, and are put together again without a shuffle.
     """
-    table = small_frame(rows.sparkSession, {"bytes": "binary", "id": "int"}, vocabulary.ranks.items())
+    table = materialize(small_frame(rows.sparkSession, {"bytes": "binary", "id": "int"}, vocabulary.ranks.items()))
     others = rows.drop(ids_column, output)
-    packed = rows.select(F.struct(*others, F.lit(0).alias(output)).alias("row"), F.col(ids_column).alias("ids"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_TOKENS_PER_ROW))
-    runs = F.transform(starts, lambda start: F.slice("ids", start, _TOKENS_PER_ROW))
-    tokens, spelled = packed.select("row", runs.alias("runs")).select("row", F.posexplode_outer("runs")), []
+    packed = rows.select(F.struct(*others, F.lit(0).alias(output)).alias("opens"), F.col(ids_column).alias("ids"))
+    stretches = _in_steps(packed, _TOKENS_PER_STRETCH)
+    stretches = stretches.select("opens", F.slice("ids", F.col("start") + 1, _TOKENS_PER_STRETCH).alias("ids"))
+    tokens, spelled = _in_steps(stretches, _TOKENS_PER_ROW), []
     for place in range(_TOKENS_PER_ROW):
-        found, known = f"bytes_{place}", f"id_{place}"
-        tokens = tokens.join(F.broadcast(table.toDF(found, known)), F.get("col", place) == F.col(known), "left")
-        spelled.append(F.coalesce(found, F.when(F.size("col") > place, F.lit("\ufffd".encode())), F.lit(b"")))
-    opens = F.col("pos") == 0
-    pieces = tokens.select(F.when(opens, F.col("row")).alias("opens"), F.concat(*spelled).alias("bytes"))
+        found, known, at = f"bytes_{place}", f"id_{place}", F.col("start") + place
+        tokens = tokens.join(F.broadcast(table.toDF(found, known)), F.get("ids", at) == F.col(known), "left")
+        spelled.append(F.coalesce(found, F.when(F.size("ids") > at, F.lit("\ufffd".encode())), F.lit(b"")))
+    pieces = tokens.select("opens", F.concat(*spelled).alias("bytes"))
     return pieces.mapInArrow(_join_pieces, others.withColumn(output, F.lit(None).cast("binary")).schema)
 
 
+def _in_steps(rows: DataFrame, step: int) -> DataFrame:
+    """Repeat each row for the `start` of every `step` of its `ids`, at least once. Only the first keeps `opens`."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(step))
+    stepped = rows.withColumn("start", F.explode_outer(starts))
+    return stepped.withColumn("opens", F.when(F.col("start") == 0, F.col("opens")))
+
+
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row's first piece `opens` it with its other columns. Pieces are held until a later row has been opened."""
 

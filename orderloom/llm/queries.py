@@ -120,12 +120,10 @@ def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give digests of its ids and decoded bytes."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-        }
-    )
+    # JSON joins numbers by commas without making a string of each.
+    listed = F.btrim(F.to_json("ids").cast("binary"), F.lit(b"[]"))
+    measures = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)}
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns(measures)
     decoded = bpe.decode(encoded, vocabulary)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import bpe
 from orderloom.llm.queries import bpe_round_trip, multilingual_vocabulary, read_table
+from orderloom.session import session_settings
 from tests.llm.support import ODD_TEXTS, Writer, documents, frame, values_of
 from tests.support import rows_of
 
@@ -50,6 +51,17 @@ def test_unknown_and_missing_ids_decode_to_something_defined(spark):
     assert values_of(bpe.decode(rows, bpe.BpeVocabulary(BYTES)), "decoded") == expected
 
 
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_lists_decode_whole_wherever_they_end(spark, generated_code):
+    draw = Writer(2)
+    spelled = [draw.randbytes(size) for size in (1, 7, 8, 9, 1023, 1024, 1025, 2048, 100_001)]
+    rows = frame(spark, "doc_id long, ids array<int>", enumerate(map(list, spelled)))
+    rows = rows.withColumns({"start": F.lit(1), "opens": F.lit(2)})
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": generated_code}):
+        decoded = rows_of(bpe.decode(rows, bpe.BpeVocabulary(BYTES)))
+    assert decoded == [(number, 1, 2, own) for number, own in enumerate(spelled)]
+
+
 def test_only_words_and_their_ids_are_shuffled(spark, vocabulary, capsys):
     bpe.decode(bpe.encode(documents(spark, ["some text"]), vocabulary), vocabulary).explain()
     assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["block", "word"]
