@@ -83,11 +83,16 @@ class ItemIndex:
         self._index = BlockMaxIndex.of(terms, holders, weights / self._thresholds[holders])
 
     def _threshold(self, weights: np.ndarray, question_words: int) -> float:
-        """The score of the item's lightest stretch that has as many word pairs as a leak of it has at least."""
+        """The least score of a passage that gives the item away.
+
+        A run is at worst the item's lightest stretch. Overlap may be scattered, so it is at worst its lightest pairs.
+        """
         leak = self._leak
         covered = max(leak.min_words, leak.min_overlap * question_words)
-        pairs = min(leak.run_words - 1, math.ceil(covered * (leak.gram_words - 1) / leak.gram_words), len(weights))
-        return 0.999 * np.convolve(weights, np.ones(pairs), "valid").min() if pairs else 1.0
+        least = np.sort(weights)[: math.ceil(covered * (leak.gram_words - 1) / leak.gram_words)].sum()
+        if len(weights) >= leak.run_words - 1:
+            least = min(least, np.convolve(weights, np.ones(leak.run_words - 1), "valid").min())
+        return 0.999 * least if len(weights) else 1.0
 
     def _pairs(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places where two words of the items' vocabulary follow each other in a text, and a key for the two."""

@@ -61,6 +61,14 @@ def test_leaks_are_found_anywhere_in_a_text_and_chance_overlap_is_not(spark, ind
     assert overlaps == [(1, 1, 46), (1, 0, 40)]
 
 
+def test_a_leak_is_retrieved_even_if_its_rarest_words_were_changed(spark):
+    template = "what is the distance from {} measured along the main road"
+    items = [(number, template.format(f"town{number} center{number}"), "far") for number in range(40)]
+    docs = documents(spark, [template.format("another place"), "what is the distance from here"])
+    found = values_of(with_leaks(docs, frame(spark, ITEMS, items)), "leaks")
+    assert [[match["item_id"] for match in own] for own in found] == [list(range(40)), []]
+
+
 def test_a_leak_does_not_run_on_into_the_next_document_and_odd_rows_stay(spark):
     words = Writer(2).words(20)
     texts = [" ".join(words[:10]), " ".join(words[10:]), *ODD_TEXTS, " ".join(words)]
