@@ -109,6 +109,7 @@ def train_extractor(
 ) -> MainTextExtractor:
     """Fit the network on at most `max_pages` of the pages, labelled by their markup, and on made-up `layouts`.
 
+    However long the pages are, they give at most twice `max_pages` windows of `TRAINING_WINDOW` blocks to learn from.
     With no pages at all, the layouts alone train it.
     """
 
