@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 from orderloom.llm.sampling import bounded_sample
 from orderloom.sources.scratch import materialize, scratch_scope
 
-# A candidate is whatever follows ':' or '=', a private key block, or a long token that is no plain word.
-_LEAD = r"""[:=][ \t]{0,3}+["'`]?+"""
-_ASSIGNED = _LEAD + r"""(?!//|-----)[^\s"'`,;:=&]{6,}={0,2}(?<![.)])"""
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?+[a-z]++(?![\w+/-]))[\w+/-]++"
-_DOTTED_PARTS_AND_PADDING = r"""(?:\.[\w-]{10,}+){0,4}(?:={1,2}+(?![\w"']))?"""
-CANDIDATE = f"{_ASSIGNED}|{_KEY_BLOCK}|{_LONG_TOKEN}{_DOTTED_PARTS_AND_PADDING}"
-
 # How the keys of well-known services begin.
 KEY_PREFIXES = (
     "AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-",
@@ -49,6 +41,17 @@ DICTIONARY = (
     "value", "version", "with", "write", "your",
 )
 
+# A candidate is whatever follows ':' or '=', a private key block, or a long token that is no plain word.
+_LEAD = r"""[:=][ \t]{0,3}+["'`]?+"""
+_SECRET_NAME = f"(?i:{'|'.join(SECRET_WORDS)})"
+# The '=' after the name of a credential leads its value, and is no padding.
+_PADDING = f"=(?<!{_SECRET_NAME}=)=?+"
+_ASSIGNED = _LEAD + rf"""(?!//|-----)[^\s"'`,;:=&]{{6,}}(?:{_PADDING})?(?<![.)])"""
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?+[a-z]++(?![\w+/-]))[\w+/-]++"
+_DOTTED_PARTS_AND_PADDING = rf"""(?:\.[\w-]{{10,}}+){{0,4}}(?:{_PADDING}(?![\w"']))?"""
+CANDIDATE = f"{_ASSIGNED}|{_KEY_BLOCK}|{_LONG_TOKEN}{_DOTTED_PARTS_AND_PADDING}"
+
 CONTEXT_CHARS = 40
 REDACTION = "[REDACTED]"
 
@@ -139,24 +142,57 @@ class SecretScanner:
         rows = docs.select(F.struct("*").alias("row"), path.alias("path"), matches.alias("matches"))
         text = F.col("row")[text_column]
         rows = rows.withColumn("gaps", F.when(F.size("matches") > 0, F.split(text, CANDIDATE)).otherwise(F.array(text)))
-
-        def candidate(place: Column) -> Column:
-            gap = F.concat(place.gap, F.regexp_extract(place.matches, f"^(?:{_LEAD})?", 0))
-            return F.struct(
-                gap.alias("gap"),
-                F.regexp_replace(place.matches, f"^{_LEAD}", "").alias("value"),
-                F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(place.next_gap, F.lit(CONTEXT_CHARS)).alias("after"),
-                "path",
-            )
-
-        gap, next_gap = (F.slice("gaps", first, F.size("gaps") - 1) for first in (1, 2))
-        places = F.arrays_zip("matches", gap.alias("gap"), next_gap.alias("next_gap"))
-        rows = rows.withColumn("candidates", F.transform(places, candidate))
+        rows = rows.withColumn("candidates", _candidates(F.col("matches"), F.col("gaps")))
         rows = rows.withColumn("features", F.transform("candidates", lambda found: F.array(*features_of(found))))
         return rows.withColumn("probabilities", F.expr(f"transform(features, f -> {self.forest})"))
 
 
+def _candidates(matches: Column, gaps: Column) -> Column:
+    """Per match: the `gap` since the last one, its `value`, the text `before` and `after` that, and the `path`."""
+
+    def candidate(place: Column) -> Column:
+        lead = F.regexp_extract(place.match, f"^(?:{_LEAD})?", 0)
+        return F.struct(
+            F.concat(place.gap, lead).alias("gap"),
+            F.regexp_replace(place.match, f"^{_LEAD}", "").alias("value"),
+            _last_chars(place.before, lead).alias("before"),
+            place.after.alias("after"),
+            "path",
+        )
+
+    before = _windows(F.zip_with(F.array_prepend(matches, ""), gaps, _last_chars), backwards=True)
+    after = _windows(F.zip_with(gaps, matches, _first_chars), backwards=False)
+    places = F.arrays_zip(
+        matches.alias("match"),
+        F.slice(gaps, 1, F.size(matches)).alias("gap"),
+        F.slice(before, 1, F.size(matches)).alias("before"),
+        F.slice(after, 2, F.size(matches)).alias("after"),
+    )
+    return F.when(F.size(matches) > 0, F.transform(places, candidate)).otherwise(F.array())
+
+
+def _last_chars(earlier: Column, later: Column) -> Column:
+    return F.substring(F.concat_ws("", earlier, later), -CONTEXT_CHARS, CONTEXT_CHARS)
+
+
+def _first_chars(earlier: Column, later: Column) -> Column:
+    return F.substring(F.concat_ws("", earlier, later), 1, CONTEXT_CHARS)
+
+
+def _windows(pieces: Column, backwards: bool) -> Column:
+    """Fill each piece of a text up to `CONTEXT_CHARS` from its neighbours on one side, twice as many each pass.
+
+    Cutting windows out by offset would walk the text from its start for each of them.
+    """
+
+    def widen(windows: Column, reach: Column) -> Column:
+        if backwards:
+            return F.transform(windows, lambda own, at: _last_chars(F.get(windows, at - reach), own))
+        return F.transform(windows, lambda own, at: _first_chars(own, F.get(windows, at + reach)))
+
+    return F.aggregate(F.lit([1 << done for done in range(CONTEXT_CHARS.bit_length())]), pieces, widen)
+
+
 def _running_sums(values: Column) -> Column:
     """The running sums of an array of integers, by doubling: log n passes, where appending one by one takes n."""
     passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
