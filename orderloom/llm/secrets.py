@@ -47,10 +47,18 @@ _SECRET_NAME = f"(?i:{'|'.join(SECRET_WORDS)})"
 # The '=' after the name of a credential leads its value, and is no padding.
 _PADDING = f"=(?<!{_SECRET_NAME}=)=?+"
 _ASSIGNED = _LEAD + rf"""(?!//|-----)[^\s"'`,;:=&]{{6,}}(?:{_PADDING})?(?<![.)])"""
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_KEY_BEGIN, _KEY_END = (f"-----{edge} [A-Z ]{{0,20}}PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+_KEY_BLOCK = f"{_KEY_BEGIN}(?:[^-]++|(?!{_KEY_BEGIN}|{_KEY_END})-)*+{_KEY_END}"
+_UNENDED_KEY = _KEY_BEGIN + r"(?:(?:Proc-Type|DEK-Info): [\w,-]*+|[A-Za-z0-9+/=\s\\])*+"
 _LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?+[a-z]++(?![\w+/-]))[\w+/-]++"
 _DOTTED_PARTS_AND_PADDING = rf"""(?:\.[\w-]{{10,}}+){{0,4}}(?:{_PADDING}(?![\w"']))?"""
-CANDIDATE = f"{_ASSIGNED}|{_KEY_BLOCK}|{_LONG_TOKEN}{_DOTTED_PARTS_AND_PADDING}"
+_PART = f"{_ASSIGNED}|{_UNENDED_KEY}|{_LONG_TOKEN}{_DOTTED_PARTS_AND_PADDING}"
+# Quotes make one value of all that they hold. Prose and lists of settings are one only under a credential's name.
+_ONE_VALUE = rf"""(?:(?<={_SECRET_NAME}(?: is)?\W{{1,6}})(?![,)]*+\s)|(?=[^\s"'`:=]++["'`]))"""
+_TO_CLOSING_QUOTE = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.){{6,}}+(?={quote})" for quote in "\"'`")
+# A quote that opens the value of the next credential closes nothing.
+_QUOTED = rf"""{_LEAD}(?<=["'`])(?!-----){_ONE_VALUE}(?:{_TO_CLOSING_QUOTE})(?<!{_SECRET_NAME} ?[:=][ \t]{{0,3}})"""
+CANDIDATE = f"{_QUOTED}|{_KEY_BLOCK}|{_PART}"
 
 CONTEXT_CHARS = 40
 REDACTION = "[REDACTED]"
@@ -109,6 +117,7 @@ class SecretScanner:
         """One row per candidate: `doc_id`, `start` (in characters, from 0), `value`, the text `before` and `after`
         it, `path`, `probability` and `is_secret`. With `is_secret` corrected by hand, such rows train a scanner.
 
+        A quoted value or a key block is one candidate, with the greatest probability of itself and its parts.
         Null and empty texts have no candidates, and a repeated row has them again.
         """
         scored = self._scored(docs, text_column, path_column)
@@ -143,25 +152,41 @@ class SecretScanner:
         text = F.col("row")[text_column]
         rows = rows.withColumn("gaps", F.when(F.size("matches") > 0, F.split(text, CANDIDATE)).otherwise(F.array(text)))
         rows = rows.withColumn("candidates", _candidates(F.col("matches"), F.col("gaps")))
-        rows = rows.withColumn("features", F.transform("candidates", lambda found: F.array(*features_of(found))))
-        return rows.withColumn("probabilities", F.expr(f"transform(features, f -> {self.forest})"))
 
+        def described(match: Column, found: Column) -> Column:
+            return F.transform(_with_parts(match, found), lambda finding: F.array(*features_of(finding)))
 
-def _candidates(matches: Column, gaps: Column) -> Column:
-    """Per match: the `gap` since the last one, its `value`, the text `before` and `after` that, and the `path`."""
+        rows = rows.withColumn("features", F.zip_with("matches", "candidates", described))
+        likeliest = f"array_max(transform(findings, f -> {self.forest}))"
+        return rows.withColumn("probabilities", F.expr(f"transform(features, findings -> {likeliest})"))
+
+
+def _with_parts(match: Column, found: Column) -> Column:
+    """A candidate and those within it. Each is judged, so that harmless text in the same quotes hides no secret."""
+    parts = F.regexp_extract_all(match, F.lit(_PART), 0)
+    within = _candidates(parts, F.split(match, _PART), found.before_match, found.after)
+    return F.when(parts == F.array(match), F.array(found)).otherwise(F.array_prepend(within, found))
+
+
+def _candidates(matches: Column, gaps: Column, earlier: Column | str = "", later: Column | str = "") -> Column:
+    """Per match: the `gap` since the last one, its `value`, the text `before` and `after` that, and the `path`.
+
+    `earlier` is the text before the first gap, and `later` the text after the last.
+    """
 
     def candidate(place: Column) -> Column:
         lead = F.regexp_extract(place.match, f"^(?:{_LEAD})?", 0)
         return F.struct(
             F.concat(place.gap, lead).alias("gap"),
             F.regexp_replace(place.match, f"^{_LEAD}", "").alias("value"),
+            place.before.alias("before_match"),
             _last_chars(place.before, lead).alias("before"),
             place.after.alias("after"),
             "path",
         )
 
-    before = _windows(F.zip_with(F.array_prepend(matches, ""), gaps, _last_chars), backwards=True)
-    after = _windows(F.zip_with(gaps, matches, _first_chars), backwards=False)
+    before = _windows(F.zip_with(F.array_prepend(matches, earlier), gaps, _last_chars), backwards=True)
+    after = _windows(F.zip_with(gaps, F.array_append(matches, later), _first_chars), backwards=False)
     places = F.arrays_zip(
         matches.alias("match"),
         F.slice(gaps, 1, F.size(matches)).alias("gap"),
