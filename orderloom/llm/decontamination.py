@@ -1,13 +1,14 @@
 """Finding benchmark items in training documents: BM25 retrieval first, then a check of the overlap.
 
-Test items are indexed by their pairs of neighbouring words. Every passage of every document is a query, and all
-items above their threshold are retrieved. Case and punctuation play no part.
+Test items are indexed by their pairs of neighbouring words. Every whole document is a query, and all items above
+their threshold are retrieved. Case and punctuation play no part.
 """
 
 import math
 import uuid
+import warnings
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import offsets_of
+from orderloom.llm.arrays import offsets_of, ranges
 from orderloom.llm.bm25 import BlockMaxIndex, bm25_weights
 from orderloom.llm.text import Words, plain_words, split_words, text_function, whole_text
 from orderloom.sources.scratch import materialize
@@ -43,7 +44,9 @@ class Leak:
 
     It does if they share `run_words` words in a row, or if shared runs of `gram_words` cover `min_overlap` of the
     question, or of question and answer together. Either way at least `min_words` words must be covered, since
-    fewer can meet by chance. Passages have twice `stride` words, and one starts every `stride` words.
+    fewer can meet by chance. A shorter item must stand in the document whole, and be longer than `gram_words`.
+
+    A leak is scored by its best passage. Passages have twice `stride` words, and one starts every `stride` words.
     """
 
     run_words: int = 13
@@ -63,6 +66,34 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", F.get(parts, 0).alias("question"), F.get(parts, 1).alias("answer"))
 
 
+def unsearchable_items(items: DataFrame, leak: Leak = Leak()) -> DataFrame:
+    """The items of at most `gram_words` words, whose copies can't be told from chance."""
+
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(plain_words(split_words(texts)).counts)
+
+    return items.where(text_function(count_words, "long")(F.concat_ws(" ", "question", "answer")) <= leak.gram_words)
+
+
+class _Occurrences:
+    """Where each code stands in some of the texts that `offsets` divides the `codes` among. -1 is no code."""
+
+    def __init__(self, codes: np.ndarray, offsets: np.ndarray, texts: np.ndarray):
+        places = ranges(offsets[texts], np.diff(offsets)[texts])
+        places = places[codes[places] >= 0]
+        owners = np.searchsorted(offsets, places, "right") - 1
+        keys = owners << 32 | codes[places]
+        order = np.argsort(keys)
+        self._keys, self._places = keys[order], (places - offsets[owners])[order]
+
+    def find(self, text: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in a text, in order, that hold one of some distinct codes, and the index of the code."""
+        starts, stops = (np.searchsorted(self._keys, np.int64(text) << 32 | codes, side) for side in ("left", "right"))
+        places = self._places[ranges(starts, stops - starts)]
+        order = np.argsort(places)
+        return places[order], np.repeat(np.arange(len(codes)), stops - starts)[order]
+
+
 class ItemIndex:
     """The index of some items, given as a table of `item_id`, `question` and `answer` without null texts."""
 
@@ -71,19 +102,25 @@ class ItemIndex:
         questions, answers = (items[name].combine_chunks() for name in ("question", "answer"))
         self._question_words = plain_words(split_words(questions)).counts
         self._words = plain_words(split_words(pc.binary_join_element_wise(questions, answers, " ")))
-        places, pairs = self._pairs(self._words.codes, self._words.offsets)
-        self._terms, terms = np.unique(pairs, return_inverse=True)
-        owners = self._words.owners[places]
+        self._run_keys, codes = [], self._words.codes
+        for _ in range(leak.gram_words - 1):
+            self._run_keys.append(np.unique(_pairs(codes, self._words.offsets)[1]))
+            codes = _pair_codes(codes, self._words.offsets, self._run_keys[-1])
+        self._terms, self._grams = self._terms_and_grams(self._words)
+        places = np.flatnonzero(self._terms >= 0)
+        terms, owners = self._terms[places].astype(np.int64), self._words.owners[places]
         postings, posting, counts = np.unique(terms << 32 | owners, return_inverse=True, return_counts=True)
         terms, holders = postings >> 32, postings & 0xFFFFFFFF
         weights = bm25_weights(terms, holders, counts)
+        self._weights = np.zeros(len(self._terms))
+        self._weights[places] = weights[posting]
         # Weights are stored in units of their item's threshold, so that one search threshold serves all items.
         shares = np.split((weights / counts)[posting], offsets_of(np.bincount(owners, minlength=len(items)))[1:-1])
         self._thresholds = np.array([self._threshold(*item) for item in zip(shares, self._question_words)])
         self._index = BlockMaxIndex.of(terms, holders, weights / self._thresholds[holders])
 
     def _threshold(self, weights: np.ndarray, question_words: int) -> float:
-        """The least score of a passage that gives the item away.
+        """The least score of a text that gives the item away.
 
         A run is at worst the item's lightest stretch. Overlap may be scattered, so it is at worst its lightest pairs.
         """
@@ -94,69 +131,79 @@ class ItemIndex:
             least = min(least, np.convolve(weights, np.ones(leak.run_words - 1), "valid").min())
         return 0.999 * least if len(weights) else 1.0
 
-    def _pairs(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places where two words of the items' vocabulary follow each other in a text, and a key for the two."""
-        opens = codes >= 0
-        opens[:-1] &= opens[1:]
-        opens[offsets[offsets > 0] - 1] = False
-        places = np.flatnonzero(opens)
-        return places, codes[places].astype(np.int64) << 32 | codes[places + 1]
+    def _terms_and_grams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of the two words and of the `gram_words` words that start at each place; -1 if no item has them."""
+        terms = grams = _pair_codes(words.codes, words.offsets, self._run_keys[0])
+        for keys in self._run_keys[1:]:
+            grams = _pair_codes(grams, words.offsets, keys)
+        return terms, grams
 
     def match_texts(self, texts: pa.Array) -> pa.Array:
         """For each text the list of items that it gives away."""
         words = plain_words(split_words(texts))
         known = pc.index_in(words.distinct, self._words.distinct).fill_null(-1).to_numpy()
-        words, stride = words._replace(codes=known[words.codes]), self._leak.stride
-        passages = defaultdict(list)
-        for text, start, item, score in zip(*(column.tolist() for column in self.retrieve(words))):
-            stop = min(start + 2 * stride, words.offsets[text + 1])
-            passages[text, item].append((score, words.codes[start:stop].tolist()))
+        terms, grams = self._terms_and_grams(words._replace(codes=known[words.codes]))
+        owners, items = self._retrieve(terms, grams, words.offsets)
+        terms, grams = (_Occurrences(codes, words.offsets, np.unique(owners)) for codes in (terms, grams))
         matches = [[] for _ in range(len(texts))]
-        for (text, item), retrieved in sorted(passages.items()):
-            scores, contents = zip(*retrieved)
-            if overlap := self._verify(item, contents):
-                matches[text].append((self._item_ids[item], max(scores), *overlap))
+        for text, item in sorted(zip(owners.tolist(), items.tolist())):
+            if overlap := self._verify(item, text, grams):
+                matches[text].append((self._item_ids[item], self._best_score(item, text, terms), *overlap))
         return pa.array(matches, pa.list_(_MATCH))
 
-    def retrieve(self, words: Words) -> tuple[np.ndarray, ...]:
-        """The text, first position, item and BM25 score of each passage that scores above an item's threshold."""
-        places, pairs = self._pairs(words.codes, words.offsets)
-        terms = pc.index_in(pairs, pa.array(self._terms)).fill_null(-1).to_numpy()
-        places, terms, stride = places[terms >= 0], terms[terms >= 0], self._leak.stride
-        origins = words.offsets[np.searchsorted(words.offsets, places, "right") - 1]
-        later = places - (places - origins) % stride
-        cursors = np.sort(np.concatenate([later << 32 | terms, np.maximum(later - stride, origins) << 32 | terms]))
-        cursors = cursors[np.diff(cursors, prepend=-1) != 0]
-        starts, items, scores = self._index.search(cursors >> 32, cursors & 0xFFFFFFFF, 1.0)
-        return np.searchsorted(words.offsets, starts, "right") - 1, starts, items, scores * self._thresholds[items]
-
-    def _verify(self, item: int, passages: Sequence[list[int]]) -> tuple[float | None, float | None, int] | None:
+    def _retrieve(self, terms: np.ndarray, grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text with each item whose threshold it reaches. Terms outside known grams are no part of any leak."""
+        places = (np.flatnonzero(grams >= 0)[:, None] + np.arange(self._leak.gram_words - 1)).ravel()
+        cursors = np.unique((np.searchsorted(offsets, places, "right") - 1) << 32 | terms[places])
+        return self._index.search(cursors >> 32, cursors & 0xFFFFFFFF, 1.0)[:2]
+
+    def _verify(self, item: int, text: int, grams: _Occurrences) -> tuple[float | None, float | None, int] | None:
         """The covered shares of question and answer and the longest shared run, if they amount to a leak."""
         leak, asked = self._leak, self._question_words[item]
-        words = self._words.codes[self._words.offsets[item] : self._words.offsets[item + 1]].tolist()
+        own, gram_at = np.unique(self._grams[slice(*self._words.offsets[item : item + 2])], return_inverse=True)
         places = defaultdict(list)
-        for place, gram in enumerate(_grams(words, leak.gram_words)):
+        for place, gram in enumerate(gram_at.tolist()):
             places[gram].append(place)
-        shared, longest = set(), 0
-        for passage in passages:
-            runs = {}
-            for gram in _grams(passage, leak.gram_words):
-                runs = {at: runs.get(at - 1, leak.gram_words - 1) + 1 for at in places[gram]} if gram in places else {}
-                if runs:
-                    shared.update(runs)
-                    longest = max(longest, *runs.values())
-        covered = np.zeros(len(words), bool)
+        shared, longest, runs, last = set(), 0, {}, -1
+        for place, gram in zip(*(column.tolist() for column in grams.find(text, own))):
+            going, last = runs if place == last + 1 else {}, place
+            runs = {at: going.get(at - 1, leak.gram_words - 1) + 1 for at in places[gram]}
+            shared.update(runs)
+            longest = max(longest, *runs.values())
+        covered = np.zeros(len(gram_at), bool)
         for place in shared:
             covered[place : place + leak.gram_words] = True
         question, answer = covered[:asked], covered[asked:]
         overlaps = any(part.sum() >= max(leak.min_words, leak.min_overlap * len(part)) for part in (question, covered))
-        if overlaps or longest >= leak.run_words:
+        if overlaps or longest >= leak.run_words or leak.gram_words < longest == len(covered):
             return *(float(part.mean()) if len(part) else None for part in (question, answer)), longest
         return None
 
+    def _best_score(self, item: int, text: int, terms: _Occurrences) -> float:
+        """The greatest BM25 score that a passage of the text has for the item."""
+        span = slice(*self._words.offsets[item : item + 2])
+        own, firsts = np.unique(self._terms[span], return_index=True)
+        places, term = terms.find(text, own)
+        later = places // self._leak.stride
+        held = np.unique(np.concatenate([later << 32 | term, np.maximum(later - 1, 0) << 32 | term]))
+        return float(np.bincount(held >> 32, self._weights[span][firsts][held & 0xFFFFFFFF]).max())
+
+
+def _pairs(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places where two codes other than -1 follow each other in a text, and a key for the two."""
+    opens = codes >= 0
+    opens[:-1] &= opens[1:]
+    opens[offsets[offsets > 0] - 1] = False
+    places = np.flatnonzero(opens)
+    return places, codes[places].astype(np.int64) << 32 | codes[places + 1]
+
 
-def _grams(words: list[int], size: int) -> Iterator[tuple[int, ...]]:
-    return zip(*(words[start:] for start in range(size)))
+def _pair_codes(codes: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each place the index among `keys` of the pair that starts there, or -1. Pairs of runs are longer runs."""
+    places, pairs = _pairs(codes, offsets)
+    found = np.full(len(codes), -1, np.int32)
+    found[places] = pc.index_in(pairs, pa.array(keys)).fill_null(-1).to_numpy()
+    return found
 
 
 def item_indexes(items: DataFrame, leak: Leak, index_bytes: int) -> Iterator[ItemIndex]:
@@ -183,11 +230,13 @@ def with_leaks(
 
     They come in the order of their ids. Each has its best BM25 `score`, its `question_overlap` and `answer_overlap`,
     which are null for a part without words, and its `longest_run`. A null or empty text, or an empty benchmark, gives
-    an empty list. Repeated items count once, and items with a null id count too.
+    an empty list. Repeated items count once, and items with a null id count too. `unsearchable_items` cause a warning.
 
     An index goes to every task, so it covers only `index_bytes` of items. A larger benchmark takes one pass over
     the documents per index, and term weights are then those within an index.
     """
+    if short := unsearchable_items(items, leak).count():
+        warnings.warn(f"{short} items are too short to search for; unsearchable_items lists them", stacklevel=2)
     docs = docs.withColumn(output, F.array().cast(_MATCHES))
     for number, index in enumerate(item_indexes(items, leak, index_bytes)):
         found = text_function(index.match_texts, _MATCHES, 4 << 20)(text_column)

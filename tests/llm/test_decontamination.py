@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.bm25 import BlockMaxIndex, bm25_weights
-from orderloom.llm.decontamination import drop_contaminated, split_items, with_leaks
+from orderloom.llm.decontamination import drop_contaminated, split_items, unsearchable_items, with_leaks
 from orderloom.llm.queries import benchmark_leaks, read_table
 from tests.llm.support import ODD_TEXTS, Writer, documents, frame, values_of
 from tests.support import rows_of
@@ -69,6 +69,33 @@ def test_a_leak_is_retrieved_even_if_its_rarest_words_were_changed(spark):
     assert [[match["item_id"] for match in own] for own in found] == [list(range(40)), []]
 
 
+def test_a_short_item_is_found_where_it_stands_whole(spark):
+    items = [(0, "Capital of France?", "Paris"), (1, "Who wrote Moby Dick?", "Herman Melville")]
+    texts = ["so: capital of France - Paris!", "who wrote moby dick herman melville did", "capital of France, or Paris"]
+    texts.append("who wrote moby dick is asked of dick herman melville")
+    found = values_of(with_leaks(documents(spark, texts), frame(spark, ITEMS, items)), "leaks")
+    assert [[match["item_id"] for match in own] for own in found] == [[0], [1], [], []]
+
+
+def test_items_too_short_to_tell_from_chance_are_reported(spark):
+    items = frame(spark, ITEMS, [(0, "Capital of France?", "Paris"), (1, "Is it?", "No"), (2, None, None)])
+    assert rows_of(unsearchable_items(items), "item_id") == [(1,), (2,)]
+    with pytest.warns(UserWarning, match="2 items are too short"):
+        with_leaks(documents(spark, ["is it no"]), items)
+
+
+def test_an_item_quoted_in_short_pieces_far_apart_is_found(spark):
+    draw = Writer(3)
+    items = [(number, draw.text(30), draw.text(4)) for number in range(20)]
+
+    def scattered(question, pieces):
+        return " ".join(f"{' '.join(question.split()[3 * n : 3 * n + 3])} x {draw.text(200)} x" for n in range(pieces))
+
+    docs = documents(spark, [scattered(question, pieces) for pieces in (7, 5) for _, question, _ in items])
+    found = values_of(with_leaks(docs, frame(spark, ITEMS, items)), "leaks")
+    assert [[match["item_id"] for match in own] for own in found] == [[number] for number in range(20)] + [[]] * 20
+
+
 def test_a_leak_does_not_run_on_into_the_next_document_and_odd_rows_stay(spark):
     words = Writer(2).words(20)
     texts = [" ".join(words[:10]), " ".join(words[10:]), *ODD_TEXTS, " ".join(words)]
