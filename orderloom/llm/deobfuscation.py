@@ -4,8 +4,10 @@ Each written character offers a few readings, at a cost: itself, the letters tha
 finds the path through this lattice whose cost, plus its surprisal under a character language model, is least.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bounded_spans, offsets_of, owners_of, ranges, to_lists
+from orderloom.llm.arrays import bounded_spans, offsets_of, ranges, to_lists
 from orderloom.llm.text import (
     Words,
     code_points,
@@ -52,8 +54,8 @@ _BITS, _ORDER = 5, 4
 _CONTEXTS = 1 << _BITS * (_ORDER - 1)
 _NOTHING = 0x110000
 
-# Longer tokens, which are no words, are decoded in stretches of this many characters.
-_STRETCH = 64
+# Tokens of up to this many characters advance together. Longer ones are too few for that to pay, and go one by one.
+_SHORT_TOKEN = 256
 _CHARACTERS_AT_ONCE = 1 << 16
 _EDGE_PUNCTUATION = "!\"#%&')*,.:;?[]{}«»‘’“”…"
 
@@ -90,14 +92,16 @@ class Deobfuscator:
         return tokens._replace(distinct=pc.replace_with_mask(tokens.distinct, disguised, restored))
 
     def decode(self, tokens: pa.Array) -> pa.Array:
-        """The cheapest reading of each lower-case token."""
+        """The cheapest reading of each whole lower-case token, however long it is."""
         points, offsets = code_points(tokens)
-        place = np.arange(len(points)) - offsets[owners_of(offsets)]
-        stretches = np.append(np.flatnonzero(place % _STRETCH == 0), len(points))
-        read = np.empty_like(points)
-        for group in bounded_spans(stretches, _CHARACTERS_AT_ONCE):
-            bounds = stretches[group.start : group.stop + 1]
-            read[bounds[0] : bounds[-1]] = self._viterbi(points[bounds[0] : bounds[-1]], bounds - bounds[0])
+        lengths, read = np.diff(offsets), np.empty_like(points)
+        short = np.flatnonzero((lengths > 0) & (lengths <= _SHORT_TOKEN))
+        for group in bounded_spans(offsets_of(lengths[short]), _CHARACTERS_AT_ONCE):
+            places = ranges(offsets[short[group]], lengths[short[group]])
+            read[places] = self._viterbi(points[places], offsets_of(lengths[short[group]]))
+        for token in np.flatnonzero(lengths > _SHORT_TOKEN):
+            places = slice(offsets[token], offsets[token + 1])
+            read[places] = self._viterbi_alone(points[places])
         kept = read != _NOTHING
         return from_code_points(read[kept], offsets_of(kept)[offsets])
 
@@ -132,6 +136,45 @@ class Deobfuscator:
             path = parents[path]
         return readings[taken]
 
+    def _viterbi_alone(self, points: np.ndarray) -> np.ndarray:
+        """What `_viterbi` gives for one token. Each context has its least cost and the last step of that path."""
+        surprisal, parents, readings = memoryview(self.surprisal), array("q"), array("I")
+        states = [(0, 0.0, -1)]
+        for arcs in _arcs_by_character(points):
+            best = {}
+            for context, cost, step in states:
+                for reading, symbol, arc_cost in arcs:
+                    following, total = context, cost + arc_cost
+                    if reading != _NOTHING:
+                        gram = context << _BITS | symbol
+                        following, total = gram % _CONTEXTS if symbol else 0, total + surprisal[gram]
+                    if following not in best or total < best[following][0]:
+                        best[following] = total, step, reading
+            states = []
+            for context, (cost, step, reading) in sorted(best.items()):
+                states.append((context, cost, len(parents)))
+                parents.append(step)
+                readings.append(reading)
+
+        _, _, step = min(states, key=lambda state: state[1] + surprisal[state[0] << _BITS])
+        read = np.empty_like(points)
+        for place in reversed(range(len(points))):
+            read[place], step = readings[step], parents[step]
+        return read
+
+
+def _arcs_by_character(points: np.ndarray) -> Iterator[list[tuple[int, int, float]]]:
+    """One token's lattice: for each character its readings, with their symbols and costs."""
+    for start in range(0, len(points), _CHARACTERS_AT_ONCE):
+        # A character's costs depend on the two before it and the one after it.
+        margin = min(start, 2)
+        window = points[start - margin : start + _CHARACTERS_AT_ONCE + 1]
+        readings, costs, offsets = lattice(window, np.array([0, len(window)]))
+        symbols = symbols_of(np.where(readings == _NOTHING, 0, readings))
+        arcs = list(zip(readings.tolist(), symbols.tolist(), costs.tolist()))
+        for first, last in pairwise(offsets[margin : margin + _CHARACTERS_AT_ONCE + 1].tolist()):
+            yield arcs[first:last]
+
 
 def _cheapest_per_state(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The index of each state's least cost; of equal costs, the first."""

@@ -39,6 +39,21 @@ def test_disguises_are_removed_and_plain_words_stay(spark, model):
     assert values_of(documents(spark, cases), model.deobfuscator.restore("text")) == list(cases.values())
 
 
+def test_an_insult_stays_whole_anywhere_in_a_long_spaced_out_run(model):
+    prose = "".join(Writer(4).words(200))
+    texts = [spacer.join(f"{prose[:letters]}worthless{prose[:9]}") for spacer in " ." for letters in range(20, 300)]
+    assert sum("worthless" in text for text in model.deobfuscator.decode(pa.array(texts)).to_pylist()) == len(texts)
+
+
+def test_a_token_is_read_the_same_alone_as_among_others(model, monkeypatch):
+    draw = Writer(5)
+    tokens = pa.array(["".join(draw.choices([*"idlo10$* .t", "ooo"], k=draw.randint(0, 80))) for _ in range(100)])
+    together = model.deobfuscator.decode(tokens)
+    monkeypatch.setattr("orderloom.llm.deobfuscation._SHORT_TOKEN", 0)
+    monkeypatch.setattr("orderloom.llm.deobfuscation._CHARACTERS_AT_ONCE", 7)
+    assert model.deobfuscator.decode(tokens) == together
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def surprisal(points):
         total, context = 0.0, 0
