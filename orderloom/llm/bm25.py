@@ -1,6 +1,7 @@
 """An inverted index with BM25 weights, searched by block-max WAND (Ding and Suel, 2011) for many queries at once."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,11 +12,24 @@ B = 0.75
 _ROUNDING = 1e-6
 
 
-def bm25_weights(terms: np.ndarray, items: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The weight of each posting: a distinct pair of term and item, with how often the item holds the term."""
-    lengths, holders = np.bincount(items, counts), np.bincount(terms)[terms]
-    idf = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-    return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[items] * len(lengths) / max(counts.sum(), 1)))
+class Totals(NamedTuple):
+    """Of a whole collection: its number of items, their mean number of terms, and how many hold each term."""
+
+    items: int
+    mean_length: float
+    holders: np.ndarray
+
+
+def bm25_weights(terms: np.ndarray, items: np.ndarray, counts: np.ndarray, totals: Totals | None = None) -> np.ndarray:
+    """The weight of each posting: a distinct pair of term and item, with how often the item holds the term.
+
+    Without `totals`, the items are the whole collection.
+    """
+    lengths = np.bincount(items, counts)
+    totals = totals or Totals(len(lengths), counts.sum() / max(len(lengths), 1), np.bincount(terms))
+    holders = totals.holders[terms]
+    idf = np.log1p((totals.items - holders + 0.5) / (holders + 0.5))
+    return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[items] / totals.mean_length))
 
 
 @dataclass(frozen=True)

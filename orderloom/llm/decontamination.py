@@ -8,19 +8,22 @@ import math
 import uuid
 import warnings
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import offsets_of, ranges
-from orderloom.llm.bm25 import BlockMaxIndex, bm25_weights
+from orderloom.llm.arrays import offsets_of, ranges, to_lists
+from orderloom.llm.bm25 import BlockMaxIndex, Totals, bm25_weights
 from orderloom.llm.text import Words, plain_words, split_words, text_function, whole_text
-from orderloom.sources.scratch import materialize
+from orderloom.sources.filesystem import Folder
+from orderloom.sources.scratch import materialize, scratch_path
 
 _MATCH = pa.struct(
     {
@@ -95,9 +98,12 @@ class _Occurrences:
 
 
 class ItemIndex:
-    """The index of some items, given as a table of `item_id`, `question` and `answer` without null texts."""
+    """The index of some items, given as a table of `item_id`, `question` and `answer` without null texts.
 
-    def __init__(self, items: pa.Table, leak: Leak):
+    If they are only a part of the benchmark, `totals_for` gives the totals of the whole for some spelled-out terms.
+    """
+
+    def __init__(self, items: pa.Table, leak: Leak, totals_for: Callable[[pa.Array], Totals] | None = None):
         self._leak, self._item_ids = leak, items["item_id"].to_pylist()
         questions, answers = (items[name].combine_chunks() for name in ("question", "answer"))
         self._question_words = plain_words(split_words(questions)).counts
@@ -111,7 +117,8 @@ class ItemIndex:
         terms, owners = self._terms[places].astype(np.int64), self._words.owners[places]
         postings, posting, counts = np.unique(terms << 32 | owners, return_inverse=True, return_counts=True)
         terms, holders = postings >> 32, postings & 0xFFFFFFFF
-        weights = bm25_weights(terms, holders, counts)
+        totals = totals_for and totals_for(_spelled(self._run_keys[0], self._words))
+        weights = bm25_weights(terms, holders, counts, totals)
         self._weights = np.zeros(len(self._terms))
         self._weights[places] = weights[posting]
         # Weights are stored in units of their item's threshold, so that one search threshold serves all items.
@@ -206,16 +213,70 @@ def _pair_codes(codes: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.
     return found
 
 
-def item_indexes(items: DataFrame, leak: Leak, index_bytes: int) -> Iterator[ItemIndex]:
-    """Index all distinct items, about `index_bytes` of their text at a time."""
-    texts = (whole_text(name).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("long"), *texts)
-    size = items.select(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    parts = math.ceil(size / index_bytes)
-    for part in range(parts):
-        share = items.where(F.pmod(F.xxhash64(*items.columns), parts) == part).distinct().toArrow()
-        if len(share):
-            yield ItemIndex(share.sort_by([(name, "ascending") for name in share.column_names]), leak)
+def _spelled(pairs: np.ndarray, words: Words) -> pa.Array:
+    """The two words behind each key of a pair, which name a term alike in every task."""
+    distinct = words.distinct.cast(pa.string())
+    return pc.binary_join_element_wise(distinct.take(pairs >> 32), distinct.take(pairs & 0xFFFFFFFF), " ")
+
+
+def _terms_of(texts: pa.Array) -> pa.Array:
+    words = plain_words(split_words(texts))
+    places, pairs = _pairs(words.codes, words.offsets)
+    return to_lists(_spelled(pairs, words), np.searchsorted(places, words.offsets))
+
+
+@dataclass(frozen=True)
+class IndexShard:
+    """Where some items and the frequencies of their terms are stored, with the number and mean length of all items."""
+
+    items_address: str
+    terms_address: str
+    item_count: int
+    mean_length: float
+    leak: Leak
+
+    def match_texts(self, texts: pa.Array) -> pa.Array:
+        return _load_index(self).match_texts(texts)
+
+    def totals_for(self, terms: pa.Array) -> Totals:
+        stored = _read_stored(self.terms_address)
+        holders = stored["holders"].take(pc.index_in(terms, stored["term"].combine_chunks()))
+        return Totals(self.item_count, self.mean_length, holders.to_numpy())
+
+
+def _read_stored(address: str) -> pa.Table:
+    return pq.read_table(address.replace("s3a://", "s3://", 1), partitioning=None, use_threads=False)
+
+
+@lru_cache(maxsize=1)
+def _load_index(shard: IndexShard) -> ItemIndex:
+    """A worker keeps the index that it last used for its next tasks."""
+    return ItemIndex(_read_stored(shard.items_address), shard.leak, shard.totals_for)
+
+
+def write_index_shards(items: DataFrame, leak: Leak, index_bytes: int) -> list[IndexShard]:
+    """Count terms over all distinct items, and store both in scratch space, about `index_bytes` of text per shard."""
+    spark, texts = items.sparkSession, (whole_text(name).alias(name) for name in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("long"), *texts).distinct()
+    terms = text_function(_terms_of, "array<string>")(F.concat_ws(" ", "question", "answer"))
+    described = materialize(items.withColumn("terms", terms))
+    item_bytes = F.octet_length("question") + F.octet_length("answer") + 8
+    size, count, mean_length = described.select(F.sum(item_bytes), F.count("*"), F.avg(F.size("terms"))).first()
+    if not mean_length:
+        return []
+
+    described = described.withColumn("shard", F.pmod(F.xxhash64(*items.columns), math.ceil(size / index_bytes)))
+    postings = described.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+    counted = postings.groupBy("term").agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
+    frequencies = counted.select("term", "holders", F.explode("shards").alias("shard"))
+    item_folder, term_folder = (Folder(spark, scratch_path(spark, label)) for label in ("items", "terms"))
+    for rows, folder in ((described.drop("terms"), item_folder), (frequencies, term_folder)):
+        rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder.path)
+    return [
+        IndexShard(item_folder.address_of(name), term_folder.address_of(name), count, mean_length, leak)
+        for name in sorted(term_folder.names())
+        if name.startswith("shard=")
+    ]
 
 
 def with_leaks(
@@ -232,14 +293,14 @@ def with_leaks(
     which are null for a part without words, and its `longest_run`. A null or empty text, or an empty benchmark, gives
     an empty list. Repeated items count once, and items with a null id count too. `unsearchable_items` cause a warning.
 
-    An index goes to every task, so it covers only `index_bytes` of items. A larger benchmark takes one pass over
-    the documents per index, and term weights are then those within an index.
+    Every task loads an index, so one covers only `index_bytes` of items. A larger benchmark takes one pass over
+    the documents per index. Term weights are those of all items, so `index_bytes` doesn't change the result.
     """
     if short := unsearchable_items(items, leak).count():
         warnings.warn(f"{short} items are too short to search for; unsearchable_items lists them", stacklevel=2)
     docs = docs.withColumn(output, F.array().cast(_MATCHES))
-    for number, index in enumerate(item_indexes(items, leak, index_bytes)):
-        found = text_function(index.match_texts, _MATCHES, 4 << 20)(text_column)
+    for number, shard in enumerate(write_index_shards(items, leak, index_bytes)):
+        found = text_function(shard.match_texts, _MATCHES, 4 << 20)(text_column)
         docs = (materialize(docs) if number else docs).withColumn(output, F.sort_array(F.concat(output, found)))
     return docs
 

@@ -1,6 +1,8 @@
 """Retrieval against exhaustive scoring, and the detection of made-up benchmark items."""
 
 import math
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -96,6 +98,19 @@ def test_an_item_quoted_in_short_pieces_far_apart_is_found(spark):
     assert [[match["item_id"] for match in own] for own in found] == [[number] for number in range(20)] + [[]] * 20
 
 
+def test_scores_are_those_of_the_whole_benchmark_however_it_is_divided(spark):
+    draw = Writer(4)
+    items = [(number, f"which of these is {draw.text(8 + number)}", draw.text(3)) for number in range(24)]
+    texts = [f"{question} {answer}" for _, question, answer in items]
+    pairs = [Counter(pairwise(text.split())) for text in texts]
+    codes = {pair: code for code, pair in enumerate(set().union(*pairs))}
+    postings = np.array([(codes[pair], item, own[pair]) for item, own in enumerate(pairs) for pair in own]).T
+    expected = np.bincount(postings[1], bm25_weights(*postings))
+    for index_bytes in (1 << 20, 1500):
+        found = with_leaks(documents(spark, texts), frame(spark, ITEMS, items + items[:5]), index_bytes=index_bytes)
+        assert [match["score"] for [match] in values_of(found, "leaks")] == pytest.approx(expected)
+
+
 def test_a_leak_does_not_run_on_into_the_next_document_and_odd_rows_stay(spark):
     words = Writer(2).words(20)
     texts = [" ".join(words[:10]), " ".join(words[10:]), *ODD_TEXTS, " ".join(words)]
