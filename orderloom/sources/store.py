@@ -11,7 +11,7 @@ One commit can cover several tables. Parts that a write doesn't touch keep their
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +128,10 @@ class Snapshot:
             found[divided[number]].add(part)
         return found
 
+    def crowded_parts(self, table: Table) -> list[str]:
+        """The parts that have spread over `MAX_FOLDERS_PER_PART` folders."""
+        return [part for part, folders in self.folders(table).items() if len(folders) >= MAX_FOLDERS_PER_PART]
+
     def parts_changed_since(self, table: Table, earlier: "Snapshot") -> Parts:
         """The parts that were written between an earlier snapshot and this one."""
         old, new = earlier.folders(table), self.folders(table)
@@ -157,16 +161,10 @@ class Transaction(Snapshot):
         if missing:
             self.commit()
 
-    def append(self, table: Table, rows: DataFrame, settle: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Add rows to those that the table holds.
-
-        For a table of changes, `settle` reduces a part to those that still count when it is gathered into one folder.
-        """
-        folders = self.folders(table)
-        crowded = [part for part in folders if len(folders[part]) >= MAX_FOLDERS_PER_PART]
-        if crowded:
-            held = self.read(table, crowded)
-            self.replace(table, (settle(held) if settle else held).hint("rebalance"), crowded)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to those that the table holds."""
+        if crowded := self.crowded_parts(table):
+            self.replace(table, self.read(table, crowded).hint("rebalance"), crowded)
         self._write(table, self._gathered_by_part(table, rows), self.folders(table))
 
     def replace(self, table: Table, rows: DataFrame, parts: Parts = None) -> None:

@@ -15,7 +15,7 @@ from orderloom.schema import VERSION_COLUMNS, Table, by_id_range, by_period
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Snapshot, Transaction
-from orderloom.streaming.runner import maintain_tables
+from orderloom.streaming.runner import append_settling, maintain_tables
 
 # The rows that have counted for each order line. The one that counts now is the greatest, by these values in order.
 COUNTED_LINES = Table(
@@ -66,10 +66,11 @@ def _apply(transaction: Transaction, arrived: DataFrame) -> None:
     before = materialize(_counting_rows(matching(transaction.read(COUNTED_LINES, parts), arrived, ["order_id"])))
     after = materialize(_counting_rows(before.unionByName(arrived)))
     taken_back = _totals(before).withColumns({name: 0 - F.col(name) for name in STORE_DAY_REVENUE.values})
+    changes = _net_changes(_totals(after).union(taken_back))
     run_together(
         transaction.spark,
-        lambda: transaction.append(COUNTED_LINES, after.exceptAll(before), _counting_rows),
-        lambda: transaction.append(STORE_DAY_REVENUE, _net_changes(_totals(after).union(taken_back)), _net_changes),
+        lambda: append_settling(transaction, COUNTED_LINES, after.exceptAll(before), _counting_rows),
+        lambda: append_settling(transaction, STORE_DAY_REVENUE, changes, _net_changes),
     )
 
 

@@ -72,3 +72,12 @@ def maintain_aggregate(aggregate: DataFrame, location: str, table: Table) -> Dat
         transaction.replace(table, upsert(transaction.read(table, parts), changed, table.key), parts)
 
     return maintain_tables(aggregate, location, apply).read(table)
+
+
+def append_settling(
+    transaction: Transaction, table: Table, changes: DataFrame, settle: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add to a table of changes. Its crowded parts are first reduced by `settle` to the changes that still count."""
+    if crowded := transaction.crowded_parts(table):
+        transaction.replace(table, settle(transaction.read(table, crowded)).hint("rebalance"), crowded)
+    transaction.append(table, changes)

@@ -15,7 +15,7 @@ from orderloom.schema import Table, by_day
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Snapshot, Transaction
-from orderloom.streaming.runner import maintain_tables
+from orderloom.streaming.runner import append_settling, maintain_tables
 
 _ORDER = {"user_id": "bigint", "order_id": "bigint", "created_at": "timestamp_ntz"}
 _SESSION = {
@@ -81,5 +81,5 @@ def _apply(transaction: Transaction, arrived: DataFrame, max_gap_minutes: int) -
     run_together(
         transaction.spark,
         lambda: transaction.append(SESSION_ORDERS, arrived.subtract(earlier)),
-        lambda: transaction.append(SESSION_CHANGES, changes, _net_changes),
+        lambda: append_settling(transaction, SESSION_CHANGES, changes, _net_changes),
     )

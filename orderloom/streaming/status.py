@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.schema import VERSION_COLUMNS, Table, by_id_range
 from orderloom.sources.store import Snapshot, Transaction
 from orderloom.streaming.distinct import distinct_counts
-from orderloom.streaming.runner import maintain_tables
+from orderloom.streaming.runner import append_settling, maintain_tables
 
 # The stages after 'created', each with the time that shows it. The last one that some row shows is the status.
 STAGE_TIMES = {
@@ -39,7 +39,7 @@ def track_order_status(feed: DataFrame, location: str) -> DataFrame:
     versions = distinct_counts(feed.dropna(subset="order_id"), ORDER_VERSIONS.key, counted)
 
     def append_changes(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.append(ORDER_VERSIONS, changed, _current_counts)
+        append_settling(transaction, ORDER_VERSIONS, changed, _current_counts)
 
     return current_statuses(maintain_tables(versions, location, append_changes))
 

@@ -14,6 +14,7 @@ from orderloom.sources.frames import small_frame
 from orderloom.sources.lock import AlreadyRunning, run_lock
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import CommitConflict, Snapshot, Transaction
+from orderloom.streaming.runner import append_settling
 from tests.support import rows_of
 
 THINGS = Table("things", {"id": "bigint", "label": "string"}, key=("id",), division=by_id_range("id"))
@@ -83,6 +84,18 @@ def test_appends_gather_a_part_that_has_spread_over_many_folders(spark, location
     assert {part: len(folders) for part, folders in after.folders(THINGS).items()} == {"0": 2, "1": 1}
 
 
+def test_a_stream_settles_the_changes_of_crowded_parts_only(spark, location, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_FOLDERS_PER_PART", 3)
+
+    def latest(changes):
+        return changes.groupBy("id").agg(F.max("label").alias("label"))
+
+    transaction = Transaction(spark, location)
+    for rows in ([(1, "b"), (11, "c")], [(1, "c")], [(1, "d")]):
+        append_settling(transaction, THINGS, things(spark, *rows), latest)
+    assert rows_of(transaction.commit().read(THINGS)) == [(1, "c"), (1, "d"), (11, "b"), (11, "c")]
+
+
 def test_the_warehouse_version_that_a_mart_last_saw_is_not_superseded(spark, site):
     warehouse, mart = Transaction(spark, site.warehouse), Transaction(spark, site.orders_mart)
     for label in "abc":
