@@ -13,6 +13,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -129,14 +130,23 @@ def unconverted_counts(rows: DataFrame) -> DataFrame:
 def stream_arrivals(spark: SparkSession, landing: str | Landing, files_per_batch: int | None = None) -> DataFrame:
     """The `file_name` of each order file, or of each of its parts, as it arrives. No content is read.
 
-    Spark's file source doesn't report empty files, nor names that begin with '_' or '.'.
+    Spark's file source doesn't report empty files, nor names that begin with '_' or '.'. It counts parts, so a batch
+    takes as many of those as `files_per_batch` order files have on average.
     """
     folder = Landing.of(landing).folder
-    reader = spark.readStream.format("binaryFile").options(**stream_options(files_per_batch))
+    parts_per_batch = files_per_batch and ceil(files_per_batch * _parts_per_file(spark, folder))
+    reader = spark.readStream.format("binaryFile").options(**stream_options(parts_per_batch))
     files = reader.schema(_FILE_DETAILS).load(literal_path(folder))
     return files.select(*_origin(Folder(spark, folder).uri())).where(is_data_file()).select("file_name")
 
 
+def _parts_per_file(spark: SparkSession, folder: str) -> float:
+    listed = spark.read.load(literal_path(folder), "binaryFile", _FILE_DETAILS, recursiveFileLookup=True)
+    origins = listed.select(*_origin(Folder(spark, folder).uri()))
+    parts, files = origins.agg(F.count("*"), F.count_distinct("file_name")).first()
+    return parts / files if files else 1
+
+
 def stream_options(files_per_batch: int | None) -> dict[str, object]:
     # By default Spark overlooks a file that is a week older than the newest one it has seen.
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}

@@ -283,3 +283,13 @@ def test_a_stream_takes_every_part_of_a_file_that_spans_batches(spark, site):
     assert stored(spark, site, schema.ORDERS, "order_id") == [(1,), (2,)]
     assert stored(spark, site, QUARANTINE, "reasons") == [("user_id:null",)] * 2
     assert stored(spark, site, schema.LEDGER, "file_name") == [("big.parquet",)]
+
+
+def test_a_stream_needs_no_more_batches_for_files_that_come_in_parts(spark, site):
+    for number in range(4):
+        for part in range(3):
+            land(site.landing, f"{number}.parquet/{part}", f"2025-03-0{number + 1}", [{"order_id": 3 * number + part}])
+    committed = []
+    stream(spark, site, files_per_batch=2, progress=committed.extend)
+    assert committed.count(schema.LEDGER.name) == 2
+    assert stored(spark, site, schema.ORDERS, "order_id") == list(zip(range(12)))
