@@ -16,6 +16,7 @@ from orderloom.ingest.change_log import log_order_changes
 from orderloom.ingest.ledger import file_statuses, read_new_rows, record_files
 from orderloom.ingest.merge import Merge
 from orderloom.ingest.quarantine import QUARANTINE, quarantine
+from orderloom.ingest.ranges import fit_ranges
 from orderloom.ingest.validation import check_rows, in_warehouse_form, sound_rows
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize, scratch_path
@@ -118,6 +119,7 @@ def _merge(spark: SparkSession, data_dir: str, *tables: schema.Table) -> Snapsho
         # Checking replacements takes several passes over the lines, which needn't each validate the feed again.
         rows = materialize(rows.select(*schema.LINES.stored_columns))
     transaction = working_copy(warehouse_snapshot(spark, data_dir))
+    fit_ranges(transaction, tables, rows)
     merge = Merge(transaction, rows)
     for table in tables:
         merge.write(table)

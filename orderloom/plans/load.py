@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.ingest.ledger import only_new, record_files
 from orderloom.ingest.merge import DICTIONARIES, Merge, Written
 from orderloom.ingest.quarantine import QUARANTINE, quarantine
+from orderloom.ingest.ranges import fit_ranges
 from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files
 from orderloom.ingest.validation import accepted, check_rows, in_warehouse_form
 from orderloom.quality.constraints import check_written
-from orderloom.schema import LEDGER, TIERS, WAREHOUSE_TABLES, PartSize, Table
+from orderloom.schema import LEDGER, ORDERS, TIERS, USERS, WAREHOUSE_TABLES, PartSize, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.frames import small_frame
 from orderloom.sources.landing import Landing, list_landing, names_in_order, read_all, read_files
@@ -121,6 +122,7 @@ def merge_all_tables(
     whenever the run stops, every table is readable and no loaded row lacks its parent. Without `commit_tiers`,
     committing is left to the caller.
     """
+    fit_ranges(transaction, (ORDERS, USERS), accepted(checked))
     merge = Merge(transaction, in_warehouse_form(accepted(checked)), settled_ids, loaded_rows)
     merge.locate()
 

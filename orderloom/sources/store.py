@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.schema import ID_RANGE, PartSize, Table, ddl
@@ -71,7 +71,7 @@ class Snapshot:
         if transaction.version:
             raise FileExistsError(f"{location} already holds tables")
         root = Folder(self.spark, self.location).uri()
-        transaction.marks = {name: value for name, value in self.marks.items() if name == "part_size"}
+        transaction.marks = {name: value for name, value in self.marks.items() if name.endswith("part_size")}
         for name, table in self._tables.items():
             parts = {part: [_resolve(root, folder) for folder in folders] for part, folders in table["parts"].items()}
             transaction._tables[name] = {**table, "parts": parts}
@@ -83,8 +83,15 @@ class Snapshot:
 
     def _cut(self, table: Table) -> str | None:
         """The SQL expression that gives a row's part at this location."""
-        size = PartSize(*self.marks.get("part_size", ()))
-        return table.division and table.division.expression.format(**size._asdict())
+        return table.division and table.division.expression.format(**self.part_size()._asdict())
+
+    def part_size(self) -> PartSize:
+        """The size that was chosen for this location, or else the one that its loads have fitted to its ids."""
+        return PartSize(*self.marks.get("part_size", self.marks.get("fitted_part_size", ())))
+
+    def part_of(self, table: Table) -> Column:
+        """The part that a row of a divided table belongs in."""
+        return F.expr(self._cut(table))
 
     def holds(self, table: Table) -> bool:
         return table.name in self._tables

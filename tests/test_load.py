@@ -293,3 +293,13 @@ def test_a_stream_needs_no_more_batches_for_files_that_come_in_parts(spark, site
     stream(spark, site, files_per_batch=2, progress=committed.extend)
     assert committed.count(schema.LEDGER.name) == 2
     assert stored(spark, site, schema.ORDERS, "order_id") == list(zip(range(12)))
+
+
+def test_a_growing_warehouse_widens_its_ranges_instead_of_piling_up_folders(spark, site):
+    ids = [number * schema.PartSize().ids_per_range for number in range(100)]
+    for name, some, parts in (("1.parquet", ids[:10], 10), ("2.parquet", ids[5:], 25)):
+        land(site.landing, name, "2025-03-01", [{"order_id": order} for order in some])
+        report = load(spark, site)
+        assert len(Snapshot(spark, site.warehouse).folders(schema.LINES)) == parts
+    assert report.tables[7] == TableReport("wh_order_to_item", 10, 95, 90, 100)
+    assert stored(spark, site, schema.LINES, "order_id") == list(zip(ids))
