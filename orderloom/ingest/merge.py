@@ -1,6 +1,6 @@
 """Splitting wide rows into the nine keyed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,9 @@ DICTIONARIES = {ORDERS: PAYMENT_TYPES, ITEMS: CATEGORIES}
 # Lines whose replacement is no known item. Every later load offers them again.
 HELD_LINES = Table("held_lines", {**LINES.columns, "reasons": "string"}, versioned=True)
 
+# However wide a part's range is, only so many neighbouring ids have to meet in one task.
+IDS_PER_FILE = 2**16
+
 
 class Written(NamedTuple):
     """What a merge did to one table: the keys or names it was offered, with repeats, and the parts it replaced.
@@ -106,16 +109,24 @@ class Merge:
             self._transaction.replace(table, upsert(stored, winners, table.key, version=precedence))
             return Written(offers.select(*table.key), None)
 
-        changes = materialize(superseding(stored, winners, table.key, precedence).select(*table.stored_columns))
+        # A row that landed before all offers withstands none, so files that come in order are compared with nothing.
+        rivals = stored.where(F.col("landed_at") >= offers.agg(F.min("landed_at")).scalar())
+        changes = materialize(superseding(rivals, winners, table.key, precedence).select(*table.stored_columns))
         if len(parts) > 1:
             parts = self._transaction.parts_holding(table, changes)
         elif changes.isEmpty():
             parts = set()
         if parts:
-            untouched = self._transaction.read(table, parts).join(changes, list(table.key), "left_anti")
-            self._transaction.replace(table, untouched.unionByName(changes), parts)
+            self._rewrite(table, parts, self._transaction.read(table, parts), changes)
         return Written(offers.select(*table.key), parts, changes)
 
+    def _rewrite(
+        self, table: Table, parts: Parts, stored: DataFrame, offered: DataFrame, version: Sequence[str] = ()
+    ) -> None:
+        """Upsert in the one shuffle that also gathers the rows of each file to be written."""
+        files = [self._transaction.part_of(table), F.expr(f"{table.range_column} div {IDS_PER_FILE}")]
+        self._transaction.replace(table, upsert(stored, offered, table.key, version, files), parts, gathered=True)
+
     def _not_outdated(self, table: Table, winners: DataFrame, stored: DataFrame) -> DataFrame:
         key, rivals = list(table.key), self._loaded_rows
         if table is LINES:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,14 +37,36 @@ def superseding(stored: DataFrame, offered: DataFrame, key: Sequence[str], versi
     return paired.where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))).drop("_stored")
 
 
-def upsert(stored: DataFrame, offered: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    offered: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    gather_by: Sequence[Column] = (),
+) -> DataFrame:
     """Let each offered row replace the whole stored row of its key, or add it. Both sides have unique keys.
 
     With `version` columns, a stored row of a greater version stays, so the order of merges doesn't matter.
+
+    With `gather_by`, expressions of the key, rows that agree in these end in the same task, at no further shuffle.
+    Offered keys must then be filled.
     """
+    if gather_by:
+        return _upsert_gathered(stored, offered, key, version, gather_by)
     replaces = F.col("new").isNotNull()
     if version:
         old, new = (F.struct(*(F.col(side)[name].alias(name) for name in version)) for side in ("old", "new"))
         replaces &= new >= old
     merged = side_by_side(stored, offered, key)
     return merged.select(F.when(replaces, F.col("new")).otherwise(F.col("old")).alias("row")).select("row.*")
+
+
+def _upsert_gathered(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], version: Sequence[str], gather_by: Sequence[Column]
+) -> DataFrame:
+    """Unlike a join, a window over a key's two rows makes do with a shuffle by only some of its columns."""
+    groups, is_new = {f"_group{number}": group for number, group in enumerate(gather_by)}, F.col("_new")
+    rows = stored.withColumn("_new", F.lit(False)).union(offered.select(*stored.columns, F.lit(True)))
+    next_is_new = F.lead(is_new).over(Window.partitionBy(*key, *groups).orderBy(*version, is_new))
+    rows = rows.withColumns(groups).repartition(*groups).withColumn("_beaten", next_is_new.eqNullSafe(~is_new))
+    return rows.where("NOT _beaten").select(*stored.columns)

@@ -75,6 +75,11 @@ class Table:
     def values(self) -> list[str]:
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def range_column(self) -> str:
+        """The id whose ranges keep a warehouse table's rows together."""
+        return "order_id" if "order_id" in self.key else self.key[0]
+
     @property
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, **(VERSION_COLUMNS if self.versioned else {})}

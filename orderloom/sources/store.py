@@ -174,10 +174,10 @@ class Transaction(Snapshot):
             self.replace(table, self.read(table, crowded).hint("rebalance"), crowded)
         self._write(table, self._gathered_by_part(table, rows), self.folders(table))
 
-    def replace(self, table: Table, rows: DataFrame, parts: Parts = None) -> None:
-        """Put rows in the place of what `read(table, parts)` returns."""
+    def replace(self, table: Table, rows: DataFrame, parts: Parts = None, gathered: bool = False) -> None:
+        """Put rows in the place of what `read(table, parts)` returns. If `gathered` by part, they aren't shuffled."""
         kept = {part: folders for part, folders in self.folders(table).items() if not _selects(parts, part)}
-        self._write(table, self._gathered_by_part(table, rows), kept)
+        self._write(table, rows if gathered else self._gathered_by_part(table, rows), kept)
 
     def restore(self, table: Table, earlier: Snapshot) -> None:
         """Let a table consist again of the folders that it had in an earlier version of this location."""

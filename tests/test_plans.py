@@ -10,14 +10,14 @@ from orderloom.marts.items import compute_items_mart
 from orderloom.marts.orders import compute_orders_mart
 from orderloom.operators.joins import matching, not_matching
 from orderloom.operators.ordered import chain_spans
-from orderloom.operators.upsert import greatest_per_key
+from orderloom.operators.upsert import greatest_per_key, upsert
 from orderloom.plans.marts import orders_of_store_days
 from orderloom.quality.feed import feed_key_conflicts, file_row_counts
 from orderloom.quality.repeats import resent_files
 from orderloom.session import session_settings
 from orderloom.sources.frames import small_frame
 from orderloom.sources.tables import open_warehouse, read_feed, warehouse_snapshot
-from tests.support import day
+from tests.support import day, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -53,6 +53,16 @@ def test_versions_of_a_key_are_reduced_before_their_only_shuffle(spark, awkward_
     assert "partial_max" in before_shuffle
 
 
+def test_an_upsert_merges_and_gathers_rows_in_one_shuffle(spark, plan_of):
+    columns = {"id": "bigint", "version": "bigint"}
+    stored = small_frame(spark, columns, [(1, 5), (2, None), (3, 1), (11, 1)])
+    offered = small_frame(spark, columns, [(1, 4), (2, 1), (3, 1), (12, 1)])
+    merged = upsert(stored, offered, ["id"], ["version"], gather_by=[F.expr("id div 10")])
+    assert plan_of(merged).count("hashpartitioning") == 1
+    assert rows_of(merged) == [(1, 5), (2, 1), (3, 1), (11, 1), (12, 1)]
+    assert len(set(rows_of(merged.select(F.expr("id div 10"), F.spark_partition_id())))) == 2
+
+
 def test_a_mart_update_scans_only_the_orders_of_its_dates(spark, awkward_dir, plan_of):
     days = small_frame(spark, {"dt": "date", "store_id": "bigint"}, [(day("2025-02-01"), 1), (day("2025-02-03"), 2)])
     orders = orders_of_store_days(warehouse_snapshot(spark, awkward_dir), days)
