@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_replaced
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
-from orderloom.operators.joins import splittable
+from orderloom.operators.joins import matching, not_matching, sift, splittable
 from orderloom.operators.upsert import greatest_per_key, superseding, upsert
 from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import Parts, Transaction
+from orderloom.sources.store import Parts, Snapshot, Transaction
 
 # The tables that store a name of the feed by its id, and the dictionary that holds the ids.
 DICTIONARIES = {ORDERS: PAYMENT_TYPES, ITEMS: CATEGORIES}
@@ -94,15 +94,7 @@ class Merge:
 
     def _upsert(self, table: Table, offers: DataFrame) -> Written:
         parts = self._offered_parts.get(table) or self._transaction.parts_holding(table, offers)
-        stored = self._transaction.read(table, parts)
-        precedence = [*VERSION_COLUMNS, *table.values]
-        if self._settled_ids and table in DICTIONARIES:
-            dictionary = DICTIONARIES[table]
-            stored, offers = self._with_id_order(stored, dictionary), self._with_id_order(offers, dictionary)
-            precedence.insert(precedence.index(dictionary.key[0]), "id_order")
-        # Finding winners sorts its input. A file repeats each store or item very often, and hashing drops that first.
-        contenders = offers if "order_id" in table.key else offers.select(*table.key, *precedence).distinct()
-        winners = greatest_per_key(contenders, table.key, precedence)
+        stored, winners, precedence = self._contest(table, self._transaction.read(table, parts), offers)
         if self._loaded_rows is not None:
             winners = self._not_outdated(table, winners, stored)
         if parts is None:
@@ -120,6 +112,17 @@ class Merge:
             self._rewrite(table, parts, self._transaction.read(table, parts), changes)
         return Written(offers.select(*table.key), parts, changes)
 
+    def _contest(self, table: Table, stored: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The stored rows, the best offer per key, and the columns of both that decide between them."""
+        precedence = [*VERSION_COLUMNS, *table.values]
+        if self._settled_ids and table in DICTIONARIES:
+            dictionary = DICTIONARIES[table]
+            stored, offers = self._with_id_order(stored, dictionary), self._with_id_order(offers, dictionary)
+            precedence.insert(precedence.index(dictionary.key[0]), "id_order")
+        # Finding winners sorts its input. A file repeats each store or item very often, and hashing drops that first.
+        contenders = offers if "order_id" in table.key else offers.select(*table.key, *precedence).distinct()
+        return stored, greatest_per_key(contenders, table.key, precedence), precedence
+
     def _rewrite(
         self, table: Table, parts: Parts, stored: DataFrame, offered: DataFrame, version: Sequence[str] = ()
     ) -> None:
@@ -163,6 +166,48 @@ class Merge:
         return stored if ITEMS in self.written else splittable(stored.union(self._rows.select("item_id")).distinct())
 
 
+class Retraction(Merge):
+    """A merge that holds the contest again for the `void_keys` alone, as no other key has lost its winner.
+
+    The contenders are the rows of an `earlier` state and the feed rows of the `valid_files` that were loaded since.
+    A key without any is deleted.
+    """
+
+    def __init__(self, earlier: Snapshot, valid_files: DataFrame, *merge_arguments):
+        super().__init__(*merge_arguments)
+        self._earlier = earlier
+        self._valid_files = valid_files
+
+    def locate(self) -> None:
+        """The parts follow from the void keys, not from the feed rows."""
+
+    def _upsert(self, table: Table, offers: DataFrame) -> Written:
+        keys = materialize(void_keys(table, self._transaction.read(table), self._valid_files, self._transaction))
+        if keys.isEmpty():
+            return Written(keys, set())
+
+        def of_keys(rows: DataFrame) -> DataFrame:
+            return matching(sift(rows, keys, table.range_column)[0], keys, table.key)
+
+        former = of_keys(self._earlier.read(table, self._earlier.parts_holding(table, keys)))
+        former, winners, precedence = self._contest(table, former, sift(offers, keys, table.range_column)[0])
+        restored = materialize(upsert(former, of_keys(winners), table.key, precedence).select(*table.stored_columns))
+        parts = self._transaction.parts_holding(table, keys)
+        near, far = sift(self._transaction.read(table, parts), keys, table.range_column)
+        kept = far.unionByName(not_matching(near, keys, table.key))
+        self._transaction.replace(table, kept.unionByName(restored), parts)
+        return Written(keys, parts, restored)
+
+
+def void_keys(table: Table, stored: DataFrame, valid_files: DataFrame, catalog: Snapshot) -> DataFrame:
+    """The keys of loaded rows that come from none of the `valid_files`, or whose replacement the `catalog` lacks."""
+    loaded = stored.dropna(subset="file_name")
+    void = loaded.join(valid_files, "file_name", "left_anti")
+    if table is LINES:
+        void = void.unionByName(split_by_replacement(loaded, catalog.read(ITEMS).select("item_id"))[1])
+    return void.select(*table.key)
+
+
 def split_by_replacement(lines: DataFrame, item_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that can be stored, and those to hold back because their replacement is none of the `item_ids`."""
     replaced, known = lines.where(is_replaced()), item_ids.toDF("item_replaced_id")

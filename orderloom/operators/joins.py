@@ -3,6 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The 64-bit words of the bitmap that `sift` broadcasts, however many ids it stands for.
+SIEVE_WORDS = 2**18
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -22,3 +26,15 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that `matching` leaves out."""
     return rows.join(splittable(others.select(*key).distinct()), list(key), "left_anti")
+
+
+def sift(rows: DataFrame, others: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may occur in `others`, and those whose id surely doesn't, without shuffling `rows`.
+
+    Where `others` are few but too many to broadcast, this leaves an exact join little to shuffle.
+    """
+    word = F.pmod(F.shiftright(id_column, 6), F.lit(SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, cast({id_column} & 63 as int))")
+    sieve = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")

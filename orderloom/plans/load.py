@@ -115,6 +115,7 @@ def merge_all_tables(
     progress: Progress | None = None,
     loaded_rows: DataFrame | None = None,
     commit_tiers: bool = True,
+    new_merge: Callable[..., Merge] = Merge,
 ) -> dict[Table, Written]:
     """Quarantine faulty rows and merge the others into the nine tables; see `Merge` for the rules.
 
@@ -123,7 +124,7 @@ def merge_all_tables(
     committing is left to the caller.
     """
     fit_ranges(transaction, (ORDERS, USERS), accepted(checked))
-    merge = Merge(transaction, in_warehouse_form(accepted(checked)), settled_ids, loaded_rows)
+    merge = new_merge(transaction, in_warehouse_form(accepted(checked)), settled_ids, loaded_rows)
     merge.locate()
 
     def write(table: Table) -> None:

@@ -1,18 +1,19 @@
 """Putting earlier loads right: loading rewritten files again, and taking wrong files back out."""
 
 from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import file_statuses, record_files, run_time
-from orderloom.ingest.merge import HELD_LINES
+from orderloom.ingest.merge import HELD_LINES, Merge, Retraction, void_keys
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.ingest.validation import check_rows, in_warehouse_form, sound_rows
 from orderloom.operators.counts import count_each
 from orderloom.operators.upsert import upsert
 from orderloom.plans.load import Progress, file_frame, merge_all_tables, open_for_load
-from orderloom.schema import LEDGER, WAREHOUSE_TABLES, Table
+from orderloom.schema import LEDGER, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
 from orderloom.sources.landing import Landing, is_data_file, list_landing, names_in_order, read_all
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot, Transaction
@@ -61,27 +62,49 @@ def retract_files(
 ) -> DataFrame:
     """Make the warehouse what it would be had some files never been loaded, and return the rows that this changes.
 
-    The tables go back to their last version without these files, and the other files loaded since are merged again,
-    all in one commit. That version and those files must still exist. Payment types and categories keep their ids.
+    Their rows go back to the last version without these files, and the other files loaded since are merged again for
+    these keys, all in one commit. That version and those files must still exist; if one of them was rewritten after
+    its load, all rows go back. Payment types and categories keep their ids.
     A name that wasn't loaded yet never will be, and one that is retracted already changes nothing.
     """
     with open_for_load(spark, warehouse, ledger) as (tables, books), scratch_scope(spark):
         before, retracted = Snapshot(spark, warehouse, tables.version), books.read(RETRACTED).select("file_name")
         unwanted = materialize(file_frame(spark, sorted(set(names))).join(retracted, "file_name", "left_anti"))
+        by_key = []
         if not unwanted.isEmpty():
             all_unwanted = unwanted.union(retracted)
             earlier_tables, earlier_books = _last_state_without(tables, books, unwanted, all_unwanted)
             since = books.read(LEDGER).subtract(earlier_books.read(LEDGER)).join(all_unwanted, "file_name", "left_anti")
-            rows = read_all(spark, landing, [entry.file_name for entry in since.collect()])
+            others = [entry.file_name for entry in since.collect()]
+            checked = check_rows(read_all(spark, landing, others))
+            if _holds_other_versions(tables, file_frame(spark, others), checked):
+                checked, new_merge = materialize(checked), Merge
+            else:
+                by_key = [table for table in WAREHOUSE_TABLES if table.versioned]
+                new_merge = partial(Retraction, earlier_tables, materialize(_files_except(books, all_unwanted)))
             for table in _FROM_FILES:
-                tables.restore(table, earlier_tables)
-            merge_all_tables(tables, materialize(check_rows(rows)), tables.marks.get("settled_ids"), commit_tiers=False)
+                if table not in by_key:
+                    tables.restore(table, earlier_tables)
+            merge_all_tables(tables, checked, tables.marks.get("settled_ids"), commit_tiers=False, new_merge=new_merge)
             tables.commit()
 
             record_files(books, unwanted)
             books.append(RETRACTED, unwanted.withColumn("retracted_at", run_time()))
             books.commit(warehouse_version=tables.version)
-        return warehouse_changes(before, tables)
+        valid_files = _files_except(books, books.read(RETRACTED))
+        touched = {table: void_keys(table, before.read(table), valid_files, tables) for table in by_key}
+        return warehouse_changes(before, tables, touched)
+
+
+def _files_except(books: Snapshot, unwanted: DataFrame) -> DataFrame:
+    return books.read(LEDGER).join(unwanted, "file_name", "left_anti").select("file_name")
+
+
+def _holds_other_versions(tables: Snapshot, files: DataFrame, rows: DataFrame) -> bool:
+    """Whether a stored row came from one of the `files` at a time of landing that their `rows` no longer have."""
+    stored = reduce(DataFrame.union, (tables.read(table).select(*VERSION_COLUMNS) for table in _FROM_FILES))
+    of_files = stored.join(files, "file_name", "left_semi").select(*VERSION_COLUMNS).distinct()
+    return not of_files.exceptAll(rows.select(*VERSION_COLUMNS).distinct()).isEmpty()
 
 
 def _remove_rows_of(tables: Transaction, table: Table, files: DataFrame) -> None:

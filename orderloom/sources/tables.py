@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schema
+from orderloom.operators.joins import sift
 from orderloom.operators.upsert import changed_columns, differences
 from orderloom.schema import Table
 from orderloom.sources.filesystem import Folder
@@ -97,20 +98,27 @@ def narrowed_to(snapshot: Snapshot, orders: DataFrame) -> Warehouse:
     return Warehouse(snapshot.read).with_tables({schema.ORDERS: orders, **children})
 
 
-def changed_rows(before: Snapshot, after: Snapshot, table: Table, columns: Sequence[str]) -> DataFrame:
-    """The keys whose `columns` differ between two states, with the `old` and `new` row. Reads only rewritten parts."""
+def changed_rows(
+    before: Snapshot, after: Snapshot, table: Table, columns: Sequence[str], touched: DataFrame | None = None
+) -> DataFrame:
+    """The keys whose `columns` differ between two states, with the `old` and `new` row. Reads only rewritten parts.
+
+    If only the `touched` keys can differ, few other rows are compared.
+    """
     parts = after.parts_changed_since(table, before)
     old, new = (state.read(table, parts).select(*table.key, *columns) for state in (before, after))
+    if touched is not None:
+        old, new = (sift(rows, touched, table.range_column)[0] for rows in (old, new))
     return differences(old, new, table.key)
 
 
-def warehouse_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+def warehouse_changes(before: Snapshot, after: Snapshot, touched: Mapping[Table, DataFrame] | None = None) -> DataFrame:
     """Each row of the nine tables that differs between two states: its `table_name`, its ids as `key_text`, the
-    `change_type` 'insert', 'update' or 'delete', and for an update the `changed_columns`.
+    `change_type` 'insert', 'update' or 'delete', and for an update the `changed_columns`. See `changed_rows`.
     """
     old, new = F.col("old"), F.col("new")
     changes = [
-        changed_rows(before, after, table, table.values).select(
+        changed_rows(before, after, table, table.values, (touched or {}).get(table)).select(
             F.lit(table.name).alias("table_name"),
             F.concat_ws(":", *table.key).alias("key_text"),
             F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update").alias("change_type"),

@@ -303,3 +303,23 @@ def test_a_growing_warehouse_widens_its_ranges_instead_of_piling_up_folders(spar
         assert len(Snapshot(spark, site.warehouse).folders(schema.LINES)) == parts
     assert report.tables[7] == TableReport("wh_order_to_item", 10, 95, 90, 100)
     assert stored(spark, site, schema.LINES, "order_id") == list(zip(ids))
+
+
+def test_a_retraction_rewrites_only_the_parts_that_hold_rows_of_its_files(spark, site):
+    far_away = 5 * schema.PartSize().ids_per_range
+    land(site.landing, "1.parquet", "2025-03-01", [{}, {"item_id": 2}, {"order_id": far_away}])
+    land(site.landing, "wrong.parquet", "2025-03-02", [{"item_quantity": 9}])
+    before = Snapshot(spark, site.warehouse, load(spark, site).warehouse_version)
+    changes = retract_files(spark, *site[:3], ["wrong.parquet"])
+    assert rows_of(changes) == [("wh_order_to_item", "1:1", "update", "item_quantity")]
+    assert stored(spark, site, schema.LINES, "order_id", "item_quantity") == [(1, 1), (1, 1), (far_away, 1)]
+    assert Snapshot(spark, site.warehouse).parts_changed_since(schema.LINES, before) == {"0"}
+
+
+def test_a_retraction_leaves_no_orphan_of_a_file_that_was_rewritten_after_its_load(spark, site):
+    land(site.landing, "1.parquet", "2025-03-01", [{}])
+    land(site.landing, "wrong.parquet", "2025-03-02", [{"item_id": 2}])
+    load(spark, site)
+    land(site.landing, "1.parquet", "2025-03-03", [{"order_id": 2}])
+    retract_files(spark, *site[:3], ["wrong.parquet"])
+    assert stored(spark, site, schema.LINES, "order_id") == stored(spark, site, schema.ORDERS, "order_id") == [(2,)]

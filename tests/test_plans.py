@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.marts.items import compute_items_mart
 from orderloom.marts.orders import compute_orders_mart
-from orderloom.operators.joins import matching, not_matching
+from orderloom.operators.joins import SIEVE_WORDS, matching, not_matching, sift
 from orderloom.operators.ordered import chain_spans
 from orderloom.operators.upsert import greatest_per_key, upsert
 from orderloom.plans.marts import orders_of_store_days
@@ -104,3 +104,10 @@ def test_a_dominant_group_is_shared_among_the_tasks_of_a_running_aggregate(half_
     spans = half_with_one_key.withColumns({"start": F.col("id"), "end": F.col("id")})
     counts = rows_per_task(chain_spans(spans, ["key"], "start", "end", F.lit(2), "id").dropna(subset="chain_start"))
     assert sum(counts) == 100_000 and max(counts) < 35_000
+
+
+def test_sifting_loses_no_row_and_no_match(spark):
+    wanted, twin, others = [-(2**63), -1, 63, 2**40], 63 + 64 * SIEVE_WORDS, [None, -2, 62, 64]
+    rows, keys = (small_frame(spark, {"id": "bigint"}, zip(ids)) for ids in ([*wanted, twin, *others], wanted))
+    near, far = sift(rows, keys, "id")
+    assert (rows_of(near), rows_of(far)) == (sorted(zip([*wanted, twin])), list(zip(others)))
