@@ -38,14 +38,21 @@ ITEMS_MART = Table(
     division=Division("date", "created_date"),
 )
 
+MAX_BROADCAST_LABELS = 100_000
 
-def compute_items_mart(warehouse: Warehouse) -> DataFrame:
+
+def compute_items_mart(warehouse: Warehouse, by_date: bool = False) -> DataFrame:
     """Sum the lines of all known orders, paid or not. Unknown items merge under a null id, at price 0.
 
     `city` is where the order went. Nobody ordered a replacement, so it adds nothing to the gross quantity, but it
     does add to the net one. Unlike in the orders mart, a replaced line keeps its own item's price.
+
+    `by_date` gathers each date's rows while they are still narrow. It is for a warehouse that `has_few_labels`.
     """
+    totals, stores = _item_day_totals(warehouse), warehouse.stores
     catalog = warehouse.items.join(warehouse.categories, "item_category_id", "left")
+    if by_date:
+        totals, catalog, stores = totals.hint("rebalance", "created_date"), F.broadcast(catalog), F.broadcast(stores)
     calendar = {
         "year": F.year("created_date"),
         "month": F.month("created_date"),
@@ -54,14 +61,18 @@ def compute_items_mart(warehouse: Warehouse) -> DataFrame:
     }
     # Titles and addresses are looked up after the aggregation, which then shuffles only ids and numbers.
     return (
-        _item_day_totals(warehouse)
-        .join(catalog, "item_id", "left")
-        .join(warehouse.stores, "store_id", "left")
+        totals.join(catalog, "item_id", "left")
+        .join(stores, "store_id", "left")
         .withColumns(calendar)
         .transform(as_declared, ITEMS_MART.columns)
     )
 
 
+def has_few_labels(warehouse: Warehouse) -> bool:
+    """Whether the items and stores are few enough to send their titles and addresses to every task."""
+    return warehouse.items.select("item_id").union(warehouse.stores.select("store_id")).count() <= MAX_BROADCAST_LABELS
+
+
 def _special_lines(warehouse: Warehouse) -> DataFrame:
     """The few (order_id, item_id) that play a role: 'replacement', 'stand_in' or 'struck_off_stand_in'.
 

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_replaced
 from orderloom.ingest.ledger import run_time
-from orderloom.marts.items import ITEMS_MART, compute_items_mart
+from orderloom.marts.items import ITEMS_MART, compute_items_mart, has_few_labels
 from orderloom.marts.orders import FIGURES, ORDERS_MART, compute_orders_mart
 from orderloom.operators.upsert import differences
 from orderloom.schema import DELIVERIES, ITEMS, LINES, ORDERS, STORES, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.lock import run_lock
 from orderloom.sources.scratch import materialize, scratch_path
-from orderloom.sources.store import Snapshot, Transaction
+from orderloom.sources.store import Parts, Snapshot, Transaction
 from orderloom.sources.tables import Warehouse, changed_rows, narrowed_to, warehouse_snapshot
 
 # The columns, beside the keys, on which the orders mart depends.
@@ -69,10 +69,16 @@ def backfill_items_mart(spark: SparkSession, warehouse: str, mart: str, first: d
         source = warehouse_snapshot(spark, warehouse)
         in_range = narrowed_to(source, source.read(ORDERS).where(F.col("created_at").between(first, last)))
         stored_dates = [part for part in transaction.folders(ITEMS_MART) if first <= date.fromisoformat(part) <= last]
-        transaction.replace(ITEMS_MART, compute_items_mart(in_range), stored_dates)
+        _write_items_mart(transaction, in_range, stored_dates)
         return transaction.commit().read(ITEMS_MART)
 
 
+def _write_items_mart(transaction: Transaction, warehouse: Warehouse, dates: Parts = None) -> None:
+    """Titles and addresses make up most of a row, so they are kept out of the last shuffle where that is possible."""
+    by_date = has_few_labels(warehouse)
+    transaction.replace(ITEMS_MART, compute_items_mart(warehouse, by_date), dates, gathered=by_date)
+
+
 def update_orders_mart(spark: SparkSession, warehouse: str, mart: str, at: datetime | None = None) -> DataFrame:
     """Recompute only the store days that loads have touched since the mart was written, and merge them into it.
 
