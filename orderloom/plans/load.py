@@ -54,7 +54,7 @@ def load_new_files(
 
         # A group's raw files are decoded and validated once; each table then reads only its own columns of that.
         rows, unreadable = read_files(spark, landing, names)
-        checked = materialize(check_rows(rows)) if len(names) <= files_per_group else check_rows(rows)
+        checked = checked_copy(rows) if len(names) <= files_per_group else check_rows(rows)
         files = screen_files(checked, names, unreadable, strict)
         faults = report_faults(checked, files)
         taken = [file.file_name for file in files if file.status == "loaded"]
@@ -67,12 +67,17 @@ def load_new_files(
         merges = []
         for group in batched(taken, files_per_group):
             if len(names) > files_per_group:
-                checked = materialize(check_rows(read_all(spark, landing, group)))
+                checked = checked_copy(read_all(spark, landing, group))
             merges.append(merge_all_tables(tables, checked, progress=progress))
             finish_files(tables, books, group, progress)
         return LoadReport(files, report_tables(before, tables, merges), faults, tables.version)
 
 
+def checked_copy(rows: DataFrame) -> DataFrame:
+    """Feed rows, validated once into scratch space. It is the most that a run writes, so it is packed tightly."""
+    return materialize(check_rows(rows), compression="zstd")
+
+
 def finish_files(tables: Snapshot, books: Transaction, names: Sequence[str], progress: Progress | None) -> None:
     """Enter merged files in the ledger, together with the version of the warehouse that holds them."""
     record_files(books, file_frame(books.spark, names), warehouse_version=tables.version)

@@ -12,7 +12,7 @@ from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.ingest.validation import check_rows, in_warehouse_form, sound_rows
 from orderloom.operators.counts import count_each
 from orderloom.operators.upsert import upsert
-from orderloom.plans.load import Progress, file_frame, merge_all_tables, open_for_load
+from orderloom.plans.load import Progress, checked_copy, file_frame, merge_all_tables, open_for_load
 from orderloom.schema import LEDGER, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
 from orderloom.sources.landing import Landing, is_data_file, list_landing, names_in_order, read_all
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -42,7 +42,7 @@ def reload_changed_files(
         loaded = materialize(loaded.join(books.read(RETRACTED), "file_name", "left_anti"))
         changed = loaded.where("changed_after_load")
         if names := names_in_order(changed):
-            checked = materialize(check_rows(read_all(spark, landing, names)))
+            checked = checked_copy(read_all(spark, landing, names))
             [earliest] = checked.agg(F.min("landed_at").cast("string")).first()
             others = read_all(spark, landing, names_in_order(loaded.where("NOT changed_after_load")))
             later = others.where(F.col("landed_at") > F.lit(earliest).cast("timestamp_ntz"))

@@ -200,7 +200,7 @@ class Transaction(Snapshot):
         else:
             name = table.division.name
             rows = as_declared(rows, table.stored_columns, f"{self._cut(table)} as {name}")
-            rows.sortWithinPartitions(name, *table.key).write.partitionBy(name).parquet(path)
+            rows.sortWithinPartitions(name, *table.key).write.partitionBy(name).parquet(path, compression="zstd")
             for child in Folder(self.spark, path).names():
                 if child.startswith(f"{name}="):
                     kept.setdefault(child.removeprefix(f"{name}="), []).append(f"{folder}/{child}")

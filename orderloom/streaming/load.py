@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.ingest.ledger import only_new
 from orderloom.ingest.merge import DICTIONARIES
-from orderloom.ingest.validation import check_rows
 from orderloom.operators.dictionary import greatest_id
-from orderloom.plans.load import Progress, finish_files, merge_all_tables, new_file_names, open_for_load
+from orderloom.plans.load import Progress, checked_copy, finish_files, merge_all_tables, new_file_names, open_for_load
 from orderloom.schema import LEDGER
 from orderloom.sources.landing import Landing, read_files, stream_arrivals
-from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.store import Snapshot
 from orderloom.streaming.runner import drain
 
@@ -42,7 +41,7 @@ def stream_new_files(
             failed.update(unreadable)
             if readable := [name for name in names if name not in unreadable]:
                 with scratch_scope(spark):
-                    merge_all_tables(tables, materialize(check_rows(rows)), tables.marks["settled_ids"], progress)
+                    merge_all_tables(tables, checked_copy(rows), tables.marks["settled_ids"], progress)
                 finish_files(tables, books, readable, progress)
 
         def load_batch(arrivals: DataFrame, _: int) -> None:

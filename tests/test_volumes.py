@@ -2,10 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from orderloom.ingest.steps import upsert_orders
 from orderloom.plans import marts
+from orderloom.plans.load import checked_copy
+from orderloom.sources.tables import read_feed
 from tests.support import day, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -40,3 +44,9 @@ def test_a_backfill_shuffles_labels_only_if_they_are_many(spark, site, awkward_d
     assert rows and not shuffled
     monkeypatch.setattr("orderloom.marts.items.MAX_BROADCAST_LABELS", 0)
     assert backfill() == (rows, True)
+
+
+def test_the_checked_rows_and_the_tables_of_a_load_are_packed_tightly(spark, awkward_dir):
+    for rows in (checked_copy(read_feed(spark, awkward_dir)), upsert_orders(spark, awkward_dir)):
+        footers = [pq.read_metadata(path.removeprefix("file:")) for path in rows.inputFiles()]
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
