@@ -57,7 +57,7 @@ def rebuild_items_mart(spark: SparkSession, warehouse: str, mart: str, version:
     with _writing(spark, mart) as transaction:
         source = warehouse_snapshot(spark, warehouse, version)
         transaction.create_missing(ITEMS_MART)
-        transaction.replace(ITEMS_MART, compute_items_mart(Warehouse(source.read)))
+        _write_items_mart(transaction, Warehouse(source.read))
         return transaction.commit().read(ITEMS_MART)
 
 

@@ -50,3 +50,9 @@ def test_the_checked_rows_and_the_tables_of_a_load_are_packed_tightly(spark, awk
     for rows in (checked_copy(read_feed(spark, awkward_dir)), upsert_orders(spark, awkward_dir)):
         footers = [pq.read_metadata(path.removeprefix("file:")) for path in rows.inputFiles()]
         assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_rebuild_of_the_items_mart_shuffles_no_addresses(spark, site, awkward_dir, shuffles_for):
+    marts.rebuild_items_mart(spark, awkward_dir, site.items_mart)
+    moved = shuffles_for(site.items_mart)
+    assert moved and not any("store_address" in columns for columns in moved)
