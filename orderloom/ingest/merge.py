@@ -98,7 +98,7 @@ class Merge:
         if self._loaded_rows is not None:
             winners = self._not_outdated(table, winners, stored)
         if parts is None:
-            self._transaction.replace(table, upsert(stored, winners, table.key, version=precedence))
+            self._rewrite(table, None, stored, winners, precedence)
             return Written(offers.select(*table.key), None)
 
         # A row that landed before all offers withstands none, so files that come in order are compared with nothing.

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from orderloom.ingest.steps import upsert_orders
 from orderloom.plans import marts
-from orderloom.plans.load import checked_copy
+from orderloom.plans.load import checked_copy, load_new_files
 from orderloom.sources.tables import read_feed
-from tests.support import day, rows_of
+from tests.awkward import awkward_site
+from tests.support import day, land, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -56,3 +57,10 @@ def test_a_rebuild_of_the_items_mart_shuffles_no_addresses(spark, site, awkward_
     marts.rebuild_items_mart(spark, awkward_dir, site.items_mart)
     moved = shuffles_for(site.items_mart)
     assert moved and not any("store_address" in columns for columns in moved)
+
+
+def test_a_load_shuffles_once_to_find_winners_and_once_to_merge_them(spark, awkward_dir, tmp_path, shuffles_for):
+    site = awkward_site(spark, awkward_dir, tmp_path)
+    land(site.landing, "new.parquet", "2025-03-04", [{}])
+    load_new_files(spark, *site[:3])
+    assert len(shuffles_for(f"{site.warehouse}/wh_delivery")) == 2
