@@ -9,6 +9,7 @@ from orderloom.ingest.validation import check_rows
 from orderloom.operators.joins import matching, splittable
 from orderloom.operators.shares import with_group_totals
 from orderloom.schema import ITEMS, LINES, VERSION_COLUMNS
+from orderloom.session import narrow_row_tasks
 from orderloom.sources.landing import is_data_file
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_feed, read_ledger, warehouse_snapshot
@@ -38,7 +39,12 @@ def dropped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     so the list is the same before a load and after it. Lines that no load stores are left out. `last_file` is null
     for an adopted line that no file lists. An order isn't judged if its latest file has a row without an item.
     """
-    mentions = _mentions(read_feed(spark, data_dir).where(is_data_file()))
+    feed = read_feed(spark, data_dir)
+    with narrow_row_tasks(spark, feed.count() + warehouse_snapshot(spark, data_dir).read(LINES).count()):
+        return materialize(_dropped_lines(spark, data_dir, _mentions(feed.where(is_data_file()))))
+
+
+def _dropped_lines(spark: SparkSession, data_dir: str, mentions: DataFrame) -> DataFrame:
     stored = _lines_after_load(spark, data_dir, only_new(mentions, read_ledger(spark, data_dir)))
     seen = stored.withColumn("seen", F.col("stored")).unionByName(
         mentions.select(*LINES.key, _version().alias("seen")), allowMissingColumns=True

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 16
 
+NARROW_ROWS_PER_TASK = 500_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results are the same in any other session."""
@@ -69,6 +71,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def narrow_row_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Keep the tasks of a block small, for about `row_count` rows that are stored in a few bytes each.
+
+    Spark sizes tasks by compressed bytes, and would give one task tens of millions of such rows to sort.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), row_count // NARROW_ROWS_PER_TASK)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "4m",
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.maxRecordsPerFile": str(NARROW_ROWS_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs at once, so that small ones don't leave the cluster idle. Returns their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -5,13 +5,17 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from orderloom import schema
 from orderloom.ingest.steps import upsert_orders
 from orderloom.plans import marts
 from orderloom.plans.load import checked_copy, load_new_files
+from orderloom.quality import losses
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_feed
 from tests.awkward import awkward_site
-from tests.support import day, land, rows_of
+from tests.support import day, land, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -64,3 +68,19 @@ def test_a_load_shuffles_once_to_find_winners_and_once_to_merge_them(spark, awkw
     land(site.landing, "new.parquet", "2025-03-04", [{}])
     load_new_files(spark, *site[:3])
     assert len(shuffles_for(f"{site.warehouse}/wh_delivery")) == 2
+
+
+def test_more_lines_are_judged_by_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    later = {"file_name": "b.parquet", "landed_at": "2025-03-05", "item_id": 2}
+    data_dir, task_rows = write_tables(tmp_path, {schema.FEED: [*({"order_id": n} for n in range(2000)), later]}), []
+
+    def count_and_materialize(rows):
+        if "last_seen" in rows.columns:
+            tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            task_rows.extend(count for _, count in tasks.collect())
+        return materialize(rows)
+
+    monkeypatch.setattr("orderloom.session.NARROW_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(losses, "materialize", count_and_materialize)
+    assert rows_of(losses.dropped_order_lines(spark, data_dir)) == [(1, 1, "a.parquet", "b.parquet")]
+    assert sum(task_rows) == 2001 and max(task_rows) < 200
