@@ -122,7 +122,13 @@ def affected_store_days(before: Snapshot, after: Snapshot) -> DataFrame:
     """The `dt` and `store_id` of every orders mart row that can differ between two states of the warehouse."""
 
     def changed(table: Table) -> DataFrame:
-        return materialize(changed_rows(before, after, table, _ORDERS_MART_INPUTS[table]))
+        """The store days of changed orders, the orders of changed lines or deliveries, or else the changed ids."""
+        rows = changed_rows(before, after, table, _ORDERS_MART_INPUTS[table])
+        if table is not ORDERS:
+            return materialize(rows.select(table.range_column).distinct())
+        # A corrected order may have left one store day for another.
+        versions = rows.select(F.inline(F.array_compact(F.array("old", "new"))))
+        return materialize(versions.select("created_at", "store_id").distinct())
 
     # With the changes written down, Spark knows how few they are and can look them up without shuffling whole tables.
     changes = dict(zip(_ORDERS_MART_INPUTS, run_concurrently(after.spark, changed, _ORDERS_MART_INPUTS)))
@@ -135,8 +141,7 @@ def affected_store_days(before: Snapshot, after: Snapshot) -> DataFrame:
     touched_orders = materialize(reduce(DataFrame.union, (rows.select("order_id") for rows in touched)).distinct())
 
     affected = [
-        # A corrected order may have left one store day for another.
-        changes[ORDERS].select(F.inline(F.array_compact(F.array("old", "new")))),
+        changes[ORDERS],
         after.read(ORDERS, after.parts_holding(ORDERS, touched_orders)).join(touched_orders, "order_id", "left_semi"),
     ]
     if not changes[STORES].isEmpty():

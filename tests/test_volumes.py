@@ -13,7 +13,8 @@ from orderloom.plans import marts
 from orderloom.plans.load import checked_copy, load_new_files
 from orderloom.quality import losses
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import read_feed
+from orderloom.sources.store import Snapshot
+from orderloom.sources.tables import read_feed, warehouse_snapshot
 from tests.awkward import awkward_site
 from tests.support import day, land, rows_of, write_tables
 
@@ -84,3 +85,16 @@ def test_more_lines_are_judged_by_more_tasks_rather_than_larger_ones(spark, tmp_
     monkeypatch.setattr(losses, "materialize", count_and_materialize)
     assert rows_of(losses.dropped_order_lines(spark, data_dir)) == [(1, 1, "a.parquet", "b.parquet")]
     assert sum(task_rows) == 2001 and max(task_rows) < 200
+
+
+def test_a_mart_update_notes_each_changed_order_once_and_none_of_its_lines(spark, site, tmp_path, monkeypatch):
+    rows, noted = {schema.ORDERS: [{}], schema.LINES: [{"item_id": item} for item in range(50)]}, []
+
+    def note(changes):
+        noted.append(written := materialize(changes))
+        return written
+
+    monkeypatch.setattr(marts, "materialize", note)
+    before, after = Snapshot(spark, site.warehouse), warehouse_snapshot(spark, write_tables(tmp_path / "tables", rows))
+    assert rows_of(marts.affected_store_days(before, after)) == [(day("2025-03-03"), 1)]
+    assert max(changes.count() for changes in noted) == 1
