@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from orderloom.ingest.ledger import file_statuses, record_files, run_time
 from orderloom.ingest.merge import HELD_LINES, Merge, Retraction, void_keys
 from orderloom.ingest.quarantine import QUARANTINE
-from orderloom.ingest.validation import check_rows, in_warehouse_form, sound_rows
+from orderloom.ingest.validation import check_rows, sound_rows
 from orderloom.operators.counts import count_each
 from orderloom.operators.upsert import upsert
 from orderloom.plans.load import Progress, checked_copy, file_frame, merge_all_tables, open_for_load
-from orderloom.schema import LEDGER, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
+from orderloom.schema import FEED, LEDGER, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
 from orderloom.sources.landing import Landing, is_data_file, list_landing, names_in_order, read_all
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot, Transaction
@@ -25,6 +25,9 @@ RETRACTED = Table("retracted_files", {"file_name": "string", "retracted_at": "ti
 # The tables whose rows name the file that they came from.
 _FROM_FILES = [table for table in (*WAREHOUSE_TABLES, QUARANTINE, HELD_LINES) if table.versioned]
 
+# These tell for which keys a feed row is offered.
+_IDS = [name for name in FEED.columns if name.endswith("_id")]
+
 
 def reload_changed_files(
     spark: SparkSession, landing: str | Landing, warehouse: str, ledger: str, progress: Progress | None = None
@@ -48,7 +51,7 @@ def reload_changed_files(
             later = others.where(F.col("landed_at") > F.lit(earliest).cast("timestamp_ntz"))
             for table in (QUARANTINE, HELD_LINES):
                 _remove_rows_of(tables, table, changed)
-            loaded_rows = materialize(in_warehouse_form(sound_rows(later)))
+            loaded_rows = materialize(sound_rows(later).select(*_IDS, *VERSION_COLUMNS))
             merge_all_tables(tables, checked, progress=progress, loaded_rows=loaded_rows)
 
             renewed = changed.select("file_name", F.greatest("landed_at", run_time()).alias("processed_at"))

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from orderloom import schema
 from orderloom.ingest.steps import upsert_orders
-from orderloom.plans import marts
+from orderloom.plans import marts, repair
 from orderloom.plans.load import checked_copy, load_new_files
 from orderloom.quality import losses
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Snapshot
-from orderloom.sources.tables import read_feed, warehouse_snapshot
+from orderloom.sources.tables import ledger_snapshot, read_feed, warehouse_snapshot
 from tests.awkward import awkward_site
 from tests.support import day, land, rows_of, write_tables
 
@@ -98,3 +98,14 @@ def test_a_mart_update_notes_each_changed_order_once_and_none_of_its_lines(spark
     before, after = Snapshot(spark, site.warehouse), warehouse_snapshot(spark, write_tables(tmp_path / "tables", rows))
     assert rows_of(marts.affected_store_days(before, after)) == [(day("2025-03-03"), 1)]
     assert max(changes.count() for changes in noted) == 1
+
+
+def test_a_reload_copies_no_text_of_the_unchanged_files(spark, site, tmp_path, monkeypatch):
+    recorded = [{"file_name": f"{name}.parquet", "processed_at": f"2025-03-0{n}"} for name, n in (("a", 2), ("b", 9))]
+    ledger_snapshot(spark, write_tables(tmp_path / "tables", {schema.LEDGER: recorded})).branch(site.ledger)
+    land(site.landing, "a.parquet", "2025-03-05", [{}])
+    land(site.landing, "b.parquet", "2025-03-06", [{"order_id": 2}])
+    given = {}
+    monkeypatch.setattr(repair, "merge_all_tables", lambda *_, **options: given.update(options))
+    repair.reload_changed_files(spark, *site[:3])
+    assert [name for name, kind in given["loaded_rows"].dtypes if kind == "string"] == ["file_name"]
