@@ -97,6 +97,16 @@ def _cut_before(texts: pa.Array, spaces: bytes) -> Words:
     return encode_words(to_strings(data, edges), np.searchsorted(edges, bounds))
 
 
+def split_after_letters(texts: pa.Array, marks: bytes) -> Words:
+    """Cut texts, losing nothing, where one of the ASCII `marks` follows an ASCII letter."""
+    data, bounds = from_strings(texts)
+    cuts, lower = np.zeros(len(data) + 1, bool), data[:-1] | 0x20
+    cuts[1:-1] = np.isin(data[1:], list(marks)) & (lower >= ord("a")) & (lower <= ord("z"))
+    cuts[bounds] = True
+    edges = np.flatnonzero(cuts)
+    return encode_words(to_strings(data, edges), np.searchsorted(edges, bounds))
+
+
 def _among(data: np.ndarray, members: bytes) -> np.ndarray:
     return reduce(np.logical_or, (data == member for member in members))
 

@@ -14,11 +14,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from orderloom.llm.arrays import bounded_spans, from_strings, offsets_of, to_lists, to_strings
-from orderloom.llm.text import split_before_spaces, text_slices, whole_text
+from orderloom.llm.text import Words, split_after_letters, split_before_spaces, text_slices, whole_text
 from orderloom.operators.ordered import in_order
 from orderloom.sources.filesystem import Folder, literal_path
 from orderloom.sources.scratch import materialize
@@ -36,6 +39,9 @@ _SLICE_BYTES = 24 << 20
 _WORDS_PER_CALL = 2000
 _TOKENS_PER_READ = 1 << 21
 
+# The byte-level split pattern leaves these whole. The ranges hold only letters, in any version of Unicode.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſά-ώА-яё\x{4E00}-\x{9FA5}]+$"
+
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -61,22 +67,36 @@ class TokenizerSpec:
         token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         dtype = np.dtype("<u2" if len(token_bytes) <= 1 << 16 else "<u4")
 
-        def ids_of(text: str | list[str]) -> np.ndarray:
-            [encoding] = tokenizer.encode_batch_fast([text], isinstance(text, list), add_special_tokens=False)
+        unsplitting = Tokenizer(tokenizer.model)
+        unsplitting.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # No token runs on from a letter into punctuation, except an added one. To those, '_' is part of a word.
+        marks = "".join(set(punctuation).difference("_", *added)).encode()
+        for_plain_words = tokenizer if any(map(str.isalpha, added)) else unsplitting
+
+        def ids_of(text: str | list[str], using: Tokenizer) -> np.ndarray:
+            [encoding] = using.encode_batch_fast([text], isinstance(text, list), add_special_tokens=False)
             return np.array(encoding.ids, dtype)
 
+        def ids_of_each(words: pa.Array, using: Tokenizer) -> pa.Array:
+            calls = np.array_split(words.to_numpy(zero_copy_only=False), 1 + len(words) // _WORDS_PER_CALL)
+            ids = np.concatenate([ids_of(call.tolist(), using) for call in calls])
+            offsets = np.searchsorted(offsets_of(token_bytes[ids]), from_strings(words)[1])
+            return pa.LargeListArray.from_arrays(offsets, ids)
+
         def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids = [ids_of(text.as_py()) for text in texts]
+            ids = [ids_of(text.as_py(), tokenizer) for text in texts]
             return np.concatenate(ids), offsets_of(list(map(len, ids)))
 
         def by_distinct_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words = split_before_spaces(texts)
-            distinct = words.distinct.to_numpy(zero_copy_only=False)
-            calls = np.array_split(distinct, 1 + len(distinct) // _WORDS_PER_CALL)
-            ids = np.concatenate([ids_of(call.tolist()) for call in calls])
-            offsets = np.searchsorted(offsets_of(token_bytes[ids]), from_strings(words.distinct)[1])
-            placed = pa.LargeListArray.from_arrays(offsets, ids).take(words.codes)
-            return placed.values.to_numpy(), placed.offsets.to_numpy()[words.offsets]
+            pieces = split_after_letters(words.distinct, marks)
+            is_plain = pc.match_substring_regex(pieces.distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+            plain = ids_of_each(pieces.distinct.filter(is_plain), for_plain_words)
+            others = ids_of_each(pieces.distinct.filter(~is_plain), tokenizer)
+            places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+            ids, offsets = _joined(pieces, pa.concat_arrays([plain, others]).take(places))
+            return _joined(words, pa.LargeListArray.from_arrays(offsets, ids))
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ids, offsets = (by_distinct_word if _encodes_word_by_word(tokenizer) else by_text)(texts)
@@ -85,6 +105,18 @@ class TokenizerSpec:
         return encode
 
 
+@lru_cache(maxsize=1)
+def _encoder_of(tokenizer: TokenizerSpec) -> Encoder:
+    """A Python worker builds the encoder once for all its tasks."""
+    return tokenizer.encoder()
+
+
+def _joined(words: Words, distinct_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of the texts that were cut into `words`, from a list of ids for each distinct word."""
+    placed = distinct_ids.take(words.codes)
+    return placed.values.to_numpy(), placed.offsets.to_numpy()[words.offsets]
+
+
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words, each taken with the white space before it."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
@@ -127,7 +159,7 @@ def write_token_files(
 
 
 def _encoded_pieces(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerSpec, limit: int) -> Iterator[tuple]:
-    encode = tokenizer.encoder()
+    encode = _encoder_of(tokenizer)
     for batch in batches:
         for rows, texts in text_slices(batch["text"], limit):
             yield batch["doc_id"][rows].to_numpy(), *encode(texts)

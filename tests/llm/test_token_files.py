@@ -1,7 +1,7 @@
 """Binary token files, against the tokenizer run on each whole text."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,30 @@ def test_a_tokenizer_that_normalizes_sees_whole_texts():
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(spec, texts)
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows_it(spec, monkeypatch):
+    texts, given, encode = ["the loom, loom. loom! loom? loom"], [], Tokenizer.encode_batch_fast
+
+    def note_and_encode(tokenizer, batch, *arguments, **options):
+        given.extend((word, tokenizer.pre_tokenizer.use_regex) for word in batch[0] if "loom" in word)
+        return encode(tokenizer, batch, *arguments, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", note_and_encode)
+    assert [spec.encoder()(pa.array(texts))[0].tolist()] == library_ids(spec, texts)
+    assert given == [(" loom", False)]
+
+
+@pytest.mark.parametrize("added", [[], ["s.Z"], ["sZ"]])
+def test_cutting_words_keeps_contractions_and_added_tokens_whole(spec, added):
+    tokenizer = Tokenizer.from_str(spec.definition)
+    tokenizer.add_tokens(added)
+    extended = TokenizerSpec(tokenizer.to_str(), spec.end_id)
+    bits = ["s", "Z", "'", "ll", ".", " ", "\n", "7", "é", "×", "я", "語", "\xa0", "<|endoftext|>"]
+    encode = extended.encoder()
+    for texts in (list(map("".join, product(bits, repeat=4))), [""], ["word"], ["?"]):
+        ids, offsets = encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(extended, texts)
+
+
 def test_the_samples_checksums_are_those_of_the_library(spark, samples, spec):
     data_dir = str(samples / "sf0.001")
     ids = library_ids(spec, values_of(read_table(spark, data_dir, "documents"), "text"))
