@@ -13,9 +13,10 @@ from orderloom.ingest.quarantine import QUARANTINE, quarantine
 from orderloom.ingest.ranges import fit_ranges
 from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files
 from orderloom.ingest.validation import accepted, check_rows, in_warehouse_form
+from orderloom.operators.counts import count_each
 from orderloom.quality.constraints import check_written
-from orderloom.schema import LEDGER, ORDERS, TIERS, USERS, WAREHOUSE_TABLES, PartSize, Table
-from orderloom.session import run_concurrently
+from orderloom.schema import LEDGER, LINES, ORDERS, TIERS, USERS, WAREHOUSE_TABLES, PartSize, Table
+from orderloom.session import run_concurrently, session_settings, small_task_settings
 from orderloom.sources.frames import small_frame
 from orderloom.sources.landing import Landing, list_landing, names_in_order, read_all, read_files
 from orderloom.sources.lock import run_lock
@@ -24,6 +25,9 @@ from orderloom.sources.store import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
+# Tasks can't share a Parquet row group, and one of the default size holds millions of feed rows.
+CHECKED_ROWS_PER_FILE = 200_000
+
 # Told the names of the tables that have just been committed.
 type Progress = Callable[[Sequence[str]], None]
 
@@ -70,12 +74,16 @@ def load_new_files(
                 checked = checked_copy(read_all(spark, landing, group))
             merges.append(merge_all_tables(tables, checked, progress=progress))
             finish_files(tables, books, group, progress)
-        return LoadReport(files, report_tables(before, tables, merges), faults, tables.version)
+        row_count = sum(file.row_count for file in files if file.status == "loaded")
+        with session_settings(spark, small_task_settings(spark, row_count)):
+            return LoadReport(files, report_tables(before, tables, merges), faults, tables.version)
 
 
 def checked_copy(rows: DataFrame) -> DataFrame:
     """Feed rows, validated once into scratch space. It is the most that a run writes, so it is packed tightly."""
-    return materialize(check_rows(rows), compression="zstd")
+    spark, small_files = rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(CHECKED_ROWS_PER_FILE)}
+    with session_settings(spark, small_task_settings(spark) | small_files):
+        return materialize(check_rows(rows), compression="zstd")
 
 
 def finish_files(tables: Snapshot, books: Transaction, names: Sequence[str], progress: Progress | None) -> None:
@@ -128,9 +136,7 @@ def merge_all_tables(
     whenever the run stops, every table is readable and no loaded row lacks its parent. Without `commit_tiers`,
     committing is left to the caller.
     """
-    fit_ranges(transaction, (ORDERS, USERS), accepted(checked))
     merge = new_merge(transaction, in_warehouse_form(accepted(checked)), settled_ids, loaded_rows)
-    merge.locate()
 
     def write(table: Table) -> None:
         if table is QUARANTINE:
@@ -139,10 +145,14 @@ def merge_all_tables(
             written = merge.write(table)
             check_written(transaction, table, written.parts, written.changes)
 
-    for tier in ((QUARANTINE, *TIERS[0]), *TIERS[1:]):
-        run_concurrently(transaction.spark, write, tier)
-        if commit_tiers:
-            transaction.commit()
-        if progress:
-            progress([table.name for table in tier])
+    row_count = sum(count_each({"offered": checked, "stored": transaction.read(LINES)}).values())
+    with session_settings(transaction.spark, small_task_settings(transaction.spark, row_count)):
+        fit_ranges(transaction, (ORDERS, USERS), accepted(checked))
+        merge.locate()
+        for tier in ((QUARANTINE, *TIERS[0]), *TIERS[1:]):
+            run_concurrently(transaction.spark, write, tier)
+            if commit_tiers:
+                transaction.commit()
+            if progress:
+                progress([table.name for table in tier])
     return merge.written

@@ -1,5 +1,6 @@
 """Spark session defaults and helpers for running jobs in a session."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,9 @@ MAX_CONCURRENT_JOBS = 16
 
 NARROW_ROWS_PER_TASK = 500_000
 
+# Stored or shuffled order rows take some thirty times their bytes in a task that sorts them.
+SMALL_TASK_BYTES = 16 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results are the same in any other session."""
@@ -71,19 +75,41 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def small_task_settings(spark: SparkSession, row_count: int = 0) -> dict[str, str]:
+    """Settings under which more rows make more tasks rather than larger ones. A session's lower limits stay.
+
+    `row_count` is the most rows that one shuffle is expected to move.
+    """
+    limits = {
+        "spark.sql.files.maxPartitionBytes": SMALL_TASK_BYTES,
+        "spark.sql.files.openCostInBytes": SMALL_TASK_BYTES // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SMALL_TASK_BYTES,
+    }
+    sizes = {name: str(min(limit, _in_bytes(spark.conf.get(name)))) for name, limit in limits.items()}
+    return sizes | {"spark.sql.shuffle.partitions": str(_partitions_for(spark, row_count))}
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def _partitions_for(spark: SparkSession, row_count: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), row_count // NARROW_ROWS_PER_TASK)
+
+
 @contextmanager
 def narrow_row_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
     """Keep the tasks of a block small, for about `row_count` rows that are stored in a few bytes each.
 
     Spark sizes tasks by compressed bytes, and would give one task tens of millions of such rows to sort.
     """
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), row_count // NARROW_ROWS_PER_TASK)
     settings = {
         "spark.sql.files.maxPartitionBytes": "4m",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.files.maxRecordsPerFile": str(NARROW_ROWS_PER_TASK),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.shuffle.partitions": str(_partitions_for(spark, row_count)),
     }
     with session_settings(spark, settings):
         yield

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from orderloom import schema
 from orderloom.ingest.steps import upsert_orders
+from orderloom.operators.upsert import greatest_per_key
 from orderloom.plans import marts, repair
 from orderloom.plans.load import checked_copy, load_new_files
 from orderloom.quality import losses
+from orderloom.session import session_settings, small_task_settings
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import ledger_snapshot, read_feed, warehouse_snapshot
@@ -71,6 +73,35 @@ def test_a_load_shuffles_once_to_find_winners_and_once_to_merge_them(spark, awkw
     assert len(shuffles_for(f"{site.warehouse}/wh_delivery")) == 2
 
 
+def test_a_larger_load_is_sorted_by_more_tasks_rather_than_larger_ones(spark, site, monkeypatch):
+    land(site.landing, "new.parquet", "2025-03-04", [{"order_id": n} for n in range(2000)])
+    task_rows, partitions = [], []
+
+    def count_and_choose(rows, key, precedence):
+        if key == schema.DELIVERIES.key:
+            tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            task_rows.extend(count for _, count in tasks.collect())
+            partitions.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return greatest_per_key(rows, key, precedence)
+
+    monkeypatch.setattr("orderloom.session.SMALL_TASK_BYTES", 8000)
+    monkeypatch.setattr("orderloom.session.NARROW_ROWS_PER_TASK", 250)
+    monkeypatch.setattr("orderloom.plans.load.CHECKED_ROWS_PER_FILE", 500)
+    monkeypatch.setattr("orderloom.ingest.merge.greatest_per_key", count_and_choose)
+    settings = spark.conf.getAll
+    load_new_files(spark, *site[:3])
+    assert task_rows == [500] * 4 and partitions == [8]
+    assert Snapshot(spark, site.warehouse).read(schema.DELIVERIES).count() == 2000
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1g", 16 << 20), ("2MB", 2 << 20), ("4096", 4096)])
+def test_small_tasks_keep_a_lower_limit_of_the_session(spark, chosen, used):
+    setting = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {setting: chosen}):
+        assert small_task_settings(spark)[setting] == str(used)
+
+
 def test_more_lines_are_judged_by_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
     later = {"file_name": "b.parquet", "landed_at": "2025-03-05", "item_id": 2}
     data_dir, task_rows = write_tables(tmp_path, {schema.FEED: [*({"order_id": n} for n in range(2000)), later]}), []
