@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import only_new, record_files
 from orderloom.ingest.merge import DICTIONARIES, Merge, Written
@@ -59,11 +60,13 @@ def load_new_files(
         # A group's raw files are decoded and validated once; each table then reads only its own columns of that.
         rows, unreadable = read_files(spark, landing, names)
         checked = checked_copy(rows) if len(names) <= files_per_group else check_rows(rows)
-        files = screen_files(checked, names, unreadable, strict)
-        faults = report_faults(checked, files)
+        with session_settings(spark, small_task_settings(spark)):
+            files = screen_files(checked, names, unreadable, strict)
+            faults = report_faults(checked, files)
         taken = [file.file_name for file in files if file.status == "loaded"]
         if taken != names:
-            checked = checked.join(file_frame(spark, taken), "file_name", "left_semi")
+            # Unlike a join, a filter lets every later scan skip the row groups of the files that are left.
+            checked = checked.where(F.col("file_name").isin(taken))
         if len(taken) > files_per_group:
             # Ids follow the order of all new names, whichever group first has them.
             run_concurrently(spark, Merge(tables, accepted(checked)).write, DICTIONARIES.values())

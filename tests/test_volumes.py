@@ -102,6 +102,14 @@ def test_small_tasks_keep_a_lower_limit_of_the_session(spark, chosen, used):
         assert small_task_settings(spark)[setting] == str(used)
 
 
+def test_a_strict_load_leaves_files_out_without_gathering_rows_by_file(spark, site, shuffles_for):
+    land(site.landing, "good.parquet", "2025-03-04", [{}])
+    land(site.landing, "bad.parquet", "2025-03-05", [{"order_id": 2}, {"order_id": 3, "user_id": None}])
+    assert load_new_files(spark, *site[:3], strict=True).failed_files == ["bad.parquet"]
+    assert rows_of(Snapshot(spark, site.warehouse).read(schema.DELIVERIES), "order_id") == [(1,)]
+    assert len(shuffles_for(f"{site.warehouse}/wh_delivery")) == 2
+
+
 def test_more_lines_are_judged_by_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
     later = {"file_name": "b.parquet", "landed_at": "2025-03-05", "item_id": 2}
     data_dir, task_rows = write_tables(tmp_path, {schema.FEED: [*({"order_id": n} for n in range(2000)), later]}), []
