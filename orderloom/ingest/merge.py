@@ -3,17 +3,18 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_replaced
+from orderloom.ingest.outline import Outline
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
 from orderloom.operators.joins import matching, not_matching, sift, splittable
 from orderloom.operators.upsert import greatest_per_key, superseding, upsert
 from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
 from orderloom.session import run_together
 from orderloom.sources.scratch import materialize
-from orderloom.sources.store import Parts, Snapshot, Transaction
+from orderloom.sources.store import UNDIVIDED, Parts, Snapshot, Transaction
 
 # The tables that store a name of the feed by its id, and the dictionary that holds the ids.
 DICTIONARIES = {ORDERS: PAYMENT_TYPES, ITEMS: CATEGORIES}
@@ -60,13 +61,23 @@ class Merge:
         self._rows = rows
         self._settled_ids = settled_ids
         self._loaded_rows = loaded_rows
-        self._offered_parts: dict[Table, Parts] = {}
+        self._names = rows
+        self._offered_parts: dict[Table, set[str]] = {}
+        self._is_rival: dict[Table, Column] = {}
         self.written: dict[Table, Written] = {}
 
-    def locate(self) -> None:
-        """Find in one pass the parts of all tables that the rows belong in. Lines differ, as held ones join them."""
-        keyed = (table for table in WAREHOUSE_TABLES if table.division and table is not LINES)
-        self._offered_parts = self._transaction.parts_of_each({table: (table, self._rows) for table in keyed})
+    def locate(self, outline: Outline) -> None:
+        """Take from the rows' outline what each table would otherwise read them for.
+
+        A table that is undivided, as all are once their ranges have widened, is written whole and needs no parts.
+        """
+        self._names = outline.names
+        for table in WAREHOUSE_TABLES:
+            if self._transaction.folders(table).keys() - {UNDIVIDED}:
+                self._offered_parts[table] = set(outline.parts[table])
+                self._is_rival[table] = F.col("landed_at") >= outline.first_landed
+        if not outline.later_lines:
+            self._is_rival[LINES] = F.lit(False)
 
     def write(self, table: Table) -> Written:
         """Merge into one table, rewriting only the parts that change. Its dictionary must come first."""
@@ -82,7 +93,7 @@ class Merge:
 
     def _extend(self, dictionary: Table) -> Written:
         id_column, name = dictionary.columns
-        stored, names = self._transaction.read(dictionary), self._rows.select(name)
+        stored, names = self._transaction.read(dictionary), self._names.select(name)
         if self._transaction.folders(dictionary) and not names.distinct().join(stored, name, "left_anti").count():
             return Written(names, set())
         self._transaction.replace(dictionary, extend_dictionary(stored, names, id_column, name))
@@ -102,7 +113,7 @@ class Merge:
             return Written(offers.select(*table.key), None)
 
         # A row that landed before all offers withstands none, so files that come in order are compared with nothing.
-        rivals = stored.where(F.col("landed_at") >= offers.agg(F.min("landed_at")).scalar())
+        rivals = stored.where(self._is_rival.get(table, _landed_since_first(offers)))
         changes = materialize(superseding(rivals, winners, table.key, precedence).select(*table.stored_columns))
         if len(parts) > 1:
             parts = self._transaction.parts_holding(table, changes)
@@ -147,9 +158,18 @@ class Merge:
 
     def _upsert_or_hold_lines(self) -> Written:
         """Offer the new lines and those held earlier. The ones whose replacement is still unknown are held."""
-        waiting = self._transaction.read(HELD_LINES).drop("reasons")
-        lines = self._rows.select(*LINES.stored_columns).unionByName(waiting)
-        offers, held = split_by_replacement(lines, self._known_items())
+        waiting, known = self._transaction.read(HELD_LINES).drop("reasons"), self._known_items()
+        lines = self._rows.select(*LINES.stored_columns)
+        # Only lines with a replacement are looked at more than once.
+        replaced = materialize(lines.where(is_replaced()).unionByName(waiting))
+        storable, held = split_by_replacement(replaced, known)
+        offers = lines.where(~is_replaced()).unionByName(storable)
+        if LINES in self._offered_parts:
+            # The outline doesn't cover the held lines that are released now.
+            released, _ = split_by_replacement(waiting, known)
+            if parts := self._transaction.parts_holding(LINES, released):
+                self._offered_parts[LINES] |= parts
+                self._is_rival[LINES] |= _landed_since_first(released)
 
         def hold() -> None:
             sides = held.withColumn("held", F.lit(True)).unionByName(waiting.withColumn("held", F.lit(False)))
@@ -178,8 +198,9 @@ class Retraction(Merge):
         self._earlier = earlier
         self._valid_files = valid_files
 
-    def locate(self) -> None:
+    def locate(self, outline: Outline) -> None:
         """The parts follow from the void keys, not from the feed rows."""
+        self._names = outline.names
 
     def _upsert(self, table: Table, offers: DataFrame) -> Written:
         keys = materialize(void_keys(table, self._transaction.read(table), self._valid_files, self._transaction))
@@ -199,6 +220,10 @@ class Retraction(Merge):
         return Written(keys, parts, restored)
 
 
+def _landed_since_first(offers: DataFrame) -> Column:
+    return F.col("landed_at") >= offers.agg(F.min("landed_at")).scalar()
+
+
 def void_keys(table: Table, stored: DataFrame, valid_files: DataFrame, catalog: Snapshot) -> DataFrame:
     """The keys of loaded rows that come from none of the `valid_files`, or whose replacement the `catalog` lacks."""
     loaded = stored.dropna(subset="file_name")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.ingest.validation import refused
 from orderloom.operators.joins import not_matching
 from orderloom.schema import FEED, VERSION_COLUMNS, Table, by_period
-from orderloom.sources.store import Transaction
+from orderloom.sources.store import Parts, Transaction
 
 QUARANTINE = Table(
     "quarantine",
@@ -18,13 +18,16 @@ QUARANTINE = Table(
 _ORIGIN = [*VERSION_COLUMNS, "file_part"]
 
 
-def quarantine(transaction: Transaction, checked: DataFrame) -> None:
-    """Append the faulty rows, repeats included, of the files and parts that the quarantine doesn't hold yet."""
+def quarantine(transaction: Transaction, checked: DataFrame, months: Parts = None) -> None:
+    """Append the faulty rows, repeats included, of the files and parts that the quarantine doesn't hold yet.
+
+    The `months` in which those rows landed are looked up unless they are given.
+    """
     faulty = refused(checked)
-    if not faulty.count():
-        return
-    held = transaction.read(QUARANTINE, transaction.parts_holding(QUARANTINE, faulty))
-    transaction.append(QUARANTINE, not_matching(faulty, held, _ORIGIN))
+    if months is None:
+        months = transaction.parts_holding(QUARANTINE, faulty) if faulty.count() else set()
+    if months != set():
+        transaction.append(QUARANTINE, not_matching(faulty, transaction.read(QUARANTINE, months), _ORIGIN))
 
 
 def rows_per_file(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Id ranges that widen as a warehouse grows, so that its tables don't fall into thousands of tiny folders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from math import ceil, log2
 
 from pyspark.sql import DataFrame
@@ -16,17 +16,24 @@ FEW_PARTS = 32
 MAX_IDS_PER_RANGE = 2**20
 
 
-def fit_ranges(transaction: Transaction, tables: Iterable[Table], rows: DataFrame) -> None:
+def fit_ranges(
+    transaction: Transaction, tables: Iterable[Table], rows: DataFrame, located: Mapping[Table, set[str]] | None = None
+) -> None:
     """Widen the ranges if, with `rows` added, one of the tables would have more than twice `FEW_PARTS`.
 
     Each table is then cut anew by its next write. A size that was chosen for the warehouse stays.
+    If the rows are `located` in the present ranges already, they are read only to try wider ones.
     """
     divided = [table for table in tables if table.division]
 
     def count_parts(table: Table) -> int:
-        uncut = transaction.read(table, {UNDIVIDED}).select(*table.key).union(rows.select(*table.key))
-        found = {str(part) for [part] in uncut.select(transaction.part_of(table)).distinct().collect()}
-        return len(found | (transaction.folders(table).keys() - {UNDIVIDED}))
+        known = transaction.folders(table).keys() - {UNDIVIDED}
+        uncut = transaction.read(table, {UNDIVIDED}).select(*table.key)
+        if located:
+            known |= located[table]
+        else:
+            uncut = uncut.union(rows.select(*table.key))
+        return len(known | {str(part) for [part] in uncut.select(transaction.part_of(table)).distinct().collect()})
 
     while "part_size" not in transaction.marks and (size := transaction.part_size()).ids_per_range < MAX_IDS_PER_RANGE:
         parts = max(run_concurrently(transaction.spark, count_parts, divided), default=0)
@@ -34,3 +41,4 @@ def fit_ranges(transaction: Transaction, tables: Iterable[Table], rows: DataFram
             return
         wider = min(size.ids_per_range * 2 ** ceil(log2(parts / FEW_PARTS)), MAX_IDS_PER_RANGE)
         transaction.marks["fitted_part_size"] = size._replace(ids_per_range=wider)
+        located = None

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import only_new, record_files
 from orderloom.ingest.merge import DICTIONARIES, Merge, Written
+from orderloom.ingest.outline import outline_batch
 from orderloom.ingest.quarantine import QUARANTINE, quarantine
 from orderloom.ingest.ranges import fit_ranges
 from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files
 from orderloom.ingest.validation import accepted, check_rows, in_warehouse_form
-from orderloom.operators.counts import count_each
 from orderloom.quality.constraints import check_written
-from orderloom.schema import LEDGER, LINES, ORDERS, TIERS, USERS, WAREHOUSE_TABLES, PartSize, Table
+from orderloom.schema import LEDGER, ORDERS, TIERS, USERS, WAREHOUSE_TABLES, PartSize, Table
 from orderloom.session import run_concurrently, session_settings, small_task_settings
 from orderloom.sources.frames import small_frame
 from orderloom.sources.landing import Landing, list_landing, names_in_order, read_all, read_files
@@ -140,18 +140,20 @@ def merge_all_tables(
     committing is left to the caller.
     """
     merge = new_merge(transaction, in_warehouse_form(accepted(checked)), settled_ids, loaded_rows)
+    with session_settings(transaction.spark, small_task_settings(transaction.spark)):
+        outline = outline_batch(transaction, checked)
 
     def write(table: Table) -> None:
         if table is QUARANTINE:
-            quarantine(transaction, checked)
+            quarantine(transaction, checked, outline.parts[QUARANTINE])
         else:
             written = merge.write(table)
             check_written(transaction, table, written.parts, written.changes)
 
-    row_count = sum(count_each({"offered": checked, "stored": transaction.read(LINES)}).values())
+    row_count = outline.row_count + outline.stored_lines
     with session_settings(transaction.spark, small_task_settings(transaction.spark, row_count)):
-        fit_ranges(transaction, (ORDERS, USERS), accepted(checked))
-        merge.locate()
+        fit_ranges(transaction, (ORDERS, USERS), accepted(checked), outline.parts)
+        merge.locate(outline)
         for tier in ((QUARANTINE, *TIERS[0]), *TIERS[1:]):
             run_concurrently(transaction.spark, write, tier)
             if commit_tiers:
