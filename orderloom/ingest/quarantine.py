@@ -30,9 +30,10 @@ def quarantine(transaction: Transaction, checked: DataFrame, months: Parts = Non
         transaction.append(QUARANTINE, not_matching(faulty, transaction.read(QUARANTINE, months), _ORIGIN))
 
 
-def rows_per_file(checked: DataFrame) -> DataFrame:
-    """Each file's `row_count` and, among them, its `bad_rows`."""
-    return checked.groupBy("file_name").agg(F.count("*").alias("row_count"), F.count_if("faulty").alias("bad_rows"))
+def rows_per_file(tally: DataFrame) -> DataFrame:
+    """Each file's `row_count` and, among them, its `bad_rows`, from a tally of checked rows."""
+    bad_rows = F.when(F.col("faulty"), F.col("row_count")).otherwise(0)
+    return tally.groupBy("file_name").agg(F.sum("row_count").alias("row_count"), F.sum(bad_rows).alias("bad_rows"))
 
 
 def rows_per_fault(checked: DataFrame) -> dict[str, int]:

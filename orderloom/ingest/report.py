@@ -15,6 +15,7 @@ from orderloom.operators.counts import count_each
 from orderloom.schema import WAREHOUSE_TABLES, Table
 from orderloom.session import run_together
 from orderloom.sources.landing import unconverted_counts
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Snapshot
 
 log = logging.getLogger(__name__)
@@ -54,15 +55,19 @@ class LoadReport:
         return [file.file_name for file in self.files if file.status == "failed"]
 
 
-def screen_files(
-    checked: DataFrame, names: Sequence[str], unreadable: Collection[str], strict: bool
-) -> list[FileReport]:
-    """Decide which of the files, given in their order of landing, are to be loaded.
+def tally_rows(checked: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Read checked rows once for their `row_count` by file, by what is wrong with them and by any more `columns`."""
+    groups = checked.groupBy("file_name", "faulty", "unconverted", *columns)
+    return materialize(groups.agg(F.count("*").alias("row_count")))
+
+
+def screen_files(tally: DataFrame, names: Sequence[str], unreadable: Collection[str], strict: bool) -> list[FileReport]:
+    """Decide from the tally of their rows which of the files, given in their order of landing, are to be loaded.
 
     A file that can't be read always fails. If `strict`, so does one with a faulty row, and all later ones wait.
     """
     per_file, unconverted = run_together(
-        checked.sparkSession, rows_per_file(checked).collect, unconverted_counts(checked).collect
+        tally.sparkSession, rows_per_file(tally).collect, unconverted_counts(tally, "row_count").collect
     )
     for column, count in sorted(unconverted):
         log.warning("%d values of %s didn't convert and were read as null", count, column)

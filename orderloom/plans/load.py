@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import only_new, record_files
 from orderloom.ingest.merge import DICTIONARIES, Merge, Written
-from orderloom.ingest.outline import outline_batch
+from orderloom.ingest.outline import NAME_COLUMNS, outline_batch
 from orderloom.ingest.quarantine import QUARANTINE, quarantine
 from orderloom.ingest.ranges import fit_ranges
-from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files
+from orderloom.ingest.report import LoadReport, report_faults, report_tables, screen_files, tally_rows
 from orderloom.ingest.validation import accepted, check_rows, in_warehouse_form
 from orderloom.quality.constraints import check_written
 from orderloom.schema import LEDGER, ORDERS, TIERS, USERS, WAREHOUSE_TABLES, PartSize, Table
@@ -59,21 +59,24 @@ def load_new_files(
 
         # A group's raw files are decoded and validated once; each table then reads only its own columns of that.
         rows, unreadable = read_files(spark, landing, names)
-        checked = checked_copy(rows) if len(names) <= files_per_group else check_rows(rows)
+        in_groups = len(names) > files_per_group
+        checked = check_rows(rows) if in_groups else checked_copy(rows)
         with session_settings(spark, small_task_settings(spark)):
-            files = screen_files(checked, names, unreadable, strict)
+            tally = tally_rows(checked, NAME_COLUMNS if in_groups else ())
+            files = screen_files(tally, names, unreadable, strict)
             faults = report_faults(checked, files)
         taken = [file.file_name for file in files if file.status == "loaded"]
         if taken != names:
             # Unlike a join, a filter lets every later scan skip the row groups of the files that are left.
-            checked = checked.where(F.col("file_name").isin(taken))
+            is_taken = F.col("file_name").isin(taken)
+            checked, tally = checked.where(is_taken), tally.where(is_taken)
         if len(taken) > files_per_group:
             # Ids follow the order of all new names, whichever group first has them.
-            run_concurrently(spark, Merge(tables, accepted(checked)).write, DICTIONARIES.values())
+            run_concurrently(spark, Merge(tables, accepted(tally)).write, DICTIONARIES.values())
 
         merges = []
         for group in batched(taken, files_per_group):
-            if len(names) > files_per_group:
+            if in_groups:
                 checked = checked_copy(read_all(spark, landing, group))
             merges.append(merge_all_tables(tables, checked, progress=progress))
             finish_files(tables, books, group, progress)

@@ -121,10 +121,13 @@ def _view_with_plain_names(folder: Folder, names: Sequence[str]) -> tuple[str, s
     return f"viewfs://{view}", prefix, links | {"fs.viewfs.impl.disable.cache": "true"}, names
 
 
-def unconverted_counts(rows: DataFrame) -> DataFrame:
-    """How many values `read_files` could not convert, for each column that has any."""
-    columns = rows.select(F.explode("unconverted").alias("column_name"))
-    return columns.groupBy("column_name").agg(F.count("*").alias("unconverted_values"))
+def unconverted_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """How many values `read_files` could not convert, for each column that has any.
+
+    In a tally, the column `weight` says how many rows each one stands for.
+    """
+    columns = rows.withColumn("column_name", F.explode("unconverted"))
+    return columns.groupBy("column_name").agg((F.sum(weight) if weight else F.count("*")).alias("unconverted_values"))
 
 
 def stream_arrivals(spark: SparkSession, landing: str | Landing, files_per_batch: int | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """How often the loader goes through its input, and that odd rows fare no differently for the passes it saves."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +8,10 @@ from orderloom import schema
 from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.plans import load
+from orderloom.sources.landing import read_files
 from orderloom.sources.store import Snapshot
 from orderloom.streaming import load as stream
-from tests.support import land, rows_of
+from tests.support import land, rows_of, to_arrow
 
 FAR_AWAY = 5 * schema.PartSize().ids_per_range
 
@@ -71,3 +73,26 @@ def test_a_released_line_yields_to_a_later_one_in_a_part_that_the_batch_does_not
     lines = stored(spark, site, schema.LINES, "order_id", "item_replaced_id")
     assert lines == [(1, None), (FAR_AWAY, None), (FAR_AWAY + 1, 9)]
     assert stored(spark, site, HELD_LINES) == []
+
+
+def test_a_backlog_is_read_once_before_its_first_group(spark, site, counter, monkeypatch, caplog):
+    text_schema = pa.schema(dict.fromkeys(schema.FEED.columns, pa.string()))
+    as_text = to_arrow(schema.FEED.columns, [{"payment_type": "z"}] * 2).cast(text_schema)
+    # Deliberately corrupted times, made up for the test.
+    land(site.landing, "1.parquet", "2025-03-01", as_text.drop("paid_at").append_column("paid_at", [["soon"] * 2]))
+    land(site.landing, "2.parquet", "2025-03-02", [])
+    land(site.landing, "3.parquet", "2025-03-03", [{"payment_type": ""}])
+    land(site.landing, "4.parquet", "2025-03-04", [{"payment_type": "left"}, *[{"payment_type": None}] * 2])
+
+    def read_and_count(*arguments):
+        rows, unreadable = read_files(*arguments)
+        return counter.watch(rows), unreadable
+
+    monkeypatch.setattr(load, "read_files", read_and_count)
+    report = load.load_new_files(spark, *site[:3], strict=True, files_per_group=2)
+    assert [(file.row_count, file.bad_rows) for file in report.files] == [(2, 0), (0, 0), (1, 0), (3, 2)]
+    assert (report.failed_files, report.faults) == (["4.parquet"], {"payment_type:null": 2})
+    assert "2 values of paid_at didn't convert" in caplog.text
+    assert stored(spark, site, schema.PAYMENT_TYPES) == [(1, ""), (2, "z")]
+    # Listing the faults of the failed file takes a second pass.
+    assert counter.rows_read == 2 * sum(file.row_count for file in report.files)
