retract_loaded_files: find the affected keys and rows once

Symptom: A retraction decoded and validated the files it keeps again for every table, and searched the tables for the affected keys a second time to list its changes.
Evidence: At sf0.1 the run read 23,437,309 rows; 17 scans went over the 246,898 raw rows of the kept files, of which 18,735 can matter.
Fix: The affected keys are found in one scan per table and reused, and one pass copies the rows that contend for them or may be quarantined or held.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3206 -> 2502 s, shuffle 5.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 8.68 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12444 -> 10011 s, shuffle 35.66 -> 35.47 GB, spill 0.00 -> 0.00 GB, read 97.39 -> 48.73 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3068 -> 2580 s, shuffle 5.37 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 18.33 -> 9.09 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,7 @@
 """Splitting wide rows into the nine keyed tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.orders import is_replaced
 from orderloom.ingest.outline import Outline
 from orderloom.operators.dictionary import extend_dictionary, lowest_ids
-from orderloom.operators.joins import matching, not_matching, sift, splittable
+from orderloom.operators.joins import flag_sifted, matching, not_matching, sift, splittable
 from orderloom.operators.upsert import greatest_per_key, superseding, upsert
 from orderloom.schema import CATEGORIES, ITEMS, LINES, ORDERS, PAYMENT_TYPES, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
-from orderloom.session import run_together
+from orderloom.session import run_concurrently, run_together
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import UNDIVIDED, Parts, Snapshot, Transaction
 
@@ -186,25 +187,60 @@ class Merge:
         return stored if ITEMS in self.written else splittable(stored.union(self._rows.select("item_id")).distinct())
 
 
+class Stakes:
+    """The `keys` of each table that can change when only the `valid_files` count, found in one scan of the table.
+
+    These are its `void_keys`. Those of the lines are taken as if none of the void items were restored.
+    """
+
+    def __init__(self, snapshot: Snapshot, valid_files: DataFrame):
+        item_ids = snapshot.read(ITEMS).select("item_id")
+
+        def find(table: Table) -> DataFrame:
+            return materialize(void_keys(table, snapshot.read(table), valid_files, item_ids))
+
+        tables = [table for table in WAREHOUSE_TABLES if table.versioned and table is not LINES]
+        self.keys = dict(zip(tables, run_concurrently(snapshot.spark, find, tables)))
+
+        lines = snapshot.read(LINES).select(*LINES.key, "item_replaced_id", "file_name").dropna(subset="file_name")
+        lines = lines.join(valid_files.withColumn("valid", F.lit(True)), "file_name", "left")
+        self._doubtful_lines = materialize(lines.where(F.col("valid").isNull() | is_replaced()).drop("valid"))
+        self._valid_files = valid_files
+        self.keys[LINES] = self.void_lines(item_ids.join(self.keys[ITEMS], "item_id", "left_anti"))
+
+    def void_lines(self, item_ids: DataFrame) -> DataFrame:
+        """The keys of the lines that are void if these items are left."""
+        return materialize(void_keys(LINES, self._doubtful_lines, self._valid_files, item_ids))
+
+    def narrow(self, checked: DataFrame) -> DataFrame:
+        """Leave out feed rows that surely contend for none of the keys, and can be neither quarantined nor held."""
+        rows = checked.withColumn("needed", F.col("faulty") | is_replaced())
+        for column in sorted({table.range_column for table in self.keys}):
+            ids = (keys.select(column) for table, keys in self.keys.items() if table.range_column == column)
+            rows = flag_sifted(rows, reduce(DataFrame.union, ids), column, "needed")
+        return rows.where("needed").drop("needed")
+
+
 class Retraction(Merge):
     """A merge that holds the contest again for the `void_keys` alone, as no other key has lost its winner.
 
-    The contenders are the rows of an `earlier` state and the feed rows of the `valid_files` that were loaded since.
+    The contenders are the rows of an `earlier` state and the feed rows of the valid files that were loaded since.
     A key without any is deleted.
     """
 
-    def __init__(self, earlier: Snapshot, valid_files: DataFrame, *merge_arguments):
+    def __init__(self, earlier: Snapshot, stakes: Stakes, *merge_arguments):
         super().__init__(*merge_arguments)
         self._earlier = earlier
-        self._valid_files = valid_files
+        self._stakes = stakes
 
     def locate(self, outline: Outline) -> None:
         """The parts follow from the void keys, not from the feed rows."""
         self._names = outline.names
 
     def _upsert(self, table: Table, offers: DataFrame) -> Written:
-        keys = materialize(void_keys(table, self._transaction.read(table), self._valid_files, self._transaction))
-        if keys.isEmpty():
+        keys = self._stakes.void_lines(self._known_items()) if table is LINES else self._stakes.keys[table]
+        parts = self._transaction.parts_holding(table, keys)
+        if not parts and keys.isEmpty():
             return Written(keys, set())
 
         def of_keys(rows: DataFrame) -> DataFrame:
@@ -213,7 +249,6 @@ class Retraction(Merge):
         former = of_keys(self._earlier.read(table, self._earlier.parts_holding(table, keys)))
         former, winners, precedence = self._contest(table, former, sift(offers, keys, table.range_column)[0])
         restored = materialize(upsert(former, of_keys(winners), table.key, precedence).select(*table.stored_columns))
-        parts = self._transaction.parts_holding(table, keys)
         near, far = sift(self._transaction.read(table, parts), keys, table.range_column)
         kept = far.unionByName(not_matching(near, keys, table.key))
         self._transaction.replace(table, kept.unionByName(restored), parts)
@@ -224,12 +259,12 @@ def _landed_since_first(offers: DataFrame) -> Column:
     return F.col("landed_at") >= offers.agg(F.min("landed_at")).scalar()
 
 
-def void_keys(table: Table, stored: DataFrame, valid_files: DataFrame, catalog: Snapshot) -> DataFrame:
-    """The keys of loaded rows that come from none of the `valid_files`, or whose replacement the `catalog` lacks."""
+def void_keys(table: Table, stored: DataFrame, valid_files: DataFrame, item_ids: DataFrame) -> DataFrame:
+    """The keys of loaded rows that come from none of the `valid_files`, or whose replacement the `item_ids` lack."""
     loaded = stored.dropna(subset="file_name")
     void = loaded.join(valid_files, "file_name", "left_anti")
     if table is LINES:
-        void = void.unionByName(split_by_replacement(loaded, catalog.read(ITEMS).select("item_id"))[1])
+        void = void.unionByName(split_by_replacement(loaded, item_ids)[1])
     return void.select(*table.key)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 64-bit words of the bitmap that `sift` broadcasts, however many ids it stands for.
@@ -33,8 +33,20 @@ def sift(rows: DataFrame, others: DataFrame, id_column: str) -> tuple[DataFrame,
 
     Where `others` are few but too many to broadcast, this leaves an exact join little to shuffle.
     """
+    sieve, is_set = _sieve(others, id_column)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
+def flag_sifted(rows: DataFrame, others: DataFrame, id_column: str, flag: str) -> DataFrame:
+    """Also set the column `flag` where the id may occur in `others`, so that one scan can `sift` by several ids."""
+    sieve, is_set = _sieve(others, id_column)
+    flagged = rows.join(sieve, is_set, "left").withColumn(flag, F.col(flag) | F.col("_bits").isNotNull())
+    return flagged.drop(*sieve.columns)
+
+
+def _sieve(others: DataFrame, id_column: str) -> tuple[DataFrame, Column]:
+    """A bitmap of the ids, and the condition that joins a row to it if the bit of its id is set."""
     word = F.pmod(F.shiftright(id_column, 6), F.lit(SIEVE_WORDS))
     bit = F.expr(f"shiftleft(1L, cast({id_column} & 63 as int))")
     sieve = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+    return sieve, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.ingest.ledger import file_statuses, record_files, run_time
-from orderloom.ingest.merge import HELD_LINES, Merge, Retraction, void_keys
+from orderloom.ingest.merge import HELD_LINES, Merge, Retraction, Stakes
 from orderloom.ingest.quarantine import QUARANTINE
 from orderloom.ingest.validation import check_rows, sound_rows
 from orderloom.operators.counts import count_each
 from orderloom.operators.upsert import upsert
 from orderloom.plans.load import Progress, checked_copy, file_frame, merge_all_tables, open_for_load
 from orderloom.schema import FEED, LEDGER, VERSION_COLUMNS, WAREHOUSE_TABLES, Table
+from orderloom.session import session_settings, small_task_settings
 from orderloom.sources.landing import Landing, is_data_file, list_landing, names_in_order, read_all
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Snapshot, Transaction
@@ -69,11 +70,12 @@ def retract_files(
     these keys, all in one commit. That version and those files must still exist; if one of them was rewritten after
     its load, all rows go back. Payment types and categories keep their ids.
     A name that wasn't loaded yet never will be, and one that is retracted already changes nothing.
+    The result reads the affected keys from the caller's scratch space.
     """
-    with open_for_load(spark, warehouse, ledger) as (tables, books), scratch_scope(spark):
+    with open_for_load(spark, warehouse, ledger) as (tables, books):
         before, retracted = Snapshot(spark, warehouse, tables.version), books.read(RETRACTED).select("file_name")
         unwanted = materialize(file_frame(spark, sorted(set(names))).join(retracted, "file_name", "left_anti"))
-        by_key = []
+        touched = {}
         if not unwanted.isEmpty():
             all_unwanted = unwanted.union(retracted)
             earlier_tables, earlier_books = _last_state_without(tables, books, unwanted, all_unwanted)
@@ -81,21 +83,23 @@ def retract_files(
             others = [entry.file_name for entry in since.collect()]
             checked = check_rows(read_all(spark, landing, others))
             if _holds_other_versions(tables, file_frame(spark, others), checked):
-                checked, new_merge = materialize(checked), Merge
+                new_merge = Merge
             else:
-                by_key = [table for table in WAREHOUSE_TABLES if table.versioned]
-                new_merge = partial(Retraction, earlier_tables, materialize(_files_except(books, all_unwanted)))
+                with session_settings(spark, small_task_settings(spark)):
+                    stakes = Stakes(tables, materialize(_files_except(books, all_unwanted)))
+                checked, touched = stakes.narrow(checked), stakes.keys
+                new_merge = partial(Retraction, earlier_tables, stakes)
             for table in _FROM_FILES:
-                if table not in by_key:
+                if table not in touched:
                     tables.restore(table, earlier_tables)
-            merge_all_tables(tables, checked, tables.marks.get("settled_ids"), commit_tiers=False, new_merge=new_merge)
+            with scratch_scope(spark):
+                settled_ids = tables.marks.get("settled_ids")
+                merge_all_tables(tables, checked_copy(checked), settled_ids, commit_tiers=False, new_merge=new_merge)
             tables.commit()
 
             record_files(books, unwanted)
             books.append(RETRACTED, unwanted.withColumn("retracted_at", run_time()))
             books.commit(warehouse_version=tables.version)
-        valid_files = _files_except(books, books.read(RETRACTED))
-        touched = {table: void_keys(table, before.read(table), valid_files, tables) for table in by_key}
         return warehouse_changes(before, tables, touched)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from orderloom import schema
 from orderloom.ingest.merge import HELD_LINES
 from orderloom.ingest.quarantine import QUARANTINE
-from orderloom.plans import load
-from orderloom.sources.landing import read_files
+from orderloom.plans import load, repair
+from orderloom.sources.landing import read_all, read_files
 from orderloom.sources.store import Snapshot
 from orderloom.streaming import load as stream
 from tests.support import land, rows_of, to_arrow
@@ -96,3 +96,35 @@ def test_a_backlog_is_read_once_before_its_first_group(spark, site, counter, mon
     assert stored(spark, site, schema.PAYMENT_TYPES) == [(1, ""), (2, "z")]
     # Listing the faults of the failed file takes a second pass.
     assert counter.rows_read == 2 * sum(file.row_count for file in report.files)
+
+
+def test_a_retraction_reads_the_other_files_twice_and_copies_only_rows_that_matter(spark, site, counter, monkeypatch):
+    def apart(number, **values):
+        return dict.fromkeys(["order_id", "user_id", "driver_id", "store_id", "item_id"], number) | values
+
+    overwritten = [apart(-1), apart(-1), apart(2), apart(3), apart(4)]
+    replaced = [apart(5, item_replaced_id=4), apart(6, item_replaced_id=99), apart(7, item_replaced_id=77)]
+    kept = [*overwritten, *replaced, apart(7), apart(None), apart(8)]
+    wrong = {"order_id": 9, "user_id": -1, "user_phone": "+0 999", "driver_id": 2, "store_id": 3, "item_id": 4}
+    land(site.landing, "kept.parquet", "2025-03-01", kept)
+    land(site.landing, "wrong.parquet", "2025-03-02", [wrong, wrong | {"item_id": 77}, apart(None)])
+    load.load_new_files(spark, *site[:3])
+    copied = []
+
+    def copy_and_count(rows):
+        copied.append((copy := load.checked_copy(rows)).count())
+        return copy
+
+    monkeypatch.setattr(repair, "read_all", lambda *arguments: counter.watch(read_all(*arguments)))
+    monkeypatch.setattr(repair, "checked_copy", copy_and_count)
+    changes = repair.retract_files(spark, *site[:3], ["wrong.parquet"])
+    assert rows_of(changes.where("change_type = 'update'")) == [
+        ("wh_order_to_item", "7:7", "update", "item_replaced_id"),
+        ("wh_users", "-1", "update", "user_phone"),
+    ]
+    for table in (table for table in schema.WAREHOUSE_TABLES if table.versioned):
+        ids = [-1, 2, 3, 4, 5, 7, 8] if table is schema.LINES else [-1, 2, 3, 4, 5, 6, 7, 8]
+        assert stored(spark, site, table, table.range_column, "file_name") == [(n, "kept.parquet") for n in ids]
+    assert stored(spark, site, HELD_LINES, "item_replaced_id") == [(77,), (99,)]
+    assert stored(spark, site, QUARANTINE, "file_name") == [("kept.parquet",)]
+    assert (counter.rows_read, copied) == (2 * len(kept), [len(kept) - 1])
